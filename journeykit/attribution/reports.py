@@ -36,13 +36,7 @@ def channel_attribution(star: Star, include_spend_only: bool = False) -> DataFra
     Both ratios are null for a channel without spend rows. A channel that has spend but no touches
     appears only with ``include_spend_only``.
     """
-    joined = _channel_credit(star).join(
-        _spend_per(star, "channel_name"), "channel_name", "full" if include_spend_only else "left"
-    )
-    if include_spend_only:
-        joined = joined.withColumns(
-            {name: F.expr(f"coalesce({name}, 0)") for name in joined.columns[1:]}
-        )
+    joined = _with_spend(_channel_credit(star), star, "channel_name", include_spend_only)
     per_model = []
     for model in MODELS:
         per_model += [
@@ -129,10 +123,7 @@ def campaign_attribution(star: Star) -> DataFrame:
     # One journey can touch any number of campaigns, so legs per campaign would not bound it.
     touches = _single_touch_legs(star.prospect_touches("campaign_id"), star.leads(*OUTCOME_COLUMNS))
     credit = sum_credit(touches, ["campaign_id"], F.expr("count(*) AS touches"))
-    spend = _spend_per(star, "campaign_id")
-    joined = credit.join(spend, "campaign_id", "full").withColumns(
-        {name: F.expr(f"coalesce({name}, 0)") for name in credit.columns[1:]}
-    )
+    joined = _with_spend(credit, star, "campaign_id", include_spend_only=True)
     per_model = []
     for model in MODELS:
         per_model += [
@@ -172,5 +163,13 @@ def _channel_credit(star: Star) -> DataFrame:
     return sum_credit(legs, ["channel_name"])
 
 
+def _with_spend(credit: DataFrame, star: Star, key: str, include_spend_only: bool) -> DataFrame:
+    """Add ``spend_inr``, null without spend rows. Keys that have only spend get a credit of 0."""
+    joined = credit.join(_spend_per(star, key), key, "full" if include_spend_only else "left")
+    return joined.selectExpr(
+        key, "spend_inr", *[f"coalesce({name}, 0) AS {name}" for name in credit.columns[1:]]
+    )
+
+
 def _spend_per(star: Star, key: str) -> DataFrame:
     return star.spend(key, "spend_inr").groupBy(key).agg(money("sum(spend_inr)").alias("spend_inr"))

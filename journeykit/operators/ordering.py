@@ -5,11 +5,11 @@ A window sends each of its partitions to one task. These operators cut the order
 There are as many slices as shuffle partitions, whatever the number of rows.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from journeykit.runtime import local_frame, snapshot
 
@@ -18,17 +18,35 @@ Order = Sequence[Column | str]
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in ``order``, which must leave no ties. Also returns their count."""
-    ordered = _with_slice(rows.orderBy(*order)).withColumn("_id", F.monotonically_increasing_id())
-    return _number_slices(snapshot(ordered), name)
+    numbered, sizes = number_rows_within(rows, [], order, name)
+    return numbered, sizes[()]
 
 
-def number_file_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of unsplit files from 1, in file order, taking the files by name."""
+def number_rows_within(
+    rows: DataFrame, groups: Sequence[str], order: Order, name: str
+) -> tuple[DataFrame, Counter]:
+    """Like :func:`number_rows`, in each of a few large groups. Also returns the size of each."""
+    ordered = _with_slice(rows.orderBy(*groups, *order))
+    stored = snapshot(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    numbered, sizes = _number_slices(stored, groups, ["_slice"], name)
+    return numbered.select(*rows.columns, name), sizes
+
+
+def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Add ``file_name`` to a file scan, and number its rows from 1 in the order they are stored.
+
+    The numbers run on through the files, taken by name, unless they start again ``per_file``.
+    """
     tagged = scan.withColumns(
-        {"_slice": F.input_file_name(), "_id": F.monotonically_increasing_id()}
+        {
+            "file_name": F.input_file_name(),
+            "_slice": F.input_file_block_start(),
+            "_id": F.monotonically_increasing_id(),
+        }
     )
-    numbered, _ = _number_slices(tagged, name)
-    return numbered
+    groups, slices = (["file_name"], ["_slice"]) if per_file else ([], ["file_name", "_slice"])
+    numbered, _ = _number_slices(tagged, groups, slices, name)
+    return numbered.select(*scan.columns, "file_name", name)
 
 
 def with_preceding(
@@ -85,17 +103,17 @@ def _with_slice(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("_slice", F.spark_partition_id())
 
 
-def _number_slices(sliced: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Turn ``_id``, which is consecutive within each ``_slice``, into one gapless numbering."""
-    extents = sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()
-    shifts, total = [], 0
-    for slice_name, first_id, size in sorted(extents):
-        shifts.append((slice_name, total + 1 - first_id))
-        total += size
-    schema = StructType([sliced.schema["_slice"], StructField("_shift", LongType())])
-    numbered = (
-        sliced.join(F.broadcast(local_frame(sliced.sparkSession, shifts, schema)), "_slice")
-        .withColumn(name, F.expr("_id + _shift"))
-        .drop("_slice", "_id", "_shift")
-    )
-    return numbered, total
+def _number_slices(
+    sliced: DataFrame, groups: Sequence[str], slices: Sequence[str], name: str
+) -> tuple[DataFrame, Counter]:
+    """Turn ``_id``, which is consecutive within a slice, into gapless numbers within a group."""
+    key = [*groups, *slices]
+    extents = sliced.groupBy(*key).agg(F.expr("min(_id) AS _shift"), F.expr("count(*) AS size"))
+    shifts, sizes = [], Counter()
+    for *piece, first_id, size in sorted(extents.collect()):
+        group = tuple(piece[: len(groups)])
+        shifts.append((*piece, sizes[group] + 1 - first_id))
+        sizes[group] += size
+    per_piece = local_frame(sliced.sparkSession, shifts, extents.schema[:-1])
+    numbered = sliced.join(F.broadcast(per_piece), key).withColumn(name, F.expr("_id + _shift"))
+    return numbered, sizes

@@ -7,8 +7,8 @@ from journeykit.plans.full_refresh import full_refresh
 from journeykit.runtime import scratch_folder
 from journeykit.sources.extracts import ExtractFolder
 from journeykit.sources.publishing import PROCESSED, PUBLISHED, Publisher
-from journeykit.warehouse.queries import scratch_warehouse
 from journeykit.warehouse.star import open_star
+from journeykit.warehouse.store import scratch_warehouse
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from journeykit.quality.mapping import mapping_findings
 from journeykit.quality.suite import run_suite
 from journeykit.runtime import scratch_folder
 from journeykit.sources.extracts import ExtractFolder
-from journeykit.warehouse.queries import loaded_warehouse
+from journeykit.warehouse.load import loaded_warehouse
 from journeykit.warehouse.star import open_star
 
 

@@ -16,8 +16,8 @@ from journeykit.sources.extracts import ExtractFolder
 from journeykit.sources.lead_files import LeadFiles
 from journeykit.sources.publishing import Publisher
 from journeykit.sources.tables import Table
-from journeykit.warehouse.queries import scratch_warehouse
 from journeykit.warehouse.star import open_star
+from journeykit.warehouse.store import scratch_warehouse
 
 # Time on site is the score of the queries that need no model: the bar that a model has to clear.
 SIMPLE_SCORE = "time_on_site_sec"

@@ -9,10 +9,11 @@ from journeykit.functions.dates import date_key, parse_date
 from journeykit.functions.text import WHITE_SPACE, null_if_missing
 from journeykit.sources.schemas import EXTRACTS, TEXT, require_columns, schema, without
 
-# RFC 4180. Spark's defaults would escape with backslashes and trim values when writing.
+# RFC 4180. Spark's defaults would escape with backslashes, lose NUL characters and trim values.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -6,14 +6,15 @@ is parsed by many tasks and a million small ones need no job each.
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.functions.csv_records import csv_fields
 from journeykit.functions.numbers import parse_number
 from journeykit.functions.text import null_if_missing, strip
 from journeykit.operators.lookup import Lookup
-from journeykit.runtime import concurrently
+from journeykit.operators.ordering import number_file_rows
+from journeykit.runtime import concurrently, snapshot
 from journeykit.sources.schemas import EXTRACTS, LEAD_FILE_HEADERS, TEXT, without
 from journeykit.sources.tables import Table
 
@@ -36,6 +37,12 @@ class LeadFiles:
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "LeadFiles":
+        """The text files in a folder, each under its full path as ``file_name``."""
+        lines = number_file_rows(spark.read.text(folder), "line_no", per_file=True)
+        return cls(snapshot(lines.withColumnRenamed("value", "line_text")))
+
     def header_report(self) -> DataFrame:
         """One row per file: whether it is accepted and, if not, which columns it lacks."""
         files = self._lines.groupBy("file_name").agg(

@@ -14,14 +14,14 @@ from journeykit.warehouse.star import ExtractStar
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, extract: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, extract: str, max_files: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land anywhere under ``folder``, as a stream of one extract."""
+    """The Parquet files that land anywhere under ``folder``, as a stream, ``max_files`` a batch."""
     reader = spark.readStream.schema(EXTRACTS[extract]).option("recursiveFileLookup", True)
     # By default Spark ignores files dated more than a week before the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
@@ -63,13 +63,16 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, landing_dir: str, max_files_per_batch: int | None = None) -> None:
-        """Process what has landed in ``<landing_dir>/<extract>`` since the last run, then return."""
-        streams = {
-            name: read_deliveries(self.spark, f"{landing_dir}/{name}", name, max_files_per_batch)
+    def deliveries(self, landing_dir: str, max_files: int | None = None) -> dict[str, DataFrame]:
+        """The job's input streams, each from ``<landing_dir>/<extract>``."""
+        return {
+            name: read_deliveries(self.spark, f"{landing_dir}/{name}", name, max_files)
             for name in self.inputs
         }
-        self.start(streams).awaitTermination()
+
+    def catch_up(self, landing_dir: str, max_files: int | None = None) -> None:
+        """Process the deliveries that have landed since the last run, then return."""
+        self.start(self.deliveries(landing_dir, max_files)).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         batch = {name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs}

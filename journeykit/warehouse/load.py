@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from journeykit.operators.constraints import enforce
 from journeykit.operators.segments import join_per_lead
 from journeykit.runtime import concurrently, local_frame, snapshot
-from journeykit.sources.extracts import Extracts
+from journeykit.sources.extracts import ExtractFolder, Extracts
 from journeykit.warehouse import audit, facts
 from journeykit.warehouse.schema import FACTS
 from journeykit.warehouse.star import ExtractStar
-from journeykit.warehouse.store import Warehouse
+from journeykit.warehouse.store import Warehouse, scratch_warehouse
 
 LOADED_EXTRACTS = (
     "crm_leads",
@@ -111,6 +111,13 @@ class WarehouseLoad:
         )
 
 
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse in the shared scratch folder, freshly loaded from a folder of extracts."""
+    warehouse = scratch_warehouse(spark)
+    WarehouseLoad(ExtractFolder(spark, data_dir), warehouse).run()
+    return warehouse
+
+
 def _unkeyed(fact: str) -> list[str]:
     """What to ask of the extracts for a fact table: all but what stored tables contribute."""
     looked_up = {"channel_key", "campaign_key", "campaign_id", "course_key", *facts.TOUCH_KEY}

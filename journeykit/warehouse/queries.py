@@ -15,26 +15,14 @@ from journeykit.sources.tables import Table
 from journeykit.warehouse.audit import touch_defects
 from journeykit.warehouse.facts import BEHAVIOUR_COLUMNS
 from journeykit.warehouse.incremental import CurrentLeads, FactHistory
-from journeykit.warehouse.load import WarehouseLoad
+from journeykit.warehouse.load import loaded_warehouse
 from journeykit.warehouse.star import ExtractStar, open_star
-from journeykit.warehouse.store import Warehouse
+from journeykit.warehouse.store import scratch_warehouse
 
 # The incremental queries load what was received before this day first, and the rest second.
 SECOND_LOAD_FROM = date(2026, 5, 1)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared scratch folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse in the shared scratch folder, freshly loaded from the extracts."""
-    warehouse = scratch_warehouse(spark)
-    WarehouseLoad(ExtractFolder(spark, data_dir), warehouse).run()
-    return warehouse
-
-
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all extracts into a star schema and return the audit log of the load."""
     return loaded_warehouse(spark, data_dir).audit_log.read()
