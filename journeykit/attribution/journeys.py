@@ -21,7 +21,7 @@ def journey_paths(star: Star) -> DataFrame:
     lengths = touches.groupBy("prospect_id").agg(F.expr("count(*) AS journey_touches"))
 
     # Only journeys up to LONGEST_PATH are spelled out, so later touches are needed for the count
-    # alone. Spark applies a row number limit before the shuffle too, which keeps a huge journey from
+    # alone. Spark applies a row number limit before the shuffle too, so a huge journey is kept from
     # piling up in one task.
     place = F.row_number().over(Window.partitionBy("prospect_id").orderBy("touch_seq"))
     sequences = (

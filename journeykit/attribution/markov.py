@@ -104,7 +104,7 @@ def _probabilities_without(
 ) -> np.ndarray:
     """For each channel, the chance to enroll if every move into it is lost instead.
 
-    The chances ``p`` of enrolling from each channel solve ``touches * p = moves @ p + enrollments``.
+    The chances ``p`` to enroll from each channel solve ``touches * p = moves @ p + enrollments``.
     Removing a channel fixes its own chance at 0, which strikes its row and column.
     """
     balance = np.diag(touches) - moves

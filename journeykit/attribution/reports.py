@@ -21,7 +21,8 @@ from journeykit.warehouse.star import Star
 def touch_weights(star: Star) -> DataFrame:
     """Every touch with its share of its journey under each model, to six places."""
     columns = ("touch_date_key", "channel_name", "campaign_id")
-    return with_weights(_single_touch_legs(star.prospect_touches(*columns), star.leads())).selectExpr(
+    touches = _single_touch_legs(star.prospect_touches(*columns), star.leads())
+    return with_weights(touches).selectExpr(
         "prospect_id",
         "touch_seq",
         *columns,
@@ -137,7 +138,7 @@ def campaign_attribution(star: Star) -> DataFrame:
 
 
 def cohort_course_attribution(star: Star) -> DataFrame:
-    """Credited revenue per month of lead creation, course and channel, ranked by position credit."""
+    """Credited revenue per creation month, course and channel, ranked by position-based credit."""
     leads = star.leads("created_day", "specialization", *OUTCOME_COLUMNS).withColumn(
         "cohort_month", F.trunc("created_day", "month")
     )

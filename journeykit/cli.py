@@ -12,6 +12,7 @@ from journeykit.catalog import all_queries
 from journeykit.functions.dates import DEFAULT_CALENDAR, Calendar
 from journeykit.plans import exports
 from journeykit.plans.full_refresh import full_refresh
+from journeykit.plans.views import create_views
 from journeykit.quality.mapping import mapping_findings
 from journeykit.quality.suite import run_suite
 from journeykit.scoring.models import DEFAULT_BOOSTING, Boosting, ConversionModel
@@ -65,7 +66,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     extracts = ExtractFolder(spark, options.input)
     if options.strict:
         mapping_findings(extracts["channel_map"], extracts["campaign_master"], strict=True)
-    _show(WarehouseLoad(extracts, _warehouse(spark, options), options.exact_keys).run())
+    warehouse = _warehouse(spark, options)
+    _show(WarehouseLoad(extracts, warehouse, options.strict, options.exact_keys).run())
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,6 +101,12 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(job.read())
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement over the tables and marts of the warehouse and show its first rows."""
+    create_views(_warehouse(spark, options))
+    _show(spark.sql(options.statement))
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one ready-made query on the extracts; show its first rows or store them all."""
     rows = all_queries()[options.name](spark, options.input)
@@ -124,11 +132,12 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees)
 
     loading = command(load, "input", "warehouse")
-    loading.add_argument("--strict", action="store_true", help="fail on unknown platforms")
+    loading.add_argument("--strict", action="store_true", help="fail on any invalid record")
     loading.add_argument("--exact-keys", action="store_true", help="take rules as written")
 
     command(check, "warehouse", "output")
     command(export, "warehouse", "output")
+    command(sql, "warehouse").add_argument("statement")
     command(score, "input", "uploads", "model", "output")
 
     streaming = command(stream, "input", "landing", "output")

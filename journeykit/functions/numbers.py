@@ -55,6 +55,7 @@ def parse_number(column: str, target: DataType) -> Column:
 
     Padding, plus signs, exponents and words are refused, and so are fractions for whole numbers.
     """
-    fraction = "" if isinstance(target, IntegralType) else "([.][0-9]+)?"
-    plain = F.rlike(F.expr(column), F.lit(rf"^-?[0-9]+{fraction}\z"))
-    return F.when(plain, F.expr(f"try_cast({column} AS {target.simpleString()})"))
+    value = f"try_cast({column} AS {target.simpleString()})"
+    if isinstance(target, IntegralType):
+        return F.when(F.expr(column).rlike(r"^-?[0-9]+\z"), F.expr(value))
+    return F.when(F.expr(column).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), finite(value))

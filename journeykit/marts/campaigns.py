@@ -28,7 +28,7 @@ def campaign_day_spine(star: Star) -> DataFrame:
 def live_campaigns_per_touch(star: Star) -> DataFrame:
     """For each paid touch, how many campaigns ran on its channel that day, and if its own did.
 
-    Touches are never paired with campaigns. The campaigns are first condensed to one row per channel
+    Touches are never paired with campaigns. Those are first condensed to one row per channel
     and day, a table that does not grow with either side.
     """
     per_day = (
@@ -39,7 +39,8 @@ def live_campaigns_per_touch(star: Star) -> DataFrame:
         .groupBy("channel_name", "touch_day")
         .agg(F.expr("sum(campaigns) AS live_campaigns"), F.expr("min(any_id) AS any_id"))
     )
-    live = Lookup(per_day, ("channel_name", "touch_day"), star.channels.max_bytes * star.calendar.days)
+    max_bytes = star.channels.max_bytes * star.calendar.days
+    live = Lookup(per_day, ("channel_name", "touch_day"), max_bytes)
 
     touches = star.touches("touch_date_key", "touch_day", "channel_name", "campaign_id")
     paid = star.channels.attach(touches, "is_paid").where("is_paid = 1")

@@ -14,7 +14,7 @@ DEFAULT_COMMISSION = 12_000
 def commission_vs_list(
     star: Star, commission_rates: DataFrame, default: int = DEFAULT_COMMISSION
 ) -> DataFrame:
-    """One row per enrollment: its commission to the nearest hundred, less its course's list value."""
+    """One row per enrollment: its commission to the nearest hundred against the list value."""
     priced = commission_rates.where("list_commission_inr IS NOT NULL").withColumn(
         "course", normalize("specialization")
     )

@@ -1,4 +1,4 @@
-"""Distinct counts and quantiles from mergeable sketches, which shuffle summaries instead of rows."""
+"""Distinct counts and quantiles from mergeable sketches, which are shuffled instead of rows."""
 
 from collections.abc import Sequence
 

@@ -21,9 +21,10 @@ def activity(leads: DataFrame, spend: DataFrame) -> DataFrame:
 
     Summing this union replaces a full outer join of two aggregates.
     """
-    created = leads.withColumnsRenamed(
-        {"created_day": "full_date", "converted_flag": "enrollments", "commission_inr": "revenue_inr"}
-    ).withColumn("leads_generated", F.lit(1))
+    measures = {"converted_flag": "enrollments", "commission_inr": "revenue_inr"}
+    created = leads.withColumn("leads_generated", F.lit(1)).withColumnsRenamed(
+        {"created_day": "full_date", **measures}
+    )
     return spend.withColumnRenamed("spend_day", "full_date").unionByName(
         created, allowMissingColumns=True
     )
@@ -121,7 +122,7 @@ def executive_totals(star: Star) -> DataFrame:
 
 
 def channel_mix(star: Star) -> DataFrame:
-    """Leads, enrollments and conversion rate per channel: a first look at whether a load is sane."""
+    """Leads, enrollments and conversion rate per channel: a quick test of a load's plausibility."""
     mix = (
         star.leads("channel_name", "converted_flag")
         .groupBy("channel_name")

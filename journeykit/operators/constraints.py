@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 class ConstraintError(ValueError):
@@ -47,34 +49,28 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
     and each value counts how often it occurs as the parent and in each child. Hot foreign keys
     collapse before the shuffle. Returns ``constraint_name``, ``kind`` and ``violating_rows``.
     """
-    # A key's own columns play role 0, and its foreign keys the roles from 1.
-    roles = [
-        (key_no, role, columns)
-        for key_no, key in enumerate(keys)
-        for role, columns in enumerate((key.columns, *key.children))
-    ]
+    width = max(len(key.columns.names) for key in keys)
     emitted: dict[str, list[str]] = {}
     totals = {}
-    for key_no, role, columns in roles:
-        value = ", ".join(f"string({name})" for name in columns.names)
-        filled = " AND ".join(f"{name} IS NOT NULL" for name in columns.names)
-        emitted.setdefault(columns.table, []).append(
-            f"struct({key_no} AS key_no, {role} AS role, array({value}) AS value, {filled} AS filled)"
-        )
-        broken = "rows_0 > 1" if role == 0 else "rows_0 = 0"
-        kind = "unique" if role == 0 else "foreign_key"
-        totals[str(columns), kind] = f"sum(if(key_no = {key_no} AND {broken}, rows_{role}, 0))"
-
-    values = [
-        tables[table].selectExpr(f"inline(array({', '.join(structs)}))")
-        for table, structs in emitted.items()
-    ]
-    role_counts = [
-        F.expr(f"count_if(role = {role}) AS rows_{role}")
-        for role in range(1 + max(len(key.children) for key in keys))
+    for key_no, key in enumerate(keys):
+        # A key's own columns play role 0, and its foreign keys the roles from 1.
+        for role, columns in enumerate((key.columns, *key.children)):
+            fields = _key_fields(tables[columns.table], columns.names, width)
+            entry = f"struct({key_no} AS key_no, {role} AS role, {fields})"
+            emitted.setdefault(columns.table, []).append(entry)
+            kind, broken = ("foreign_key", "rows_0 = 0") if role else ("unique", "rows_0 > 1")
+            totals[str(columns), kind] = f"sum(if(key_no = {key_no} AND {broken}, rows_{role}, 0))"
+
+    per_table = [
+        tables[table].selectExpr(f"inline(array({', '.join(entries)}))")
+        for table, entries in emitted.items()
     ]
-    occurrences = reduce(DataFrame.union, values).where("filled").groupBy("key_no", "value")
-    return _one_row_each(occurrences.agg(*role_counts), totals)
+    values = reduce(DataFrame.union, per_table).where("filled").drop("filled")
+    roles = range(1 + max(len(key.children) for key in keys))
+    occurrences = values.groupBy(*values.drop("role").columns).agg(
+        *[F.expr(f"count_if(role = {role}) AS rows_{role}") for role in roles]
+    )
+    return _one_row_each(occurrences, totals)
 
 
 def check_violations(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -91,7 +87,18 @@ def enforce(violations: DataFrame) -> None:
     """Raise :class:`ConstraintError` naming every constraint that has violating rows."""
     broken = violations.where("violating_rows > 0").collect()
     if broken:
-        raise ConstraintError("; ".join(f"{kind} {name}: {rows} rows" for name, kind, rows in broken))
+        named = [f"{kind} {name}: {rows} rows" for name, kind, rows in broken]
+        raise ConstraintError("; ".join(named))
+
+
+def _key_fields(table: DataFrame, names: Sequence[str], width: int) -> str:
+    """Any key in one common layout: ``width`` parts, each either a whole number or a text."""
+    fields = [" AND ".join(f"{name} IS NOT NULL" for name in names) + " AS filled"]
+    for place, name in zip_longest(range(width), names, fillvalue="NULL"):
+        is_number = name in names and isinstance(table.schema[name].dataType, IntegralType)
+        number, text = (name, "NULL") if is_number else ("NULL", name)
+        fields += [f"bigint({number}) AS number_{place}", f"string({text}) AS text_{place}"]
+    return ", ".join(fields)
 
 
 def _one_row_each(rows: DataFrame, totals: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Deterministic removal of repeated rows and repeated keys.
 
 Every extract numbers its records in ``record_no``; rows with the same number are copies. These
-operators are aggregations, not windows, so a hot key shrinks to one row per task before any shuffle.
+operators are aggregations, not windows, so a hot key shrinks to one row per task before a shuffle.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 RECORD_NO = "record_no"
 
 
-def distinct_records(rows: DataFrame) -> DataFrame:
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """One row per record."""
+    return rows.distinct()
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
     """One row per record, with the number of times it was delivered as ``copies``."""
     values = [
         F.expr(f"any_value(`{name}`) AS `{name}`") for name in rows.columns if name != RECORD_NO

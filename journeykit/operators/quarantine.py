@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.operators.dedupe import RECORD_NO, distinct_records
+from journeykit.operators.dedupe import RECORD_NO, count_copies
 
 
 def rejected_records(raw: DataFrame, key: Sequence[str], verdicts: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def rejected_records(raw: DataFrame, key: Sequence[str], verdicts: DataFrame) ->
     )
     firsts = verdicts.selectExpr(RECORD_NO, "reason", "true AS is_first")
     return (
-        distinct_records(raw)
+        count_copies(raw)
         .join(firsts, RECORD_NO, "left")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")

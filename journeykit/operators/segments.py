@@ -1,7 +1,7 @@
 """Joins between touches and per-lead rows that hold up when one journey is enormous.
 
-A shared kiosk or a bot can own a large part of all touches, so a join on ``prospect_id`` alone would
-send them to one task. Journeys are therefore cut into segments of 4,096 consecutive touch numbers.
+A shared kiosk or a bot can own a large part of all touches, which a join on ``prospect_id`` alone
+would send to one task. Journeys are therefore cut into segments of 4,096 consecutive touch numbers.
 Numbers are unique within a journey and 32 bits wide, which bounds a segment at 4,096 touches and a
 journey at about a million segments. An ordinary journey lies wholly in segment 0.
 """
@@ -18,15 +18,18 @@ def with_segment(touches: DataFrame) -> DataFrame:
     return touches.withColumn("segment", F.shiftright("touch_seq", SEGMENT_BITS))
 
 
-def join_per_lead(touches: DataFrame, per_lead: DataFrame, how: str = "inner") -> DataFrame:
+def join_per_lead(
+    touches: DataFrame, per_lead: DataFrame, how: str = "inner", superset: DataFrame | None = None
+) -> DataFrame:
     """Join a table with one row per ``prospect_id`` to touches, segment by segment.
 
-    The result keeps ``segment``, so that later steps can reuse the partitioning.
+    The touches are read once more to find their segments, unless a ``superset`` of them is given
+    that is cheaper to read. The result keeps ``segment``, so later steps can reuse the shuffle.
     """
-    touches = with_segment(touches)
     # The filter names touch_seq, not segment, so that it reaches the file scan.
     further = (
-        touches.where(f"touch_seq < 0 OR touch_seq >= {1 << SEGMENT_BITS}")
+        with_segment(touches if superset is None else superset)
+        .where(f"touch_seq < 0 OR touch_seq >= {1 << SEGMENT_BITS}")
         .groupBy("prospect_id")
         .agg(F.expr("collect_set(segment) AS further"))
     )
@@ -35,7 +38,7 @@ def join_per_lead(touches: DataFrame, per_lead: DataFrame, how: str = "inner") -
         .withColumn("segment", F.expr("explode(concat(array(0), coalesce(further, array())))"))
         .drop("further")
     )
-    return touches.join(per_segment, SEGMENT_KEY, how)
+    return with_segment(touches).join(per_segment, SEGMENT_KEY, how)
 
 
 def with_journey_position(touches: DataFrame, leads: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, score, export and publish; returns the size of every published extract."""
     publisher = Publisher(spark, scratch_folder(spark, "output"))
     full_refresh(ExtractFolder(spark, data_dir), scratch_warehouse(spark), publisher)
-    return exports.inventory(publisher, PUBLISHED).select("extract_name", "row_count", "column_count")
+    published = exports.inventory(publisher, PUBLISHED)
+    return published.select("extract_name", "row_count", "column_count")
 
 
 def export_bi_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +29,5 @@ def export_bi_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_lead_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all loaded leads as CSV in creation order; returns them with their place in it."""
-    return exports.export_lead_timeline(open_star(spark, data_dir), scratch_folder(spark, "timeline"))
+    folder = scratch_folder(spark, "timeline")
+    return exports.export_lead_timeline(open_star(spark, data_dir), folder)

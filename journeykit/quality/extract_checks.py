@@ -12,6 +12,7 @@ from journeykit.runtime import local_frame
 from journeykit.sources.extracts import Extracts
 from journeykit.sources.schemas import EXTRACTS, NATURAL_KEYS, TEXT, schema
 from journeykit.warehouse import facts
+from journeykit.warehouse.seeds import ENROLLED_STAGE
 from journeykit.warehouse.star import ExtractStar
 
 # What downstream systems accept: the range of a text's length, or of a number's value.
@@ -62,7 +63,7 @@ def key_report(
 
 
 def missing_parents(star: ExtractStar) -> DataFrame:
-    """Every raw value that points to no prospect, campaign, stage or calendar day, with its rows."""
+    """Every raw value that names no prospect, campaign, stage or calendar day, with its rows."""
 
     def prospect() -> tuple[str, Column]:
         return "prospect", F.col("prospect_id")
@@ -194,7 +195,7 @@ def profile_disagreements(crm_leads: DataFrame, lead_profiles: DataFrame) -> Dat
         "no_profile": "profile_record_no IS NULL",
         "no_crm": "crm_record_no IS NULL",
         "lead_number": "crm_number <> profile_number",
-        "label": f"{in_both} AND NOT converted <=> int(max_stage_reached <=> {facts.ENROLLED_STAGE})",
+        "label": f"{in_both} AND NOT converted <=> int(max_stage_reached <=> {ENROLLED_STAGE})",
         "source": "crm_source <> profile_source",
     }
     both = crm.join(profiles, "prospect_id", "full")
@@ -204,8 +205,8 @@ def profile_disagreements(crm_leads: DataFrame, lead_profiles: DataFrame) -> Dat
 
 
 def one_row_per_finding(rows: DataFrame, conditions: Mapping[str, str], name: str) -> DataFrame:
-    """Repeat each row once per SQL condition that it meets, with the condition's name in ``name``."""
-    tests = ", ".join(f"if({condition}, '{label}', NULL)" for label, condition in conditions.items())
+    """Repeat each row once per SQL condition that it meets, naming the condition in ``name``."""
+    tests = ", ".join(f"if({test}, '{label}', NULL)" for label, test in conditions.items())
     return rows.selectExpr("*", f"explode(array({tests})) AS {name}").where(f"{name} IS NOT NULL")
 
 

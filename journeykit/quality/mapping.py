@@ -58,7 +58,7 @@ def mapping_findings(
 
 
 def _raise_if_blocking(findings: DataFrame) -> None:
-    blocking = findings.where(F.col("finding").isin(*BLOCKING_FINDINGS)).select("finding", "subject")
+    blocking = findings.where(F.col("finding").isin(*BLOCKING_FINDINGS)).drop("record_no")
     named = blocking.distinct().orderBy("finding", "subject").take(MOST_NAMED_IN_ERROR)
     if named:
         raise MappingError("; ".join(f"{finding}: {subject!r}" for finding, subject in named))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.functions.text import UNMAPPED_CAMPAIGN, normalize
-from journeykit.operators.dedupe import distinct_records
+from journeykit.operators.dedupe import drop_copies
 from journeykit.sources.schemas import NATURAL_KEYS
 from journeykit.warehouse.audit import as_metrics, crm_defects
 from journeykit.warehouse.star import ExtractStar, Star
@@ -52,7 +52,7 @@ def reconcile_load(source: ExtractStar, loaded: Star) -> DataFrame:
 
 
 def source_defects(source: ExtractStar) -> DataFrame:
-    """The defects that cleaning repairs silently, as metrics to :func:`reconcile` with a source's own.
+    """The defects that cleaning repairs, as metrics to :func:`reconcile` with announced counts.
 
     A source is misspelt if a rule has it in another case or without its outer white space.
     """
@@ -60,15 +60,15 @@ def source_defects(source: ExtractStar) -> DataFrame:
 
     def misspelt(table: str) -> DataFrame:
         per_spelling = (
-            distinct_records(source.extracts[table].select("record_no", "utm_source"))
-            .groupBy(F.expr("utm_source AS source_raw"), normalize("utm_source").alias("source_norm"))
+            drop_copies(source.extracts[table].select("record_no", "utm_source"))
+            .groupBy(F.expr("utm_source AS source_raw"))
             .agg(F.expr("count(*) AS records"))
+            .withColumn("source_norm", normalize("source_raw"))
         )
         matched = rules.sources.attach(per_spelling, how="inner")
         return rules.spellings.attach(matched, "true AS is_listed").selectExpr(
             f"sum(records) FILTER (WHERE is_listed IS NULL) AS {table}_misspelt_sources"
         )
 
-    return as_metrics(
-        crm_defects(source.extracts["crm_leads"], rules), misspelt("crm_leads"), misspelt("touchpoints")
-    )
+    of_records = crm_defects(source.extracts["crm_leads"], rules)
+    return as_metrics(of_records, misspelt("crm_leads"), misspelt("touchpoints"))

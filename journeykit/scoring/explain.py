@@ -8,6 +8,7 @@ A tree is a sum of leaves, and a leaf depends only on which of the few features
 lead through. So its Shapley values are tabulated once, and explaining a lead is table lookups.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,12 +48,13 @@ def explain_scores(boosted: ConversionModel, leads: DataFrame) -> DataFrame:
     ``lead_score`` less ``base_score``. Nothing is rounded.
     """
     leaves = [] if boosted.classifier is None else list(read_leaves(boosted))
-    base = float(sum(leaf.log_odds * np.prod([step.share for step in leaf.path]) for leaf in leaves))
+    base = sum(leaf.log_odds * math.prod(step.share for step in leaf.path) for leaf in leaves)
     places = sorted({step.place for leaf in leaves for step in leaf.path})
     if places:
         slicer = VectorSlicer(inputCol="features", outputCol="_used", indices=places)
         rows = slicer.transform(boosted.encoding.with_vector(leads))
-        parts = _contributions(leaves, places, boosted.encoding.feature_names, vector_to_array("_used"))
+        names = boosted.encoding.feature_names
+        parts = _contributions(leaves, places, names, vector_to_array("_used"))
     else:
         rows, parts = leads, F.array_repeat(F.lit(0.0), len(FEATURES))
 
@@ -69,7 +71,8 @@ def explain_scores(boosted: ConversionModel, leads: DataFrame) -> DataFrame:
                                 base_score * (1 - base_score / 100))"""
     return (
         rows.withColumn("parts", parts)
-        .selectExpr("*", f"{base!r}D AS base_log_odds", "aggregate(parts, 0D, (a, b) -> a + b) AS shift")
+        .withColumn("base_log_odds", F.lit(float(base)))
+        .withColumn("shift", F.expr("aggregate(parts, 0D, (total, part) -> total + part)"))
         .selectExpr(
             "prospect_id",
             "base_log_odds",
@@ -93,7 +96,7 @@ def explain_scores(boosted: ConversionModel, leads: DataFrame) -> DataFrame:
 
 
 def read_leaves(boosted: ConversionModel) -> Iterator[Leaf]:
-    """The leaves of all trees. Python has no view of the nodes, so they come from the saved model."""
+    """The leaves of all trees. Python has no view of the nodes, so they come from a saved copy."""
     spark = boosted.encoding.categories.sparkSession
     folder = scratch_folder(spark, "trees")
     boosted.classifier.save(folder)
@@ -116,7 +119,7 @@ def read_leaves(boosted: ConversionModel) -> Iterator[Leaf]:
 
 
 def _shapley_table(log_odds: float, shares: np.ndarray) -> np.ndarray:
-    """A leaf's Shapley values, by player and by the bit pattern of the players that shut a lead out.
+    """A leaf's Shapley values, by player and by the bit pattern of those that shut a lead out.
 
     With each other player present by chance t, a player's mean effect is a polynomial in t, and its
     integral from 0 to 1 is the Shapley value. Gauss-Legendre quadrature gives that exactly.
@@ -131,7 +134,9 @@ def _shapley_table(log_odds: float, shares: np.ndarray) -> np.ndarray:
     return log_odds * (admits - shares[:, None]) * table
 
 
-def _contributions(leaves: list[Leaf], places: list[int], names: list[str], values: Column) -> Column:
+def _contributions(
+    leaves: list[Leaf], places: list[int], names: list[str], values: Column
+) -> Column:
     """An array with each feature's Shapley value, from a lead's ``values`` at ``places``."""
     column_of = {place: column for column, place in enumerate(places)}
     player_of = {

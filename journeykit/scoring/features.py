@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from journeykit.functions.numbers import finite
 from journeykit.functions.text import UNKNOWN_SOURCE
-from journeykit.operators.dedupe import distinct_records
+from journeykit.operators.dedupe import drop_copies
 from journeykit.sources.schemas import TEXT, require_columns
 from journeykit.warehouse.channels import ChannelRules
 from journeykit.warehouse.facts import clean_behaviour
@@ -60,7 +60,7 @@ def patched_profiles(lead_profiles: DataFrame) -> DataFrame:
 def fallback_dataset(profiles: DataFrame) -> DataFrame:
     """Features straight from labelled profiles, whose source stands in for the channel.
 
-    Numbers that are missing or unreadable are 0. A feature column that the file lacks is filled too.
+    Missing or unreadable numbers are 0. A feature column that the file lacks is filled too.
     """
     require_columns("The lead file", profiles.columns, (*IDENTITY, "converted"))
     if "total_time_spent_on_website" in profiles.columns:
@@ -72,7 +72,7 @@ def fallback_dataset(profiles: DataFrame) -> DataFrame:
     )
     del defaults["city"], defaults["specialization"]
     return (
-        distinct_records(complete.where(f"{LABEL} IN (0, 1)"))
+        drop_copies(complete.where(f"{LABEL} IN (0, 1)"))
         .withColumns({name: finite(f"try_cast({name} AS DOUBLE)") for name in NUMERIC_FEATURES})
         .fillna(defaults)
         .select("record_no", "prospect_id", "lead_number", *FEATURES, LABEL)
@@ -87,11 +87,11 @@ def dataset_or_fallback(star: Star, read_profiles: Callable[[], DataFrame]) -> D
 
 
 def engagement_zscores(lead_profiles: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
-    """Each profile's time on site in standard deviations from the mean, also clipped to ``limit``."""
+    """Each profile's time on site in standard deviations from the mean, plain and clipped."""
     times = lead_profiles.selectExpr(
         "record_no", "prospect_id", "coalesce(total_time_spent_on_website, 0) AS time_on_site_sec"
     )
-    records = distinct_records(times).drop("copies")
+    records = drop_copies(times)
     moments = records.selectExpr(
         "struct(avg(time_on_site_sec) AS mean, stddev_pop(time_on_site_sec) AS deviation)"
     ).scalar()

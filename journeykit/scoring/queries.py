@@ -39,7 +39,8 @@ def scoring_fallback_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patch_lead_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lead file with its time-on-site feature as CSV, and return it as read back."""
-    return outputs.write_lead_file(ExtractFolder(spark, data_dir)["lead_profiles"], _publisher(spark))
+    lead_profiles = ExtractFolder(spark, data_dir)["lead_profiles"]
+    return outputs.write_lead_file(lead_profiles, _publisher(spark))
 
 
 def engagement_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,12 @@ def decile_lift_table(spark: SparkSession, data_dir: str, score: str = SIMPLE_SC
     return deciles.lift_table(deciles.with_deciles(leads, score), score)
 
 
-def approx_score_deciles(spark: SparkSession, data_dir: str, score: str = SIMPLE_SCORE) -> DataFrame:
+def approx_score_deciles(
+    spark: SparkSession, data_dir: str, score: str = SIMPLE_SCORE
+) -> DataFrame:
     """Estimate the cutoffs between the deciles of a numeric column, without sorting the leads."""
-    return deciles.approximate_cutoffs(snapshot(open_star(spark, data_dir).leads(score, LABEL).drop("prospect_id")), score)
+    leads = snapshot(open_star(spark, data_dir).leads(score, LABEL).drop("prospect_id"))
+    return deciles.approximate_cutoffs(leads, score)
 
 
 def ranking_metrics(
@@ -90,7 +94,10 @@ def ranking_metrics(
 
 
 def threshold_class_report(
-    spark: SparkSession, data_dir: str, score: str = SIMPLE_SCORE, threshold: float = ENGAGED_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    score: str = SIMPLE_SCORE,
+    threshold: float = ENGAGED_SECONDS,
 ) -> DataFrame:
     """Measure how well a threshold on a numeric column tells the leads that enroll."""
     return metrics.class_report(open_star(spark, data_dir).leads(score, LABEL), score, threshold)

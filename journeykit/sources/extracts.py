@@ -60,7 +60,7 @@ class Extracts:
 
 
 class ExtractFolder(Extracts):
-    """Extracts kept in one folder as ``<name>.parquet`` or ``<name>.csv``, each a file or folder."""
+    """Extracts in one folder as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, self._read)

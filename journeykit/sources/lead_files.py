@@ -45,11 +45,7 @@ class LeadFiles:
 
     def header_report(self) -> DataFrame:
         """One row per file: whether it is accepted and, if not, which columns it lacks."""
-        files = self._lines.groupBy("file_name").agg(
-            F.expr("max(if(line_no = 1, line_text, NULL)) AS line_text"),
-            F.expr("count_if(line_no > 1) AS data_lines"),
-        )
-        return _read_headers(files).select(
+        return _read_headers(self._lines).select(
             "file_name", "column_count", "missing_columns", "accepted", "data_lines"
         )
 
@@ -95,7 +91,9 @@ class LeadFiles:
 
     @cached_property
     def _data_lines(self) -> DataFrame:
-        places = ", ".join(f"int(array_position(names, '{name}') - 1)" for name in LEAD_FILE_HEADERS)
+        places = ", ".join(
+            f"int(array_position(names, '{header}') - 1)" for header in LEAD_FILE_HEADERS
+        )
         accepted = _read_headers(self._lines.where("line_no = 1")).where("accepted")
         layouts = Lookup.of(accepted, "file_name", bounded_by=self._lines)
         return layouts.attach(
@@ -106,11 +104,16 @@ class LeadFiles:
         ).withColumn("fields", csv_fields("line_text"))
 
 
-def _read_headers(headers: DataFrame) -> DataFrame:
-    names = F.transform(csv_fields(F.expr("nullif(line_text, '')")), strip)
+def _read_headers(lines: DataFrame) -> DataFrame:
+    names = F.transform(csv_fields("header"), strip)
     missing = F.array_join(F.array_except(F.lit(list(REQUIRED_HEADERS)), "names"), ",")
     return (
-        headers.withColumn("names", F.coalesce(names, F.array()))
+        lines.groupBy("file_name")
+        .agg(
+            F.expr("max(line_text) FILTER (WHERE line_no = 1 AND line_text <> '') AS header"),
+            F.expr("count_if(line_no > 1) AS data_lines"),
+        )
+        .withColumn("names", F.coalesce(names, F.array()))
         .withColumns({"column_count": F.size("names"), "missing_columns": missing})
         .withColumn("accepted", F.expr("missing_columns = ''"))
     )

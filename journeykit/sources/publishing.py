@@ -1,4 +1,4 @@
-"""CSV extracts for other tools: written to a working folder first, and published when all is well."""
+"""CSV extracts for other tools: written to a working folder, and published when all is well."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -22,7 +22,11 @@ class Publisher:
         self._to_publish: dict[str, tuple[StructType, Sequence[Column | str]]] = {}
 
     def write(
-        self, name: str, rows: DataFrame, order: Sequence[Column | str] = (), to_publish: bool = True
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[Column | str] = (),
+        to_publish: bool = True,
     ) -> DataFrame:
         """Replace a processed extract and return it as read back.
 
@@ -44,10 +48,12 @@ class Publisher:
     def publish(self) -> None:
         """Copy the extracts written so far. They are read back, so both folders surely agree."""
 
-        def copy(name: str, declared: StructType, order: Sequence[Column | str]) -> None:
-            self._table(PUBLISHED, name, declared).replace(_sorted(self.read(name, declared), order))
+        def copy(name: str) -> None:
+            declared, order = self._to_publish[name]
+            rows = _sorted(self.read(name, declared), order)
+            self._table(PUBLISHED, name, declared).replace(rows)
 
-        concurrently(self.spark, *[partial(copy, name, *rest) for name, rest in self._to_publish.items()])
+        concurrently(self.spark, *[partial(copy, name) for name in self._to_publish])
 
     def extracts(self, folder: str) -> dict[str, CsvTable]:
         """The tables, in one of the two folders, of the extracts that are meant for publishing."""

@@ -30,6 +30,11 @@ def extended(base: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([*base, *schema(**columns)])
 
 
+def only(base: T.StructType, *names: str) -> T.StructType:
+    """The named columns of ``base``, in the order given."""
+    return T.StructType([base[name] for name in names])
+
+
 def without(base: T.StructType, *names: str) -> T.StructType:
     """``base`` less the named columns."""
     return T.StructType([field for field in base if field.name not in names])

@@ -74,7 +74,7 @@ class Table:
         if version == latest:
             return
         if version is not None and version < latest:
-            raise ValueError(f"Cannot write version {version} of {self.path}, which is at {latest}.")
+            raise ValueError(f"Cannot write version {version} of {self.path}: it is at {latest}.")
         # The random suffix keeps a retry clear of what a killed attempt left behind.
         folder = f"{self.path}/v{version or latest + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = self._configure(rows.select(*self.schema.names).to(self.schema).write)
@@ -90,6 +90,13 @@ class Table:
         return access.format("parquet")
 
 
+class JsonTable(Table):
+    """A table kept as JSON lines, for logs that people read too."""
+
+    def _configure(self, access: DataFrameReader | DataFrameWriter):
+        return access.format("json")
+
+
 class CsvTable(Table):
     """A table kept as headed CSV files. Null is an empty field, and empty text is ``""``."""
 

@@ -1,4 +1,4 @@
-"""Plain SQL definitions of the queries, in DuckDB's dialect, against which the Spark code is tested.
+"""Plain SQL definitions of the queries, in DuckDB's dialect, to test the Spark code against.
 
 Each is a file ``sql/<name>.sql`` beside the code that it defines. It selects from the extracts and
 from the other definitions that its ``-- uses:`` line names.

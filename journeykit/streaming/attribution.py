@@ -1,4 +1,4 @@
-"""Channel credit under the four attribution models, kept current from the touch and lead streams."""
+"""Channel credit under the four models, kept current from the touch and lead streams."""
 
 from collections.abc import Mapping
 

@@ -49,8 +49,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result after the latest batch."""
 
-    def start(self, streams: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress. Runs every ``interval``, or else until it has caught up."""
+    def start(
+        self, streams: Mapping[str, DataFrame], interval: str | None = None
+    ) -> StreamingQuery:
+        """Resume from the saved progress. Runs every ``interval``, or else until caught up."""
         # One query over all inputs gives the tables a single writer. Each source keeps its own
         # offsets, so any of them may run ahead.
         tagged = [streams[name].select(F.struct("*").alias(name)) for name in self.inputs]
@@ -75,5 +77,7 @@ class StreamJob(ABC):
         self.start(self.deliveries(landing_dir, max_files)).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        batch = {name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs}
+        batch = {
+            name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs
+        }
         self.apply(batch, batch_id + 1)

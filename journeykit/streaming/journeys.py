@@ -63,7 +63,7 @@ class JourneyLegs:
         )
 
     def of(self, prospects: DataFrame, as_of: int) -> DataFrame:
-        """The legs of ``prospects`` after a batch; a channel has one per segment that it occurs in."""
+        """The legs of ``prospects`` after a batch: one per channel and segment."""
         return self.segments.read(as_of, matching=prospects).select("prospect_id", F.inline("legs"))
 
     def _restated(self, arrived: DataFrame, batch_no: int) -> DataFrame:

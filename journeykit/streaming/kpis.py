@@ -42,8 +42,9 @@ class DailyChannelKpis(StreamJob):
 
     def __init__(self, static: ExtractStar, path: str):
         super().__init__(static, path)
-        self.leads = FirstRecords(self.spark, f"{path}/leads", EXTRACTS["crm_leads"], facts.LEAD_KEY)
-        self.spend = FirstRecords(self.spark, f"{path}/spend", EXTRACTS["ad_spend"], facts.SPEND_KEY)
+        crm_leads, ad_spend = EXTRACTS["crm_leads"], EXTRACTS["ad_spend"]
+        self.leads = FirstRecords(self.spark, f"{path}/leads", crm_leads, facts.LEAD_KEY)
+        self.spend = FirstRecords(self.spark, f"{path}/spend", ad_spend, facts.SPEND_KEY)
         self.mart = Table(self.spark, f"{path}/mart", _MART)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.functions.numbers import money
+from journeykit.operators.dedupe import drop_copies
 from journeykit.runtime import concurrently
 from journeykit.sources.schemas import COST, EXTRACTS, INT, LONG, TEXT, extended, schema
 from journeykit.sources.tables import KeyedTable
@@ -16,6 +17,7 @@ from journeykit.warehouse.star import ExtractStar
 # Structs compare by their first field, so their minimum and maximum go by record number.
 _FIGURES = schema(record_no=LONG, impressions=LONG, clicks=LONG, spend_inr=COST)
 _CAMPAIGN_DAY = schema(date_key=INT, campaign_id=TEXT, original=_FIGURES, latest=_FIGURES)
+_REJECTED = extended(EXTRACTS["ad_spend"], reason=TEXT)
 
 
 class SpendUpsert(StreamJob):
@@ -26,12 +28,7 @@ class SpendUpsert(StreamJob):
     def __init__(self, static: ExtractStar, path: str):
         super().__init__(static, path)
         self.days = KeyedTable(self.spark, f"{path}/campaign_days", _CAMPAIGN_DAY, _merge_days)
-        self.quarantine = KeyedTable(
-            self.spark,
-            f"{path}/quarantine",
-            extended(EXTRACTS["ad_spend"], reason=TEXT),
-            lambda rows: rows.distinct(),
-        )
+        self.quarantine = KeyedTable(self.spark, f"{path}/quarantine", _REJECTED, drop_copies)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         judged = facts.judge_spend(batch["ad_spend"], self.static.campaigns, self.static.calendar)

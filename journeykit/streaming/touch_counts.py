@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.functions.text import campaign_tag
+from journeykit.operators.dedupe import drop_copies
 from journeykit.runtime import concurrently
 from journeykit.sources.schemas import DATE, LONG, TEXT, schema
 from journeykit.sources.tables import KeyedTable
@@ -17,6 +18,7 @@ from journeykit.warehouse.star import ExtractStar
 GRACE_DAYS = 1
 
 _COUNTS = schema(campaign_tag=TEXT, touch_day=DATE, touches=LONG, late_touches=LONG)
+_COUNTED = schema(record_no=LONG)
 
 
 class CampaignTouchCounts(StreamJob):
@@ -27,9 +29,7 @@ class CampaignTouchCounts(StreamJob):
     def __init__(self, static: ExtractStar, path: str):
         super().__init__(static, path)
         self.counts = KeyedTable(self.spark, f"{path}/counts", _COUNTS, _add_counts)
-        self.counted = KeyedTable(
-            self.spark, f"{path}/counted", schema(record_no=LONG), lambda rows: rows.distinct()
-        )
+        self.counted = KeyedTable(self.spark, f"{path}/counted", _COUNTED, drop_copies)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         is_late = f"datediff(date(received_at), touch_day) > {GRACE_DAYS}"

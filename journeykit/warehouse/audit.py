@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from journeykit.functions.numbers import money
 from journeykit.functions.text import UNMAPPED_CAMPAIGN, campaign_tag, strip
-from journeykit.operators.dedupe import distinct_records
+from journeykit.operators.dedupe import count_copies
 from journeykit.operators.lookup import Lookup
 from journeykit.operators.segments import join_per_lead
 from journeykit.warehouse.channels import ChannelRules
@@ -40,7 +40,7 @@ def crm_defects(crm_leads: DataFrame, rules: ChannelRules) -> DataFrame:
         (F.coalesce(strip("utm_campaign"), F.lit("")) == "").alias("is_blank"),
         (campaign_tag("utm_campaign") == UNMAPPED_CAMPAIGN).alias("is_unmapped"),
     )
-    return distinct_records(flags).selectExpr(
+    return count_copies(flags).selectExpr(
         "sum(copies - 1) AS exact_duplicate_rows_removed",
         "count_if(is_blank) AS utm_campaign_blank_filled",
         "count_if(is_unmapped AND is_paid = 1) AS paid_leads_with_missing_campaign",

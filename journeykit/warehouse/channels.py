@@ -16,7 +16,7 @@ FALLBACK_MEDIUM = "other"
 
 def is_usable_rule() -> Column:
     """Whether a ``channel_map`` row names a source, a channel, a group and a 0/1 paid flag."""
-    complete = F.expr("channel_name IS NOT NULL AND channel_group IS NOT NULL AND is_paid IN (0, 1)")
+    complete = F.expr("isnotnull(channel_name) AND isnotnull(channel_group) AND is_paid IN (0, 1)")
     return F.coalesce(complete & (strip("source_raw") != ""), F.lit(False))
 
 
@@ -63,10 +63,17 @@ class ChannelRules:
 
     def with_channel(self, rows: DataFrame, source: Column | str = "utm_source") -> DataFrame:
         """Add the ``channel_name`` of each row's source."""
-        matched = self.sources.attach(
-            rows.withColumn("source_norm", normalize(source)), "channel_name"
-        )
-        return matched.fillna({"channel_name": FALLBACK_CHANNEL}).drop("source_norm")
+        return self._match(rows, source, "channel_name").fillna({"channel_name": FALLBACK_CHANNEL})
+
+    def with_rule_no(self, rows: DataFrame) -> DataFrame:
+        """Add ``rule_no``, a narrow stand-in for the channel while rows are being shuffled."""
+        return self._match(rows, "utm_source", "record_no AS rule_no")
+
+    def with_channel_of_rule(self, rows: DataFrame) -> DataFrame:
+        """Add the ``channel_name`` that each row's ``rule_no`` stands for."""
+        numbered = self.usable.withColumn("rule_no", F.col("record_no"))
+        named = self._first_rule_per("rule_no", numbered).attach(rows, "channel_name")
+        return named.fillna({"channel_name": FALLBACK_CHANNEL})
 
     def source_report(self, crm_leads: DataFrame, touchpoints: DataFrame) -> DataFrame:
         """One row per source in use: its channel, its rows, and how many of them were misspelt."""
@@ -78,9 +85,9 @@ class ChannelRules:
             F.expr("count_if(NOT in_crm) AS touch_rows"),
             F.count_if(F.col("utm_source") != normalize("utm_source")).alias("noisy_rows"),
         )
-        mapped = self.sources.attach(counts, "channel_name", "utm_medium", "true AS matched").fillna(
-            {"channel_name": FALLBACK_CHANNEL, "utm_medium": FALLBACK_MEDIUM, "matched": False}
-        )
+        fallback = {"channel_name": FALLBACK_CHANNEL, "utm_medium": FALLBACK_MEDIUM}
+        matched = self.sources.attach(counts, *fallback, "true AS matched")
+        mapped = matched.fillna({**fallback, "matched": False})
         return self.channels.attach(mapped, "channel_group", "is_paid").select(
             "source_norm",
             "channel_name",
@@ -93,6 +100,10 @@ class ChannelRules:
             "noisy_rows",
         )
 
+    def _match(self, rows: DataFrame, source: Column | str, column: str) -> DataFrame:
+        normalised = rows.withColumn("source_norm", normalize(source))
+        return self.sources.attach(normalised, column).drop("source_norm")
+
     def _first_rule_per(self, key: str, rules: DataFrame, order: str = "record_no") -> Lookup:
         # Rules that are small enough to broadcast can be grouped in one task, without a shuffle.
         if self._bytes <= BROADCAST_LIMIT_BYTES:

@@ -12,7 +12,6 @@ from journeykit.functions.numbers import finite
 from journeykit.functions.text import campaign_tag, course_name
 from journeykit.operators.dedupe import keep_first
 from journeykit.operators.lookup import Lookup
-from journeykit.operators.segments import join_per_lead
 from journeykit.sources.schemas import NATURAL_KEYS
 from journeykit.warehouse.seeds import ENROLLED_STAGE
 
@@ -69,7 +68,7 @@ def date_leads(crm_leads: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def judge_leads(dated: DataFrame) -> DataFrame:
-    """Judge dated CRM records: exactly the enrolled must have an enrollment day and a commission."""
+    """Judge dated CRM records: exactly the enrolled have an enrollment day and a commission."""
     reason = F.expr(
         f"""CASE WHEN created_day IS NULL THEN 'bad_date'
                  WHEN {BAD_STAGE} THEN 'bad_stage'
@@ -121,13 +120,10 @@ def date_touches(touchpoints: DataFrame, calendar: Calendar) -> DataFrame:
     return touchpoints.withColumn("touch_day", calendar.parse("touch_date"))
 
 
-def judge_touches(dated: DataFrame, leads: DataFrame) -> DataFrame:
-    """Judge dated touches, one per prospect and number: each needs a day and a loaded lead."""
-    reason = F.expr(
-        "CASE WHEN touch_day IS NULL THEN 'bad_date' WHEN has_lead IS NULL THEN 'orphan' END"
-    )
-    owners = leads.selectExpr("prospect_id", "true AS has_lead")
-    return join_per_lead(dated, owners, "left").withColumn("reason", reason)
+def judge_touches(dated: DataFrame) -> DataFrame:
+    """Judge dated touches, whose ``has_lead`` is null unless their prospect is a loaded lead."""
+    reason = "CASE WHEN touch_day IS NULL THEN 'bad_date' WHEN has_lead IS NULL THEN 'orphan' END"
+    return dated.withColumn("reason", F.expr(reason))
 
 
 def judge_spend(ad_spend: DataFrame, campaigns: Lookup, calendar: Calendar) -> DataFrame:

@@ -1,71 +1,68 @@
 """Loads that add to stored facts instead of replacing them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.functions.dates import DEFAULT_CALENDAR, Calendar
-from journeykit.operators.dedupe import keep_last
-from journeykit.operators.segments import join_per_lead
+from journeykit.operators.dedupe import drop_copies, keep_last
 from journeykit.runtime import concurrently
-from journeykit.sources.schemas import (
-    COMMISSION,
-    EXTRACTS,
-    INT,
-    LONG,
-    TEXT,
-    TIMESTAMP,
-    extended,
-    schema,
-)
+from journeykit.sources.schemas import EXTRACTS, INT, TEXT, TIMESTAMP, extended, only
 from journeykit.sources.tables import KeyedTable, Table
 from journeykit.warehouse import facts
+from journeykit.warehouse.schema import FACTS, LEAD_COLUMNS, TOUCH_COLUMNS
 from journeykit.warehouse.star import ExtractStar
 
-LEAD_STATE = schema(
-    prospect_id=TEXT,
-    record_no=LONG,
-    created_date_key=INT,
-    max_stage_key=INT,
-    converted_flag=INT,
-    enrollment_date_key=INT,
-    commission_inr=COMMISSION,
-)
-APPENDED_LEAD = extended(LEAD_STATE, lead_key=LONG, load_no=INT)
-APPENDED_TOUCH = schema(
-    touchpoint_key=LONG,
-    lead_key=LONG,
-    prospect_id=TEXT,
-    touch_seq=INT,
-    touch_date_key=INT,
-    received_at=TIMESTAMP,
-    load_no=INT,
+LEAD_STATE = only(
+    FACTS["fact_leads"],
+    "prospect_id",
+    "record_no",
+    "created_date_key",
+    "max_stage_key",
+    "converted_flag",
+    "enrollment_date_key",
+    "commission_inr",
 )
 
 
 class FactHistory:
-    """Leads and touches that never change once stored, each marked with the load that added it."""
+    """Leads and touches that never change once stored, each marked with the load that added it.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.leads = Table(spark, f"{path}/fact_leads", APPENDED_LEAD)
-        self.touches = Table(spark, f"{path}/fact_touchpoints", APPENDED_TOUCH)
+    Fewer columns may be kept, but ``lead_key`` must be among them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lead_columns: Sequence[str] = LEAD_COLUMNS,
+        touch_columns: Sequence[str] = TOUCH_COLUMNS,
+    ):
+        self.lead_columns = lead_columns
+        self.touch_columns = ("lead_key", *touch_columns)
+        lead = only(FACTS["fact_leads"], *facts.LEAD_KEY, *self.lead_columns)
+        touch = only(FACTS["fact_touchpoints"], *facts.TOUCH_KEY, *self.touch_columns)
+        self.leads = Table(spark, f"{path}/fact_leads", extended(lead, load_no=INT))
+        self.touches = Table(
+            spark, f"{path}/fact_touchpoints", extended(touch, received_at=TIMESTAMP, load_no=INT)
+        )
 
     def append_new(self, source: ExtractStar) -> None:
         """Add the leads and touches that are not stored yet, former orphans included."""
         # Touches go last. After a stop in between, the load gets its number again and adds only
         # what is still missing.
         load_no = F.lit(self.touches.version + 1)
-        leads = source.leads("lead_key", *LEAD_STATE.names[1:])
+        leads = source.leads(*self.lead_columns)
         new_leads = leads.join(self.leads.read(), "prospect_id", "left_anti")
         self.leads.append(new_leads.withColumn("load_no", load_no))
 
-        owners = self.leads.read().select("prospect_id", "lead_key")
-        owners = owners.join(leads, "prospect_id", "left_semi")
-        unseen = source.prospect_touches("touchpoint_key", "touch_date_key", "received_at").join(
-            self.touches.read(), list(facts.TOUCH_KEY), "left_anti"
-        )
-        self.touches.append(join_per_lead(unseen, owners).withColumn("load_no", load_no))
+        stored_keys = self.leads.read().select("prospect_id", "lead_key")
+        owners = source.leads().join(stored_keys, "prospect_id")
+        touches = source.touches_of(owners, "received_at", *self.touch_columns)
+        new_touches = touches.join(self.touches.read(), list(facts.TOUCH_KEY), "left_anti")
+        self.touches.append(new_touches.withColumn("load_no", load_no))
 
 
 class CurrentLeads:
@@ -77,7 +74,7 @@ class CurrentLeads:
         latest = partial(keep_last, key=facts.LEAD_KEY)
         rejected = extended(EXTRACTS["crm_leads"], reason=TEXT)
         self.table = KeyedTable(spark, f"{path}/current_leads", LEAD_STATE, latest)
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", rejected, lambda rows: rows.distinct())
+        self.quarantine = KeyedTable(spark, f"{path}/quarantine", rejected, drop_copies)
 
     def upsert(self, crm_leads: DataFrame) -> None:
         """Apply a batch of CRM rows. The highest record number wins, so replays are harmless."""
@@ -91,7 +88,7 @@ class CurrentLeads:
         )
 
     def changes_since(self, version: int) -> DataFrame:
-        """The current leads, with their stage at ``version`` and what has happened to them since."""
+        """The current leads, with their stage at ``version`` and what happened to them since."""
         prior = self.table.read(as_of=version).selectExpr(
             "prospect_id", "record_no AS prior_no", "max_stage_key AS prior_stage"
         )

@@ -3,13 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from journeykit.operators.constraints import enforce
-from journeykit.operators.segments import join_per_lead
+from journeykit.operators.constraints import ConstraintError, enforce
 from journeykit.runtime import concurrently, local_frame, snapshot
 from journeykit.sources.extracts import ExtractFolder, Extracts
 from journeykit.warehouse import audit, facts
-from journeykit.warehouse.schema import FACTS
+from journeykit.warehouse.schema import FACTS, LEAD_COLUMNS, TOUCH_COLUMNS
 from journeykit.warehouse.star import ExtractStar
 from journeykit.warehouse.store import Warehouse, scratch_warehouse
 
@@ -22,6 +22,9 @@ LOADED_EXTRACTS = (
     "channel_map",
 )
 
+# Records set aside for these reasons are not wrong in themselves, so even a strict load goes on.
+HARMLESS_REASONS = ("repeated_key", "orphan", "unknown_campaign")
+
 log = logging.getLogger(__name__)
 
 
@@ -33,10 +36,20 @@ class WarehouseLoad:
     """One full refresh: merge the dimensions, replace the facts, verify them, commit.
 
     A load may stop at any point. Running a new one is the whole recovery.
+
+    Invalid records are quarantined; with ``strict`` they also fail the load. For ``exact_keys``
+    see :class:`~journeykit.warehouse.channels.ChannelRules`.
     """
 
-    def __init__(self, extracts: Extracts, warehouse: Warehouse, exact_keys: bool = False):
+    def __init__(
+        self,
+        extracts: Extracts,
+        warehouse: Warehouse,
+        strict: bool = False,
+        exact_keys: bool = False,
+    ):
         self.spark = warehouse.spark
+        self.strict = strict
         self.warehouse = warehouse
         self.source = ExtractStar(extracts, warehouse.calendar, exact_keys)
         self.load_no = 1 + max(warehouse.table(name).version for name in FACTS)
@@ -56,10 +69,10 @@ class WarehouseLoad:
         return self.warehouse.audit_log.read()
 
     def merge_dimensions(self) -> DataFrame:
-        """Bring all dimensions up to date. Returns the cleaned prospects, which name the courses."""
+        """Bring all dimensions up to date. Returns the cleaned prospects behind the courses."""
 
         def courses() -> DataFrame:
-            prospects = snapshot(self.source.prospects("reason", *_unkeyed("fact_leads")))
+            prospects = snapshot(self.source.prospects("reason", *_source_columns(LEAD_COLUMNS)))
             self.warehouse.merge_courses(prospects)
             return prospects
 
@@ -70,18 +83,20 @@ class WarehouseLoad:
         return concurrently(self.spark, courses, channels_then_campaigns, self.warehouse.set_up)[0]
 
     def replace_leads(self, prospects: DataFrame) -> None:
-        leads = self.warehouse.courses.attach(self._keyed(facts.accepted(prospects)), "course_key")
+        keyed = self.warehouse.courses.attach(self._keyed(facts.accepted(prospects)), "course_key")
+        leads = keyed.withColumnRenamed("channel_key", "source_channel_key")
         self._replace("fact_leads", leads, "crm_leads", self.source.rejected_leads())
 
     def replace_touches(self) -> None:
         leads = self.warehouse.read("fact_leads", self.load_no).select("prospect_id", "lead_key")
-        touches = join_per_lead(self.source.prospect_touches(*_unkeyed("fact_touchpoints")), leads)
+        touches = self.source.touches_of(leads, "lead_key", *_source_columns(TOUCH_COLUMNS))
         rejected = self.source.rejected_touches(leads)
         self._replace("fact_touchpoints", self._keyed(touches), "touchpoints", rejected)
 
     def replace_spend(self) -> None:
         campaigns = self.warehouse.campaigns
-        spend = campaigns.attach(facts.accepted(self.source.judged_spend(campaigns)), "campaign_key")
+        accepted = facts.accepted(self.source.judged_spend(campaigns))
+        spend = campaigns.attach(accepted, "campaign_key")
         self._replace("fact_spend", spend, "ad_spend", self.source.rejected_spend(campaigns))
 
     def commit(self) -> None:
@@ -104,11 +119,16 @@ class WarehouseLoad:
         return self.warehouse.channels.attach(rows, "channel_key")
 
     def _replace(self, fact: str, rows: DataFrame, extract: str, rejected: DataFrame) -> None:
+        quarantine = self.warehouse.quarantine(extract)
         concurrently(
             self.spark,
             lambda: self.warehouse.table(fact).replace(rows, self.load_no),
-            lambda: self.warehouse.quarantine(extract).replace(rejected),
+            lambda: quarantine.replace(rejected),
         )
+        if self.strict:
+            invalid = quarantine.read().where(~F.col("reason").isin(*HARMLESS_REASONS)).count()
+            if invalid:
+                raise ConstraintError(f"{invalid} invalid records are in {quarantine.path}")
 
 
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -118,9 +138,6 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _unkeyed(fact: str) -> list[str]:
-    """What to ask of the extracts for a fact table: all but what stored tables contribute."""
-    looked_up = {"channel_key", "campaign_key", "campaign_id", "course_key", *facts.TOUCH_KEY}
-    if fact != "fact_leads":
-        looked_up.add("lead_key")
-    return ["utm_campaign", *[name for name in FACTS[fact].names if name not in looked_up]]
+def _source_columns(natural_columns: list[str]) -> list[str]:
+    # Campaigns are looked up in the stored dimension, which keeps those that the master dropped.
+    return ["utm_campaign" if name == "campaign_id" else name for name in natural_columns]

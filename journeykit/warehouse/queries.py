@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from journeykit.operators.merge import merge_dimension
 from journeykit.runtime import concurrently, scratch_folder, snapshot
 from journeykit.sources.extracts import ExtractFolder
-from journeykit.sources.tables import Table
+from journeykit.sources.tables import JsonTable, Table
 from journeykit.warehouse.audit import touch_defects
 from journeykit.warehouse.facts import BEHAVIOUR_COLUMNS
 from journeykit.warehouse.incremental import CurrentLeads, FactHistory
@@ -103,25 +103,21 @@ def load_fact_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one touch per loaded lead and touch number, and count and quarantine the rest."""
-    star = open_star(spark, data_dir)
+    star, folder = open_star(spark, data_dir), scratch_folder(spark, "touches")
+    leads = snapshot(star.leads())
     attributes = ("touch_date_key", "channel_name", "campaign_id")
-    touches = star.touches("touchpoint_key", *attributes).select(
-        "touchpoint_key", "prospect_id", "touch_seq", *attributes
-    )
-    folder = scratch_folder(spark, "touches")
-    stored, quarantine = _store_fact(folder, touches, star.rejected_touches(star.leads()))
-    defects = touch_defects(star.extracts["touchpoints"], stored, quarantine, star.leads())
-    Table.store(defects, f"{folder}/audit_log")
-    return stored
+    touches = star.touches_of(leads, "touchpoint_key", *attributes)
+    stored, quarantine = _store_fact(folder, touches, star.rejected_touches(leads))
+    defects = touch_defects(star.extracts["touchpoints"], stored, quarantine, leads)
+    JsonTable.store(defects, f"{folder}/audit_log")
+    return stored.select("touchpoint_key", "prospect_id", "touch_seq", *attributes)
 
 
 def load_fact_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plausible daily spend of known campaigns, and quarantine the rest."""
-    star = open_star(spark, data_dir)
-    spend = star.spend(
-        "date_key", "campaign_id", "channel_name", "impressions", "clicks", "spend_inr"
-    )
-    stored, _ = _store_fact(scratch_folder(spark, "spend"), spend, star.rejected_spend(star.campaigns))
+    star, folder = open_star(spark, data_dir), scratch_folder(spark, "spend")
+    columns = ("date_key", "campaign_id", "channel_name", "impressions", "clicks", "spend_inr")
+    stored, _ = _store_fact(folder, star.spend(*columns), star.rejected_spend(star.campaigns))
     return stored
 
 
@@ -147,7 +143,12 @@ def append_new_facts(
 ) -> DataFrame:
     """Load facts in two appends and show, per lead, what each of them added."""
     extracts = ExtractFolder(spark, data_dir)
-    history = FactHistory(spark, scratch_folder(spark, "history"))
+    history = FactHistory(
+        spark,
+        scratch_folder(spark, "history"),
+        lead_columns=("lead_key", "record_no", "created_date_key", "max_stage_key"),
+        touch_columns=("touchpoint_key", "touch_date_key"),
+    )
     history.append_new(ExtractStar(extracts.received_before(second_load_from)))
     history.append_new(ExtractStar(extracts))
 

@@ -5,7 +5,17 @@ stores the repeats for next to nothing, and reports need no join to get a name o
 """
 
 from journeykit.operators.constraints import Check, Columns, Key
-from journeykit.sources.schemas import COMMISSION, COST, DATE, DOUBLE, INT, LONG, TEXT, schema
+from journeykit.sources.schemas import (
+    COMMISSION,
+    COST,
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    TEXT,
+    schema,
+    without,
+)
 from journeykit.warehouse.seeds import ENROLLED_STAGE
 
 DIMENSIONS = {
@@ -46,7 +56,7 @@ FACTS = {
         lead_number=LONG,
         created_date_key=INT,
         created_day=DATE,
-        channel_key=LONG,
+        source_channel_key=LONG,
         channel_name=TEXT,
         campaign_key=LONG,
         campaign_id=TEXT,
@@ -93,6 +103,14 @@ FACTS = {
 
 TABLES = DIMENSIONS | FACTS
 
+# What a lead and a touch have beside their natural key and the keys that stored tables give them.
+LEAD_COLUMNS = without(
+    FACTS["fact_leads"], "prospect_id", "source_channel_key", "campaign_key", "course_key"
+).names
+TOUCH_COLUMNS = without(
+    FACTS["fact_touchpoints"], "prospect_id", "touch_seq", "lead_key", "channel_key", "campaign_key"
+).names
+
 # The first key of each table is its primary key.
 UNIQUE_KEYS = {
     "dim_date": [("date_key",), ("full_date",)],
@@ -111,7 +129,7 @@ FOREIGN_KEYS = {
     "fact_leads": {
         "created_date_key": "dim_date",
         "enrollment_date_key": "dim_date",
-        "channel_key": "dim_channel",
+        "source_channel_key": "dim_channel",
         "campaign_key": "dim_campaign",
         "course_key": "dim_course",
         "max_stage_key": "dim_stage",
@@ -171,7 +189,7 @@ CHECKS = [
     *map(_required_columns, TABLES),
     Check("dim_date", "weekend flag", "is_weekend IN (0, 1)"),
     Check("dim_channel", "paid flag", "is_paid IN (0, 1)"),
-    Check("fact_leads", "converted flag", f"converted_flag = int(max_stage_key = {ENROLLED_STAGE})"),
+    Check("fact_leads", "converted", f"converted_flag = int(max_stage_key = {ENROLLED_STAGE})"),
     Check("fact_leads", "enrollment day", "converted_flag = int(enrollment_date_key IS NOT NULL)"),
     Check("fact_leads", "commission", "converted_flag = int(commission_inr IS NOT NULL)"),
     Check("fact_spend", "no negative measure", "least(impressions, clicks, spend_inr) >= 0"),

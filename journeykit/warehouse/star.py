@@ -75,18 +75,23 @@ class ExtractStar(Star):
         return Lookup.of(campaign_members(master, self.channels), "campaign_id", bounded_by=master)
 
     def leads(self, *columns: str) -> DataFrame:
-        return self._enrich(facts.accepted(self._judged_leads), "prospect_id", *columns)
+        return self._enrich(facts.accepted(self._judged_leads(*columns)), "prospect_id", *columns)
 
     def prospects(self, *columns: str) -> DataFrame:
         """Like :meth:`leads`, but with the rejected ones too; the column ``reason`` tells which."""
-        return self._enrich(self._judged_leads, "prospect_id", *columns)
+        return self._enrich(self._judged_leads(*columns), "prospect_id", *columns)
 
     def touches(self, *columns: str) -> DataFrame:
-        loaded = join_per_lead(self._valid_touches, self.leads(), "left_semi")
-        return self._enrich(loaded, *facts.TOUCH_KEY, *columns)
+        return self.touches_of(self.leads(), *columns)
+
+    def touches_of(self, leads: DataFrame, *columns: str) -> DataFrame:
+        """Like :meth:`touches`, for the given leads, whose own columns may be asked for too."""
+        raw = self.extracts["touchpoints"]
+        owned = join_per_lead(self._valid_touches(*columns), leads, superset=raw)
+        return self._enrich(owned, *facts.TOUCH_KEY, *columns)
 
     def prospect_touches(self, *columns: str) -> DataFrame:
-        return self._enrich(self._valid_touches, *facts.TOUCH_KEY, *columns)
+        return self._enrich(self._valid_touches(*columns), *facts.TOUCH_KEY, *columns)
 
     def spend(self, *columns: str) -> DataFrame:
         return facts.accepted(self.judged_spend(self.campaigns)).select(*columns)
@@ -98,12 +103,14 @@ class ExtractStar(Star):
 
     def rejected_leads(self) -> DataFrame:
         """The CRM records that yield no lead."""
-        return rejected_records(self.extracts["crm_leads"], facts.LEAD_KEY, self._judged_leads)
+        return rejected_records(self.extracts["crm_leads"], facts.LEAD_KEY, self._judged_leads())
 
     def rejected_touches(self, leads: DataFrame) -> DataFrame:
         """The touch records that yield no touch of ``leads``."""
-        verdicts = facts.judge_touches(self._first_touches, leads)
-        return rejected_records(self.extracts["touchpoints"], facts.TOUCH_KEY, verdicts)
+        raw = self.extracts["touchpoints"]
+        owners = leads.selectExpr("prospect_id", "true AS has_lead")
+        matched = join_per_lead(self._first_touches(), owners, "left", superset=raw)
+        return rejected_records(raw, facts.TOUCH_KEY, facts.judge_touches(matched))
 
     def rejected_spend(self, campaigns: Lookup) -> DataFrame:
         """The spend records that yield no day of ``campaigns``."""
@@ -122,30 +129,31 @@ class ExtractStar(Star):
             [rows.withColumn("source_table", F.lit(name)) for name, rows in rejected.items()],
         )
 
-    @cached_property
-    def _judged_leads(self) -> DataFrame:
-        # Dates are parsed before the shuffle: they are narrower than their text, and aggregates of
-        # fixed-width values run as generated hash aggregations.
+    def _judged_leads(self, *columns: str) -> DataFrame:
         dated = facts.date_leads(self.extracts["crm_leads"], self.calendar)
-        return facts.judge_leads(facts.first_records(dated, facts.LEAD_KEY))
+        return facts.judge_leads(self._first_records(dated, facts.LEAD_KEY, *columns))
 
-    @cached_property
-    def _first_touches(self) -> DataFrame:
+    def _first_touches(self, *columns: str) -> DataFrame:
         dated = facts.date_touches(self.extracts["touchpoints"], self.calendar)
-        return facts.first_records(dated, facts.TOUCH_KEY)
+        return self._first_records(dated, facts.TOUCH_KEY, *columns)
 
-    @cached_property
-    def _valid_touches(self) -> DataFrame:
-        return self._first_touches.where("touch_day IS NOT NULL").withColumns(
-            {"touchpoint_key": F.col("record_no"), "touch_date_key": date_key("touch_day")}
-        )
+    def _valid_touches(self, *columns: str) -> DataFrame:
+        keys = {"touchpoint_key": F.col("record_no"), "touch_date_key": date_key("touch_day")}
+        return self._first_touches(*columns).where("touch_day IS NOT NULL").withColumns(keys)
+
+    def _first_records(self, dated: DataFrame, key: tuple[str, ...], *columns: str) -> DataFrame:
+        # Days and channels pass through this shuffle as numbers. With no text to carry, Spark
+        # aggregates by hashing instead of sorting, which takes about half the time.
+        if "channel_name" in columns:
+            dated = self.rules.with_rule_no(dated)
+        return facts.first_records(dated, key)
 
     def _enrich(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Select ``columns``, opening and joining only the extracts that they come from."""
         if set(columns) & set(facts.BEHAVIOUR_COLUMNS):
             rows = facts.with_behaviour(rows, self.extracts["lead_profiles"])
         if "channel_name" in columns:
-            rows = self.rules.with_channel(rows)
+            rows = self.rules.with_channel_of_rule(rows)
         if "campaign_id" in columns:
             rows = facts.with_campaign(rows, self.campaigns)
         if "campaign_tag" in columns:

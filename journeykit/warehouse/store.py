@@ -10,7 +10,7 @@ from journeykit.operators.lookup import Lookup
 from journeykit.operators.merge import new_members
 from journeykit.runtime import concurrently, scratch_folder
 from journeykit.sources.schemas import EXTRACTS, LONG, TEXT, extended, schema
-from journeykit.sources.tables import Table
+from journeykit.sources.tables import JsonTable, Table
 from journeykit.warehouse import seeds
 from journeykit.warehouse.campaigns import campaign_members, rejected_campaigns
 from journeykit.warehouse.channels import ChannelRules
@@ -30,8 +30,8 @@ class Warehouse(Star):
         self.spark = spark
         self.path = path
         self.calendar = calendar
-        self.audit_log = Table(spark, f"{path}/audit_log", schema(metric=TEXT, value=LONG))
-        self.failed_loads = Table(spark, f"{path}/failed_loads", schema(load_no=LONG, error=TEXT))
+        self.audit_log = JsonTable(spark, f"{path}/audit_log", schema(metric=TEXT, value=LONG))
+        self.failed_loads = JsonTable(spark, f"{path}/failures", schema(load_no=LONG, error=TEXT))
 
     def table(self, name: str) -> Table:
         """A dimension or fact table, with its declared schema."""
@@ -77,8 +77,8 @@ class Warehouse(Star):
         days, stages = seeds.days(self.spark, self.calendar), seeds.stages(self.spark)
         concurrently(
             self.spark,
-            partial(self._seed, "dim_date", "date_key", days),
-            partial(self._seed, "dim_stage", "stage_key", stages),
+            partial(self._seed, "dim_date", "date_key", days, self.calendar.days),
+            partial(self._seed, "dim_stage", "stage_key", stages, len(seeds.STAGES)),
         )
 
     def merge_channels(self, rules: ChannelRules) -> None:
@@ -94,10 +94,11 @@ class Warehouse(Star):
         """Add the new campaigns that run on a stored channel, and quarantine rejected records."""
         channels = self.channels
         members = channels.attach(campaign_members(master, channels), "channel_key")
+        rejected = rejected_campaigns(master, channels)
         concurrently(
             self.spark,
             lambda: self._insert("dim_campaign", members, "campaign_id", "campaign_key"),
-            lambda: self.quarantine("campaign_master").replace(rejected_campaigns(master, channels)),
+            lambda: self.quarantine("campaign_master").replace(rejected),
         )
 
     def violations(self, load_no: int | None = None) -> DataFrame:
@@ -105,17 +106,12 @@ class Warehouse(Star):
         tables = {name: self.read(name, load_no) for name in TABLES}
         return key_violations(tables, KEYS).union(check_violations(tables, CHECKS))
 
-    def _seed(self, name: str, key: str, rows: DataFrame) -> None:
+    def _seed(self, name: str, key: str, rows: DataFrame, expected: int) -> None:
         table = self.table(name)
-
-        def missing() -> DataFrame:
-            return rows.join(table.read(), key, "left_anti")
-
-        if table.version and missing().isEmpty():
-            return
-        table.append(missing())
-        if not missing().isEmpty():
-            raise ConstraintError(f"{name} is incomplete after seeding")
+        table.append(rows.join(table.read(), key, "left_anti"))
+        stored = table.read().join(rows, key, "left_semi").count()
+        if stored != expected:
+            raise ConstraintError(f"{name} holds {stored} of its rows instead of {expected}")
 
     def _insert(self, name: str, incoming: DataFrame, natural_key: str, surrogate_key: str) -> None:
         table = self.table(name)

@@ -12,7 +12,8 @@ from journeykit.sources.schemas import LEAD_FILE_HEADERS
 from tests.builders import campaign, enrolled, lead, rule, spend, touch
 
 KIOSK = "kiosk"
-PROSPECTS = [f"p{n}" for n in range(260)] + ["", " p1", "P1", 'a,"b"\nc', "NA", "प्रिया", "\N{OTTER}"]
+ODD_IDS = ["", " p1", "P1", 'a,"b"\nc', "NA", "प्रिया", "\N{OTTER}"]
+PROSPECTS = [f"p{n}" for n in range(260)] + ODD_IDS
 SOURCES = ["search", " SEARCH", "\tsocial\xa0", "Mail", "ÉCOLE", "école", "radio", "new", "", "tv"]
 TAGS = ["c0", "c1", "c2", " c3\t", "C1", "c9", "lost", "(none)", "(unmapped)", "", "  "]
 TEXTS = ["a", "A", " a", "", "nan", "Select", "Select ", 'x, "y"', "l1\nl2", "cr\r\nlf", "\\", "#z"]
@@ -49,7 +50,7 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
             "converted": draw.choice([0, 0, 1, 1, 2]),
             "total_visits": draw.choice([0, 1, 2, 3, 10**9]),
             "total_time_spent_on_website": draw.choice([0, 0, 600, -5, draw.randrange(2000)]),
-            "page_views_per_visit": draw.choice([math.nan, math.inf, 0.0, 1.5, 1e-7, draw.random()]),
+            "page_views_per_visit": draw.choice([math.nan, math.inf, 0, 1.5, 1e-7, draw.random()]),
             **{name: draw.choice(TEXTS) for name in texts},
         }
 
@@ -88,7 +89,9 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
             intact=[enrolled(KIOSK, "12345.67"), enrolled("len99"), lead("len100")],
         ),
         "lead_profiles": spoil([profile(p) for p in draw.choices([*PROSPECTS, "stranger"], k=500)]),
-        "touchpoints": spoil([touch(*key, day=day(), **tags()) for key in touch_keys], at_the_limit),
+        "touchpoints": spoil(
+            [touch(*key, day=day(), **tags()) for key in touch_keys], intact=at_the_limit
+        ),
         "ad_spend": spoil(
             [
                 spend(name, amount(), day(), draw.choice([0, 9, 500, 500]), draw.randint(-1, 12))

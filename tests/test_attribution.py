@@ -46,7 +46,8 @@ def test_ratios_need_spend_and_channels_need_touches(one_journey):
     assert by_key(reports.channel_attribution(one_journey), "channel_name", *shown) == touched
 
     everything = reports.channel_attribution(one_journey, include_spend_only=True)
-    assert by_key(everything, "channel_name", *shown) == {**touched, "Social": (None, None, 0, 0, None)}
+    untouched = {"Social": (None, None, 0, 0, None)}
+    assert by_key(everything, "channel_name", *shown) == touched | untouched
 
 
 def test_only_unrounded_linear_credit_keeps_all_revenue(one_journey):
@@ -104,8 +105,8 @@ def test_removal_effects_match_a_walk_through_the_chain(spark, odd_dir):
     rows = markov.removal_attribution(open_star(spark, odd_dir)).collect()
 
     assert {row[0]: row[1:] for row in rows} == {
-        c: pytest.approx((touch_counts[c], without[c], effects[c], effects[c] * per_effect), rel=1e-9)
-        for c in touch_counts
+        c: pytest.approx((touches, without[c], effects[c], effects[c] * per_effect), rel=1e-9)
+        for c, touches in touch_counts.items()
     }
 
 

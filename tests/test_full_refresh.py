@@ -14,6 +14,7 @@ from journeykit.plans import exports, full_refresh
 from journeykit.scoring import outputs
 from journeykit.scoring.models import Boosting
 from journeykit.sources.extracts import ExtractFolder
+from journeykit.sources.lead_files import REQUIRED_HEADERS
 from journeykit.sources.publishing import PROCESSED, PUBLISHED, Publisher
 from journeykit.sql_definitions import SqlDefinitions
 from journeykit.warehouse.store import Warehouse
@@ -53,7 +54,8 @@ def run(command: str, **options) -> None:
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_dir, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("refreshed")
-    run("refresh", input=odd_dir, warehouse=folder / "warehouse", output=folder / "output", trees=TREES)
+    targets = {name: folder / name for name in ("warehouse", "output")}
+    run("refresh", input=odd_dir, trees=TREES, **targets)
     return folder
 
 
@@ -71,8 +73,9 @@ def test_published_extracts_are_the_processed_ones_in_report_order(refreshed):
     ]
     assert weeks == sorted(weeks) and budgets == sorted(budgets, reverse=True)
 
+    scored = published[outputs.SCORED_LEADS]
     for decile in published[outputs.SCORED_LIFT]:
-        members = [r for r in published[outputs.SCORED_LEADS] if r["lead_score_decile"] == decile["decile"]]
+        members = [row for row in scored if row["lead_score_decile"] == decile["decile"]]
         assert len(members) == int(decile["leads"])
         assert max(float(row["lead_score"]) for row in members) == float(decile["max_score"])
 
@@ -91,9 +94,10 @@ def test_a_failed_stage_publishes_nothing_and_a_restart_gives_the_same_rows(
 
     publisher = refresh(spark, odd_dir, tmp_path)
 
-    restarted, undisturbed = [current_files(f / "output" / PUBLISHED) for f in (tmp_path, refreshed)]
+    restarted = current_files(tmp_path / "output" / PUBLISHED)
+    undisturbed = current_files(refreshed / "output" / PUBLISHED)
     assert in_any_order(restarted) == in_any_order(undisturbed)
-    sizes = exports.inventory(publisher, PUBLISHED).select("extract_name", "row_count", "column_count")
+    sizes = exports.inventory(publisher, PUBLISHED).drop("folder", "header", "control_total")
     assert_matches_sql(sizes, SqlDefinitions().statement("full_refresh_run"), odd_dir)
 
 
@@ -123,11 +127,19 @@ def test_marts_can_be_exported_from_a_stored_warehouse(refreshed, tmp_path):
     assert current_files(tmp_path / PUBLISHED).keys() == exports.MARTS.keys()
 
 
+def test_sql_can_join_the_stored_tables_and_read_the_marts(refreshed, capsys):
+    statement = """
+        SELECT count(*) = (SELECT sum(cohort_leads) FROM weekly_cohorts) AS agrees
+        FROM fact_leads JOIN dim_channel ON source_channel_key = channel_key"""
+    cli.main(["sql", statement, f"--warehouse={refreshed / 'warehouse'}"])
+    assert "|true" in capsys.readouterr().out
+
+
 def test_uploads_are_scored_with_the_model_of_the_refresh(spark, odd_dir, refreshed, tmp_path):
     upload = tmp_path / "new.csv"
-    header = "Prospect ID,Lead Number,Lead Source,Converted,Specialization,Total Time Spent on Website"
-    upload.write_text(f"{header}\nnew,1,MAIL,,Unheard Of,90\n")
-    run("score", input=odd_dir, uploads=upload, model=refreshed / "output" / "model", output=tmp_path)
+    upload.write_text(",".join(REQUIRED_HEADERS) + "\nnew,1,MAIL,,Unheard Of,90\n")
+    model = refreshed / "output" / "model"
+    run("score", input=odd_dir, uploads=upload, model=model, output=tmp_path)
     (scored,) = spark.read.parquet(str(tmp_path / "scores" / "*")).collect()
     assert scored.channel_name == "Mail" and 0 < scored.lead_score < 100
 

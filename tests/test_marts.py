@@ -37,7 +37,8 @@ def test_a_cohort_matures_on_its_sixtieth_day(star_of):
     star = star_of(crm_leads=[lead(day, created=day) for day in created])
     statuses = [row.cohort_status for row in sorted(cohorts.weekly_cohorts(star).collect())]
     assert statuses == ["MATURED", "MATURING", "MATURING"]
-    assert [row.matured_days for row in sorted(cohorts.cohort_velocity(star).collect())] == [60, 30, 0]
+    horizons = [row.matured_days for row in sorted(cohorts.cohort_velocity(star).collect())]
+    assert horizons == [60, 30, 0]
 
 
 def test_the_week_around_new_year_is_two_cohorts(star_of):
@@ -49,7 +50,7 @@ def test_the_week_around_new_year_is_two_cohorts(star_of):
 
 def test_the_mean_lag_weighs_weeks_or_enrollments(star_of):
     quick = [enrolled(f"p{n}", on="2026-01-06") for n in range(3)]
-    others = [enrolled("slow", created="2026-01-12", on="2026-01-22"), lead("x", created="2026-01-19")]
+    others = [enrolled("y", created="2026-01-12", on="2026-01-22"), lead("z", created="2026-01-19")]
     weeks = cohorts.weekly_cohorts(star_of(crm_leads=quick + others))
     lags = [cohorts.cohort_maturity_report(weeks, weigh).first() for weigh in (False, True)]
     assert [row.avg_days_to_enroll for row in lags] == [5.5, 3.3]
@@ -78,17 +79,17 @@ def test_flights_include_both_ends_and_open_ones_close_with_the_lead_window(star
 
 
 def test_commissions_go_to_the_even_hundred(star_of):
-    star = star_of(crm_leads=[enrolled(x, x) for x in ("14250", "14350", "14250.01", "99999999.99")])
-    audit = commissions.commission_vs_list(star, star.extracts["commission_rates"], default=200)
     gaps = {"14250": 14_000, "14350": 14_200, "14250.01": 14_100, "99999999.99": 99_999_800}
+    star = star_of(crm_leads=[enrolled(amount, amount) for amount in gaps])
+    audit = commissions.commission_vs_list(star, star.extracts["commission_rates"], default=200)
     assert by_key(audit, "prospect_id", "gap_inr") == gaps
 
 
 def test_reach_is_close_to_the_distinct_count(spark, medium_dir, odd_dir, empty_dir):
     for data_dir in (medium_dir, odd_dir, empty_dir):
         _, exact = run_sql(SqlDefinitions().statement("exact_channel_reach"), data_dir)
-        estimated = queries.approx_channel_reach(spark, data_dir).collect()
-        for (*got, estimate), (*wanted, reach) in zip(sorted(estimated), sorted(exact), strict=True):
+        estimated = sorted(queries.approx_channel_reach(spark, data_dir).collect())
+        for (*got, estimate), (*wanted, reach) in zip(estimated, sorted(exact), strict=True):
             assert got == wanted
             assert abs(estimate - reach) <= max(0.05 * reach, 2)
 
@@ -110,9 +111,8 @@ def test_quantiles_stand_near_their_rank(star_of):
     draw, size = random.Random(3), 30_000
     lags = [int(draw.expovariate(1 / 20)) % 200 - 3 for _ in range(size)]
     amounts = [Decimal(draw.randrange(-(10**5), 10**9)) / 100 for _ in range(size)]
-    records = [
-        enrolled(str(n), amounts[n], str(date(2026, 1, 5) + timedelta(lags[n]))) for n in range(size)
-    ]
+    days = [str(date(2026, 1, 5) + timedelta(lag)) for lag in lags]
+    records = [enrolled(str(n), amounts[n], days[n]) for n in range(size)]
     star = star_of(crm_leads=[*records, lead("open", "mail"), enrolled("one", source="social")])
 
     rows = sorted(estimates.enrollment_quantiles(star).collect())

@@ -16,7 +16,7 @@ from journeykit.operators.constraints import (
     enforce,
     key_violations,
 )
-from journeykit.operators.dedupe import distinct_records, keep_first, keep_last
+from journeykit.operators.dedupe import count_copies, keep_first, keep_last
 from journeykit.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup
 from journeykit.operators.median import exact_medians
 from journeykit.operators.merge import merge_dimension
@@ -44,7 +44,7 @@ def test_dedupe_takes_whole_records_and_their_nulls(spark):
     rows = local_frame(spark, records, schema(record_no=LONG, key=TEXT, a=TEXT, b=TEXT))
     assert by_key(keep_first(rows, ["key"]), "record_no", "a", "b") == {1: (None, "early")}
     assert by_key(keep_last(rows, ["key"]), "record_no", "a", "b") == {2: ("late", None)}
-    assert by_key(distinct_records(rows), "record_no", "copies") == {1: 2, 2: 1}
+    assert by_key(count_copies(rows), "record_no", "copies") == {1: 2, 2: 1}
 
 
 def test_a_large_lookup_gives_the_same_rows_and_spreads_a_hot_key(spark):

@@ -1,5 +1,7 @@
 """Quality checks on data that is broken on purpose."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,13 +51,15 @@ def test_the_suite_finds_damage_done_after_the_load(spark, star_of, tmp_path):
     audit_log = WarehouseLoad(star.extracts, warehouse).run()
     second_copy = warehouse.read("fact_leads").withColumn("max_stage_key", F.lit(0))
     warehouse.table("fact_leads").append(second_copy)
-    warehouse.table("fact_spend").replace(warehouse.read("fact_spend").withColumn("clicks", F.lit(101)))
+    impossible = warehouse.read("fact_spend").withColumn("clicks", F.lit(101))
+    warehouse.table("fact_spend").replace(impossible)
     warehouse.audit_log.replace(audit_log)
 
     verdicts = run_suite(warehouse, str(tmp_path / "report"))
 
     failed = by_key(verdicts.where("status = 'fail'"), "check_name", "result_count")
-    assert failed == {"duplicate_prospects": 1, "stage_out_of_range": 1, "clicks_over_impressions": 1}
+    damaged = ["duplicate_prospects", "stage_out_of_range", "clicks_over_impressions"]
+    assert failed == dict.fromkeys(damaged, 1)
     offenders = spark.read.parquet(str(tmp_path / "report" / "duplicate_prospects" / "*"))
     assert offenders.collect() == [("a", 2)]
     broken = warehouse.violations().where("violating_rows > 0")
@@ -68,10 +72,6 @@ def test_the_suite_finds_damage_done_after_the_load(spark, star_of, tmp_path):
 
 
 def test_a_fresh_warehouse_keeps_all_its_constraints(spark, small_dir):
-    report = check_warehouse_constraints(spark, small_dir)
-    per_kind = report.groupBy("kind").agg(F.count("*").alias("n"), F.max("violating_rows").alias("worst"))
-    assert by_key(per_kind, "kind", "n", "worst") == {
-        "unique": (14, 0),
-        "foreign_key": (13, 0),
-        "check": (15, 0),
-    }
+    report = check_warehouse_constraints(spark, small_dir).collect()
+    assert Counter(row.kind for row in report) == {"unique": 14, "foreign_key": 13, "check": 15}
+    assert {row.violating_rows for row in report} == {0}

@@ -12,7 +12,7 @@ from journeykit.scoring.deciles import approximate_cutoffs, lift_table, with_dec
 from journeykit.scoring.encoding import FeatureEncoding, Scaling
 from journeykit.scoring.metrics import ranking_metrics
 from journeykit.scoring.split import stratified_split
-from journeykit.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
+from journeykit.sources.schemas import DOUBLE, INT, LONG, TEXT, extended, schema
 from tests.builders import by_key, lead
 
 
@@ -45,10 +45,12 @@ def test_the_split_depends_on_the_seed_and_not_on_the_layout(spark, many_partiti
 
 
 def test_the_lead_file_is_used_only_without_leads(spark, star_of):
-    columns = schema(record_no=LONG, prospect_id=TEXT, lead_number=LONG, converted=INT, total_visits=TEXT)
+    identity = schema(record_no=LONG, prospect_id=TEXT, lead_number=LONG)
+    columns = extended(identity, converted=INT, total_visits=TEXT)
     profiles = local_frame(spark, [(1, "file", 5, 1, "many"), (2, "file", 5, 2, "3")], columns)
+    with_leads = star_of(crm_leads=[lead("crm")])
 
-    (loaded,) = features.dataset_or_fallback(star_of(crm_leads=[lead("crm")]), pytest.fail).collect()
+    (loaded,) = features.dataset_or_fallback(with_leads, pytest.fail).collect()
     (fallback,) = features.dataset_or_fallback(star_of(), lambda: profiles).collect()
 
     assert loaded.prospect_id == "crm"
@@ -62,7 +64,8 @@ def four_leads(star_of):
         dict(prospect_id=name, total_visits=count, city=name[1:], page_views_per_visit=0.1)
         for name, count in visits.items()
     ]
-    return features.scoring_dataset(star_of(crm_leads=list(map(lead, visits)), lead_profiles=profiles))
+    star = star_of(crm_leads=[lead(name) for name in visits], lead_profiles=profiles)
+    return features.scoring_dataset(star)
 
 
 def test_an_encoding_learns_only_from_its_leads_and_survives_saving(spark, four_leads, tmp_path):
@@ -130,7 +133,8 @@ def test_cutoffs_stand_near_their_rank_and_counts_are_exact(spark, size):
 
     assert [row[:2] for row in rows] == [(decile, size) for decile in range(1, 10)]
     for decile, _, cutoff, at_or_above, conversions in rows:
-        assert (at_or_above, conversions) == ((scores >= cutoff).sum(), labels[scores >= cutoff].sum())
+        assert at_or_above == (scores >= cutoff).sum()
+        assert conversions == labels[scores >= cutoff].sum()
         first_place, target, slack = (scores > cutoff).sum() + 1, size * decile / 10, size / 200 + 2
         assert first_place <= min(at_or_above, target + slack) and at_or_above >= target - slack
 

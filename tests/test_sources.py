@@ -85,7 +85,8 @@ def test_any_text_survives_a_csv_table(spark, tmp_path):
 def test_crm_csv_is_read_by_header_name(spark, tmp_path):
     header = " PROSPECT_ID ,Record_No,note,lead_number,lead_created_date,utm_source,utm_medium,"
     header += "utm_campaign,max_stage_reached,enrollment_date,commission_inr"
-    lines = ['" a\n""b""",1,x,7.0,2026-02-28, web ,N/A,"",5,1999-01-02,10.5', "NA,2,,x,2026-02-30,,,,,,"]
+    lines = ['" a\n""b""",1,x,7.0,2026-02-28, web ,N/A,"",5,1999-01-02,10.5']
+    lines.append("NA,2,,x,2026-02-30,,,,,,")
     (tmp_path / "crm.csv").write_text("\r\n".join([header, *lines]), encoding="utf-8-sig")
 
     first, second = sorted(read_crm_csv(spark, str(tmp_path)).collect())

@@ -23,7 +23,8 @@ def compare(spark, name: str, data_dir: str) -> None:
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, name, small_dir, odd_dir, empty_dir):
-    concurrently(spark, *[partial(compare, spark, name, d) for d in (small_dir, odd_dir, empty_dir)])
+    folders = (small_dir, odd_dir, empty_dir)
+    concurrently(spark, *[partial(compare, spark, name, data_dir) for data_dir in folders])
 
 
 @pytest.mark.parametrize(
@@ -42,7 +43,7 @@ def test_query_matches_its_definition(spark, name, small_dir, odd_dir, empty_dir
         "warehouse_load",
     ],
 )
-def test_result_is_the_same_when_nothing_is_small(spark, name, odd_dir, many_partitions, monkeypatch):
+def test_result_holds_when_nothing_is_small(spark, name, odd_dir, many_partitions, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", -1)
     compare(spark, name, odd_dir)
 

@@ -1,4 +1,4 @@
-"""Streams equal the batch results after shuffled deliveries, restarts and a crash within a batch."""
+"""Streams equal the batch results after shuffled deliveries, restarts and a crash in a batch."""
 
 import random
 from collections import Counter, defaultdict
@@ -44,7 +44,7 @@ def odd_job(spark, odd_dir, tmp_path):
 
 @pytest.fixture
 def replay(monkeypatch):
-    """Feeds a job the odd extracts in random order. In the second batch one table is not written."""
+    """Feeds a job the odd extracts in random order. One write of the second batch fails."""
 
     def run(job: StreamJob, failing: Table | KeyedTable) -> None:
         extracts = odd_extracts()
@@ -123,7 +123,8 @@ def test_journey_summaries_equal_those_of_all_touches_while_tables_fold(odd_job,
     expected = []
     for prospect, touches in journeys.items():
         channels, paid, days = zip(*touches, strict=True)
-        expected.append((prospect, len(days), sum(paid), channels[0], channels[-1], min(days), max(days)))
+        ends = (channels[0], channels[-1], min(days), max(days))
+        expected.append((prospect, len(days), sum(paid), *ends))
     assert_same_rows(job.read().collect(), expected)
 
 
@@ -135,7 +136,8 @@ def test_streamed_credit_equals_the_attribution_report(odd_job, replay, defined)
 
 def test_a_day_goes_when_its_only_record_is_displaced_but_a_day_of_zeros_stays(star_of, tmp_path):
     job = DailyChannelKpis(star_of(campaign_master=[campaign("c", "Social")]), str(tmp_path))
-    deliver(job, crm_leads=[lead("a", record_no=9)], ad_spend=[spend("c", "0", impressions=0, clicks=0)])
+    zeros = spend("c", "0", impressions=0, clicks=0)
+    deliver(job, crm_leads=[lead("a", record_no=9)], ad_spend=[zeros])
     assert by_key(job.read(), "channel_name", "leads_generated") == {"Search": 1, "Social": 0}
     deliver(job, crm_leads=[lead("a", stage=None, record_no=8)])
     assert by_key(job.read(), "channel_name", "leads_generated") == {"Social": 0}

@@ -54,16 +54,17 @@ def test_each_rejected_record_gets_the_first_reason_that_applies(star_of):
         "ad_spend": ["bad_measure", "repeated_key", "unknown_campaign"],
     }
     rejected = star.quarantine().orderBy("record_no").collect()
-    assert {t: [row.reason for row in rejected if row.source_table == t] for t in reasons} == reasons
+    for table, expected in reasons.items():
+        assert [row.reason for row in rejected if row.source_table == table] == expected
     assert star.touches().collect() == [("a", 1)]
 
 
 def test_rules_match_in_any_case_unless_taken_as_written(star_of):
     star = star_of(crm_leads=[lead("a", " SEARCH"), lead("b", "Social"), lead("c", None)])
     as_written = ExtractStar(star.extracts, exact_keys=True)
-    channels = [by_key(s.leads("channel_name"), "prospect_id", "channel_name") for s in (star, as_written)]
-    assert channels[0] == {"a": "Search", "b": "Social", "c": "Other"}
-    assert channels[1] == {"a": "Other", "b": "Social", "c": "Other"}
+    others = {"b": "Social", "c": "Other"}
+    assert dict(star.leads("channel_name").collect()) == {"a": "Search", **others}
+    assert dict(as_written.leads("channel_name").collect()) == {"a": "Other", **others}
 
 
 def test_a_standing_campaign_yields_only_to_a_valid_record(star_of):
@@ -77,9 +78,9 @@ def test_a_standing_campaign_yields_only_to_a_valid_record(star_of):
 
 def test_merging_channels_changes_no_stored_row(spark, star_of, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.merge_channels(star_of(channel_map=[rule("s", "Search")]).rules)
-    warehouse.merge_channels(star_of(channel_map=[rule("s", "Search", "New"), rule("a", "Audio")]).rules)
-    assert by_key(warehouse.read("dim_channel"), "channel_key", "channel_name", "channel_group") == {
+    for rules in ([rule("s", "Search")], [rule("s", "Search", "New"), rule("a", "Audio")]):
+        warehouse.merge_channels(star_of(channel_map=rules).rules)
+    assert by_key(warehouse.channels.rows, "channel_key", "channel_name", "channel_group") == {
         1: ("Other", "Other"),
         2: ("Search", "Paid"),
         3: ("Audio", "Paid"),
@@ -142,6 +143,18 @@ def test_a_load_that_breaks_a_constraint_is_not_committed(spark, star_of, tmp_pa
     assert warehouse.leads().isEmpty()
 
 
+def test_a_strict_load_tolerates_repeats_but_no_invalid_record(spark, star_of, tmp_path):
+    star = star_of(
+        crm_leads=[lead("a"), lead("a")],
+        campaign_master=[campaign("c")],
+        ad_spend=[spend("c", "-1"), spend("lost", "1")],
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(LoadFailed, match="1 invalid records .*ad_spend"):
+        WarehouseLoad(star.extracts, warehouse, strict=True).run()
+    assert warehouse.leads().isEmpty()
+
+
 def test_totals_count_the_rows_whose_parent_is_gone(spark, odd_dir):
     warehouse = loaded_warehouse(spark, odd_dir)
     assert warehouse.violations().where("violating_rows > 0").isEmpty()
@@ -157,7 +170,11 @@ def test_totals_count_the_rows_whose_parent_is_gone(spark, odd_dir):
 
 def test_appends_adopt_orphans_and_survive_a_stop(spark, star_of, tmp_path, monkeypatch):
     star = star_of(
-        crm_leads=[lead("early", stage=4, received_at=IN_JUNE), lead("early"), lead("late", received_at=IN_JUNE)],
+        crm_leads=[
+            lead("early", stage=4, received_at=IN_JUNE),
+            lead("early"),
+            lead("late", received_at=IN_JUNE),
+        ],
         touchpoints=[touch("early", 1), touch("late", 2), touch("early", 3, received_at=IN_JUNE)],
     )
     history = FactHistory(spark, str(tmp_path))
@@ -181,7 +198,7 @@ def test_the_latest_valid_record_wins_whatever_the_order_of_batches(spark, star_
     for batch in ("record_no > 1", "record_no = 1", "record_no > 1"):
         current.upsert(crm_leads.where(batch))
 
-    changes = current.changes_since(1)
-    assert by_key(changes, "prospect_id", "max_stage_key", "merge_action") == {"a": (3, "unchanged")}
+    (row,) = current.changes_since(1).collect()
+    assert (row.prospect_id, row.max_stage_key, row.merge_action) == ("a", 3, "unchanged")
     reasons = by_key(current.quarantine.read(), "record_no", "reason")
     assert reasons == {3: "enrollment_rule", 4: "missing_key"}
