@@ -1,5 +1,8 @@
 """Splitting of single CSV records whose layout is not known in advance."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +20,11 @@ def csv_fields(line: Column | str) -> Column:
     terminated = F.concat(line, F.lit(","))
     well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
     fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
-    return F.when(well_formed, F.transform(fields, _unquote))
+    # Most lines have no quote or line break in them, and a plain split is several times as fast.
+    special = [F.contains(line, F.lit(character)) for character in '"\r\n']
+    return F.when(~reduce(or_, special), F.split(line, ",")).when(
+        well_formed, F.transform(fields, _unquote)
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -100,8 +100,10 @@ def read_leaves(boosted: ConversionModel) -> Iterator[Leaf]:
     spark = boosted.encoding.categories.sparkSession
     folder = scratch_folder(spark, "trees")
     boosted.classifier.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-    nodes = {(node.treeID, node.id): node for node in saved}
+    saved = spark.read.parquet(f"{folder}/data").selectExpr(
+        "treeID", "nodeData.*", "nodeData.impurityStats[0] AS leads"
+    )
+    nodes = {(node.treeID, node.id): node for node in saved.collect()}
 
     def descend(node: Row, weight: float, path: tuple[Step, ...]) -> Iterator[Leaf]:
         if node.leftChild < 0:
@@ -111,7 +113,7 @@ def read_leaves(boosted: ConversionModel) -> Iterator[Leaf]:
         place, (threshold,), _ = node.split
         for child_id, is_left in ((node.leftChild, True), (node.rightChild, False)):
             child = nodes[node.treeID, child_id]
-            step = Step(place, threshold, is_left, child.rawCount / node.rawCount)
+            step = Step(place, threshold, is_left, child.leads / node.leads)
             yield from descend(child, weight, (*path, step))
 
     for tree, weight in enumerate(boosted.classifier.treeWeights):

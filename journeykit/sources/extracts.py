@@ -97,5 +97,10 @@ def _required(name: str) -> list[str]:
 def _number_records(scan: DataFrame) -> DataFrame:
     """Number records by their place in the files. Equal rows are copies of the first of them."""
     rows = number_file_rows(scan, "place").withColumn("content", F.struct(*scan.columns))
-    first_places = rows.groupBy("content").agg(F.min("place").alias("record_no"))
-    return Lookup.of(first_places, "content", bounded_by=scan).attach(rows, "record_no")
+    repeated = snapshot(
+        rows.groupBy("content")
+        .agg(F.expr("min(place) AS first_place"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
+    )
+    matched = Lookup.of(repeated, "content").attach(rows, "first_place")
+    return matched.withColumn("record_no", F.coalesce("first_place", "place"))

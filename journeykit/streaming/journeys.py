@@ -106,7 +106,7 @@ class JourneyState(StreamJob):
             .groupBy("prospect_id")
             .agg(
                 F.expr("coalesce(sum(touches), 0) AS total_touches"),
-                F.expr("sum(touches * is_paid) AS paid_touches"),
+                F.expr("coalesce(sum(touches * is_paid), 0) AS paid_touches"),
                 F.expr("min_by(channel_name, first_seq) AS first_channel"),
                 F.expr("max_by(channel_name, last_seq) AS last_channel"),
                 F.expr("min(earliest_day) AS earliest_day"),

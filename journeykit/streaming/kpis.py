@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from journeykit.functions.dates import date_key
 from journeykit.marts import kpis
 from journeykit.runtime import concurrently
-from journeykit.sources.schemas import DOUBLE, EXTRACTS, INT, LONG, MONEY, TEXT, schema
+from journeykit.sources.schemas import DOUBLE, INT, LONG, MONEY, TEXT, extended, only, schema
 from journeykit.sources.tables import Table
 from journeykit.streaming.first_records import FirstRecords
 from journeykit.streaming.job import StreamJob
 from journeykit.warehouse import facts
+from journeykit.warehouse.schema import FACTS
 from journeykit.warehouse.star import ExtractStar
 
+# Records are kept as they were judged on arrival. So exactly what one added is taken back, even if
+# the channel rules or the campaigns have changed since.
+_VERDICT = {"record_no": LONG, "reason": TEXT}
+_LEAD = extended(only(FACTS["fact_leads"], "prospect_id", *kpis.LEAD_COLUMNS), **_VERDICT)
+_SPEND = extended(
+    only(FACTS["fact_spend"], "campaign_id", *kpis.SPEND_COLUMNS), spend_date=TEXT, **_VERDICT
+)
 _MART = schema(
     date_key=INT,
     channel_name=TEXT,
@@ -42,31 +50,29 @@ class DailyChannelKpis(StreamJob):
 
     def __init__(self, static: ExtractStar, path: str):
         super().__init__(static, path)
-        crm_leads, ad_spend = EXTRACTS["crm_leads"], EXTRACTS["ad_spend"]
-        self.leads = FirstRecords(self.spark, f"{path}/leads", crm_leads, facts.LEAD_KEY)
-        self.spend = FirstRecords(self.spark, f"{path}/spend", ad_spend, facts.SPEND_KEY)
+        self.leads = FirstRecords(self.spark, f"{path}/leads", _LEAD, facts.LEAD_KEY)
+        self.spend = FirstRecords(self.spark, f"{path}/spend", _SPEND, facts.SPEND_KEY)
         self.mart = Table(self.spark, f"{path}/mart", _MART)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
+        calendar = self.static.calendar
+        dated = facts.date_leads(batch["crm_leads"], calendar)
+        leads = self.static.rules.with_channel(facts.judge_leads(dated))
+        spend = facts.judge_spend(batch["ad_spend"], self.static.campaigns, calendar)
         concurrently(
             self.spark,
-            lambda: self.mart.replace(self._revised_mart(batch, batch_no), batch_no),
-            lambda: self.leads.upsert(batch["crm_leads"], batch_no),
-            lambda: self.spend.upsert(batch["ad_spend"], batch_no),
+            lambda: self.mart.replace(self._revised_mart(leads, spend, batch_no), batch_no),
+            lambda: self.leads.upsert(leads, batch_no),
+            lambda: self.spend.upsert(spend, batch_no),
         )
 
     def read(self) -> DataFrame:
         return self.mart.read().drop("fact_rows")
 
-    def _revised_mart(self, batch: Mapping[str, DataFrame], batch_no: int) -> DataFrame:
-        calendar = self.static.calendar
-        crm_leads = facts.date_leads(self.leads.changes(batch["crm_leads"], batch_no), calendar)
-        leads = self.static.rules.with_channel(facts.accepted(facts.judge_leads(crm_leads)))
-        ad_spend = self.spend.changes(batch["ad_spend"], batch_no)
-        spend = facts.accepted(facts.judge_spend(ad_spend, self.static.campaigns, calendar))
-
+    def _revised_mart(self, leads: DataFrame, spend: DataFrame, batch_no: int) -> DataFrame:
         changes = kpis.activity(
-            leads.select("sign", *kpis.LEAD_COLUMNS), spend.select("sign", *kpis.SPEND_COLUMNS)
+            facts.accepted(self.leads.changes(leads, batch_no)).select("sign", *kpis.LEAD_COLUMNS),
+            facts.accepted(self.spend.changes(spend, batch_no)).select("sign", *kpis.SPEND_COLUMNS),
         ).withColumns({"date_key": date_key("full_date"), "fact_rows": F.lit(1)})
         return (
             self.mart.read(batch_no - 1)

@@ -10,6 +10,8 @@ from tests.odd_extracts import odd_extracts
 
 pytest.register_assert_rewrite("tests.sql_comparison")
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -19,6 +21,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # On inputs this small, most time goes into compiling generated code, not into running it.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC, so that any dependence on the time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")

@@ -17,7 +17,7 @@ from journeykit.streaming.leads import LeadLoad
 from journeykit.streaming.spend import SpendUpsert
 from journeykit.streaming.touch_counts import CampaignTouchCounts
 from journeykit.warehouse.star import open_star
-from tests.builders import by_key, campaign, enrolled, lead, spend, touch, write_rows
+from tests.builders import by_key, campaign, enrolled, lead, rule, spend, touch, write_rows
 from tests.odd_extracts import odd_extracts
 from tests.sql_comparison import assert_same_rows, run_sql
 
@@ -143,6 +143,23 @@ def test_a_day_goes_when_its_only_record_is_displaced_but_a_day_of_zeros_stays(s
     assert by_key(job.read(), "channel_name", "leads_generated") == {"Social": 0}
 
 
+def test_a_record_is_taken_back_from_where_it_was_added_after_rules_change(star_of, tmp_path):
+    deliver(DailyChannelKpis(star_of(), str(tmp_path)), crm_leads=[lead("a", record_no=9)])
+    job = DailyChannelKpis(star_of(channel_map=[rule("search", "Renamed")]), str(tmp_path))
+    deliver(job, crm_leads=[lead("a", record_no=8)])
+    assert by_key(job.read(), "channel_name", "leads_generated") == {"Renamed": 1}
+
+
+def test_a_backlog_can_be_taken_file_by_file(star_of, tmp_path):
+    for number, record_no in enumerate([1, 2, 1]):
+        rows = [touch("a", 1, record_no=record_no)]
+        write_rows(tmp_path / "touchpoints" / f"{number}.parquet", "touchpoints", rows)
+    job = CampaignTouchCounts(star_of(), str(tmp_path / "state"))
+    job.catch_up(str(tmp_path), max_files=1)
+    assert job.counts.version == 3
+    assert by_key(job.read(), "campaign_tag", "touches", "late_touches") == {"(unmapped)": (2, 0)}
+
+
 def test_a_journey_goes_when_its_only_touch_is_displaced(star_of, tmp_path):
     job = JourneyState(star_of(), str(tmp_path))
     deliver(job, touchpoints=[touch("a", 1, record_no=9)])
