@@ -72,7 +72,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the post-load checks; the exit status is 1 if any fails."""
-    verdicts = run_suite(_warehouse(spark, options), options.output)
+    verdicts = run_suite(_loaded_warehouse(spark, options), options.output)
     _show(verdicts)
     if not verdicts.where("status = 'fail'").isEmpty():
         sys.exit(1)
@@ -81,7 +81,7 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the marts of the warehouse as CSV and publish them."""
     publisher = Publisher(spark, options.output)
-    exports.export_marts(_warehouse(spark, options), publisher)
+    exports.export_marts(_loaded_warehouse(spark, options), publisher)
     publisher.publish()
     _show(exports.inventory(publisher, PUBLISHED).drop("header"))
 
@@ -103,7 +103,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the tables and marts of the warehouse and show its first rows."""
-    create_views(_warehouse(spark, options))
+    create_views(_loaded_warehouse(spark, options))
     _show(spark.sql(options.statement))
 
 
@@ -166,6 +166,14 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, _calendar(options))
 
 
+def _loaded_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    # Otherwise a mistyped path would pass every check, and publish empty extracts.
+    warehouse = _warehouse(spark, options)
+    if not warehouse.audit_log.version:
+        raise FileNotFoundError(f"No load has been committed to {warehouse.path}")
+    return warehouse
+
+
 def _extract_star(spark: SparkSession, options: argparse.Namespace) -> ExtractStar:
     return ExtractStar(ExtractFolder(spark, options.input), _calendar(options))
 

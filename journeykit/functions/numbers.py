@@ -13,7 +13,7 @@ MAX_RATIO_PLACES = 5
 def ratio(numerator: str, denominator: str, places: int, half_even: bool = False) -> Column:
     """The exact quotient of two integers or decimals, rounded once; null for a zero denominator.
 
-    Halves go away from zero, or to the even digit with ``half_even``. Dividing doubles misjudges
+    Halves go away from zero, or to the even digit with ``half_even``. Dividing doubles misses
     halves such as 1.005, and dividing wide decimals rounds twice. So the quotient is cut off
     exactly, one digit behind the last one kept, and that digit decides.
     """

@@ -18,7 +18,7 @@ HORIZON_DAYS = (30, 60, 90)
 
 
 def weekly_cohorts(star: Star, maturity_days: int = MATURITY_DAYS) -> DataFrame:
-    """Conversion, mean lag and revenue per cohort, and whether it is old enough to be judged."""
+    """Conversion, mean lag and revenue per cohort, and whether it is old enough to assess."""
     cohorts = _cohorts(
         star,
         F.expr("sum(lag_days) AS total_lag_days"),

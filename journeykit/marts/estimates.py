@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.functions.dates import Calendar
+from journeykit.operators.quantiles import approximate_quantiles
 from journeykit.warehouse.channels import ChannelRules
 from journeykit.warehouse.facts import date_touches
 from journeykit.warehouse.star import Star
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 REACH_SKETCH_BITS = 14
-# A quantile is off by at most this fraction of the ranks: one in 10,000.
-QUANTILE_ACCURACY = 10_000
 LAG_QUANTILES_PCT = (25, 50, 75, 90, 99)
 
 
@@ -50,8 +49,7 @@ def channel_reach(touchpoints: DataFrame, rules: ChannelRules, calendar: Calenda
 
 def enrollment_quantiles(star: Star, quantiles_pct: Sequence[int] = LAG_QUANTILES_PCT) -> DataFrame:
     """Estimated quantiles of the days to enrollment and, separately, of commission, per channel."""
-    shares = ", ".join(f"{percent / 100}D" for percent in quantiles_pct)
-    at_quantiles = f"array({shares}), {QUANTILE_ACCURACY}"
+    shares = [percent / 100 for percent in quantiles_pct]
     return (
         star.leads("channel_name", "created_day", "enrollment_day", "commission_inr")
         .where("enrollment_day IS NOT NULL")
@@ -59,8 +57,8 @@ def enrollment_quantiles(star: Star, quantiles_pct: Sequence[int] = LAG_QUANTILE
         .groupBy("channel_name")
         .agg(
             F.expr("count(*) AS enrollments"),
-            F.expr(f"percentile_approx(lag_days, {at_quantiles}) AS lags"),
-            F.expr(f"percentile_approx(commission_inr, {at_quantiles}) AS commissions"),
+            approximate_quantiles("lag_days", shares).alias("lags"),
+            approximate_quantiles("commission_inr", shares).alias("commissions"),
         )
         .select("*", F.posexplode(F.lit(list(quantiles_pct))).alias("place", "quantile_pct"))
         .selectExpr(

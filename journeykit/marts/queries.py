@@ -42,7 +42,7 @@ def funnel_by_channel_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each week's leads to enrollment, marking weeks that are too young to judge."""
+    """Follow each week's leads to enrollment, marking weeks that are too young to assess."""
     return cohorts.weekly_cohorts(open_star(spark, data_dir))
 
 
@@ -52,7 +52,7 @@ def cohort_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_maturity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the weeks that are old enough to judge with those that are not."""
+    """Compare the weeks that are old enough to assess with those that are not."""
     return cohorts.cohort_maturity_report(weekly_cohorts(spark, data_dir))
 
 

@@ -32,9 +32,7 @@ COLUMN_LIMITS = {
 }
 
 
-def key_report(
-    extracts: Extracts, keys: Mapping[str, tuple[str, ...]] = NATURAL_KEYS
-) -> DataFrame:
+def key_report(extracts: Extracts, keys: Mapping[str, tuple[str, ...]] = NATURAL_KEYS) -> DataFrame:
     """Per extract, exact counts of repeated rows, of null keys and of keys on several rows."""
 
     def keyed(table: str) -> DataFrame:
@@ -65,28 +63,25 @@ def key_report(
 def missing_parents(star: ExtractStar) -> DataFrame:
     """Every raw value that names no prospect, campaign, stage or calendar day, with its rows."""
 
-    def prospect() -> tuple[str, Column]:
-        return "prospect", F.col("prospect_id")
-
-    def tag() -> tuple[str, Column]:
-        return "campaign", F.nullif(strip("utm_campaign"), F.lit(""))
-
-    # Days and stages are judged on the spot: only the bad ones go on, and no parent matches them.
+    # Days and stages are tested on the spot: only the bad ones go on, and no parent matches them.
     def day(column: str) -> tuple[str, Column]:
         return "none", F.when(star.calendar.parse(column).isNull(), F.col(column))
 
+    prospect = ("prospect", F.col("prospect_id"))
+    tag = ("campaign", F.nullif(strip("utm_campaign"), F.lit("")))
     bad_stage = F.expr(f"if({facts.BAD_STAGE}, string(max_stage_reached), NULL)")
+    # Per table and column: the kind of parent that it points to, and its value.
     pointers = {
         "crm_leads": {
-            "utm_campaign": tag(),
+            "utm_campaign": tag,
             "max_stage_reached": ("none", bad_stage),
             "lead_created_date": day("lead_created_date"),
             "enrollment_date": day("enrollment_date"),
         },
-        "lead_profiles": {"prospect_id": prospect()},
+        "lead_profiles": {"prospect_id": prospect},
         "touchpoints": {
-            "prospect_id": prospect(),
-            "utm_campaign": tag(),
+            "prospect_id": prospect,
+            "utm_campaign": tag,
             "touch_date": day("touch_date"),
         },
         "ad_spend": {

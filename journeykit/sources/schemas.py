@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
-BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from journeykit.operators.lookup import keep_matching
 from journeykit.sources.csv_files import DIALECT
 from journeykit.sources.files import glob_descending
 
@@ -142,7 +143,7 @@ class KeyedTable:
         """The rows after version ``as_of``, or only those ``matching`` a frame of key columns."""
         rows = self._writes.read(as_of)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = keep_matching(rows, matching)
         if len(self._writes.folders(as_of)) > 1:
             rows = self._merge(rows)
         return rows.select(*self.schema.names)

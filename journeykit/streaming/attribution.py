@@ -44,11 +44,11 @@ class ChannelAttribution(StreamJob):
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         touchpoints, crm_leads = batch["touchpoints"], batch["crm_leads"]
-        judged = facts.judge_leads(facts.date_leads(crm_leads, self.static.calendar))
+        validated = facts.validate_leads(facts.date_leads(crm_leads, self.static.calendar))
         concurrently(
             self.spark,
             lambda: self.legs.apply(touchpoints, batch_no),
-            lambda: self.leads.upsert(judged, batch_no),
+            lambda: self.leads.upsert(validated, batch_no),
         )
 
         prospects = touchpoints.select("prospect_id").union(crm_leads.select("prospect_id"))

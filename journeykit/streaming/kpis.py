@@ -16,8 +16,8 @@ from journeykit.warehouse import facts
 from journeykit.warehouse.schema import FACTS
 from journeykit.warehouse.star import ExtractStar
 
-# Records are kept as they were judged on arrival. So exactly what one added is taken back, even if
-# the channel rules or the campaigns have changed since.
+# Records are kept as they were validated on arrival. So exactly what one added is taken back, even
+# if the channel rules or the campaigns have changed since.
 _VERDICT = {"record_no": LONG, "reason": TEXT}
 _LEAD = extended(only(FACTS["fact_leads"], "prospect_id", *kpis.LEAD_COLUMNS), **_VERDICT)
 _SPEND = extended(
@@ -57,8 +57,8 @@ class DailyChannelKpis(StreamJob):
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         calendar = self.static.calendar
         dated = facts.date_leads(batch["crm_leads"], calendar)
-        leads = self.static.rules.with_channel(facts.judge_leads(dated))
-        spend = facts.judge_spend(batch["ad_spend"], self.static.campaigns, calendar)
+        leads = self.static.rules.with_channel(facts.validate_leads(dated))
+        spend = facts.validate_spend(batch["ad_spend"], self.static.campaigns, calendar)
         concurrently(
             self.spark,
             lambda: self.mart.replace(self._revised_mart(leads, spend, batch_no), batch_no),

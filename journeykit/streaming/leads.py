@@ -17,7 +17,7 @@ from journeykit.warehouse import facts
 from journeykit.warehouse.star import ExtractStar
 
 _RAW = EXTRACTS["crm_leads"]
-_JUDGED = extended(
+_VALIDATED = extended(
     _RAW,
     created_date_key=INT,
     channel_name=TEXT,
@@ -39,7 +39,7 @@ class LeadLoad(StreamJob):
 
     def __init__(self, static: ExtractStar, path: str):
         super().__init__(static, path)
-        self.prospects = FirstRecords(self.spark, f"{path}/prospects", _JUDGED, facts.LEAD_KEY)
+        self.prospects = FirstRecords(self.spark, f"{path}/prospects", _VALIDATED, facts.LEAD_KEY)
         self.quarantine = KeyedTable(
             self.spark,
             f"{path}/quarantine",
@@ -51,11 +51,11 @@ class LeadLoad(StreamJob):
         arrived = batch["crm_leads"]
 
         def store_prospects() -> None:
-            self.prospects.upsert(self.static.rules.with_channel(self._judge(arrived)), batch_no)
+            self.prospects.upsert(self.static.rules.with_channel(self._validate(arrived)), batch_no)
 
         def store_rejected() -> None:
             contenders = self.prospects.rivals(arrived, batch_no).select(*_RAW.names).union(arrived)
-            verdicts = self._judge(facts.first_records(contenders, facts.LEAD_KEY))
+            verdicts = self._validate(facts.first_records(contenders, facts.LEAD_KEY))
             rejected = rejected_records(contenders, facts.LEAD_KEY, verdicts)
             self.quarantine.upsert(rejected.withColumn("batch_no", F.lit(batch_no)), batch_no)
 
@@ -74,5 +74,5 @@ class LeadLoad(StreamJob):
             "commission_inr",
         )
 
-    def _judge(self, crm_leads: DataFrame) -> DataFrame:
-        return facts.judge_leads(facts.date_leads(crm_leads, self.static.calendar))
+    def _validate(self, crm_leads: DataFrame) -> DataFrame:
+        return facts.validate_leads(facts.date_leads(crm_leads, self.static.calendar))

@@ -31,13 +31,14 @@ class SpendUpsert(StreamJob):
         self.quarantine = KeyedTable(self.spark, f"{path}/quarantine", _REJECTED, drop_copies)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
-        judged = facts.judge_spend(batch["ad_spend"], self.static.campaigns, self.static.calendar)
+        static = self.static
+        validated = facts.validate_spend(batch["ad_spend"], static.campaigns, static.calendar)
         figures = F.struct(*_FIGURES.names)
-        valid = facts.accepted(judged).withColumns({"original": figures, "latest": figures})
+        valid = facts.accepted(validated).withColumns({"original": figures, "latest": figures})
         concurrently(
             self.spark,
             lambda: self.days.upsert(valid, batch_no),
-            lambda: self.quarantine.upsert(judged.where("reason IS NOT NULL"), batch_no),
+            lambda: self.quarantine.upsert(validated.where("reason IS NOT NULL"), batch_no),
         )
 
     def read(self) -> DataFrame:

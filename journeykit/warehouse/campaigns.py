@@ -26,9 +26,9 @@ def campaign_members(master: DataFrame, channels: Lookup) -> DataFrame:
 
     # The standing ids go in as empty records. Having no number they lose to any real record, and
     # where they stand alone they come out rejected, which is when their own values apply.
-    judged = _judge(master.unionByName(standing_ids, allowMissingColumns=True), channels)
+    validated = _validate(master.unionByName(standing_ids, allowMissingColumns=True), channels)
     accepted = F.col("reason").isNull()
-    members = judged.select(
+    members = validated.select(
         "campaign_id",
         F.expr(f"if(reason IS NULL, campaign_name, map({names})[campaign_id]) AS campaign_name"),
         F.expr(f"if(reason IS NULL, channel_name, '{FALLBACK_CHANNEL}') AS channel_name"),
@@ -41,10 +41,10 @@ def campaign_members(master: DataFrame, channels: Lookup) -> DataFrame:
 
 def rejected_campaigns(master: DataFrame, channels: Lookup) -> DataFrame:
     """The master records that yield no campaign, with their platform and the reason."""
-    return rejected_records(master, ["campaign_id"], _judge(master, channels))
+    return rejected_records(master, ["campaign_id"], _validate(master, channels))
 
 
-def _judge(master: DataFrame, channels: Lookup) -> DataFrame:
+def _validate(master: DataFrame, channels: Lookup) -> DataFrame:
     first = keep_first(master.where("campaign_id IS NOT NULL"), ["campaign_id"])
     reason = F.expr(
         """CASE WHEN known_channel IS NULL THEN 'unknown_platform'

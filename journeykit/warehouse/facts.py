@@ -1,7 +1,7 @@
 """The rules by which CRM, touch and spend records become facts.
 
-Batch loads and streams share them. A ``judge`` function adds ``reason``: why the record cannot be
-loaded, or null if it can.
+Batch loads and streams share them. A ``validate`` function adds ``reason``: why the record cannot
+be loaded, or null if it can.
 """
 
 from pyspark.sql import DataFrame
@@ -52,9 +52,9 @@ def first_records(records: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return keep_first(records.where(" AND ".join(f"{name} IS NOT NULL" for name in key)), key)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged records against which nothing speaks."""
-    return judged.where("reason IS NULL").drop("reason")
+def accepted(validated: DataFrame) -> DataFrame:
+    """The validated records against which nothing speaks."""
+    return validated.where("reason IS NULL").drop("reason")
 
 
 def date_leads(crm_leads: DataFrame, calendar: Calendar) -> DataFrame:
@@ -67,8 +67,8 @@ def date_leads(crm_leads: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def judge_leads(dated: DataFrame) -> DataFrame:
-    """Judge dated CRM records: exactly the enrolled have an enrollment day and a commission."""
+def validate_leads(dated: DataFrame) -> DataFrame:
+    """Validate dated CRM records: exactly the enrolled have an enrollment day and a commission."""
     reason = F.expr(
         f"""CASE WHEN created_day IS NULL THEN 'bad_date'
                  WHEN {BAD_STAGE} THEN 'bad_stage'
@@ -120,14 +120,14 @@ def date_touches(touchpoints: DataFrame, calendar: Calendar) -> DataFrame:
     return touchpoints.withColumn("touch_day", calendar.parse("touch_date"))
 
 
-def judge_touches(dated: DataFrame) -> DataFrame:
-    """Judge dated touches, whose ``has_lead`` is null unless their prospect is a loaded lead."""
+def validate_touches(dated: DataFrame) -> DataFrame:
+    """Validate dated touches, whose ``has_lead`` is null unless their prospect is a loaded lead."""
     reason = "CASE WHEN touch_day IS NULL THEN 'bad_date' WHEN has_lead IS NULL THEN 'orphan' END"
     return dated.withColumn("reason", F.expr(reason))
 
 
-def judge_spend(ad_spend: DataFrame, campaigns: Lookup, calendar: Calendar) -> DataFrame:
-    """Judge spend records. Their channel is their campaign's, whatever platform they name."""
+def validate_spend(ad_spend: DataFrame, campaigns: Lookup, calendar: Calendar) -> DataFrame:
+    """Validate spend records. Their channel is their campaign's, whatever platform they name."""
     dated = ad_spend.withColumn("spend_day", calendar.parse("spend_date"))
     reason = F.expr(
         f"""CASE WHEN spend_day IS NULL THEN 'bad_date'

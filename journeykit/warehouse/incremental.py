@@ -78,13 +78,13 @@ class CurrentLeads:
 
     def upsert(self, crm_leads: DataFrame) -> None:
         """Apply a batch of CRM rows. The highest record number wins, so replays are harmless."""
-        judged = facts.judge_leads(facts.date_leads(crm_leads, self.calendar)).withColumn(
+        validated = facts.validate_leads(facts.date_leads(crm_leads, self.calendar)).withColumn(
             "reason", F.expr("if(prospect_id IS NULL, 'missing_key', reason)")
         )
         concurrently(
             self.spark,
-            lambda: self.table.upsert(facts.accepted(judged)),
-            lambda: self.quarantine.upsert(judged.where("reason IS NOT NULL")),
+            lambda: self.table.upsert(facts.accepted(validated)),
+            lambda: self.quarantine.upsert(validated.where("reason IS NOT NULL")),
         )
 
     def changes_since(self, version: int) -> DataFrame:

@@ -95,7 +95,7 @@ class WarehouseLoad:
 
     def replace_spend(self) -> None:
         campaigns = self.warehouse.campaigns
-        accepted = facts.accepted(self.source.judged_spend(campaigns))
+        accepted = facts.accepted(self.source.validated_spend(campaigns))
         spend = campaigns.attach(accepted, "campaign_key")
         self._replace("fact_spend", spend, "ad_spend", self.source.rejected_spend(campaigns))
 

@@ -75,11 +75,12 @@ class ExtractStar(Star):
         return Lookup.of(campaign_members(master, self.channels), "campaign_id", bounded_by=master)
 
     def leads(self, *columns: str) -> DataFrame:
-        return self._enrich(facts.accepted(self._judged_leads(*columns)), "prospect_id", *columns)
+        loaded = facts.accepted(self._validated_leads(*columns))
+        return self._enrich(loaded, "prospect_id", *columns)
 
     def prospects(self, *columns: str) -> DataFrame:
         """Like :meth:`leads`, but with the rejected ones too; the column ``reason`` tells which."""
-        return self._enrich(self._judged_leads(*columns), "prospect_id", *columns)
+        return self._enrich(self._validated_leads(*columns), "prospect_id", *columns)
 
     def touches(self, *columns: str) -> DataFrame:
         return self.touches_of(self.leads(), *columns)
@@ -94,27 +95,27 @@ class ExtractStar(Star):
         return self._enrich(self._valid_touches(*columns), *facts.TOUCH_KEY, *columns)
 
     def spend(self, *columns: str) -> DataFrame:
-        return facts.accepted(self.judged_spend(self.campaigns)).select(*columns)
+        return facts.accepted(self.validated_spend(self.campaigns)).select(*columns)
 
-    def judged_spend(self, campaigns: Lookup) -> DataFrame:
-        """The first record of every campaign day, judged against ``campaigns``."""
+    def validated_spend(self, campaigns: Lookup) -> DataFrame:
+        """The first record of every campaign day, validated against ``campaigns``."""
         first = facts.first_records(self.extracts["ad_spend"], facts.SPEND_KEY)
-        return facts.judge_spend(first, campaigns, self.calendar)
+        return facts.validate_spend(first, campaigns, self.calendar)
 
     def rejected_leads(self) -> DataFrame:
         """The CRM records that yield no lead."""
-        return rejected_records(self.extracts["crm_leads"], facts.LEAD_KEY, self._judged_leads())
+        return rejected_records(self.extracts["crm_leads"], facts.LEAD_KEY, self._validated_leads())
 
     def rejected_touches(self, leads: DataFrame) -> DataFrame:
         """The touch records that yield no touch of ``leads``."""
         raw = self.extracts["touchpoints"]
         owners = leads.selectExpr("prospect_id", "true AS has_lead")
         matched = join_per_lead(self._first_touches(), owners, "left", superset=raw)
-        return rejected_records(raw, facts.TOUCH_KEY, facts.judge_touches(matched))
+        return rejected_records(raw, facts.TOUCH_KEY, facts.validate_touches(matched))
 
     def rejected_spend(self, campaigns: Lookup) -> DataFrame:
         """The spend records that yield no day of ``campaigns``."""
-        verdicts = self.judged_spend(campaigns)
+        verdicts = self.validated_spend(campaigns)
         return rejected_records(self.extracts["ad_spend"], facts.SPEND_KEY, verdicts)
 
     def quarantine(self) -> DataFrame:
@@ -129,9 +130,9 @@ class ExtractStar(Star):
             [rows.withColumn("source_table", F.lit(name)) for name, rows in rejected.items()],
         )
 
-    def _judged_leads(self, *columns: str) -> DataFrame:
+    def _validated_leads(self, *columns: str) -> DataFrame:
         dated = facts.date_leads(self.extracts["crm_leads"], self.calendar)
-        return facts.judge_leads(self._first_records(dated, facts.LEAD_KEY, *columns))
+        return facts.validate_leads(self._first_records(dated, facts.LEAD_KEY, *columns))
 
     def _first_touches(self, *columns: str) -> DataFrame:
         dated = facts.date_touches(self.extracts["touchpoints"], self.calendar)

@@ -127,6 +127,11 @@ def test_marts_can_be_exported_from_a_stored_warehouse(refreshed, tmp_path):
     assert current_files(tmp_path / PUBLISHED).keys() == exports.MARTS.keys()
 
 
+def test_a_mistyped_warehouse_is_not_exported_as_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        run("export", warehouse=tmp_path / "nowhere", output=tmp_path)
+
+
 def test_sql_can_join_the_stored_tables_and_read_the_marts(refreshed, capsys):
     statement = """
         SELECT count(*) = (SELECT sum(cohort_leads) FROM weekly_cohorts) AS agrees

@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from journeykit.operators import lookup
 from journeykit.operators.constraints import (
     Check,
     Columns,
@@ -17,8 +18,7 @@ from journeykit.operators.constraints import (
     key_violations,
 )
 from journeykit.operators.dedupe import count_copies, keep_first, keep_last
-from journeykit.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup
-from journeykit.operators.median import exact_medians
+from journeykit.operators.lookup import BROADCAST_LIMIT_BYTES, Lookup, keep_matching
 from journeykit.operators.merge import merge_dimension
 from journeykit.operators.ordering import (
     number_file_rows,
@@ -26,6 +26,7 @@ from journeykit.operators.ordering import (
     number_rows_within,
     with_preceding,
 )
+from journeykit.operators.quantiles import exact_medians
 from journeykit.operators.segments import join_per_lead, with_journey_position
 from journeykit.runtime import local_frame
 from journeykit.sources.schemas import DOUBLE, INT, LONG, TEXT, schema
@@ -56,6 +57,19 @@ def test_a_large_lookup_gives_the_same_rows_and_spreads_a_hot_key(spark):
     assert largest_partition_share(salted) < 0.4
 
 
+@pytest.mark.parametrize(("few_keys_bytes", "word_bits"), [(10**9, 20), (0, 20), (0, 1)])
+def test_matching_is_exact_however_coarse_the_bitmap(spark, monkeypatch, few_keys_bytes, word_bits):
+    monkeypatch.setattr(lookup, "FEW_KEYS_BYTES", few_keys_bytes)
+    monkeypatch.setattr(lookup, "BITMAP_WORD_BITS", word_bits)
+    rows = spark.range(3000).selectExpr("-id AS value", "string(id % 7) AS text", "id")
+    keys = spark.range(0, 9000, 5).selectExpr(
+        "int(id % 4000) AS id", "nullif(string(id % 7), '3') AS text"
+    )
+    wanted = {(n % 4000, n % 7) for n in range(0, 9000, 5) if n % 7 != 3}
+    expected = [(-n, str(n % 7), n) for n in range(3000) if (n, n % 7) in wanted]
+    assert sorted(keep_matching(rows, keys).collect()) == sorted(expected)
+
+
 def test_rows_are_numbered_across_partitions_despite_heavy_ties(spark):
     draw = random.Random(1)
     records = [(n, draw.choice([0, 0, draw.randrange(50)]), n % 2) for n in range(900)]
