@@ -27,6 +27,7 @@ from journeykit.streaming.kpis import DailyChannelKpis
 from journeykit.streaming.leads import LeadLoad
 from journeykit.streaming.spend import SpendUpsert
 from journeykit.streaming.touch_counts import CampaignTouchCounts
+from journeykit.warehouse.incremental import CurrentLeads, FactHistory
 from journeykit.warehouse.load import WarehouseLoad
 from journeykit.warehouse.star import ExtractStar
 from journeykit.warehouse.store import Warehouse
@@ -70,6 +71,21 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(WarehouseLoad(extracts, warehouse, options.strict, options.exact_keys).run())
 
 
+def append(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add new leads and touches to a history whose stored rows never change."""
+    history = FactHistory(spark, options.output)
+    history.append_new(_extract_star(spark, options))
+    _show(history.leads.read().groupBy("load_no").count().orderBy("load_no", ascending=False))
+
+
+def upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply CRM records to a table of each lead's latest state."""
+    current = CurrentLeads(spark, options.output, _calendar(options))
+    before = current.table.version
+    current.upsert(ExtractFolder(spark, options.input)["crm_leads"])
+    _show(current.changes_since(before).groupBy("merge_action").count())
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the post-load checks; the exit status is 1 if any fails."""
     verdicts = run_suite(_loaded_warehouse(spark, options), options.output)
@@ -135,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--strict", action="store_true", help="fail on any invalid record")
     loading.add_argument("--exact-keys", action="store_true", help="take rules as written")
 
+    command(append, "input", "output")
+    command(upsert, "input", "output")
     command(check, "warehouse", "output")
     command(export, "warehouse", "output")
     command(sql, "warehouse").add_argument("statement")

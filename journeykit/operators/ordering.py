@@ -3,6 +3,9 @@
 A window sends each of its partitions to one task. These operators cut the order into ranges
 ("slices") instead, work within each slice, and carry a one-row summary from slice to slice.
 There are as many slices as shuffle partitions, whatever the number of rows.
+
+Slices are written to a snapshot before they are read twice. Computed again they could come out
+differently: range bounds are sampled, and files are split by the number of executors at the time.
 """
 
 from collections import Counter
@@ -27,8 +30,7 @@ def number_rows_within(
 ) -> tuple[DataFrame, Counter]:
     """Like :func:`number_rows`, in each of a few large groups. Also returns the size of each."""
     ordered = _with_slice(rows.orderBy(*groups, *order))
-    stored = snapshot(ordered.withColumn("_id", F.monotonically_increasing_id()))
-    numbered, sizes = _number_slices(stored, groups, ["_slice"], name)
+    numbered, sizes = _number_slices(ordered, groups, ["_slice"], name)
     return numbered.select(*rows.columns, name), sizes
 
 
@@ -38,11 +40,7 @@ def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> Data
     The numbers run on through the files, taken by name, unless they start again ``per_file``.
     """
     tagged = scan.withColumns(
-        {
-            "file_name": F.input_file_name(),
-            "_slice": F.input_file_block_start(),
-            "_id": F.monotonically_increasing_id(),
-        }
+        {"file_name": F.input_file_name(), "_slice": F.input_file_block_start()}
     )
     groups, slices = (["file_name"], ["_slice"]) if per_file else ([], ["file_name", "_slice"])
     numbered, _ = _number_slices(tagged, groups, slices, name)
@@ -99,21 +97,21 @@ _COMBINE = {F.sum: _add_skipping_nulls, F.max: F.greatest}
 
 
 def _with_slice(ranges: DataFrame) -> DataFrame:
-    # Range bounds come from a sample, so the result must be written before it is read twice.
     return ranges.withColumn("_slice", F.spark_partition_id())
 
 
 def _number_slices(
     sliced: DataFrame, groups: Sequence[str], slices: Sequence[str], name: str
 ) -> tuple[DataFrame, Counter]:
-    """Turn ``_id``, which is consecutive within a slice, into gapless numbers within a group."""
+    """Number each group's rows, which come in order and without a break within each slice."""
+    stored = snapshot(sliced.withColumn("_id", F.monotonically_increasing_id()))
     key = [*groups, *slices]
-    extents = sliced.groupBy(*key).agg(F.expr("min(_id) AS _shift"), F.expr("count(*) AS size"))
+    extents = stored.groupBy(*key).agg(F.expr("min(_id) AS _shift"), F.expr("count(*) AS size"))
     shifts, sizes = [], Counter()
     for *piece, first_id, size in sorted(extents.collect()):
         group = tuple(piece[: len(groups)])
         shifts.append((*piece, sizes[group] + 1 - first_id))
         sizes[group] += size
     per_piece = local_frame(sliced.sparkSession, shifts, extents.schema[:-1])
-    numbered = sliced.join(F.broadcast(per_piece), key).withColumn(name, F.expr("_id + _shift"))
+    numbered = stored.join(F.broadcast(per_piece), key).withColumn(name, F.expr("_id + _shift"))
     return numbered, sizes

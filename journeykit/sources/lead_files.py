@@ -14,7 +14,7 @@ from journeykit.functions.numbers import parse_number
 from journeykit.functions.text import null_if_missing, strip
 from journeykit.operators.lookup import Lookup
 from journeykit.operators.ordering import number_file_rows
-from journeykit.runtime import concurrently, snapshot
+from journeykit.runtime import concurrently
 from journeykit.sources.schemas import EXTRACTS, LEAD_FILE_HEADERS, TEXT, without
 from journeykit.sources.tables import Table
 
@@ -41,7 +41,7 @@ class LeadFiles:
     def from_folder(cls, spark: SparkSession, folder: str) -> "LeadFiles":
         """The text files in a folder, each under its full path as ``file_name``."""
         lines = number_file_rows(spark.read.text(folder), "line_no", per_file=True)
-        return cls(snapshot(lines.withColumnRenamed("value", "line_text")))
+        return cls(lines.withColumnRenamed("value", "line_text"))
 
     def header_report(self) -> DataFrame:
         """One row per file: whether it is accepted and, if not, which columns it lacks."""

@@ -28,7 +28,7 @@ def read_deliveries(
 class StreamJob(ABC):
     """Keeps the tables under ``path`` current from streams of the extracts named in ``inputs``.
 
-    ``static`` supplies the calendar, the channel rules and the campaigns.
+    ``static`` supplies the calendar, the channel rules and the campaigns, as of the job's start.
 
     Batch n reads the tables as batch n - 1 left them and writes their version n. If Spark repeats a
     batch after a stop, it computes the same rows, and tables that already have them skip the write.
@@ -55,7 +55,10 @@ class StreamJob(ABC):
         """Resume from the saved progress. Runs every ``interval``, or else until caught up."""
         # One query over all inputs gives the tables a single writer. Each source keeps its own
         # offsets, so any of them may run ahead.
-        tagged = [streams[name].select(F.struct("*").alias(name)) for name in self.inputs]
+        tagged = [
+            streams[name].to(EXTRACTS[name]).select(F.struct("*").alias(name))
+            for name in self.inputs
+        ]
         combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (

@@ -162,3 +162,11 @@ def test_queries_and_streams_run_by_name(spark, odd_dir, tmp_path, capsys):
     shutil.copy(Path(odd_dir, "ad_spend.parquet"), tmp_path / "ad_spend")
     run("stream spend", input=odd_dir, landing=tmp_path, output=tmp_path / "state")
     assert "|2026" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("command", "change"), [("append", "\n|2 "), ("upsert", "inserted")])
+def test_repeating_an_increment_changes_nothing(spark, odd_dir, tmp_path, capsys, command, change):
+    for _ in range(2):
+        run(command, input=odd_dir, output=tmp_path)
+        shown = capsys.readouterr().out
+    assert "count" in shown and change not in shown

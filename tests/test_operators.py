@@ -93,7 +93,10 @@ def test_file_rows_are_numbered_through_split_files(spark, settings, tmp_path):
         (tmp_path / name).write_text("\n".join(lines))
     scan = spark.read.text(str(tmp_path))
 
-    through = by_key(number_file_rows(scan, "place"), "place", "value")
+    numbered = number_file_rows(scan, "place")
+    # Files are split differently from here on, as they are when executors come or go.
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    through = by_key(numbered, "place", "value")
     assert through == dict(enumerate(files["a"] + files["b"], start=1))
     per_file = by_key(number_file_rows(scan, "place", per_file=True), "value", "place")
     assert per_file == {line: int(line[1:]) + 1 for line in through.values()}
