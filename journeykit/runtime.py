@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from journeykit.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_snapshot_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
@@ -54,7 +59,17 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "snapshot")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _snapshot_folders[stored] = path
+    return stored
+
+
+def release(*snapshots: DataFrame) -> None:
+    """Remove the files of frames that :func:`snapshot` returned. Other frames are left alone."""
+    for stored in snapshots:
+        if path := _snapshot_folders.pop(stored, None):
+            location, file_system = locate(stored.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    location, file_system = _locate(spark, path)
+    location, file_system = locate(spark, path)
     return file_system.exists(location)
 
 
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match ``pattern``, from the last by name to the first."""
-    location, file_system = _locate(spark, pattern)
+    location, file_system = locate(spark, pattern)
     for status in reversed(file_system.globStatus(location) or []):
         yield status.getPath().toString()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's handles for ``path`` and for the file system that holds it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
