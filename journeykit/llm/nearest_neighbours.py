@@ -32,8 +32,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    degree: int = 32,
-    beam_width: int = 192,
+    degree: int = 48,
+    beam_width: int = 128,
     min_recall: float = 0.93,
     recall_queries: int = 200,
 ) -> DataFrame:

@@ -8,6 +8,7 @@ the lists of a block of owners as matrices.
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -47,14 +48,16 @@ class Entries:
 
     @classmethod
     def best(cls, parts: list["Entries"], width: int) -> "Entries":
-        """Each owner's ``width`` best nodes, ties to the smaller. A node's first entry counts."""
+        """Each owner's ``width`` best nodes, ties to the smaller. An old entry beats a fresh."""
         owners, nodes, scores, fresh = (
             np.concatenate([getattr(part, name) for part in parts])
             for name in ("owners", "nodes", "scores", "fresh")
         )
-        order = np.lexsort((nodes, owners))
-        order = order[starts_run(owners[order], nodes[order])]
-        order = order[np.lexsort((-scores[order], owners[order]))]
+        by_owner = pd.factorize(owners, sort=True)[0] << 32
+        pairs = by_owner | pd.factorize(nodes, sort=True)[0] << 1
+        order = np.argsort(pairs | fresh)
+        order = order[starts_run(pairs[order])]
+        order = order[np.argsort(by_owner[order] - _as_integers(scores[order]), kind="stable")]
         opens = starts_run(owners[order])
         order = order[np.arange(len(order)) - np.flatnonzero(opens)[np.cumsum(opens) - 1] < width]
         return cls(owners[order], nodes[order], scores[order], fresh[order])
@@ -109,3 +112,9 @@ def padded(lists: pa.ChunkedArray, filler: object) -> np.ndarray:
     matrix = np.full((len(sizes), sizes.max()), filler, dtype=items.dtype)
     matrix[np.arange(sizes.max()) < sizes[:, None]] = items
     return matrix
+
+
+def _as_integers(scores: np.ndarray) -> np.ndarray:
+    """32-bit integers in the order of single-precision scores, to sort by as part of one key."""
+    bits = scores.view(np.int32)
+    return np.where(bits < 0, -(bits & 0x7FFFFFFF), bits)

@@ -45,7 +45,7 @@ def build_graph(
     points: DataFrame,
     size: int,
     dimensions: int,
-    degree: int = 32,
+    degree: int = 48,
     settled_share: float = 0.8,
     max_passes: int = 12,
 ) -> NeighbourGraph:
@@ -153,10 +153,11 @@ def _propose(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
         gathered = vectors[places]
         scores = gathered @ np.ascontiguousarray(gathered.transpose(0, 2, 1))
         beats = scores > np.where(near == NO_NODE, np.inf, bars[places])[:, :, None]
-        hood, seeker, offer = np.unravel_index(np.flatnonzero(beats), beats.shape)
+        pairs = np.flatnonzero(beats)
+        hood, seeker, offer = np.unravel_index(pairs, beats.shape)
         seekers, offers = near[hood, seeker], near[hood, offer]
         useful = (new[hood, seeker] | new[hood, offer]) & (offers != seekers) & (offers != NO_NODE)
-        parts.append(Entries.found(seekers[useful], offers[useful], scores[beats][useful]))
+        parts.append(Entries.found(seekers[useful], offers[useful], scores.take(pairs[useful])))
         if sum(len(part.nodes) for part in parts[1:]) > PAIRS_PER_STEP:
             parts = [Entries.best(parts, degree)]
     return Entries.best(parts, degree).lists()
