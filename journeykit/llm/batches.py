@@ -27,11 +27,14 @@ def map_texts(text: Column, function: Callable[[bytes], Any], returns: pa.DataTy
 
 
 def map_text_chunks(
-    text: Column, start_task: Callable[[], ChunkFunction], returns: pa.DataType
+    text: Column,
+    start_task: Callable[[], ChunkFunction],
+    returns: pa.DataType,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Like :func:`map_texts`, for work that needs setting up once in each task.
 
-    The function that ``start_task`` returns gets about a megabyte of texts at a time, so the Python
+    The function that ``start_task`` returns gets about ``chunk_bytes`` of texts at a time, so the
     objects made from them stay few whatever the size of an Arrow batch.
     """
 
@@ -39,7 +42,7 @@ def map_text_chunks(
         function = None
         for texts in batches:
             function = function or start_task()
-            for first, last in chunk_bounds(texts, CHUNK_BYTES):
+            for first, last in chunk_bounds(texts, chunk_bytes):
                 yield pa.array(function(texts[first:last].to_pylist()), returns)
 
     return F.arrow_udf(run, from_arrow_type(returns))(text_bytes(text))

@@ -8,19 +8,19 @@ the sequence length alone, while it sees the whole corpus. Spark tokenizes, coun
 pieces into the slots.
 """
 
-import struct
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from journeykit.llm.batches import ChunkFunction, decoded, map_text_chunks
+from journeykit.llm.batches import decoded, map_text_chunks
 from journeykit.llm.staging import spread, stage
-from journeykit.llm.vocabularies import MergeMemo, Vocabulary
+from journeykit.llm.vocabularies import TOKENIZED_CHUNK_BYTES, Vocabulary
 from journeykit.operators.lookup import Lookup
 from journeykit.operators.ordering import number_rows
 from journeykit.runtime import local_frame
@@ -41,23 +41,23 @@ def cut_pieces(
     unsigned 32-bit numbers. A null or empty text is one piece of just ``end_id``. Repeated rows,
     which a mixture makes on purpose, each give their own pieces, as do rows without an id.
     """
-    ending, piece_bytes = _packed([end_id]), capacity * ID_BYTES
-
-    def start_task() -> ChunkFunction:
-        memo = MergeMemo(vocabulary, keep=_packed)
-
-        def tokenize(texts: list[bytes]) -> list[list[bytes]]:
-            cut_texts = [vocabulary.pre_tokens(decoded(text)) for text in texts]
-            ids_of = memo.learn(cut_texts)
-            encoded = (b"".join(map(ids_of, pre_tokens)) + ending for pre_tokens in cut_texts)
-            return [
-                [ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)]
-                for ids in encoded
-            ]
-
-        return tokenize
-
-    pieces = map_text_chunks(F.col("text"), start_task, pa.list_(pa.binary()))
+    ending, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+
+    def tokenize(texts: list[bytes]) -> list[list[bytes]]:
+        pre_tokens = vocabulary.pre_tokens(list(map(decoded, texts)))
+        coded = pre_tokens.values.dictionary_encode()
+        merged = vocabulary.encode_alone(coded.dictionary).take(coded.indices)
+        tokens = np.asarray(merged.values.to_numpy(), "<i4")
+        bounds = merged.offsets.take(pre_tokens.offsets).to_pylist()
+        encoded = (tokens[first:end].tobytes() + ending for first, end in pairwise(bounds))
+        return [
+            [ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)]
+            for ids in encoded
+        ]
+
+    pieces = map_text_chunks(
+        F.col("text"), lambda: tokenize, pa.list_(pa.binary()), TOKENIZED_CHUNK_BYTES
+    )
     return (
         spread(docs.select("doc_id", "text"))
         .select("doc_id", F.posexplode_outer(pieces).alias("piece", "ids"))
@@ -173,7 +173,3 @@ def _slots(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]
             yield length, first_rank, next_rank[length], each, sequence, offset
             offset += each * length
         sequence += times
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

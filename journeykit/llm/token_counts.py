@@ -5,47 +5,44 @@ be a special token's name. So every entry is encoded alone before the job starts
 a pre-token that was proved whole as 1 on sight, and run the merges only for the rest.
 """
 
-from itertools import filterfalse
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.llm.batches import ChunkFunction, decoded, map_text_chunks
+from journeykit.llm.batches import decoded, map_text_chunks, offsets_of
 from journeykit.llm.staging import spread
-from journeykit.llm.vocabularies import MergeMemo, Vocabulary
+from journeykit.llm.vocabularies import TOKENIZED_CHUNK_BYTES, Vocabulary
 
 _COUNTS = pa.struct([(name, pa.int64()) for name in ("n_bytes", "n_tokens", "n_whole_tokens")])
 
 
-def prove_whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
+def prove_whole_tokens(vocabulary: Vocabulary) -> pa.Array:
     """The vocabulary's strings that encode alone as exactly one token."""
-    strings = vocabulary.strings()
-    encoded = zip(strings, vocabulary.encode_alone(strings), strict=True)
-    return frozenset(string for string, ids in encoded if len(ids) == 1)
+    strings = pa.array(vocabulary.strings()).unique()
+    return strings.filter(pc.equal(vocabulary.encode_alone(strings).value_lengths(), 1))
 
 
 def token_counts(text: Column, vocabulary: Vocabulary) -> Column:
-    """A struct of ``n_bytes``, ``n_tokens`` and ``n_whole_tokens``, those that took the shortcut."""
+    """A struct of ``n_bytes``, ``n_tokens`` and ``n_whole_tokens``, which took the shortcut."""
     whole = prove_whole_tokens(vocabulary)
 
-    def start_task() -> ChunkFunction:
-        memo = MergeMemo(vocabulary, keep=len)
+    def count(texts: list[bytes]) -> list[tuple[int, int, int]]:
+        pre_tokens = vocabulary.pre_tokens(list(map(decoded, texts)))
+        coded = pre_tokens.values.dictionary_encode()
+        is_whole = pc.is_in(coded.dictionary, whole).to_numpy(zero_copy_only=False)
+        tokens = np.ones(len(is_whole), np.int32)
+        merged = vocabulary.encode_alone(coded.dictionary.filter(~is_whole))
+        tokens[~is_whole] = merged.value_lengths().to_numpy()
 
-        def count(texts: list[bytes]) -> list[tuple[int, int, int]]:
-            n_whole, rests = [], []
-            for pre_tokens in map(vocabulary.pre_tokens, map(decoded, texts)):
-                rests.append(list(filterfalse(whole.__contains__, pre_tokens)))
-                n_whole.append(len(pre_tokens) - len(rests[-1]))
-            merged_length = memo.learn(rests)
-            return [
-                (len(data), direct + sum(map(merged_length, rest)), direct)
-                for data, direct, rest in zip(texts, n_whole, rests, strict=True)
-            ]
+        def per_text(of_distinct: np.ndarray) -> list[int]:
+            running = offsets_of(of_distinct[coded.indices.to_numpy()])
+            return np.diff(running[pre_tokens.offsets.to_numpy()]).tolist()
 
-        return count
+        return list(zip(map(len, texts), per_text(tokens), per_text(is_whole), strict=True))
 
-    return map_text_chunks(text, start_task, _COUNTS)
+    return map_text_chunks(text, lambda: count, _COUNTS, TOKENIZED_CHUNK_BYTES)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 4096) -> DataFrame:

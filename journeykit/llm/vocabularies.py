@@ -8,22 +8,29 @@ read once, where the job starts, and travel to the tasks with it.
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-MEMO_BYTES = 96 << 20
-MEMO_ENTRY_BYTES = 150
+from journeykit.llm.batches import offsets_of
+from journeykit.llm.word_merges import WordMerges
+
+# Each distinct pre-token is merged once for this much text.
+TOKENIZED_CHUNK_BYTES = 12 << 20
+
+_IDS = pa.list_(pa.int32())
+_PRE_TOKENS = pa.list_(pa.string())
 
 # A protobuf fragment that, put after a SentencePiece model, turns off add_dummy_prefix and
 # remove_extra_whitespaces in its normalizer_spec. Both apply to whole texts only.
 _AS_GIVEN = b"\x1a\x04\x18\x00\x20\x00"
 _MARKED_WORD = re.compile("▁*[^▁]+|▁+")
-_BARE_WORD = re.compile(r"[^ \t-\r]+")
 _UP_TO_A_SPACE = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
 
 
@@ -33,10 +40,10 @@ class Vocabulary(Protocol):
     def strings(self) -> list[str]:
         """Its entries, spelt as they would be as pre-tokens."""
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The text, cut only where no token can span the cut."""
+    def pre_tokens(self, texts: list[str]) -> pa.ListArray:
+        """Each text, cut only where no token can span the cut."""
 
-    def encode_alone(self, pre_tokens: list[str]) -> list[list[int]]:
+    def encode_alone(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token, by the tokenizer's own merges."""
 
 
@@ -67,11 +74,21 @@ class SentencePieceVocabulary:
     def strings(self) -> list[str]:
         return self._merger.id_to_piece(list(range(self._merger.get_piece_size())))
 
-    def pre_tokens(self, text: str) -> list[str]:
-        return _MARKED_WORD.findall(self._normalizer.normalize(text))
-
-    def encode_alone(self, pre_tokens: list[str]) -> list[list[int]]:
-        return self._merger.encode(pre_tokens, num_threads=1)
+    def pre_tokens(self, texts: list[str]) -> pa.ListArray:
+        normalized = [self._normalizer.normalize(text).encode() for text in texts]
+        bounds = offsets_of(np.array([len(text) for text in normalized]))
+        data = np.frombuffer(b"".join([*normalized, bytes(3)]), np.uint8)
+        first, second, third = "▁".encode()
+        is_cut = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        is_cut[3:] &= ~is_cut[:-3]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+
+    def encode_alone(self, pre_tokens: pa.Array) -> pa.ListArray:
+        strings = pre_tokens.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(self._merger.encode(strings, num_threads=1), _IDS)
 
     @cached_property
     def _normalizer(self) -> sentencepiece.SentencePieceProcessor:
@@ -89,35 +106,45 @@ class JsonVocabulary:
         self._definition = definition
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
-        spaced, first, second = self.encode_alone([" a \t\n\v\f\rb ", "a", "b"])
-        if spaced == first + second:
-            self._cut = _BARE_WORD
-        elif splitter.get("use_regex") and not (
-            splitter["add_prefix_space"] or settings["normalizer"]
-        ):
-            self._cut = _UP_TO_A_SPACE
-        else:
+        probes = pa.array([" a \t\n\v\f\rb ", "a", "b"])
+        spaced, first, second = self._encode_by_library(probes).to_pylist()
+        self._drops_space = spaced == first + second
+        splits_words = splitter.get("use_regex") and not splitter["add_prefix_space"]
+        if not self._drops_space and (settings["normalizer"] or not splits_words):
             raise ValueError("The tokenizer may merge across words, so no cut is safe.")
+        self._quick = WordMerges(settings) if WordMerges.suits(settings) else None
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "_cut": self._cut}
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     def strings(self) -> list[str]:
         word_end = self._tokenizer.model.end_of_word_suffix or ""
         spell = tokenizers.decoders.ByteLevel().decode
         return [spell([token.removesuffix(word_end)]) for token in self._tokenizer.get_vocab()]
 
-    def pre_tokens(self, text: str) -> list[str]:
-        return self._cut.findall(text)
-
-    def encode_alone(self, pre_tokens: list[str]) -> list[list[int]]:
-        encoding = self._tokenizer.encode(
-            pre_tokens, is_pretokenized=True, add_special_tokens=False
-        )
-        ids = [[] for _ in pre_tokens]
-        for place, token in zip(encoding.word_ids, encoding.ids, strict=True):
-            ids[place].append(token)
-        return ids
+    def pre_tokens(self, texts: list[str]) -> pa.ListArray:
+        if self._drops_space:
+            return pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        cut = [pa.array([_UP_TO_A_SPACE.findall(text)], _PRE_TOKENS) for text in texts]
+        return pa.concat_arrays(cut)
+
+    def encode_alone(self, pre_tokens: pa.Array) -> pa.ListArray:
+        if self._quick is None:
+            return self._encode_by_library(pre_tokens)
+        is_plain = self._quick.takes(pre_tokens)
+        plain = self._quick.encode(pre_tokens.filter(is_plain))
+        others = self._encode_by_library(pre_tokens.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _encode_by_library(self, pre_tokens: pa.Array) -> pa.ListArray:
+        strings = pre_tokens.to_pylist()
+        ids = [[] for _ in strings]
+        if any(strings):
+            found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+            for place, token in zip(found.word_ids, found.ids, strict=True):
+                ids[place].append(token)
+        return pa.array(ids, _IDS)
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
@@ -125,22 +152,3 @@ class JsonVocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
-
-
-class MergeMemo:
-    """What a task has learnt about pre-tokens, so that it merges each only once in a while."""
-
-    def __init__(self, vocabulary: Vocabulary, keep: Callable[[list[int]], object]):
-        self._vocabulary, self._keep = vocabulary, keep
-        self._known: dict[str, object] = {}
-        self._bytes = 0
-
-    def learn(self, texts: Iterable[Sequence[str]]) -> Callable[[str], object]:
-        """A lookup of ``keep(ids)`` for every pre-token of ``texts``, good until the next call."""
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        if new := list(set().union(*texts).difference(self._known)):
-            kept = map(self._keep, self._vocabulary.encode_alone(new))
-            self._known.update(zip(new, kept, strict=True))
-            self._bytes += MEMO_ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        return self._known.__getitem__

@@ -1,23 +1,24 @@
 """Pre-tokens and counts against the tokenizer libraries on whole texts."""
 
 import os
+import random
 from collections.abc import Callable
 from functools import cache
-from itertools import chain
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from journeykit.llm import vocabularies
 from journeykit.llm.token_counts import count_tokens, prove_whole_tokens
-from journeykit.llm.vocabularies import MergeMemo, load_vocabulary
+from journeykit.llm.vocabularies import load_vocabulary
 from tests.llm.corpus import documents, prose, same_rows, with_odd_rows
 
 FILES = ("piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json")
 AWKWARD = [*" \n\t\r ́\x1c▁;Σ1", "  ", "'s", "the", "<s>", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join)
 
 vocabulary = cache(load_vocabulary)
 
@@ -33,23 +34,27 @@ def library_encoder(file: str) -> Callable[[str], list[int]]:
 
 @pytest.mark.parametrize("file", FILES)
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join))
-def test_pre_tokens_encode_as_the_whole_text_does(file, text):
-    parts = vocabulary(file).encode_alone(vocabulary(file).pre_tokens(text))
-    assert list(chain.from_iterable(parts)) == library_encoder(file)(text)
+@given(st.lists(TEXTS, min_size=1, max_size=3))
+def test_pre_tokens_encode_as_the_whole_text_does(file, texts):
+    for text, cut in zip(texts, vocabulary(file).pre_tokens(texts), strict=True):
+        parts = vocabulary(file).encode_alone(cut.values)
+        assert parts.flatten().to_pylist() == library_encoder(file)(text)
 
 
 def test_only_strings_that_encode_as_one_token_are_whole():
-    whole = prove_whole_tokens(vocabulary(FILES[0]))
+    whole = set(prove_whole_tokens(vocabulary(FILES[0])).to_pylist())
     assert "▁the" in whole
     assert not whole & {"<s>", "<unk>", "<0x41>"}
 
 
-def test_a_full_memo_forgets_and_stays_right(monkeypatch):
-    monkeypatch.setattr(vocabularies, "MEMO_BYTES", 1)
-    memo = MergeMemo(vocabulary(FILES[1]), keep=list)
-    for words in (["bade", "figo"], ["figo", "huka"]):
-        assert list(map(memo.learn([words]), words)) == list(map(library_encoder(FILES[1]), words))
+def test_quick_merges_equal_the_librarys_on_all_entries_and_characters():
+    rng, entries = random.Random(0), sorted(vocabulary(FILES[1]).strings())
+    compounds = ["".join(rng.choices(entries, k=3)).capitalize() for _ in range(20_000)]
+    characters = [f"a{c}{c}'s{c}1" for c in map(chr, range(0x21, 0x2100))]
+    words = [*entries, *compounds, *characters, *[c * n for c in "a!" for n in range(80)]]
+    assert vocabulary(FILES[1])._quick.takes(pa.array(words)).mean() > 0.8
+    encoded = vocabulary(FILES[1]).encode_alone(pa.array(words)).to_pylist()
+    assert encoded == list(map(library_encoder(FILES[1]), words))
 
 
 @pytest.mark.parametrize("file", FILES)
