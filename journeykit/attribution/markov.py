@@ -14,8 +14,6 @@ from journeykit.runtime import local_frame
 from journeykit.sources.schemas import DOUBLE, LONG, TEXT, schema
 from journeykit.warehouse.star import Star
 
-MAX_CHANNELS = 1_000
-
 REMOVAL_EFFECT = schema(
     channel_name=TEXT,
     touches=LONG,
@@ -70,12 +68,8 @@ def channel_transitions(star: Star) -> DataFrame:
 def removal_attribution(star: Star) -> DataFrame:
     """Share the enrollments among channels by their removal effect; null if nobody enrolled."""
     counted = channel_transitions(star)
-    most_pairs = (MAX_CHANNELS + 1) ** 2
-    transitions = counted.limit(most_pairs + 1).collect()
+    transitions = counted.collect()
     channels = sorted({row.to_channel for row in transitions} - {None})
-    if len(transitions) > most_pairs or len(channels) > MAX_CHANNELS:
-        raise ValueError(f"Journeys use more than {MAX_CHANNELS} channels; merge some in the map.")
-
     place = {channel: index for index, channel in enumerate(channels)}
     moves = np.zeros((len(channels), len(channels)))
     starts, enrollments, touches = np.zeros((3, len(channels)))
@@ -105,12 +99,10 @@ def _probabilities_without(
     """For each channel, the chance to enroll if every move into it is lost instead.
 
     The chances ``p`` to enroll from each channel solve ``touches * p = moves @ p + enrollments``.
-    Removing a channel fixes its own chance at 0, which strikes its row and column.
+    Removing a channel takes away the chance of ever reaching it, times its own ``p``. That chance
+    is its expected visits over those of a journey already there, so one inverse serves for all.
     """
-    balance = np.diag(touches) - moves
-    probabilities = np.zeros(len(touches))
-    for removed in range(len(touches)):
-        kept = np.arange(len(touches)) != removed
-        chances = np.linalg.solve(balance[np.ix_(kept, kept)], enrollments[kept])
-        probabilities[removed] = starts[kept] @ chances / starts.sum()
-    return probabilities
+    visits = np.linalg.inv(np.diag(touches) - moves)
+    chances = visits @ enrollments
+    reaching = starts @ visits / np.diag(visits)
+    return np.maximum(starts @ chances - reaching * chances, 0) / max(starts.sum(), 1)

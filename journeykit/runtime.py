@@ -1,8 +1,10 @@
 """What jobs need from the Spark session: shared scratch space, small frames and concurrency."""
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -19,6 +21,7 @@ from journeykit.sources.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _snapshot_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scoped_snapshots: ContextVar[list[DataFrame]] = ContextVar("scoped_snapshots")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +64,7 @@ def snapshot(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _snapshot_folders[stored] = path
+    _scoped_snapshots.get([]).append(stored)
     return stored
 
 
@@ -72,6 +76,17 @@ def release(*snapshots: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+@contextmanager
+def releasing_snapshots() -> Iterator[None]:
+    """Release at the end all snapshots made within, also by :func:`concurrently`."""
+    token = _scoped_snapshots.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_snapshots.reset(token)
+        release(*made)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few literal rows, handed over as Arrow so that reading them starts no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -84,5 +99,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

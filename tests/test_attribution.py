@@ -8,7 +8,7 @@ import pytest
 from journeykit.attribution import journeys, markov, reports
 from journeykit.sql_definitions import SqlDefinitions
 from journeykit.warehouse.star import open_star
-from tests.builders import by_key, campaign, enrolled, journey, lead, spend, touch
+from tests.builders import by_key, campaign, enrolled, journey, lead, rule, spend, touch
 from tests.sql_comparison import run_sql
 
 
@@ -116,7 +116,13 @@ def test_removal_effects_are_null_if_nobody_enrolled(star_of):
     assert markov.removal_attribution(star_of()).collect() == []
 
 
-def test_a_chain_too_large_to_solve_is_refused(one_journey, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_CHANNELS", 1)
-    with pytest.raises(ValueError, match="more than 1 channels"):
-        markov.removal_attribution(one_journey)
+def test_a_chain_of_over_a_thousand_channels_is_solved(star_of):
+    sources = [f"source {number}" for number in range(1200)]
+    star = star_of(
+        channel_map=[rule(source, source.title()) for source in sources],
+        crm_leads=[enrolled("a"), lead("b")],
+        touchpoints=[*journey("a", *sources[1:]), *journey("b", sources[0])],
+    )
+    effects = by_key(markov.removal_attribution(star), "channel_name", "removal_effect")
+    expected = {source.title(): int(source != sources[0]) for source in sources}
+    assert effects == pytest.approx(expected)

@@ -5,7 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from journeykit.runtime import CHECKPOINT_SETTING, concurrently, shared_folder, snapshot
+from journeykit.runtime import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    release,
+    releasing_snapshots,
+    shared_folder,
+    snapshot,
+)
+from journeykit.sources.files import exists
 
 
 def session_without_setting(master: str) -> SimpleNamespace:
@@ -18,6 +26,15 @@ def test_snapshots_go_to_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in file
 
 
+def test_only_own_snapshots_are_ever_removed(spark):
+    outer = snapshot(spark.range(3))
+    with releasing_snapshots():
+        (inner,) = concurrently(spark, lambda: snapshot(outer))
+        release(spark.read.parquet(*outer.inputFiles()))
+    assert not any(exists(spark, file) for file in inner.inputFiles())
+    assert outer.count() == 3
+
+
 def test_only_a_single_machine_may_leave_the_shared_folder_unnamed():
     assert shared_folder(session_without_setting("local[2]"))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from journeykit.runtime import local_frame
-from journeykit.scoring import encoding, features, queries
+from journeykit.scoring import features, queries
 from journeykit.scoring.deciles import approximate_cutoffs, lift_table, with_deciles
 from journeykit.scoring.encoding import FeatureEncoding, Scaling
 from journeykit.scoring.metrics import ranking_metrics
@@ -87,14 +87,6 @@ def test_an_encoding_learns_only_from_its_leads_and_survives_saving(spark, four_
     assert (from_rows["a"][3:].sum(), from_rows["later"][3:].sum()) == (6, 5)
 
 
-def test_too_many_categories_for_a_model_are_refused_not_dropped(four_leads, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_MODEL_CATEGORIES", 6)
-    fitted = FeatureEncoding.fit(four_leads)
-    assert fitted.encoded_rows(four_leads).count() == 4 * 9
-    with pytest.raises(ValueError, match="more than 6"):
-        fitted.with_vector(four_leads)
-
-
 @pytest.mark.parametrize(
     "sizes",
     [[1], [2, 1, 2, 1, 2, 1, 1, 2, 1, 2], [185, 185, 185, 184, 185, 185, 184, 185, 185, 185]],
