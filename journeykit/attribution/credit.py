@@ -29,6 +29,21 @@ END_SHARE = 400_000
 MIDDLE_SHARE = WHOLE - 2 * END_SHARE
 
 
+def _split(millionths: int, parts: str) -> str:
+    """One of equal parts, rounded half up in integer arithmetic."""
+    return f"(({2 * millionths} + {parts}) DIV (2 * {parts}))"
+
+
+_EVEN = f"touches * {_split(WHOLE, 'total_touches')}"
+_MIDDLE = f"(touches - opens - closes) * {_split(MIDDLE_SHARE, '(total_touches - 2)')}"
+WEIGHTS = {
+    "ft": f"opens * {WHOLE}",
+    "lt": f"closes * {WHOLE}",
+    "lin": _EVEN,
+    "pb": f"if(total_touches <= 2, {_EVEN}, (opens + closes) * {END_SHARE} + {_MIDDLE})",
+}
+
+
 def channel_legs(touches: DataFrame, leads: DataFrame) -> DataFrame:
     """Condense the journeys of ``leads`` to legs: one row per lead and channel.
 
@@ -62,30 +77,26 @@ def place_legs(legs: DataFrame) -> DataFrame:
 
 def with_weights(legs: DataFrame) -> DataFrame:
     """Add ``<model>_weight``: the millionths of its journey that a leg's touches earn together."""
-    even_split = f"touches * {_split(WHOLE, 'total_touches')}"
-    ends = "(opens + closes)"
-    middle = f"(touches - {ends}) * {_split(MIDDLE_SHARE, '(total_touches - 2)')}"
-    return legs.selectExpr(
-        "*",
-        f"opens * {WHOLE} AS ft_weight",
-        f"closes * {WHOLE} AS lt_weight",
-        f"{even_split} AS lin_weight",
-        f"if(total_touches <= 2, {even_split}, {ends} * {END_SHARE} + {middle}) AS pb_weight",
-    )
+    return legs.selectExpr("*", *[f"{sql} AS {model}_weight" for model, sql in WEIGHTS.items()])
 
 
 def sum_credit(legs: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """The exact ``<model>_leads``, ``<model>_enrollments`` and ``<model>_revenue`` per group."""
+    return with_weights(legs).groupBy(*by).agg(*map(F.expr, credit_sums()), *extra)
+
+
+def credit_sums() -> list[str]:
+    """The aggregates of :func:`sum_credit`, as SQL over legs with weights and outcomes."""
     sums = []
     for model in MODELS:
         # Seven digits of weight times ten of commission still multiply as a 64-bit integer.
         revenue = f"CAST({model}_weight AS DECIMAL(7, 0)) * commission_inr"
         terms = (f"{model}_weight", f"{model}_weight * converted_flag", revenue)
         sums += [
-            F.expr(f"coalesce(sum({term}), 0) * {1 / WHOLE:f} AS {model}_{name}")
+            f"coalesce(sum({term}), 0) * {1 / WHOLE:f} AS {model}_{name}"
             for name, term in zip(CREDITED, terms, strict=True)
         ]
-    return with_weights(legs).groupBy(*by).agg(*sums, *extra)
+    return sums
 
 
 def shown(model: str, credited: str) -> Column:
@@ -94,8 +105,3 @@ def shown(model: str, credited: str) -> Column:
     if credited == "revenue":
         return money(name).alias(name)
     return F.expr(f"double(round({name}, 2)) AS {name}")
-
-
-def _split(millionths: int, parts: str) -> str:
-    """One of equal parts, rounded half up in integer arithmetic."""
-    return f"(({2 * millionths} + {parts}) DIV (2 * {parts}))"

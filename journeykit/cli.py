@@ -12,12 +12,14 @@ from journeykit.catalog import all_queries
 from journeykit.functions.dates import DEFAULT_CALENDAR, Calendar
 from journeykit.plans import exports
 from journeykit.plans.full_refresh import full_refresh
-from journeykit.plans.views import create_views
+from journeykit.plans.views import WarehouseSql
 from journeykit.quality.mapping import mapping_findings
+from journeykit.quality.reconcile import reconcile_announcement, reconcile_load
 from journeykit.quality.suite import run_suite
 from journeykit.scoring.models import DEFAULT_BOOSTING, Boosting, ConversionModel
 from journeykit.scoring.outputs import score_uploads
 from journeykit.sources.extracts import ExtractFolder
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS
 from journeykit.sources.lead_files import LeadFiles
 from journeykit.sources.publishing import PUBLISHED, Publisher
 from journeykit.sources.tables import Table
@@ -27,6 +29,7 @@ from journeykit.streaming.kpis import DailyChannelKpis
 from journeykit.streaming.leads import LeadLoad
 from journeykit.streaming.spend import SpendUpsert
 from journeykit.streaming.touch_counts import CampaignTouchCounts
+from journeykit.warehouse.audit import range_totals
 from journeykit.warehouse.incremental import CurrentLeads, FactHistory
 from journeykit.warehouse.load import WarehouseLoad
 from journeykit.warehouse.star import ExtractStar
@@ -56,15 +59,15 @@ FOLDERS = {
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the warehouse, score the leads, and export and publish all extracts."""
     publisher = Publisher(spark, options.output)
-    extracts, warehouse = ExtractFolder(spark, options.input), _warehouse(spark, options)
-    model = full_refresh(extracts, warehouse, publisher, Boosting(trees=options.trees))
-    model.save(f"{options.output}/model")
+    extracts, warehouse = _extracts(spark, options), _warehouse(spark, options)
+    boosting = Boosting(trees=options.trees, max_leads=options.max_tree_leads)
+    full_refresh(extracts, warehouse, publisher, boosting, f"{options.output}/model")
     _show(exports.inventory(publisher, PUBLISHED).select("extract_name", "row_count"))
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the warehouse from the extracts and show its audit log."""
-    extracts = ExtractFolder(spark, options.input)
+    extracts = _extracts(spark, options)
     if options.strict:
         mapping_findings(extracts["channel_map"], extracts["campaign_master"], strict=True)
     warehouse = _warehouse(spark, options)
@@ -80,9 +83,9 @@ def append(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply CRM records to a table of each lead's latest state."""
-    current = CurrentLeads(spark, options.output, _calendar(options))
+    current = CurrentLeads(spark, options.output, _calendar(options), options.buckets)
     before = current.table.version
-    current.upsert(ExtractFolder(spark, options.input)["crm_leads"])
+    current.upsert(_extracts(spark, options)["crm_leads"])
     _show(current.changes_since(before).groupBy("merge_action").count())
 
 
@@ -94,10 +97,24 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
         sys.exit(1)
 
 
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the stored warehouse with its extracts, and with the defects that they announce."""
+    extracts, warehouse = _extracts(spark, options), _loaded_warehouse(spark, options)
+    _show(reconcile_load(extracts, warehouse))
+    if options.announced:
+        _show(reconcile_announcement(options.announced, extracts, warehouse))
+
+
+def totals(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Total the stored facts over a range of days, reading only its months."""
+    rows = range_totals(_loaded_warehouse(spark, options), options.first, options.last)
+    _show(rows.orderBy(*rows.columns[:3]))
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the marts of the warehouse as CSV and publish them."""
     publisher = Publisher(spark, options.output)
-    exports.export_marts(_loaded_warehouse(spark, options), publisher)
+    exports.export_marts(exports.compute_marts(_loaded_warehouse(spark, options), spark), publisher)
     publisher.publish()
     _show(exports.inventory(publisher, PUBLISHED).drop("header"))
 
@@ -112,15 +129,14 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the deliveries in a landing folder."""
-    job = STREAMS[options.job](_extract_star(spark, options), options.output)
+    job = STREAMS[options.job](_extract_star(spark, options), options.output, options.buckets)
     job.start(job.deliveries(options.landing), options.interval).awaitTermination()
     _show(job.read())
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a SQL statement over the tables and marts of the warehouse and show its first rows."""
-    create_views(_loaded_warehouse(spark, options))
-    _show(spark.sql(options.statement))
+    """Run a SQL statement over the tables and views of the warehouse and show its first rows."""
+    _show(WarehouseSql(_loaded_warehouse(spark, options)).sql(options.statement))
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,10 +158,17 @@ def build_parser() -> argparse.ArgumentParser:
             first_day, days = DEFAULT_CALENDAR.first_day, DEFAULT_CALENDAR.days
             sub.add_argument("--first-day", type=date.fromisoformat, default=first_day)
             sub.add_argument("--days", type=int, default=days, help="length of the calendar")
+        if dated and "input" in folders:
+            splittable = "no CSV value holds a line break, so large files can be split"
+            sub.add_argument("--one-record-per-line", action="store_true", help=splittable)
+        if run in (upsert, stream):
+            fixed = "partitions of the stored state; it cannot be changed later"
+            sub.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help=fixed)
         return sub
 
     refreshing = command(refresh, "input", "warehouse", "output")
     refreshing.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees)
+    refreshing.add_argument("--max-tree-leads", type=int, default=DEFAULT_BOOSTING.max_leads)
 
     loading = command(load, "input", "warehouse")
     loading.add_argument("--strict", action="store_true", help="fail on any invalid record")
@@ -154,6 +177,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(append, "input", "output")
     command(upsert, "input", "output")
     command(check, "warehouse", "output")
+    reconciling = command(reconcile, "input", "warehouse")
+    reconciling.add_argument("--announced", help="JSON file of the defect counts of the source")
+
+    totalling = command(totals, "warehouse")
+    for day in ("first", "last"):
+        totalling.add_argument(day, type=date.fromisoformat)
+
     command(export, "warehouse", "output")
     command(sql, "warehouse").add_argument("statement")
     command(score, "input", "uploads", "model", "output")
@@ -192,8 +222,12 @@ def _loaded_warehouse(spark: SparkSession, options: argparse.Namespace) -> Wareh
     return warehouse
 
 
+def _extracts(spark: SparkSession, options: argparse.Namespace) -> ExtractFolder:
+    return ExtractFolder(spark, options.input, options.one_record_per_line)
+
+
 def _extract_star(spark: SparkSession, options: argparse.Namespace) -> ExtractStar:
-    return ExtractStar(ExtractFolder(spark, options.input), _calendar(options))
+    return ExtractStar(_extracts(spark, options), _calendar(options))
 
 
 def _show(rows: DataFrame) -> None:

@@ -17,6 +17,11 @@ def ratio(numerator: str, denominator: str, places: int, half_even: bool = False
     halves such as 1.005, and dividing wide decimals rounds twice. So the quotient is cut off
     exactly, one digit behind the last one kept, and that digit decides.
     """
+    return F.expr(ratio_sql(numerator, denominator, places, half_even))
+
+
+def ratio_sql(numerator: str, denominator: str, places: int, half_even: bool = False) -> str:
+    """:func:`ratio` as SQL text."""
     if not 0 <= places <= MAX_RATIO_PLACES:
         raise ValueError(f"places must be 0 to {MAX_RATIO_PLACES}, not {places}")
     shift = 10 ** (places + 1)
@@ -27,7 +32,7 @@ def ratio(numerator: str, denominator: str, places: int, half_even: bool = False
     rounded = f"round({cut_off}, {places})"
     if half_even:
         rounded = f"if({remainder} = 0, bround({cut_off}, {places}), {rounded})"
-    return F.expr(f"CASE WHEN {divisor} <> 0 THEN CAST({rounded} AS DOUBLE) END")
+    return f"CASE WHEN {divisor} <> 0 THEN CAST({rounded} AS DOUBLE) END"
 
 
 def percent(part: str, whole: str, places: int = 2, half_even: bool = False) -> Column:
@@ -42,7 +47,12 @@ def quotient(numerator: str, denominator: str) -> Column:
 
 def money(amount: str) -> Column:
     """An amount as reports show it: two places, halves away from zero, null as 0."""
-    return F.expr(f"CAST(coalesce({amount}, 0) AS DECIMAL(18, 2))")
+    return F.expr(money_sql(amount))
+
+
+def money_sql(amount: str) -> str:
+    """:func:`money` as SQL text."""
+    return f"CAST(coalesce({amount}, 0) AS DECIMAL(18, 2))"
 
 
 def finite(column: str) -> Column:

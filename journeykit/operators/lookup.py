@@ -10,8 +10,6 @@ SALTS = 16
 
 # The size of a few columns of a scan is only an estimate, so it gets a wide margin.
 FEW_KEYS_BYTES = BROADCAST_LIMIT_BYTES // 8
-# A bitmap of keys has at most 2**20 words of 64 bits, however many keys there are.
-BITMAP_WORD_BITS = 20
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -48,19 +46,8 @@ class Lookup:
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with some row of ``keys`` in all of its columns.
-
-    Meant for a batch of keys and a far larger table, which is not shuffled as a whole. Few keys are
-    broadcast. Many are hashed into a bitmap, which rules out most rows before the exact join.
-    """
-    names = keys.columns
-    keys = keys.to(rows.select(*names).schema.toNullable())
+    """The ``rows`` that agree with some row of ``keys`` in all of its columns."""
+    distinct = keys.distinct()
     if stored_bytes(keys) <= FEW_KEYS_BYTES:
-        return rows.join(F.broadcast(keys.distinct()), names, "left_semi").select(*rows.columns)
-
-    hashed = f"xxhash64({', '.join(names)})"
-    word = F.expr(f"shiftrightunsigned({hashed}, {64 - BITMAP_WORD_BITS}) AS _word")
-    bit = f"shiftleft(1L, int({hashed} & 63))"
-    bitmap = keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    likely = rows.select("*", word).join(F.broadcast(bitmap), "_word").where(f"_bits & {bit} <> 0")
-    return likely.join(keys.distinct(), names, "left_semi").select(*rows.columns)
+        distinct = F.broadcast(distinct)
+    return rows.join(distinct, keys.columns, "left_semi").select(*rows.columns)

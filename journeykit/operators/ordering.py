@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from journeykit.operators.lookup import Lookup
 from journeykit.runtime import local_frame, snapshot
 
 Order = Sequence[Column | str]
@@ -30,7 +31,7 @@ def number_rows_within(
 ) -> tuple[DataFrame, Counter]:
     """Like :func:`number_rows`, in each of a few large groups. Also returns the size of each."""
     ordered = _with_slice(rows.orderBy(*groups, *order))
-    numbered, sizes = _number_slices(ordered, groups, ["_slice"], name)
+    numbered, sizes = _number_slices(ordered, groups, name)
     return numbered.select(*rows.columns, name), sizes
 
 
@@ -39,12 +40,15 @@ def number_file_rows(scan: DataFrame, name: str, per_file: bool = False) -> Data
 
     The numbers run on through the files, taken by name, unless they start again ``per_file``.
     """
-    tagged = scan.withColumns(
-        {"file_name": F.input_file_name(), "_slice": F.input_file_block_start()}
-    )
-    groups, slices = (["file_name"], ["_slice"]) if per_file else ([], ["file_name", "_slice"])
-    numbered, _ = _number_slices(tagged, groups, slices, name)
-    return numbered.select(*scan.columns, "file_name", name)
+    split = {"file_name": F.input_file_name(), "_split": F.input_file_block_start()}
+    stored = snapshot(scan.withColumns({**split, "_id": F.monotonically_increasing_id()}))
+    # There is a row for every split of every file, so these stay distributed.
+    extents = stored.groupBy(*split).agg(F.min("_id").alias("first"), F.count("*").alias("size"))
+    extents = extents.withColumn("group", F.col("file_name") if per_file else F.lit(""))
+    preceded = with_preceding(extents, "group", list(split), earlier=(F.sum, "size"))
+    shifts = snapshot(preceded.selectExpr(*split, "coalesce(earlier, 0) + 1 - first AS _shift"))
+    shifted = Lookup.of(shifts, *split).attach(stored, "_shift", how="inner")
+    return shifted.select(*scan.columns, "file_name", F.expr("_id + _shift").alias(name))
 
 
 def with_preceding(
@@ -101,11 +105,11 @@ def _with_slice(ranges: DataFrame) -> DataFrame:
 
 
 def _number_slices(
-    sliced: DataFrame, groups: Sequence[str], slices: Sequence[str], name: str
+    sliced: DataFrame, groups: Sequence[str], name: str
 ) -> tuple[DataFrame, Counter]:
     """Number each group's rows, which come in order and without a break within each slice."""
     stored = snapshot(sliced.withColumn("_id", F.monotonically_increasing_id()))
-    key = [*groups, *slices]
+    key = [*groups, "_slice"]
     extents = stored.groupBy(*key).agg(F.expr("min(_id) AS _shift"), F.expr("count(*) AS size"))
     shifts, sizes = [], Counter()
     for *piece, first_id, size in sorted(extents.collect()):

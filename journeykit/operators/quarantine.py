@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.operators.dedupe import RECORD_NO, count_copies
+from journeykit.operators.lookup import Lookup
+from journeykit.runtime import snapshot
+
+LAST_RECORD_NO = "last_record_no"
 
 
 def rejected_records(raw: DataFrame, key: Sequence[str], verdicts: DataFrame) -> DataFrame:
@@ -29,3 +33,21 @@ def rejected_records(raw: DataFrame, key: Sequence[str], verdicts: DataFrame) ->
         .where("reason IS NOT NULL")
         .drop("is_first")
     )
+
+
+def records_set_aside(raw: DataFrame, key: Sequence[str], verdicts: DataFrame) -> DataFrame:
+    """Like :func:`rejected_records`, for stored ``verdicts`` with each key's ``last_record_no``.
+
+    Only keys that were rejected or have several records are looked up in ``raw``, and only the
+    records found are shuffled to count their copies.
+    """
+    troubled = verdicts.where(f"reason IS NOT NULL OR {LAST_RECORD_NO} > {RECORD_NO}")
+    troubled = snapshot(troubled.selectExpr(*key, f"{RECORD_NO} AS first_no", "reason"))
+    reason = F.expr(
+        f"""CASE WHEN {" OR ".join(f"{name} IS NULL" for name in key)} THEN 'missing_key'
+                 WHEN {RECORD_NO} > first_no THEN 'repeated_key'
+                 ELSE reason END"""
+    )
+    judged = Lookup.of(troubled, *key).attach(raw, "first_no", "reason")
+    rejected = judged.withColumn("reason", reason).where("reason IS NOT NULL")
+    return count_copies(rejected).select(*raw.columns, "copies", "reason")

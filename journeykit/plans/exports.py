@@ -1,8 +1,9 @@
 """CSV exports of the marts and of the lead timeline."""
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.attribution.reports import channel_attribution
@@ -11,9 +12,10 @@ from journeykit.marts.cohorts import weekly_cohorts
 from journeykit.marts.funnel import funnel_stage_conversion
 from journeykit.marts.kpis import daily_channel_kpis
 from journeykit.operators.ordering import number_file_rows
-from journeykit.runtime import concurrently
+from journeykit.plans.views import VIEW_NAMES
+from journeykit.runtime import concurrently, snapshot
+from journeykit.sources.csv_extracts import CsvExtract
 from journeykit.sources.publishing import Publisher
-from journeykit.sources.tables import CsvTable
 from journeykit.warehouse.star import Star
 
 MARTS = {
@@ -41,23 +43,34 @@ TIMELINE_COLUMNS = (
 )
 
 
-def export_marts(star: Star, publisher: Publisher) -> None:
-    """Write the marts that dashboards read as processed extracts."""
+def compute_marts(star: Star, spark: SparkSession) -> dict[str, DataFrame]:
+    """The marts that dashboards read, by name, computed side by side and stored."""
+    stored = concurrently(spark, *[partial(_computed, mart, star) for mart in MARTS.values()])
+    return dict(zip(MARTS, stored, strict=True))
+
+
+def _computed(mart: Callable[[Star], DataFrame], star: Star) -> DataFrame:
+    return snapshot(mart(star))
+
+
+def export_marts(marts: Mapping[str, DataFrame], publisher: Publisher) -> None:
+    """Write marts as processed extracts, each under the name of its SQL view."""
     orders = {
         "weekly_cohorts": ["week_start_date", "year_num"],
         "channel_attribution": [F.desc("total_spend_inr"), F.desc("lt_revenue"), "channel_name"],
     }
 
     def export(name: str) -> None:
-        publisher.write(name, MARTS[name](star), orders.get(name, ()))
+        file_name = f"{VIEW_NAMES[name]}.csv"
+        publisher.write(name, marts[name], orders.get(name, ()), file_name=file_name)
 
-    concurrently(publisher.spark, *[partial(export, name) for name in MARTS])
+    concurrently(publisher.spark, *[partial(export, name) for name in marts])
 
 
 def inventory(publisher: Publisher, *folders: str) -> DataFrame:
     """One row per folder and extract, measured on its files: rows, header and control total."""
 
-    def measure(folder: str, name: str, table: CsvTable) -> DataFrame:
+    def measure(folder: str, name: str, table: CsvExtract) -> DataFrame:
         header = table.header()
         return table.read().agg(
             F.lit(folder).alias("folder"),
@@ -82,5 +95,5 @@ def export_lead_timeline(star: Star, path: str) -> DataFrame:
     The sort is a range partitioning, so every task writes its own stretch of the timeline.
     """
     ordered = star.leads(*TIMELINE_COLUMNS).orderBy("created_date_key", "record_no")
-    numbered = number_file_rows(CsvTable.store(ordered, path), "row_position")
+    numbered = number_file_rows(CsvExtract.store(ordered, path), "row_position")
     return numbered.select("prospect_id", "row_position", *TIMELINE_COLUMNS)

@@ -22,7 +22,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_bi_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and publish the four marts as CSV; returns what each folder then holds."""
     publisher = Publisher(spark, scratch_folder(spark, "output"))
-    exports.export_marts(open_star(spark, data_dir), publisher)
+    exports.export_marts(exports.compute_marts(open_star(spark, data_dir), spark), publisher)
     publisher.publish()
     return exports.inventory(publisher, PROCESSED, PUBLISHED).drop("column_count")
 

@@ -1,14 +1,175 @@
-"""The warehouse for those who would rather write SQL."""
+"""The warehouse for those who would rather write SQL.
 
-from journeykit.attribution.reports import touch_weights
-from journeykit.plans.exports import MARTS
+The five analytical views are SQL over the names of the stored tables. Spark looks those names up
+whenever a view is read, so the views are defined once and follow every load. They have the rows of
+the reports that they are named after, and share their rounding and weights.
+"""
+
+from pyspark.sql import DataFrame
+
+from journeykit.attribution.credit import MODELS, WEIGHTS, WHOLE, credit_sums
+from journeykit.functions.numbers import money_sql, ratio_sql
+from journeykit.marts.cohorts import MATURITY_DAYS
+from journeykit.marts.funnel import STAGE_LABELS
+from journeykit.operators.segments import SEGMENT_BITS
 from journeykit.warehouse.schema import TABLES
 from journeykit.warehouse.store import Warehouse
 
+# Each view also answers to the name of its report.
+VIEW_NAMES = {
+    "daily_channel_kpis": "v_daily_channel_kpis",
+    "funnel_stage_conversion": "v_funnel_stage_conversion",
+    "weekly_cohorts": "v_cohort_lead_to_enrollment",
+    "touch_weights": "v_touchpoint_weights",
+    "channel_attribution": "v_channel_attribution_comparison",
+}
+
+
+class WarehouseSql:
+    """Offers the tables and views of a warehouse by name in its Spark session.
+
+    Loads made through ``warehouse`` show as soon as they are committed. :meth:`sql` also notices
+    those of other applications.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._load_no = None
+        self._follow_latest_load()
+        warehouse.after_commit.append(self._follow_latest_load)
+        definitions = (_daily_kpis(), _funnel(), _cohorts(), _touch_weights(), _attribution())
+        for (report, view), definition in zip(VIEW_NAMES.items(), definitions, strict=True):
+            warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {definition}")
+            warehouse.spark.sql(f"CREATE OR REPLACE TEMP VIEW {report} AS SELECT * FROM {view}")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run any statement on the latest finished load."""
+        self._follow_latest_load()
+        return self.warehouse.spark.sql(statement)
+
+    def _follow_latest_load(self) -> None:
+        if (latest := self.warehouse.audit_log.version) != self._load_no:
+            for name in TABLES:
+                self.warehouse.read(name, latest).createOrReplaceTempView(name)
+            self._load_no = latest
+
+
+def _daily_kpis() -> str:
+    return f"""
+        WITH activity AS (
+            SELECT date_key, spend_day AS full_date, channel_name, impressions, clicks, spend_inr,
+                   0 AS leads, 0 AS enrollments, NULL AS revenue_inr
+            FROM fact_spend
+            UNION ALL
+            SELECT created_date_key, created_day, channel_name, 0, 0, NULL,
+                   1, converted_flag, commission_inr
+            FROM fact_leads
+        ), totals AS (
+            SELECT date_key, full_date, channel_name,
+                   sum(impressions) AS impressions, sum(clicks) AS clicks,
+                   {money_sql("sum(spend_inr)")} AS spend_inr,
+                   sum(leads) AS leads_generated, sum(enrollments) AS enrollments,
+                   {money_sql("sum(revenue_inr)")} AS revenue_inr
+            FROM activity GROUP BY date_key, full_date, channel_name
+        )
+        SELECT date_key, full_date, trunc(full_date, 'week') AS week_start_date,
+               trunc(full_date, 'month') AS month_start_date, channel_name, channel_group, is_paid,
+               impressions, clicks, spend_inr, leads_generated, enrollments, revenue_inr,
+               {ratio_sql("spend_inr", "leads_generated", 2)} AS cpl_inr,
+               {ratio_sql("spend_inr", "enrollments", 2)} AS cac_inr,
+               {ratio_sql("revenue_inr", "spend_inr", 4)} AS roas
+        FROM totals LEFT JOIN dim_channel USING (channel_name)"""
+
+
+def _funnel() -> str:
+    counts, shown = [], []
+    for stage, label in enumerate(STAGE_LABELS, start=1):
+        counts.append(f"count_if(max_stage_key >= {stage}) AS {label}")
+        shown.append(f"{label} AS stage_{stage}_{label}")
+        if stage > 1:
+            previous = STAGE_LABELS[stage - 2]
+            shown.append(f"{ratio_sql(f'100 * {label}', previous, 2)} AS pct_{previous}_to_{label}")
+    return f"""
+        WITH reached AS (
+            SELECT channel_name, specialization, {", ".join(counts)}
+            FROM fact_leads GROUP BY channel_name, specialization
+        )
+        SELECT channel_name, channel_group, specialization, {", ".join(shown)},
+               {ratio_sql("100 * enrolled", "captured", 2)} AS overall_conversion_rate
+        FROM reached LEFT JOIN dim_channel USING (channel_name)"""
+
+
+def _cohorts() -> str:
+    return f"""
+        WITH cohorts AS (
+            SELECT year(created_day) AS year_num, trunc(created_day, 'week') AS week_start_date,
+                   count(*) AS cohort_leads, sum(converted_flag) AS enrollments,
+                   max(created_day) AS newest_day,
+                   sum(datediff(enrollment_day, created_day)) AS lag_days,
+                   {money_sql("sum(commission_inr)")} AS cohort_commission_inr
+            FROM fact_leads GROUP BY ALL
+        )
+        SELECT year_num, week_start_date,
+               if(datediff(max(newest_day) OVER (), week_start_date) >= {MATURITY_DAYS},
+                  'MATURED', 'MATURING') AS cohort_status,
+               cohort_leads, enrollments,
+               {ratio_sql("100 * enrollments", "cohort_leads", 2)} AS conversion_rate_pct,
+               {ratio_sql("lag_days", "enrollments", 1)} AS avg_days_to_enroll,
+               cohort_commission_inr,
+               {ratio_sql("cohort_commission_inr", "cohort_leads", 2)} AS rev_per_lead_inr
+        FROM cohorts"""
+
+
+def _touch_weights() -> str:
+    """Touches meet their journey by segment, so that one enormous journey is spread over tasks."""
+    weights = [f"({WEIGHTS[model]}) / {WHOLE} AS weight_{name}" for model, name in MODELS.items()]
+    return f"""
+        WITH segmented AS (
+            SELECT *, shiftright(touch_seq, {SEGMENT_BITS}) AS segment FROM fact_touchpoints
+        ), journeys AS (
+            SELECT prospect_id, count(*) AS total_touches, min(touch_seq) AS first_seq,
+                   max(touch_seq) AS last_seq, explode(collect_set(segment)) AS segment
+            FROM segmented GROUP BY prospect_id
+        ), placed AS (
+            SELECT *, 1 AS touches, int(touch_seq = first_seq) AS opens,
+                   int(touch_seq = last_seq) AS closes
+            FROM segmented JOIN journeys USING (prospect_id, segment)
+        )
+        SELECT prospect_id, touch_seq, touch_date_key, channel_name, campaign_id, total_touches,
+               {", ".join(weights)}
+        FROM placed"""
+
 
-def create_views(warehouse: Warehouse) -> None:
-    """Register the tables, marts and touch weights of the current load as temporary views."""
-    for name in TABLES:
-        warehouse.read(name).createOrReplaceTempView(name)
-    for name, report in {**MARTS, "touch_weights": touch_weights}.items():
-        report(warehouse).createOrReplaceTempView(name)
+def _attribution() -> str:
+    weights = [f"{weight} AS {model}_weight" for model, weight in WEIGHTS.items()]
+    per_model = [
+        f"""double(round({model}_enrollments, 2)) AS {model}_enrollments,
+            {money_sql(f"{model}_revenue")} AS {model}_revenue,
+            {ratio_sql("spend_inr", f"credit.{model}_enrollments", 2)} AS {model}_cac,
+            {ratio_sql(f"credit.{model}_revenue", "spend_inr", 3)} AS {model}_roas"""
+        for model in MODELS
+    ]
+    return f"""
+        WITH legs AS (
+            SELECT prospect_id, channel_name, count(*) AS touches,
+                   min(touch_seq) AS first_seq, max(touch_seq) AS last_seq
+            FROM fact_touchpoints GROUP BY prospect_id, channel_name
+        ), placed AS (
+            SELECT *, sum(touches) OVER journey AS total_touches,
+                   int(first_seq = min(first_seq) OVER journey) AS opens,
+                   int(last_seq = max(last_seq) OVER journey) AS closes
+            FROM legs WINDOW journey AS (PARTITION BY prospect_id)
+        ), credit AS (
+            SELECT channel_name, {", ".join(credit_sums())}
+            FROM (SELECT prospect_id, channel_name, {", ".join(weights)} FROM placed)
+            JOIN (SELECT prospect_id, converted_flag, commission_inr FROM fact_leads)
+            USING (prospect_id)
+            GROUP BY channel_name
+        ), spend AS (
+            SELECT channel_name, {money_sql("sum(spend_inr)")} AS spend_inr
+            FROM fact_spend GROUP BY channel_name
+        )
+        SELECT channel_name, channel_group, is_paid, {money_sql("spend_inr")} AS total_spend_inr,
+               {", ".join(per_model)}
+        FROM credit LEFT JOIN spend USING (channel_name) LEFT JOIN dim_channel USING (channel_name)
+        """

@@ -61,4 +61,6 @@ def _raise_if_blocking(findings: DataFrame) -> None:
     blocking = findings.where(F.col("finding").isin(*BLOCKING_FINDINGS)).drop("record_no")
     named = blocking.distinct().orderBy("finding", "subject").take(MOST_NAMED_IN_ERROR)
     if named:
-        raise MappingError("; ".join(f"{finding}: {subject!r}" for finding, subject in named))
+        listed = "; ".join(f"{finding}: {subject!r}" for finding, subject in named)
+        more = blocking.distinct().count() - len(named)
+        raise MappingError(f"{listed}; and {more} more" if more else listed)

@@ -7,8 +7,9 @@ from journeykit.quality.mapping import mapping_findings
 from journeykit.quality.suite import run_suite
 from journeykit.runtime import scratch_folder
 from journeykit.sources.extracts import ExtractFolder
-from journeykit.warehouse.load import loaded_warehouse
+from journeykit.warehouse.load import WarehouseLoad, loaded_warehouse
 from journeykit.warehouse.star import open_star
+from journeykit.warehouse.store import scratch_warehouse
 
 
 def check_mapping_config(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -82,14 +83,14 @@ def dq_last_touch_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_source_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the repeats, blank campaigns and misspelt sources that cleaning repairs."""
+    """Count the repeats, blank campaigns and untidy sources that cleaning repairs."""
     return reconcile.source_defects(open_star(spark, data_dir))
 
 
 def reconcile_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what the extracts announce with what a load takes from them."""
-    star = open_star(spark, data_dir)
-    return reconcile.reconcile_load(star, star)
+    """Load a warehouse, and compare what the extracts let one expect with what it stores."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    return reconcile.reconcile_load(ExtractFolder(spark, data_dir), warehouse)
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +99,5 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a warehouse and count the stored rows that break each of its keys and checks."""
-    return loaded_warehouse(spark, data_dir).violations()
+    """Write a load without committing it, and count the rows that break each key and check."""
+    return WarehouseLoad(ExtractFolder(spark, data_dir), scratch_warehouse(spark)).rehearse()

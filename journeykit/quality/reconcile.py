@@ -1,13 +1,24 @@
 """Expected counts against observed ones. A difference is reported and stops nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.functions.text import UNMAPPED_CAMPAIGN, normalize
-from journeykit.operators.dedupe import drop_copies
-from journeykit.sources.schemas import NATURAL_KEYS
+from journeykit.operators.dedupe import count_copies
+from journeykit.runtime import local_frame
+from journeykit.sources.extracts import Extracts
+from journeykit.sources.schemas import LONG, NATURAL_KEYS, TEXT, schema
 from journeykit.warehouse.audit import as_metrics, crm_defects
-from journeykit.warehouse.star import ExtractStar, Star
+from journeykit.warehouse.star import ExtractStar
+from journeykit.warehouse.store import Warehouse
+
+# Numbers in an announcement that count no defect.
+ANNOUNCED_SETTINGS = ("seed",)
+# Counters of the audit log, by the names under which sources announce them.
+AUDITED_DEFECTS = {
+    "crm_missing_utm_campaign_on_paid_leads": "paid_leads_with_missing_campaign",
+    "crm_exact_duplicate_rows": "exact_duplicate_rows_removed",
+}
 
 
 def reconcile(expected: DataFrame, observed: DataFrame) -> DataFrame:
@@ -19,56 +30,75 @@ def reconcile(expected: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_load(source: ExtractStar, loaded: Star) -> DataFrame:
-    """What the extracts announce against what was ``loaded`` from them."""
-    extracts = source.extracts
+def reconcile_load(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
+    """What the extracts and the audit log let one expect, against the facts that are stored."""
 
     def distinct_keys(table: str, metric: str) -> DataFrame:
         key = ", ".join(NATURAL_KEYS[table])
         return extracts[table].selectExpr(f"count(DISTINCT {key}) AS {metric}")
 
     converted = extracts["lead_profiles"].where("converted = 1")
-    defects = crm_defects(extracts["crm_leads"], source.rules)
     expected = as_metrics(
         distinct_keys("crm_leads", "leads"),
         distinct_keys("touchpoints", "touches"),
         distinct_keys("ad_spend", "spend_days"),
         converted.selectExpr("count(DISTINCT prospect_id) AS enrollments"),
-        defects.selectExpr("paid_leads_with_missing_campaign AS missing_campaigns"),
-    )
-
-    journeys = loaded.prospect_touches().groupBy("prospect_id").agg(F.expr("count(*) AS touches"))
-    leads = loaded.leads("converted_flag", "campaign_id").join(journeys, "prospect_id", "left")
+    ).union(_audited(warehouse, missing_campaigns="paid_leads_with_missing_campaign"))
     observed = as_metrics(
-        leads.selectExpr(
+        warehouse.read("fact_leads").selectExpr(
             "count(*) AS leads",
-            "sum(touches) AS touches",
             "sum(converted_flag) AS enrollments",
             f"count_if(campaign_id = '{UNMAPPED_CAMPAIGN}') AS missing_campaigns",
         ),
-        loaded.spend("date_key").selectExpr("count(*) AS spend_days"),
+        warehouse.read("fact_touchpoints").selectExpr("count(*) AS touches"),
+        warehouse.read("fact_spend").selectExpr("count(*) AS spend_days"),
     )
     return reconcile(expected, observed)
 
 
+def reconcile_announcement(path: str, extracts: Extracts, warehouse: Warehouse) -> DataFrame:
+    """The defect counts that a source announces in a file, against those of its loaded extracts."""
+    observed = _untidy_sources(extracts).union(_audited(warehouse, **AUDITED_DEFECTS))
+    announced = read_announcement(warehouse.spark, path)
+    return reconcile(announced, observed).withColumnRenamed("expected", "announced")
+
+
+def read_announcement(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics in a file with one JSON object: its whole numbers, other than settings."""
+    fields = spark.read.json(path, multiLine=True, mode="FAILFAST").first().asDict()
+    metrics = [
+        (name, value)
+        for name, value in fields.items()
+        if type(value) is int and name not in ANNOUNCED_SETTINGS
+    ]
+    return local_frame(spark, metrics, schema(metric=TEXT, value=LONG))
+
+
 def source_defects(source: ExtractStar) -> DataFrame:
-    """The defects that cleaning repairs, as metrics to :func:`reconcile` with announced counts.
-
-    A source is misspelt if a rule has it in another case or without its outer white space.
-    """
-    rules = source.rules
-
-    def misspelt(table: str) -> DataFrame:
-        per_spelling = (
-            drop_copies(source.extracts[table].select("record_no", "utm_source"))
-            .groupBy(F.expr("utm_source AS source_raw"))
-            .agg(F.expr("count(*) AS records"))
-            .withColumn("source_norm", normalize("source_raw"))
-        )
-        matched = rules.sources.attach(per_spelling, how="inner")
-        return rules.spellings.attach(matched, "true AS is_listed").selectExpr(
-            f"sum(records) FILTER (WHERE is_listed IS NULL) AS {table}_misspelt_sources"
+    """The repeated rows, blank campaigns and untidy sources that cleaning repairs, as metrics."""
+    extracts = source.extracts
+    repeats = [
+        count_copies(extracts[table].select("record_no")).selectExpr(
+            f"sum(copies - 1) AS {table}_exact_duplicate_rows"
         )
+        for table in ("touchpoints", "ad_spend")
+    ]
+    of_crm = crm_defects(extracts["crm_leads"], source.rules)
+    return as_metrics(of_crm, *repeats).union(_untidy_sources(extracts))
+
+
+def _untidy_sources(extracts: Extracts) -> DataFrame:
+    """The distinct records whose source changes when it is stripped and lower-cased."""
+    counts = [
+        extracts[table]
+        .where(F.col("utm_source") != normalize("utm_source"))
+        .selectExpr(f"count(DISTINCT record_no) AS {prefix}_utm_source_case_whitespace")
+        for prefix, table in (("crm", "crm_leads"), ("touchpoints", "touchpoints"))
+    ]
+    return as_metrics(*counts)
+
 
-    of_records = crm_defects(source.extracts["crm_leads"], rules)
-    return as_metrics(of_records, misspelt("crm_leads"), misspelt("touchpoints"))
+def _audited(warehouse: Warehouse, **counters: str) -> DataFrame:
+    """Counters of the stored audit log under other names."""
+    logged = warehouse.audit_log.read().where(F.col("metric").isin(*counters.values()))
+    return logged.replace({counter: name for name, counter in counters.items()}, subset="metric")

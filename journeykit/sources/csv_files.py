@@ -26,15 +26,20 @@ def read_csv(
     declared: StructType,
     optional: Collection[str] = (),
     aliases: Mapping[str, str] | None = None,
+    one_record_per_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, into the ``declared`` columns.
 
     Header names are stripped, lower-cased and translated by ``aliases``; their order is free and
     unknown ones are ignored. ``optional`` columns that the header lacks are left out, and any other
     missing column is an error. Missing-value tokens and values that do not fit become null.
+
+    A file whose quoted values may hold line breaks has to be parsed by one task. Declare
+    ``one_record_per_line`` where that is true, and large files are split among many.
     """
     renames = {header.lower(): name for header, name in (aliases or {}).items()}
-    header = spark.read.options(**DIALECT).csv(path).columns
+    dialect = DIALECT | {"multiLine": not one_record_per_line}
+    header = spark.read.options(**dialect).csv(path).columns
     cleaned = [title.strip(WHITE_SPACE).lower() for title in header]
     names = [renames.get(name, name) for name in cleaned]
     require_columns(path, names, [name for name in declared.names if name not in optional])
@@ -42,7 +47,7 @@ def read_csv(
     # Without enforceSchema Spark compares every file's header with this one, and so fails on a file
     # with reordered columns instead of mixing them up.
     as_text = schema(**dict.fromkeys(header, TEXT))
-    fields = spark.read.options(**DIALECT, enforceSchema=False).schema(as_text).csv(path)
+    fields = spark.read.options(**dialect, enforceSchema=False).schema(as_text).csv(path)
     fields = fields.toDF(*[f"field_{place}" for place in range(len(header))])
     found = [field for field in declared if field.name in names]
     text = fields.withColumns(

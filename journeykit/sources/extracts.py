@@ -60,11 +60,15 @@ class Extracts:
 
 
 class ExtractFolder(Extracts):
-    """Extracts in one folder as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder."""
+    """Extracts in one folder as ``<name>.parquet`` or ``<name>.csv``, each a file or a folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    For ``one_record_per_line`` see :func:`~journeykit.sources.csv_files.read_csv`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, one_record_per_line: bool = False):
         super().__init__(spark, self._read)
         self.folder = folder
+        self.one_record_per_line = one_record_per_line
 
     def _locate(self, name: str) -> str:
         for path in (f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"):
@@ -82,8 +86,8 @@ class ExtractFolder(Extracts):
         path, declared = self._locate(name), EXTRACTS[name]
         if path.endswith(".parquet"):
             return self.spark.read.schema(declared).parquet(path)
-        optional = ("record_no", *OPTIONAL_COLUMNS)
-        rows = read_csv(self.spark, path, declared, optional, HEADER_ALIASES.get(name))
+        optional, aliases = ("record_no", *OPTIONAL_COLUMNS), HEADER_ALIASES.get(name)
+        rows = read_csv(self.spark, path, declared, optional, aliases, self.one_record_per_line)
         if "record_no" in declared.names and "record_no" not in rows.columns:
             rows = _number_records(rows)
         # Jobs scan an extract several times; parse its text only once.

@@ -1,9 +1,13 @@
-"""Listing of paths on any file system that Spark can read."""
+"""Paths and small texts on any file system that Spark can read."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -18,7 +22,50 @@ def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    location, file_system = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, without starting a job."""
+    location, file_system = locate(spark, path)
+    text = spark._jvm.java.io.InputStreamReader(file_system.open(location), "UTF-8")
+    with closing(spark._jvm.java.io.BufferedReader(text)) as lines:
+        return lines.readLine() or ""
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Make ``line`` the content of a file. Readers see the old content or the new, never half."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    location, file_system = locate(spark, draft)
+    with closing(file_system.create(location)) as file:
+        file.write(f"{line}\n".encode())
+    put_in_place(spark, draft, path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished file the content of ``path``, in one step where the storage can."""
+    (source, file_system), (target, _) = locate(spark, draft), locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    option = getattr(spark._jvm, f"{_HADOOP}.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = getattr(spark._jvm, f"{_HADOOP}.FileContext")
+    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(
+        source, target, options
+    )
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a file or folder through this process, which is for small ones only."""
+    (source, from_system), (target, to_system) = locate(spark, path), locate(spark, new_path)
+    utilities = getattr(spark._jvm, f"{_HADOOP}.FileUtil")
+    utilities.copy(from_system, source, to_system, target, False, from_system.getConf())
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's handles for ``path`` and for the file system that holds it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, f"{_HADOOP}.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

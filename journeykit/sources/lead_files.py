@@ -14,7 +14,7 @@ from journeykit.functions.numbers import parse_number
 from journeykit.functions.text import null_if_missing, strip
 from journeykit.operators.lookup import Lookup
 from journeykit.operators.ordering import number_file_rows
-from journeykit.runtime import concurrently
+from journeykit.runtime import concurrently, snapshot
 from journeykit.sources.schemas import EXTRACTS, LEAD_FILE_HEADERS, TEXT, without
 from journeykit.sources.tables import Table
 
@@ -91,17 +91,21 @@ class LeadFiles:
 
     @cached_property
     def _data_lines(self) -> DataFrame:
+        """Leads and malformed lines come from one parse. Only the malformed keep their text."""
+        kept_text = F.expr("if(size(fields) = column_count, NULL, line_text)")
+        return snapshot(self.split_lines().withColumn("line_text", kept_text))
+
+    def split_lines(self) -> DataFrame:
+        """The data lines of accepted files, with their ``fields`` and their header's layout."""
         places = ", ".join(
             f"int(array_position(names, '{header}') - 1)" for header in LEAD_FILE_HEADERS
         )
         accepted = _read_headers(self._lines.where("line_no = 1")).where("accepted")
-        layouts = Lookup.of(accepted, "file_name", bounded_by=self._lines)
-        return layouts.attach(
-            self._lines.where("line_no > 1"),
-            "column_count",
-            f"array({places}) AS places",
-            how="inner",
-        ).withColumn("fields", csv_fields("line_text"))
+        layouts = accepted.selectExpr("file_name", "column_count", f"array({places}) AS places")
+        lines = Lookup.of(snapshot(layouts), "file_name").attach(
+            self._lines.where("line_no > 1"), "column_count", "places", how="inner"
+        )
+        return lines.withColumn("fields", csv_fields("line_text"))
 
 
 def _read_headers(lines: DataFrame) -> DataFrame:

@@ -1,25 +1,45 @@
-"""CSV extracts for other tools: written to a working folder, and published when all is well."""
+"""CSV extracts for other tools: written to a working folder, and published as one set.
 
+Every extract has a fixed path in both folders. Several paths cannot change at once, so
+``published/_manifest.json`` says whether they belong together. Its ``complete_run`` is null while a
+run replaces extracts, and stays null if that run stops. A reader that must never see a mix reads
+the manifest before and after the extracts, and takes them only if both name the same run.
+"""
+
+import json
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from journeykit.runtime import concurrently
-from journeykit.sources.tables import CsvTable
+from journeykit.sources import files
+from journeykit.sources.csv_extracts import CsvExtract, draft_folder, write_csv
 
 PROCESSED = "processed"
 PUBLISHED = "published"
+MANIFEST = "_manifest.json"
+
+# Up to this size, copying an extract's files is quicker than starting a job.
+DIRECT_COPY_BYTES = 32 * 1024 * 1024
+
+
+class _Written(NamedTuple):
+    file_name: str
+    schema: StructType
+    order: Sequence[Column | str]
 
 
 class Publisher:
-    """Keeps each extract as a :class:`CsvTable` in ``processed`` and, later, in ``published``."""
+    """The extracts of one run, in ``processed`` and later in ``published``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self._to_publish: dict[str, tuple[StructType, Sequence[Column | str]]] = {}
+        self._manifest = f"{output_dir}/{PUBLISHED}/{MANIFEST}"
+        self._to_publish: dict[str, _Written] = {}
 
     def write(
         self,
@@ -27,43 +47,65 @@ class Publisher:
         rows: DataFrame,
         order: Sequence[Column | str] = (),
         to_publish: bool = True,
+        file_name: str | None = None,
     ) -> DataFrame:
-        """Replace a processed extract and return it as read back.
+        """Replace a processed extract, by default ``<name>.csv``, and return it as read back.
 
         With ``order`` it is one sorted file, which is for reports whose size is fixed.
         """
-        table = self._table(PROCESSED, name, rows.schema)
-        table.replace(_sorted(rows, order))
+        written = _Written(file_name or f"{name}.csv", rows.schema, order)
+        stored = CsvExtract.store(_sorted(rows, order), self._extract(PROCESSED, written).path)
         if to_publish:
-            self._to_publish[name] = (rows.schema, order)
-        return table.read()
+            self._to_publish[name] = written
+        return stored
 
     def read(self, name: str, declared: StructType) -> DataFrame:
-        """A processed extract, which an earlier run may have written."""
-        table = self._table(PROCESSED, name, declared)
-        if not table.version:
-            raise FileNotFoundError(f"No extract has been written to {table.path}")
-        return table.read()
+        """The processed extract ``<name>.csv``, which an earlier run may have written."""
+        return self._extract(PROCESSED, _Written(f"{name}.csv", declared, ())).read()
 
     def publish(self) -> None:
-        """Copy the extracts written so far. They are read back, so both folders surely agree."""
+        """Publish the extracts written so far, and then mark them complete together.
 
-        def copy(name: str) -> None:
-            declared, order = self._to_publish[name]
-            rows = _sorted(self.read(name, declared), order)
-            self._table(PUBLISHED, name, declared).replace(rows)
-
-        concurrently(self.spark, *[partial(copy, name) for name in self._to_publish])
-
-    def extracts(self, folder: str) -> dict[str, CsvTable]:
-        """The tables, in one of the two folders, of the extracts that are meant for publishing."""
-        return {
-            name: self._table(folder, name, declared)
-            for name, (declared, _) in self._to_publish.items()
-        }
-
-    def _table(self, folder: str, name: str, declared: StructType) -> CsvTable:
-        return CsvTable(self.spark, f"{self.output_dir}/{folder}/{name}", declared)
+        All are copied before the first is replaced, so the set is incomplete only for a moment.
+        """
+        run = self.manifest()["latest_run"] + 1
+        paths = {name: self._to_publish[name].file_name for name in sorted(self._to_publish)}
+        with draft_folder(self.spark, self.output_dir) as drafts:
+            copies = [partial(self._copy, name, f"{drafts}/{name}") for name in paths]
+            concurrently(self.spark, *copies)
+            self._mark(latest_run=run, complete_run=None, extracts={})
+            for name in paths:
+                self.replace_published(name, f"{drafts}/{name}")
+        self._mark(latest_run=run, complete_run=run, extracts=paths)
+
+    def replace_published(self, name: str, draft: str) -> None:
+        """One step of :meth:`publish`."""
+        self._extract(PUBLISHED, self._to_publish[name]).take_over(draft)
+
+    def manifest(self) -> dict:
+        """``latest_run``, ``complete_run`` and the paths of that run's ``extracts`` by name."""
+        if not files.exists(self.spark, self._manifest):
+            return {"latest_run": 0, "complete_run": None, "extracts": {}}
+        return json.loads(files.first_line(self.spark, self._manifest))
+
+    def extracts(self, folder: str) -> dict[str, CsvExtract]:
+        """The extracts that are meant for publishing, in one of the two folders."""
+        return {name: self._extract(folder, written) for name, written in self._to_publish.items()}
+
+    def _copy(self, name: str, draft: str) -> None:
+        written = self._to_publish[name]
+        processed = self._extract(PROCESSED, written)
+        if files.size_of(self.spark, processed.path) <= DIRECT_COPY_BYTES:
+            files.copy(self.spark, processed.path, draft)
+        else:
+            write_csv(_sorted(processed.read(), written.order), draft)
+
+    def _mark(self, **manifest) -> None:
+        files.write_line(self.spark, self._manifest, json.dumps(manifest))
+
+    def _extract(self, folder: str, written: _Written) -> CsvExtract:
+        path = f"{self.output_dir}/{folder}/{written.file_name}"
+        return CsvExtract(self.spark, path, written.schema)
 
 
 def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

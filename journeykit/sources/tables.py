@@ -6,15 +6,19 @@ replaces, and nothing is ever deleted. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from journeykit.operators.lookup import keep_matching
-from journeykit.sources.csv_files import DIALECT
 from journeykit.sources.files import glob_descending
+from journeykit.sources.schemas import DATE, extended
+
+MONTH = "month_start_date"
 
 _FULL, _ADDED = "full", "added"
 
@@ -28,10 +32,13 @@ class _Write(NamedTuple):
 class Table:
     """A Parquet table: its latest full write, and the rows added since."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
+        self.partition_by = partition_by
 
     @classmethod
     def store(cls, rows: DataFrame, path: str) -> DataFrame:
@@ -58,9 +65,13 @@ class Table:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or after version ``as_of``. A table that was never written is empty."""
         folders = self.folders(as_of)
-        rows = self._configure(self.spark.read.schema(self.schema)).load(folders)
-        # limit(0) tells the optimizer, which then drops the joins and unions with this table.
-        return rows if folders else rows.limit(0)
+        reader = self._configure(self.spark.read.schema(self.schema))
+        if not folders:
+            # limit(0) tells the optimizer, which then drops the joins and unions with this table.
+            return reader.load([]).limit(0)
+        # Spark finds partitions under only one folder at a time.
+        scans = map(reader.load, folders if self.partition_by else [folders])
+        return reduce(DataFrame.union, scans)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content. See :meth:`append` for ``version``."""
@@ -79,6 +90,8 @@ class Table:
         # The random suffix keeps a retry clear of what a killed attempt left behind.
         folder = f"{self.path}/v{version or latest + 1:09d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = self._configure(rows.select(*self.schema.names).to(self.schema).write)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
     def _writes(self) -> Iterator[_Write]:
@@ -98,60 +111,20 @@ class JsonTable(Table):
         return access.format("json")
 
 
-class CsvTable(Table):
-    """A table kept as headed CSV files. Null is an empty field, and empty text is ``""``."""
-
-    def header(self) -> list[str]:
-        """The column names as the stored files give them."""
-        return self.spark.read.options(**DIALECT).csv(self.folders()).columns
-
-    def _configure(self, access: DataFrameReader | DataFrameWriter):
-        access = access.format("csv").options(**DIALECT)
-        if isinstance(access, DataFrameReader):
-            # Empty fields are null in any case. With the default marker, "" would be null as well.
-            return access.options(nullValue=uuid.uuid4().hex, mode="FAILFAST")
-        return access
-
+class MonthlyTable(Table):
+    """A table partitioned by the month of its column ``day``."""
 
-class KeyedTable:
-    """A Parquet table with one row per key, where an upsert costs only what it brings.
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str):
+        super().__init__(spark, path, extended(schema, **{MONTH: DATE}), [MONTH])
+        self.day = day
 
-    ``merge`` reduces any rows to one per key, for example by keeping the newest or by summing. An
-    upsert writes its own merged rows, and readers merge across writes. Once ``max_folders`` writes
-    have piled up, the next upsert folds them into one.
-    """
+    def read(self, as_of: int | None = None) -> DataFrame:
+        return super().read(as_of).drop(MONTH)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        max_folders: int = 32,
-    ):
-        self.schema = schema
-        self.max_folders = max_folders
-        self._merge = merge
-        self._writes = Table(spark, path, schema)
+    def between(self, first: date, last: date, as_of: int | None = None) -> DataFrame:
+        """The rows of these days and those between, with their month. No other month is read."""
+        months = super().read(as_of).where(F.col(MONTH).between(first.replace(day=1), last))
+        return months.where(F.col(self.day).between(first, last))
 
-    @property
-    def version(self) -> int:
-        """The number of the latest finished upsert; 0 before the first."""
-        return self._writes.version
-
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows after version ``as_of``, or only those ``matching`` a frame of key columns."""
-        rows = self._writes.read(as_of)
-        if matching is not None:
-            rows = keep_matching(rows, matching)
-        if len(self._writes.folders(as_of)) > 1:
-            rows = self._merge(rows)
-        return rows.select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge ``rows`` into the table. See :meth:`Table.append` for ``version``."""
-        rows = rows.select(*self.schema.names)
-        if len(self._writes.folders()) < self.max_folders:
-            self._writes.append(self._merge(rows), version)
-        else:
-            self._writes.replace(self._merge(self._writes.read().union(rows)), version)
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        super()._write(rows.withColumn(MONTH, F.trunc(self.day, "month")), kind, version)

@@ -2,5 +2,6 @@
 
 Their results equal those of the batch jobs, whatever the batch sizes, arrival order, redeliveries
 and restarts. No record is dropped for being late, so there is no watermark and state never expires.
-It is therefore kept in Parquet tables, where its size is not limited by the executors.
+It is therefore kept in Parquet tables, where its size is not limited by the executors. They are
+partitioned into hash buckets, and a batch opens only the buckets that its keys reach.
 """

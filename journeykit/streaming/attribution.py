@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from journeykit.attribution.credit import MODELS, place_legs, shown, sum_credit
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS
 from journeykit.sources.schemas import COMMISSION, INT, LONG, TEXT, schema
 from journeykit.sources.tables import Table
 from journeykit.streaming.first_records import FirstRecords
@@ -36,10 +37,10 @@ class ChannelAttribution(StreamJob):
 
     inputs = ("touchpoints", "crm_leads")
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(static, path)
-        self.legs = JourneyLegs(static, path)
-        self.leads = FirstRecords(self.spark, f"{path}/leads", _OUTCOME, facts.LEAD_KEY)
+        self.legs = JourneyLegs(static, path, buckets)
+        self.leads = FirstRecords(self.spark, f"{path}/leads", _OUTCOME, facts.LEAD_KEY, buckets)
         self.totals = Table(self.spark, f"{path}/totals", _TOTALS)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:

@@ -1,20 +1,30 @@
 """The lowest-numbered record of every key seen so far: the record that a batch load would take."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from journeykit.sources.tables import KeyedTable
+from journeykit.sources.keyed_tables import KeyedTable
 from journeykit.warehouse.facts import first_records
 
 
 class FirstRecords(KeyedTable):
     """A keyed table in which a lower ``record_no`` displaces a higher one, whenever it arrives."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...]):
-        super().__init__(spark, path, schema, partial(first_records, key=key))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: tuple[str, ...],
+        buckets: int,
+        bucket_by: Sequence[str] | None = None,
+    ):
+        lowest = partial(first_records, key=key)
+        super().__init__(spark, path, schema, lowest, bucket_by or key, buckets)
         self.key = key
 
     def rivals(self, batch: DataFrame, batch_no: int) -> DataFrame:

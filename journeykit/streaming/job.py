@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from journeykit.runtime import release, snapshot
 from journeykit.sources.schemas import EXTRACTS
 from journeykit.warehouse.star import ExtractStar
 
@@ -80,7 +81,12 @@ class StreamJob(ABC):
         self.start(self.deliveries(landing_dir, max_files)).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Stored, the batch is read from its source once, and joins can be planned by its size.
+        stored = snapshot(rows)
         batch = {
-            name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs
+            name: stored.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.inputs
         }
-        self.apply(batch, batch_id + 1)
+        try:
+            self.apply(batch, batch_id + 1)
+        finally:
+            release(stored)

@@ -11,8 +11,8 @@ from journeykit.attribution.credit import leg_aggregates
 from journeykit.operators.dedupe import keep_last
 from journeykit.operators.segments import SEGMENT_KEY, with_segment
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable
 from journeykit.sources.schemas import DATE, INT, LONG, TEXT, schema
-from journeykit.sources.tables import KeyedTable
 from journeykit.streaming.first_records import FirstRecords
 from journeykit.streaming.job import StreamJob
 from journeykit.warehouse import facts
@@ -45,12 +45,16 @@ class JourneyLegs:
     long a journey grows, its other segments are not shuffled again.
     """
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int):
         self._static = static
         self._spark = static.extracts.spark
-        self.touches = FirstRecords(self._spark, f"{path}/touches", _TOUCH, facts.TOUCH_KEY)
+        self.touches = FirstRecords(
+            self._spark, f"{path}/touches", _TOUCH, facts.TOUCH_KEY, buckets, SEGMENT_KEY
+        )
         newest = partial(keep_last, key=SEGMENT_KEY, order="batch_no")
-        self.segments = KeyedTable(self._spark, f"{path}/segments", _SEGMENT, newest)
+        self.segments = KeyedTable(
+            self._spark, f"{path}/segments", _SEGMENT, newest, facts.LEAD_KEY, buckets
+        )
 
     def apply(self, touchpoints: DataFrame, batch_no: int) -> None:
         """Store a batch of raw touches and restate the segments that it reaches."""
@@ -90,11 +94,13 @@ class JourneyState(StreamJob):
 
     inputs = ("touchpoints",)
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(static, path)
-        self.legs = JourneyLegs(static, path)
+        self.legs = JourneyLegs(static, path, buckets)
         newest = partial(keep_last, key=facts.LEAD_KEY, order="batch_no")
-        self.summaries = KeyedTable(self.spark, f"{path}/summaries", _SUMMARY, newest)
+        self.summaries = KeyedTable(
+            self.spark, f"{path}/summaries", _SUMMARY, newest, facts.LEAD_KEY, buckets
+        )
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         self.legs.apply(batch["touchpoints"], batch_no)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from journeykit.functions.dates import date_key
 from journeykit.marts import kpis
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS
 from journeykit.sources.schemas import DOUBLE, INT, LONG, MONEY, TEXT, extended, only, schema
 from journeykit.sources.tables import Table
 from journeykit.streaming.first_records import FirstRecords
@@ -48,10 +49,10 @@ class DailyChannelKpis(StreamJob):
 
     inputs = ("crm_leads", "ad_spend")
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(static, path)
-        self.leads = FirstRecords(self.spark, f"{path}/leads", _LEAD, facts.LEAD_KEY)
-        self.spend = FirstRecords(self.spark, f"{path}/spend", _SPEND, facts.SPEND_KEY)
+        self.leads = FirstRecords(self.spark, f"{path}/leads", _LEAD, facts.LEAD_KEY, buckets)
+        self.spend = FirstRecords(self.spark, f"{path}/spend", _SPEND, facts.SPEND_KEY, buckets)
         self.mart = Table(self.spark, f"{path}/mart", _MART)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from journeykit.operators.dedupe import keep_last
 from journeykit.operators.quarantine import rejected_records
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable
 from journeykit.sources.schemas import EXTRACTS, INT, LONG, TEXT, extended
-from journeykit.sources.tables import KeyedTable
 from journeykit.streaming.first_records import FirstRecords
 from journeykit.streaming.job import StreamJob
 from journeykit.warehouse import facts
@@ -37,14 +37,18 @@ class LeadLoad(StreamJob):
 
     inputs = ("crm_leads",)
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(static, path)
-        self.prospects = FirstRecords(self.spark, f"{path}/prospects", _VALIDATED, facts.LEAD_KEY)
+        self.prospects = FirstRecords(
+            self.spark, f"{path}/prospects", _VALIDATED, facts.LEAD_KEY, buckets
+        )
         self.quarantine = KeyedTable(
             self.spark,
             f"{path}/quarantine",
             extended(_RAW, reason=TEXT, batch_no=LONG),
             partial(keep_last, key=["record_no"], order="batch_no"),
+            ["record_no"],
+            buckets,
         )
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:

@@ -1,6 +1,7 @@
 """Ad spend in which restated days replace the earlier figures."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from journeykit.functions.numbers import money
 from journeykit.operators.dedupe import drop_copies
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable
 from journeykit.sources.schemas import COST, EXTRACTS, INT, LONG, TEXT, extended, schema
-from journeykit.sources.tables import KeyedTable
 from journeykit.streaming.job import StreamJob
 from journeykit.warehouse import facts
 from journeykit.warehouse.star import ExtractStar
@@ -25,10 +26,11 @@ class SpendUpsert(StreamJob):
 
     inputs = ("ad_spend",)
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(static, path)
-        self.days = KeyedTable(self.spark, f"{path}/campaign_days", _CAMPAIGN_DAY, _merge_days)
-        self.quarantine = KeyedTable(self.spark, f"{path}/quarantine", _REJECTED, drop_copies)
+        keyed = partial(KeyedTable, self.spark, buckets=buckets)
+        self.days = keyed(f"{path}/campaign_days", _CAMPAIGN_DAY, _merge_days, ["date_key"])
+        self.quarantine = keyed(f"{path}/quarantine", _REJECTED, drop_copies, ["record_no"])
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         static = self.static

@@ -1,6 +1,7 @@
 """Live counts of touches per campaign tag and day."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from journeykit.functions.text import campaign_tag
 from journeykit.operators.dedupe import drop_copies
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable
 from journeykit.sources.schemas import DATE, LONG, TEXT, schema
-from journeykit.sources.tables import KeyedTable
 from journeykit.streaming.job import StreamJob
 from journeykit.warehouse.facts import date_touches
 from journeykit.warehouse.star import ExtractStar
@@ -26,10 +27,11 @@ class CampaignTouchCounts(StreamJob):
 
     inputs = ("touchpoints",)
 
-    def __init__(self, static: ExtractStar, path: str):
+    def __init__(self, static: ExtractStar, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(static, path)
-        self.counts = KeyedTable(self.spark, f"{path}/counts", _COUNTS, _add_counts)
-        self.counted = KeyedTable(self.spark, f"{path}/counted", _COUNTED, drop_copies)
+        keyed = partial(KeyedTable, self.spark, buckets=buckets)
+        self.counts = keyed(f"{path}/counts", _COUNTS, _add_counts, ["touch_day"])
+        self.counted = keyed(f"{path}/counted", _COUNTED, drop_copies, ["record_no"])
 
     def apply(self, batch: Mapping[str, DataFrame], batch_no: int) -> None:
         is_late = f"datediff(date(received_at), touch_day) > {GRACE_DAYS}"

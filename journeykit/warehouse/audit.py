@@ -1,24 +1,32 @@
 """Accounts of a load: what was cleaned away and what was stored."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from journeykit.functions.dates import date_key
 from journeykit.functions.numbers import money
 from journeykit.functions.text import UNMAPPED_CAMPAIGN, campaign_tag, strip
 from journeykit.operators.dedupe import count_copies
 from journeykit.operators.lookup import Lookup
 from journeykit.operators.segments import join_per_lead
+from journeykit.sources.tables import MONTH
 from journeykit.warehouse.channels import ChannelRules
 from journeykit.warehouse.facts import TOUCH_KEY
-from journeykit.warehouse.schema import FACTS, FOREIGN_KEYS, TABLES, UNIQUE_KEYS
+from journeykit.warehouse.schema import (
+    FACT_AMOUNTS,
+    FACT_DAYS,
+    FACTS,
+    FOREIGN_KEYS,
+    TABLES,
+    UNIQUE_KEYS,
+)
 from journeykit.warehouse.star import ExtractStar
 from journeykit.warehouse.store import Warehouse
 
-_AMOUNTS = {"fact_leads": "commission_inr", "fact_touchpoints": "0", "fact_spend": "spend_inr"}
-
 
 def as_metrics(*totals: DataFrame) -> DataFrame:
     """Turn one-row frames of counts into one row per count, named after its column."""
@@ -77,7 +85,7 @@ def load_metrics(source: ExtractStar, warehouse: Warehouse, load_no: int) -> Dat
     of_touches = touch_defects(
         source.extracts["touchpoints"],
         tables["fact_touchpoints"],
-        warehouse.quarantine("touchpoints").read(),
+        warehouse.quarantined("touchpoints", load_no),
         tables["fact_leads"],
     )
     return of_leads.union(of_touches).union(row_counts(tables))
@@ -101,8 +109,23 @@ def fact_totals(warehouse: Warehouse) -> DataFrame:
         return rows.agg(
             F.lit(fact).alias("table_name"),
             F.expr("count(*) AS row_count"),
-            money(f"sum({_AMOUNTS[fact]})").alias("amount_inr"),
+            money(f"sum({FACT_AMOUNTS[fact]})").alias("amount_inr"),
             F.expr(f"count_if({dangling}) AS dangling_rows"),
         )
 
     return reduce(DataFrame.union, map(totals, FACTS))
+
+
+def range_totals(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """The rows and money of each fact, month and channel within an inclusive range of days."""
+
+    def totals(fact: str) -> DataFrame:
+        rows = warehouse.read_days(fact, first, last)
+        return rows.groupBy(F.lit(fact).alias("table_name"), MONTH, "channel_name").agg(
+            F.expr("count(*) AS row_count"),
+            date_key(f"min({FACT_DAYS[fact]})").alias("first_date_key"),
+            date_key(f"max({FACT_DAYS[fact]})").alias("last_date_key"),
+            money(f"sum({FACT_AMOUNTS[fact]})").alias("amount_inr"),
+        )
+
+    return reduce(DataFrame.union, map(totals, FACTS))

@@ -4,7 +4,7 @@ Batch loads and streams share them. A ``validate`` function adds ``reason``: why
 be loaded, or null if it can.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.functions.dates import Calendar, date_key
@@ -47,9 +47,10 @@ MEASURE_FAULTS = {
 }
 
 
-def first_records(records: DataFrame, key: tuple[str, ...]) -> DataFrame:
+def first_records(records: DataFrame, key: tuple[str, ...], *extra: Column) -> DataFrame:
     """The earliest record of each complete key. It alone decides, even if it is then rejected."""
-    return keep_first(records.where(" AND ".join(f"{name} IS NOT NULL" for name in key)), key)
+    complete = records.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    return keep_first(complete, key, *extra)
 
 
 def accepted(validated: DataFrame) -> DataFrame:

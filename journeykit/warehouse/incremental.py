@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from journeykit.functions.dates import DEFAULT_CALENDAR, Calendar
 from journeykit.operators.dedupe import drop_copies, keep_last
 from journeykit.runtime import concurrently
+from journeykit.sources.keyed_tables import DEFAULT_BUCKETS, KeyedTable
 from journeykit.sources.schemas import EXTRACTS, INT, TEXT, TIMESTAMP, extended, only
-from journeykit.sources.tables import KeyedTable, Table
+from journeykit.sources.tables import Table
 from journeykit.warehouse import facts
 from journeykit.warehouse.schema import FACTS, LEAD_COLUMNS, TOUCH_COLUMNS
 from journeykit.warehouse.star import ExtractStar
@@ -68,13 +69,20 @@ class FactHistory:
 class CurrentLeads:
     """The latest valid record of every prospect, so that later stages and enrollments show."""
 
-    def __init__(self, spark: SparkSession, path: str, calendar: Calendar = DEFAULT_CALENDAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        calendar: Calendar = DEFAULT_CALENDAR,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.calendar = calendar
         latest = partial(keep_last, key=facts.LEAD_KEY)
         rejected = extended(EXTRACTS["crm_leads"], reason=TEXT)
-        self.table = KeyedTable(spark, f"{path}/current_leads", LEAD_STATE, latest)
-        self.quarantine = KeyedTable(spark, f"{path}/quarantine", rejected, drop_copies)
+        keyed = partial(KeyedTable, spark, buckets=buckets)
+        self.table = keyed(f"{path}/current_leads", LEAD_STATE, latest, facts.LEAD_KEY)
+        self.quarantine = keyed(f"{path}/quarantine", rejected, drop_copies, ["record_no"])
 
     def upsert(self, crm_leads: DataFrame) -> None:
         """Apply a batch of CRM rows. The highest record number wins, so replays are harmless."""

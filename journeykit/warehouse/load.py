@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeykit.operators.constraints import ConstraintError, enforce
-from journeykit.runtime import concurrently, local_frame, snapshot
+from journeykit.runtime import concurrently, local_frame, releasing_snapshots, snapshot
 from journeykit.sources.extracts import ExtractFolder, Extracts
 from journeykit.warehouse import audit, facts
 from journeykit.warehouse.schema import FACTS, LEAD_COLUMNS, TOUCH_COLUMNS
@@ -21,6 +21,7 @@ LOADED_EXTRACTS = (
     "campaign_master",
     "channel_map",
 )
+FACT_EXTRACTS = ("crm_leads", "touchpoints", "ad_spend")
 
 # Records set aside for these reasons are not wrong in themselves, so even a strict load goes on.
 HARMLESS_REASONS = ("repeated_key", "orphan", "unknown_campaign")
@@ -52,22 +53,30 @@ class WarehouseLoad:
         self.strict = strict
         self.warehouse = warehouse
         self.source = ExtractStar(extracts, warehouse.calendar, exact_keys)
-        self.load_no = 1 + max(warehouse.table(name).version for name in FACTS)
+        written = [*map(warehouse.table, FACTS), *map(warehouse.quarantine, FACT_EXTRACTS)]
+        self.load_no = 1 + max(table.version for table in written)
 
     def run(self) -> DataFrame:
         """Load everything and return the audit log, or record the failure and raise."""
         self.source.extracts.verify(LOADED_EXTRACTS)
         try:
-            prospects = self.merge_dimensions()
-            concurrently(self.spark, lambda: self._replace_journeys(prospects), self.replace_spend)
+            self._write()
             self.commit()
         except Exception as error:
             failures = self.warehouse.failed_loads
             failures.append(local_frame(self.spark, [(self.load_no, repr(error))], failures.schema))
             raise LoadFailed(f"Load {self.load_no} failed: {error}") from error
         log.info("Load %d of %s is committed", self.load_no, self.warehouse.path)
+        for notify in self.warehouse.after_commit:
+            notify()
         return self.warehouse.audit_log.read()
 
+    def rehearse(self) -> DataFrame:
+        """Write everything but commit nothing, and report on the constraints a commit enforces."""
+        self.source.extracts.verify(LOADED_EXTRACTS)
+        self._write()
+        return self.warehouse.violations(self.load_no)
+
     def merge_dimensions(self) -> DataFrame:
         """Bring all dimensions up to date. Returns the cleaned prospects behind the courses."""
 
@@ -89,8 +98,8 @@ class WarehouseLoad:
 
     def replace_touches(self) -> None:
         leads = self.warehouse.read("fact_leads", self.load_no).select("prospect_id", "lead_key")
-        touches = self.source.touches_of(leads, "lead_key", *_source_columns(TOUCH_COLUMNS))
-        rejected = self.source.rejected_touches(leads)
+        columns = ("lead_key", *_source_columns(TOUCH_COLUMNS))
+        touches, rejected = self.source.split_touches(leads, *columns)
         self._replace("fact_touchpoints", self._keyed(touches), "touchpoints", rejected)
 
     def replace_spend(self) -> None:
@@ -110,6 +119,11 @@ class WarehouseLoad:
         rows = local_frame(self.spark, metrics, audit_log.schema)
         audit_log.replace(rows.coalesce(1), self.load_no)
 
+    def _write(self) -> None:
+        with releasing_snapshots():
+            prospects = self.merge_dimensions()
+            concurrently(self.spark, lambda: self._replace_journeys(prospects), self.replace_spend)
+
     def _replace_journeys(self, prospects: DataFrame) -> None:
         self.replace_leads(prospects)
         self.replace_touches()
@@ -123,7 +137,7 @@ class WarehouseLoad:
         concurrently(
             self.spark,
             lambda: self.warehouse.table(fact).replace(rows, self.load_no),
-            lambda: quarantine.replace(rejected),
+            lambda: quarantine.replace(rejected, self.load_no),
         )
         if self.strict:
             invalid = quarantine.read().where(~F.col("reason").isin(*HARMLESS_REASONS)).count()

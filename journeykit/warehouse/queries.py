@@ -3,7 +3,9 @@
 Each query stores its tables in a new scratch folder and returns what it reads back from there.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from journeykit.operators.merge import merge_dimension
 from journeykit.runtime import concurrently, scratch_folder, snapshot
 from journeykit.sources.extracts import ExtractFolder
 from journeykit.sources.tables import JsonTable, Table
-from journeykit.warehouse.audit import touch_defects
+from journeykit.warehouse.audit import range_totals, touch_defects
 from journeykit.warehouse.facts import BEHAVIOUR_COLUMNS
 from journeykit.warehouse.incremental import CurrentLeads, FactHistory
 from journeykit.warehouse.load import loaded_warehouse
@@ -22,12 +24,31 @@ from journeykit.warehouse.store import scratch_warehouse
 # The incremental queries load what was received before this day first, and the rest second.
 SECOND_LOAD_FROM = date(2026, 5, 1)
 
+# A week that spans two months, and the rest of the year on either side.
+DATE_RANGES = {
+    "before": (date(2026, 1, 1), date(2026, 4, 26)),
+    "week": (date(2026, 4, 27), date(2026, 5, 3)),
+    "after": (date(2026, 5, 4), date(2026, 12, 31)),
+}
+
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all extracts into a star schema and return the audit log of the load."""
     return loaded_warehouse(spark, data_dir).audit_log.read()
 
 
+def read_facts_by_date(
+    spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple[date, date]] = DATE_RANGES
+) -> DataFrame:
+    """Load a warehouse and total its facts over ranges of days, each read from its own months."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    answers = [
+        range_totals(warehouse, *days).select(F.lit(name).alias("range_name"), "*")
+        for name, days in ranges.items()
+    ]
+    return reduce(DataFrame.union, answers)
+
+
 def seed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse and return its calendar, with the CRM rows created on each day."""
     warehouse = scratch_warehouse(spark)
@@ -106,8 +127,8 @@ def load_fact_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     star, folder = open_star(spark, data_dir), scratch_folder(spark, "touches")
     leads = snapshot(star.leads())
     attributes = ("touch_date_key", "channel_name", "campaign_id")
-    touches = star.touches_of(leads, "touchpoint_key", *attributes)
-    stored, quarantine = _store_fact(folder, touches, star.rejected_touches(leads))
+    touches, rejected = star.split_touches(leads, "touchpoint_key", *attributes)
+    stored, quarantine = _store_fact(folder, touches, rejected)
     defects = touch_defects(star.extracts["touchpoints"], stored, quarantine, leads)
     JsonTable.store(defects, f"{folder}/audit_log")
     return stored.select("touchpoint_key", "prospect_id", "touch_seq", *attributes)

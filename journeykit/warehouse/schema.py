@@ -103,6 +103,14 @@ FACTS = {
 
 TABLES = DIMENSIONS | FACTS
 
+# The day by whose month each fact is partitioned, and the money that it holds.
+FACT_DAYS = {
+    "fact_leads": "created_day",
+    "fact_touchpoints": "touch_day",
+    "fact_spend": "spend_day",
+}
+FACT_AMOUNTS = {"fact_leads": "commission_inr", "fact_touchpoints": "0", "fact_spend": "spend_inr"}
+
 # What a lead and a touch have beside their natural key and the keys that stored tables give them.
 LEAD_COLUMNS = without(
     FACTS["fact_leads"], "prospect_id", "source_channel_key", "campaign_key", "course_key"

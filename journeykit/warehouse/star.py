@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from journeykit.functions.dates import DEFAULT_CALENDAR, Calendar, date_key
 from journeykit.functions.text import campaign_tag
 from journeykit.operators.lookup import Lookup
-from journeykit.operators.quarantine import rejected_records
+from journeykit.operators.quarantine import LAST_RECORD_NO, records_set_aside, rejected_records
 from journeykit.operators.segments import join_per_lead
+from journeykit.runtime import snapshot
 from journeykit.sources.extracts import ExtractFolder, Extracts
 from journeykit.warehouse import facts
 from journeykit.warehouse.campaigns import campaign_members
@@ -106,12 +107,20 @@ class ExtractStar(Star):
         """The CRM records that yield no lead."""
         return rejected_records(self.extracts["crm_leads"], facts.LEAD_KEY, self._validated_leads())
 
-    def rejected_touches(self, leads: DataFrame) -> DataFrame:
-        """The touch records that yield no touch of ``leads``."""
+    def split_touches(self, leads: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """:meth:`touches_of` and the touch records that yield no such touch.
+
+        One de-duplication and one join with ``leads`` are stored, and serve for both.
+        """
         raw = self.extracts["touchpoints"]
-        owners = leads.selectExpr("prospect_id", "true AS has_lead")
-        matched = join_per_lead(self._first_touches(), owners, "left", superset=raw)
-        return rejected_records(raw, facts.TOUCH_KEY, facts.validate_touches(matched))
+        dated = self.rules.with_rule_no(facts.date_touches(raw, self.calendar))
+        last_no = F.max("record_no").alias(LAST_RECORD_NO)
+        firsts = facts.first_records(dated, facts.TOUCH_KEY, last_no)
+        matched = join_per_lead(firsts, leads.selectExpr("*", "true AS has_lead"), "left", raw)
+        unused = set(raw.columns) - {"record_no", "utm_campaign", *facts.TOUCH_KEY, *columns}
+        verdicts = snapshot(facts.validate_touches(matched).drop("segment", "has_lead", *unused))
+        loaded = self._enrich(_keyed_touches(facts.accepted(verdicts)), *facts.TOUCH_KEY, *columns)
+        return loaded, records_set_aside(raw, facts.TOUCH_KEY, verdicts)
 
     def rejected_spend(self, campaigns: Lookup) -> DataFrame:
         """The spend records that yield no day of ``campaigns``."""
@@ -122,7 +131,7 @@ class ExtractStar(Star):
         """All rejected fact records with their original values, told apart by ``source_table``."""
         rejected = {
             "crm_leads": self.rejected_leads(),
-            "touchpoints": self.rejected_touches(self.leads()),
+            "touchpoints": self.split_touches(self.leads())[1],
             "ad_spend": self.rejected_spend(self.campaigns),
         }
         return reduce(
@@ -134,13 +143,10 @@ class ExtractStar(Star):
         dated = facts.date_leads(self.extracts["crm_leads"], self.calendar)
         return facts.validate_leads(self._first_records(dated, facts.LEAD_KEY, *columns))
 
-    def _first_touches(self, *columns: str) -> DataFrame:
-        dated = facts.date_touches(self.extracts["touchpoints"], self.calendar)
-        return self._first_records(dated, facts.TOUCH_KEY, *columns)
-
     def _valid_touches(self, *columns: str) -> DataFrame:
-        keys = {"touchpoint_key": F.col("record_no"), "touch_date_key": date_key("touch_day")}
-        return self._first_touches(*columns).where("touch_day IS NOT NULL").withColumns(keys)
+        dated = facts.date_touches(self.extracts["touchpoints"], self.calendar)
+        firsts = self._first_records(dated, facts.TOUCH_KEY, *columns)
+        return _keyed_touches(firsts.where("touch_day IS NOT NULL"))
 
     def _first_records(self, dated: DataFrame, key: tuple[str, ...], *columns: str) -> DataFrame:
         # Days and channels pass through this shuffle as numbers. With no text to carry, Spark
@@ -162,6 +168,11 @@ class ExtractStar(Star):
         return rows.select(*columns)
 
 
+def _keyed_touches(dated: DataFrame) -> DataFrame:
+    keys = {"touchpoint_key": F.col("record_no"), "touch_date_key": date_key("touch_day")}
+    return dated.withColumns(keys)
+
+
 def open_star(spark: SparkSession, data_dir: str) -> ExtractStar:
     """The star over the extracts in a folder."""
     return ExtractStar(ExtractFolder(spark, data_dir))

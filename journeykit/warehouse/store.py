@@ -1,5 +1,7 @@
 """The warehouse as stored: a folder of Parquet tables."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +12,20 @@ from journeykit.operators.lookup import Lookup
 from journeykit.operators.merge import new_members
 from journeykit.runtime import concurrently, scratch_folder
 from journeykit.sources.schemas import EXTRACTS, LONG, TEXT, extended, schema
-from journeykit.sources.tables import JsonTable, Table
+from journeykit.sources.tables import JsonTable, MonthlyTable, Table
 from journeykit.warehouse import seeds
 from journeykit.warehouse.campaigns import campaign_members, rejected_campaigns
 from journeykit.warehouse.channels import ChannelRules
-from journeykit.warehouse.schema import CHECKS, FACTS, KEYS, TABLES
+from journeykit.warehouse.schema import CHECKS, FACT_DAYS, FACTS, KEYS, TABLES
 from journeykit.warehouse.star import Star
 
 
 class Warehouse(Star):
     """The stored star schema, with its quarantine and its logs.
 
-    Dimensions only ever gain rows. Facts are written under the number of their load, and writing
-    the audit log under that number commits it: until then readers get all the facts of the load
-    before, never a mix of two.
+    Dimensions only ever gain rows. Facts, by month, and their quarantine are written under the
+    number of their load, and writing the audit log under that number commits it: until then readers
+    get all of the load before, never a mix of two.
     """
 
     def __init__(self, spark: SparkSession, path: str, calendar: Calendar = DEFAULT_CALENDAR):
@@ -32,13 +34,16 @@ class Warehouse(Star):
         self.calendar = calendar
         self.audit_log = JsonTable(spark, f"{path}/audit_log", schema(metric=TEXT, value=LONG))
         self.failed_loads = JsonTable(spark, f"{path}/failures", schema(load_no=LONG, error=TEXT))
+        self.after_commit: list[Callable[[], None]] = []
 
     def table(self, name: str) -> Table:
         """A dimension or fact table, with its declared schema."""
+        if name in FACTS:
+            return MonthlyTable(self.spark, f"{self.path}/{name}", TABLES[name], FACT_DAYS[name])
         return Table(self.spark, f"{self.path}/{name}", TABLES[name])
 
     def quarantine(self, extract: str) -> Table:
-        """The records of an extract that the latest load set aside."""
+        """The table of an extract's records that loads set aside. See :meth:`quarantined`."""
         columns = extended(EXTRACTS[extract], copies=LONG, reason=TEXT)
         return Table(self.spark, f"{self.path}/quarantine/{extract}", columns)
 
@@ -48,6 +53,14 @@ class Warehouse(Star):
             return self.table(name).read()
         return self.table(name).read(as_of=load_no or self.audit_log.version)
 
+    def read_days(self, fact: str, first: date, last: date) -> DataFrame:
+        """The committed facts of an inclusive range of days, read from just its months."""
+        return self.table(fact).between(first, last, self.audit_log.version)
+
+    def quarantined(self, extract: str, load_no: int | None = None) -> DataFrame:
+        """The fact records that a load set aside: by default the last committed one."""
+        return self.quarantine(extract).read(as_of=load_no or self.audit_log.version)
+
     @property
     def channels(self) -> Lookup:
         return Lookup.of(self.read("dim_channel"), "channel_name")

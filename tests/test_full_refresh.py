@@ -11,6 +11,8 @@ import pytest
 
 from journeykit import cli
 from journeykit.plans import exports, full_refresh
+from journeykit.plans.views import VIEW_NAMES
+from journeykit.runtime import shared_folder
 from journeykit.scoring import outputs
 from journeykit.scoring.models import Boosting
 from journeykit.sources.extracts import ExtractFolder
@@ -23,6 +25,7 @@ from tests.odd_extracts import odd_extracts
 from tests.sql_comparison import assert_matches_sql
 
 TREES = 3
+REPORT_NAMES = {view: report for report, view in VIEW_NAMES.items()}
 
 
 def refresh(spark, data_dir: str, folder: Path) -> Publisher:
@@ -35,11 +38,12 @@ def refresh(spark, data_dir: str, folder: Path) -> Publisher:
 def current_files(folder: Path) -> dict[str, list[dict]]:
     """The records of every extract in a folder, found and read as a tool without Spark would."""
     records = {}
-    for extract in folder.iterdir():
-        records[extract.name] = []
-        for part in sorted(max(extract.glob("*/_SUCCESS")).parent.glob("*.csv")):
+    for extract in folder.glob("*.csv"):
+        name = REPORT_NAMES.get(extract.stem, extract.stem)
+        records[name] = []
+        for part in sorted(extract.glob("*.csv")):
             with part.open(newline="", encoding="utf-8") as file:
-                records[extract.name] += csv.DictReader(file)
+                records[name] += csv.DictReader(file)
     return records
 
 
@@ -92,7 +96,9 @@ def test_a_failed_stage_publishes_nothing_and_a_restart_gives_the_same_rows(
     assert failure.value.stage == "export marts"
     assert not (tmp_path / "output" / PUBLISHED).exists()
 
+    snapshots = set(Path(shared_folder(spark)).glob("snapshot-*"))
     publisher = refresh(spark, odd_dir, tmp_path)
+    assert set(Path(shared_folder(spark)).glob("snapshot-*")) == snapshots
 
     restarted = current_files(tmp_path / "output" / PUBLISHED)
     undisturbed = current_files(refreshed / "output" / PUBLISHED)
@@ -122,6 +128,15 @@ def test_failed_checks_set_the_exit_status(refreshed, tmp_path, capsys):
     assert "leads_without_touch" in capsys.readouterr().out
 
 
+def test_a_stored_warehouse_is_reconciled_and_totalled(odd_dir, refreshed, tmp_path, capsys):
+    (announced := tmp_path / "announced.json").write_text('{"lost_parcels": 3}')
+    run("reconcile", input=odd_dir, warehouse=refreshed / "warehouse", announced=announced)
+    run("totals 2026-02-01 2026-02-28", warehouse=refreshed / "warehouse")
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("spend_days", "lost_parcels", "2026-02-01"))
+    assert "2026-01-01" not in shown
+
+
 def test_marts_can_be_exported_from_a_stored_warehouse(refreshed, tmp_path):
     run("export", warehouse=refreshed / "warehouse", output=tmp_path)
     assert current_files(tmp_path / PUBLISHED).keys() == exports.MARTS.keys()

@@ -57,10 +57,9 @@ def test_a_large_lookup_gives_the_same_rows_and_spreads_a_hot_key(spark):
     assert largest_partition_share(salted) < 0.4
 
 
-@pytest.mark.parametrize(("few_keys_bytes", "word_bits"), [(10**9, 20), (0, 20), (0, 1)])
-def test_matching_is_exact_however_coarse_the_bitmap(spark, monkeypatch, few_keys_bytes, word_bits):
+@pytest.mark.parametrize("few_keys_bytes", [10**9, 0])
+def test_matching_is_exact_with_and_without_a_broadcast(spark, monkeypatch, few_keys_bytes):
     monkeypatch.setattr(lookup, "FEW_KEYS_BYTES", few_keys_bytes)
-    monkeypatch.setattr(lookup, "BITMAP_WORD_BITS", word_bits)
     rows = spark.range(3000).selectExpr("-id AS value", "string(id % 7) AS text", "id")
     keys = spark.range(0, 9000, 5).selectExpr(
         "int(id % 4000) AS id", "nullif(string(id % 7), '3') AS text"

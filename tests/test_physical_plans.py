@@ -6,6 +6,8 @@ import pytest
 
 from journeykit.catalog import all_queries
 from journeykit.operators import lookup
+from journeykit.sources.lead_files import LeadFiles
+from journeykit.warehouse.star import open_star
 
 QUERIES = all_queries()
 LAZY_REPORTS = [
@@ -56,3 +58,20 @@ def test_nothing_over_the_size_limit_is_broadcast(plan_of, monkeypatch, name):
     assert "BroadcastExchange" in plan_of(name)
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 100)
     assert "BroadcastExchange" not in plan_of(name)
+
+
+def test_lines_of_uploads_are_not_shuffled_to_their_headers(
+    spark, medium_dir, many_partitions, monkeypatch, capsys
+):
+    lines = open_star(spark, medium_dir).extracts["lead_file_lines"]
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", lookup.stored_bytes(lines) - 1)
+    LeadFiles(lines).split_lines().explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_loaded_and_rejected_touches_come_from_one_stored_verdict(spark, small_dir, capsys):
+    star = open_star(spark, small_dir)
+    for rows, raw_scans in zip(star.split_touches(star.leads()), (0, 1), strict=True):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        assert plan.count("touchpoints.parquet") == raw_scans and "crm_leads" not in plan

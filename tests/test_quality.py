@@ -1,19 +1,28 @@
 """Quality checks on data that is broken on purpose."""
 
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from journeykit.quality import mapping
 from journeykit.quality.mapping import MappingError, mapping_findings
 from journeykit.quality.queries import check_warehouse_constraints
-from journeykit.quality.reconcile import reconcile, source_defects
+from journeykit.quality.reconcile import (
+    reconcile,
+    reconcile_announcement,
+    reconcile_load,
+    source_defects,
+)
 from journeykit.quality.suite import run_suite
 from journeykit.runtime import local_frame
 from journeykit.sources.schemas import LONG, TEXT, schema
 from journeykit.warehouse.load import WarehouseLoad
 from journeykit.warehouse.store import Warehouse
-from tests.builders import by_key, campaign, journey, lead, rule, spend
+from tests.builders import by_key, campaign, journey, lead, rule, spend, write_extracts
+
+UNTIDY_TOUCHES = "touchpoints_utm_source_case_whitespace"
 
 
 def test_strict_mapping_names_unknown_platforms_and_a_missing_fallback(star_of):
@@ -32,7 +41,7 @@ def test_observed_defects_are_reconciled_with_announced_ones(spark, star_of):
         crm_leads=[lead("a", "SEARCH", record_no=1)] * 3,
         touchpoints=journey("a", "Search", " mail", "Mail", "unheard of"),
     )
-    announced = {"exact_duplicate_rows_removed": 2, "touchpoints_misspelt_sources": 3, "other": 1}
+    announced = {"exact_duplicate_rows_removed": 2, UNTIDY_TOUCHES: 4, "other": 1}
     expected = local_frame(spark, announced.items(), schema(metric=TEXT, value=LONG))
 
     outcome = by_key(reconcile(expected, source_defects(star)), "metric", "difference", "agrees")
@@ -75,3 +84,51 @@ def test_a_fresh_warehouse_keeps_all_its_constraints(spark, small_dir):
     report = check_warehouse_constraints(spark, small_dir).collect()
     assert Counter(row.kind for row in report) == {"unique": 14, "foreign_key": 13, "check": 15}
     assert {row.violating_rows for row in report} == {0}
+
+
+def test_the_constraint_report_shows_what_would_fail_a_load(spark, tmp_path):
+    twins = [lead("a", record_no=1), lead("b", record_no=1)]
+    report = check_warehouse_constraints(spark, write_extracts(tmp_path, crm_leads=twins))
+    broken = by_key(report.where("violating_rows > 0"), "constraint_name", "violating_rows")
+    assert broken == {"fact_leads(lead_key)": 2}
+
+
+def test_a_long_list_of_mapping_errors_says_how_many_it_leaves_out(star_of, monkeypatch):
+    monkeypatch.setattr(mapping, "MOST_NAMED_IN_ERROR", 1)
+    extracts = star_of(campaign_master=[campaign(name, name) for name in "xyz"]).extracts
+    with pytest.raises(MappingError, match="'x'; and 2 more$"):
+        mapping_findings(extracts["channel_map"], extracts["campaign_master"], strict=True)
+
+
+def test_a_clean_source_is_no_defect_however_its_rule_is_spelt(star_of):
+    star = star_of(
+        channel_map=[rule("Typed In", "Direct")],
+        crm_leads=[lead("a", "typed in"), lead("b", None)],
+        touchpoints=journey("a", "typed in", "Typed In", "typed in\t", "UNLISTED"),
+        ad_spend=[spend("c", "1", record_no=1)] * 3,
+    )
+    found = by_key(source_defects(star), "metric", "value")
+    assert (found["crm_utm_source_case_whitespace"], found[UNTIDY_TOUCHES]) == (0, 3)
+    assert found["touchpoints_exact_duplicate_rows"] == 0
+    assert found["ad_spend_exact_duplicate_rows"] == 2
+
+
+def test_reconciling_reads_what_is_stored_and_any_announcement(spark, star_of, tmp_path):
+    star = star_of(crm_leads=[lead("a", record_no=1)] * 2, touchpoints=journey("a", "Mail", "mail"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    audit_log = WarehouseLoad(star.extracts, warehouse).run()
+    warehouse.table("fact_touchpoints").replace(warehouse.read("fact_touchpoints").limit(1))
+    warehouse.audit_log.replace(audit_log)
+
+    differing = reconcile_load(star.extracts, warehouse).where("NOT agrees")
+    assert differing.collect() == [("touches", 2, 1, -1, False)]
+
+    announced = {"seed": 1, "checked": True, "crm_exact_duplicate_rows": 1, UNTIDY_TOUCHES: 3, "x": 5}
+    (path := tmp_path / "announced.json").write_text(json.dumps(announced, indent=2))
+    assert set(reconcile_announcement(str(path), star.extracts, warehouse).collect()) == {
+        ("crm_exact_duplicate_rows", 1, 1, 0, True),
+        (UNTIDY_TOUCHES, 3, 1, -2, False),
+        ("x", 5, None, None, False),
+        ("crm_utm_source_case_whitespace", None, 0, None, False),
+        ("crm_missing_utm_campaign_on_paid_leads", None, 1, None, False),
+    }

@@ -1,5 +1,6 @@
 """Stored tables, CSV files and uploads. Corrupted text is made up for the tests."""
 
+import csv
 import itertools
 from datetime import date
 from decimal import Decimal
@@ -11,12 +12,15 @@ from pyspark.errors import PySparkException
 
 from journeykit.operators.dedupe import keep_last
 from journeykit.runtime import local_frame
+from journeykit.sources import publishing
+from journeykit.sources.csv_extracts import CsvExtract
 from journeykit.sources.csv_files import read_crm_csv, read_csv
 from journeykit.sources.extracts import ExtractFolder, Extracts
+from journeykit.sources.keyed_tables import KeyedTable
 from journeykit.sources.lead_files import LeadFiles
 from journeykit.sources.publishing import PROCESSED, PUBLISHED, Publisher
 from journeykit.sources.schemas import EXTRACTS, LONG, TEXT, MissingColumnsError, schema
-from journeykit.sources.tables import CsvTable, KeyedTable, Table
+from journeykit.sources.tables import Table
 from tests.builders import by_key
 from tests.sql_comparison import assert_same_rows
 
@@ -63,23 +67,47 @@ def test_files_of_a_killed_write_are_never_read(spark, table):
 
 def test_folding_a_keyed_table_changes_no_version_of_it(spark, tmp_path):
     columns = schema(id=LONG, record_no=LONG)
-    table = KeyedTable(spark, str(tmp_path), columns, partial(keep_last, key=["id"]), max_folders=2)
+    latest = partial(keep_last, key=["id"])
+    table = KeyedTable(spark, str(tmp_path), columns, latest, ["id"], buckets=1, max_folders=2)
     for batch in ([(1, 5), (1, 6)], [(1, 4), (2, 1)], [(2, 7)], [(3, 2)]):
         table.upsert(local_frame(spark, batch, columns))
 
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(list(tmp_path.glob("*/*/extent=whole"))) == 1
     versions = [by_key(table.read(as_of), "id", "record_no") for as_of in (1, 2, 3, 4)]
     assert versions == [{1: 6}, {1: 6, 2: 1}, {1: 6, 2: 7}, {1: 6, 2: 7, 3: 2}]
     assert ids(table.read(matching=spark.range(2, 9))) == [2, 3]
 
 
+def test_a_key_is_read_and_folded_in_its_own_bucket_only(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "0L AS record_no")
+    keyed = partial(KeyedTable, spark, str(tmp_path), rows.schema, partial(keep_last, key=["id"]))
+    table, one_key = keyed(["id"], buckets=8, max_folders=1), spark.range(7, 8)
+    table.upsert(rows)
+    table.upsert(one_key.selectExpr("id", "1L AS record_no"))
+
+    found = table.read(matching=one_key.selectExpr("int(id) AS id"))
+    assert found.collect() == [(7, 1)] and len(found.inputFiles()) == 1
+    assert len(list(tmp_path.glob("v*2-added-*/bucket*"))) == 1
+    assert ids(table.read()) == list(range(200))
+    with pytest.raises(ValueError, match="bucket_of_8"):
+        keyed(["id"], buckets=4).read()
+
+
+def test_csv_with_one_record_per_line_is_split_among_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "a.csv").write_text("\n".join(["id", *map(str, range(2000))]))
+    rows = read_csv(spark, str(tmp_path), schema(id=LONG), one_record_per_line=True)
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert ids(rows) == list(range(2000))
+
+
 def test_any_text_survives_a_csv_table(spark, tmp_path):
     pieces = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\0", "\xa0", "é", "nan", "\N{OTTER}"]
     pieces.append("\N{ZERO WIDTH NO-BREAK SPACE}")
     texts = [None, "x" * 100_000, *map("".join, itertools.product(pieces, repeat=3))]
     records = [(text, number, text) for number, text in enumerate(texts)]
     rows = local_frame(spark, records, schema(first=TEXT, id=LONG, last=TEXT))
-    assert_same_rows(CsvTable.store(rows, str(tmp_path)).collect(), records)
+    assert_same_rows(CsvExtract.store(rows, str(tmp_path)).collect(), records)
 
 
 def test_crm_csv_is_read_by_header_name(spark, tmp_path):
@@ -160,17 +188,57 @@ def test_uploads_are_sorted_into_leads_refused_files_and_bad_lines(spark, tmp_pa
     assert refused.missing_columns == "Total Time Spent on Website"
 
 
-def test_publishing_twice_doubles_nothing_and_keeps_the_order(spark, tmp_path):
-    for size in (9, 5):
+def plain_ids(folder: Path) -> list[int]:
+    texts = [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
+    return [int(record["id"]) for lines in texts for record in csv.DictReader(lines)]
+
+
+@pytest.mark.parametrize("direct_copy_bytes", [10**9, 0])
+def test_publishing_twice_doubles_nothing_and_keeps_the_order(
+    spark, tmp_path, monkeypatch, direct_copy_bytes
+):
+    monkeypatch.setattr(publishing, "DIRECT_COPY_BYTES", direct_copy_bytes)
+    for size, partitions in ((9, 4), (5, 2)):
         publisher = Publisher(spark, str(tmp_path))
-        rows = spark.range(size).selectExpr("-id AS id")
+        rows = spark.range(size, numPartitions=partitions).selectExpr("-id AS id")
         publisher.write("report", rows, order=["id"])
+        publisher.write("leads", rows)
         publisher.write("notes", rows, to_publish=False)
         publisher.publish()
 
     for folder in (PROCESSED, PUBLISHED):
         report = publisher.extracts(folder)["report"]
         assert [row.id for row in report.read().collect()] == [-4, -3, -2, -1, 0]
-    assert [path.name for path in (tmp_path / PUBLISHED).iterdir()] == ["report"]
+        assert sorted(plain_ids(tmp_path / folder / "leads.csv")) == [-4, -3, -2, -1, 0]
+    published = {path.name for path in (tmp_path / PUBLISHED).glob("[!._]*")}
+    assert published == set(publisher.manifest()["extracts"].values()) == {"report.csv", "leads.csv"}
+    assert not list(tmp_path.rglob("*_draft*"))
     with pytest.raises(FileNotFoundError):
         publisher.read("unwritten", schema(id=LONG))
+
+
+def test_a_mixed_set_is_never_marked_complete(spark, tmp_path):
+    class StoppedAtLast(Publisher):
+        def replace_published(self, name: str, draft: str) -> None:
+            if name == "b":
+                raise ConnectionError("the cluster went away")
+            super().replace_published(name, draft)
+
+    def publish(kind: type[Publisher], value: int) -> None:
+        publisher = kind(spark, str(tmp_path))
+        for name in "ab":
+            publisher.write(name, spark.range(value, value + 1))
+        publisher.publish()
+
+    def seen() -> tuple:
+        contents = [plain_ids(tmp_path / PUBLISHED / f"{name}.csv") for name in "ab"]
+        return Publisher(spark, str(tmp_path)).manifest()["complete_run"], *contents
+
+    publish(Publisher, 1)
+    assert seen() == (1, [1], [1])
+    (foreign := tmp_path / PUBLISHED / "a.csv" / "readme.txt").write_text("not ours")
+    with pytest.raises(ConnectionError):
+        publish(StoppedAtLast, 2)
+    assert seen() == (None, [2], [1])
+    publish(Publisher, 3)
+    assert seen() == (3, [3], [3]) and foreign.exists()

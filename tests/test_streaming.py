@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from journeykit.sources.tables import KeyedTable, Table
+from journeykit.sources.keyed_tables import KeyedTable
+from journeykit.sources.tables import Table
 from journeykit.sql_definitions import SqlDefinitions
 from journeykit.streaming.attribution import ChannelAttribution
 from journeykit.streaming.job import StreamJob
@@ -179,3 +180,25 @@ def test_touches_wait_for_their_lead_and_credit_is_taken_back(star_of, tmp_path)
     for delivery, revenue in steps:
         deliver(job, **delivery)
         assert by_key(job.read(), "channel_name", "ft_revenue") == revenue
+
+
+def test_a_batch_is_read_once_and_opens_only_its_own_buckets(star_of, tmp_path, monkeypatch):
+    job, prospects = ChannelAttribution(star_of(), str(tmp_path)), list(map(str, range(60)))
+    deliver(job, crm_leads=[*map(enrolled, prospects)], touchpoints=[touch(p, 1) for p in prospects])
+    opened, scan = defaultdict(set), KeyedTable._scan
+
+    def watched(table: KeyedTable, folders):
+        rows = scan(table, folders)
+        opened[table] |= {file.split("/")[-3] for file in rows.inputFiles()}
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched)
+    landing = tmp_path / "landing"
+    late = touch("7", 0, "mail", record_no=99)
+    write_rows(landing / "touchpoints" / "late.parquet", "touchpoints", [late])
+    query = job.start(job.deliveries(str(landing)))
+    query.awaitTermination()
+
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+    assert [len(buckets) for buckets in opened.values()] == [1, 1, 1]
+    assert by_key(job.read(), "channel_name", "ft_revenue") == {"Search": 5900, "Mail": 100}

@@ -1,16 +1,19 @@
 """Load rules by hand-made cases, and what loads leave behind when they are repeated or stopped."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
-from journeykit.attribution.reports import channel_attribution
+from journeykit.attribution.reports import channel_attribution, touch_weights
 from journeykit.functions.dates import Calendar
 from journeykit.marts.kpis import daily_channel_kpis
+from journeykit.plans.exports import MARTS
+from journeykit.plans.views import VIEW_NAMES, WarehouseSql
 from journeykit.sources.extracts import ExtractFolder
 from journeykit.warehouse.audit import fact_totals
 from journeykit.warehouse.incremental import CurrentLeads, FactHistory
-from journeykit.warehouse.load import LoadFailed, WarehouseLoad, loaded_warehouse
+from journeykit.warehouse.load import FACT_EXTRACTS, LoadFailed, WarehouseLoad, loaded_warehouse
 from journeykit.warehouse.schema import DIMENSIONS, FACTS, TABLES
 from journeykit.warehouse.star import ExtractStar, open_star
 from journeykit.warehouse.store import Warehouse
@@ -105,13 +108,38 @@ def test_every_record_is_either_loaded_or_quarantined(spark, loaded, odd_dir):
     extracts = ExtractFolder(spark, odd_dir)
     for fact, name in zip(FACTS, ("crm_leads", "touchpoints", "ad_spend"), strict=True):
         records = set(extracts[name].collect())
-        quarantined = loaded.quarantine(name).read().drop("copies", "reason").collect()
+        quarantined = loaded.quarantined(name).drop("copies", "reason").collect()
         assert set(quarantined) <= records
         assert loaded.read(fact).count() + len(quarantined) == len(records)
     refused = loaded.quarantine("campaign_master").read().where("reason = 'unknown_platform'")
     assert {row.platform for row in refused.collect()} >= {"Nowhere"}
 
 
+def test_a_range_of_days_is_read_from_its_own_months(loaded, capsys):
+    first, last = date(2026, 2, 20), date(2026, 3, 10)
+    rows = loaded.read_days("fact_touchpoints", first, last)
+    rows.explain("formatted")
+    assert re.search(r"PartitionFilters:.*>= 2026-02-01.*<= 2026-03-10", capsys.readouterr().out)
+    touches = loaded.read("fact_touchpoints").collect()
+    expected = [row for row in touches if first <= row.touch_day <= last]
+    assert 0 < len(expected) < len(touches)
+    assert_same_rows(rows.drop("month_start_date").collect(), expected)
+
+
+def test_sql_views_equal_the_reports_and_follow_later_loads(spark, odd_dir, tmp_path):
+    extracts, warehouse = ExtractFolder(spark, odd_dir), Warehouse(spark, str(tmp_path))
+    views = WarehouseSql(warehouse)
+    assert spark.table("v_touchpoint_weights").isEmpty()
+    WarehouseLoad(extracts.received_before(MAY), warehouse).run()
+    assert spark.table("v_touchpoint_weights").count() == warehouse.touches().count() > 0
+
+    WarehouseLoad(extracts, Warehouse(spark, str(tmp_path))).run()
+    for name, report in {**MARTS, "touch_weights": touch_weights}.items():
+        rows, expected = views.sql(f"SELECT * FROM {VIEW_NAMES[name]}"), report(warehouse)
+        assert rows.dtypes == expected.dtypes
+        assert_same_rows(rows.collect(), expected.collect())
+
+
 def test_a_stopped_load_is_invisible_and_a_restart_completes_it(
     spark, loaded, odd_dir, tmp_path, monkeypatch
 ):
@@ -125,6 +153,9 @@ def test_a_stopped_load_is_invisible_and_a_restart_completes_it(
         stopped.run()
     assert warehouse.table("fact_leads").version == 2
     assert contents(warehouse, FACTS).items() <= after_first.items()
+    for fact, name in zip(FACTS, FACT_EXTRACTS, strict=True):
+        accounted_for = warehouse.read(fact).count() + warehouse.quarantined(name).count()
+        assert accounted_for == extracts.received_before(MAY)[name].distinct().count()
     assert [row.load_no for row in warehouse.failed_loads.read().collect()] == [2]
 
     audit_log = WarehouseLoad(extracts, warehouse).run()
