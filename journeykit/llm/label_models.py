@@ -4,7 +4,7 @@ Both are fitted by expectation-maximisation to the distinct vote patterns and ho
 That table holds all that a corpus says about its voters, and its size is bounded by their number.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -54,22 +54,31 @@ class CorrelatedVoters:
     The dependencies form the tree that captures most of the voters' correlation given the truth
     (Chow and Liu, 1968), so voters that echo one another are not counted twice.
     ``firing[y, j, v]`` is the chance that voter j fires if the truth is y and its parent says v.
-    A voter without parent has -1 for it.
+    A voter without parent has -1 for it. Voters that are ``abstaining`` know only a part of the
+    matter, such as one language, so their silence is no evidence.
     """
 
     prevalence: float
     parents: np.ndarray
     firing: np.ndarray
     accuracies: np.ndarray
+    abstaining: np.ndarray | bool = False
 
     @classmethod
-    def fit(cls, fired: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "CorrelatedVoters":
+    def fit(
+        cls,
+        fired: np.ndarray,
+        counts: np.ndarray,
+        labels: np.ndarray,
+        abstaining: np.ndarray | bool = False,
+    ) -> "CorrelatedVoters":
         """``labels`` is 0 or 1 for the rows whose truth is known, and NaN for the others."""
         known = ~np.isnan(labels)
         beliefs = np.clip(fired.sum(axis=1) / 2, 0.01, 0.99)
         for _ in range(EM_STEPS):
             beliefs = np.where(known, labels, beliefs)
             model = cls._maximise(fired, np.stack([1 - beliefs, beliefs]) * counts)
+            model = replace(model, abstaining=abstaining)
             beliefs = model.posterior(fired)
         return model
 
@@ -77,7 +86,8 @@ class CorrelatedVoters:
         """For each row of votes, the probability that the truth is 1."""
         parent_votes = np.where(self.parents >= 0, fired[:, self.parents], 0)
         chances = self.firing[:, np.arange(fired.shape[1]), parent_votes]
-        if_false, if_true = np.log(np.where(fired, chances, 1 - chances)).sum(axis=2)
+        silence = np.where(self.abstaining, 1, 1 - chances)
+        if_false, if_true = np.log(np.where(fired, chances, silence)).sum(axis=2)
         return sigmoid(log_odds(self.prevalence) + if_true - if_false)
 
     @classmethod

@@ -47,10 +47,11 @@ def find_terms(text: Column, terms: Sequence[str]) -> Column:
 def mine_terms(
     examples: DataFrame, known: Sequence[str], max_candidates: int = 1_000
 ) -> tuple[list[str], list[str]]:
-    """Terms beyond the ``known`` that mark the ``examples`` with ``label`` 1, and all candidates.
+    """Terms beyond the ``known`` that mark the ``examples`` with ``label`` 1, and suspects.
 
     Candidates are the words and stems that occur most one-sidedly in marked texts. The lexicon then
     takes, again and again, the candidate with the best evidence among the texts not yet explained.
+    Suspects are the other candidates, except for those that match the same words as a better one.
     """
     marked, total = examples.agg(F.sum("label"), F.count("*")).first()
     if not marked or marked == total:
@@ -79,7 +80,11 @@ def mine_terms(
     if not candidates:
         return [], []
     hits = examples.select("label", find_terms(F.col("text"), [*known, *candidates])).collect()
-    return _cover(hits, known, for_marked, for_other), candidates
+    lexicon, suspects = _cover(hits, known, for_marked, for_other), []
+    for term in candidates:
+        if not any(_overlap(term, taken) for taken in (*known, *lexicon, *suspects)):
+            suspects.append(term)
+    return lexicon, suspects
 
 
 def _evidence_per_hit(marked_share: float) -> tuple[float, float]:
@@ -126,7 +131,8 @@ def _cover(
 
 def _overlap(term: str, other: str) -> bool:
     """Whether some word matches both terms."""
-    return any(a.endswith("*") and b.startswith(a[:-1]) for a, b in ((term, other), (other, term)))
+    pairs = ((term, other), (other, term))
+    return term == other or any(a.endswith("*") and b.startswith(a[:-1]) for a, b in pairs)
 
 
 def _distinct_words(text: bytes) -> list[str]:

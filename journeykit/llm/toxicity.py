@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from journeykit.llm.label_models import CorrelatedVoters
 from journeykit.llm.lexicons import find_terms, mine_terms
+from journeykit.llm.logistic import log_odds
 from journeykit.llm.spans import let
 from journeykit.llm.staging import spread, stage
 from journeykit.runtime import local_frame, release
@@ -39,7 +40,8 @@ PATTERNS = {
 }
 MINED_VOTERS = 4
 DENSE_CHARS_PER_HIT = 1_500
-LENGTH_CLASSES = range(7, 17)
+# These look at all lists together, so that their silence speaks for a text.
+TWO_SIDED_VOTERS = ("any_term", "several_terms", "dense_terms")
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def score_toxicity(
     of two that disagree, 1 counts. Terms are mined from at most ``max_examples`` labelled
     documents, chosen by a hash. The label model and the classifier learn from all documents.
 
-    A score depends on the text alone. Null and empty texts score like any short text without
+    A score depends on the text alone. Null and empty texts score like any text without
     findings, repeated rows score alike, and null ids pass through.
     """
     texts = spread(docs.select("doc_id", "text"))
@@ -80,20 +82,20 @@ def score_toxicity(
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
     examples = stage(examples.agg(F.max("label").alias("label")))
     hand_made = [term for terms in LEXICONS.values() for term in terms]
-    mined, candidates = mine_terms(spread(examples), hand_made)
+    mined, suspects = mine_terms(spread(examples), hand_made)
     release(examples)
 
     listed = [*hand_made, *mined]
-    vocabulary = sorted({*listed, *candidates})
+    vocabulary = sorted({*listed, *suspects})
     found = stage(texts.select("doc_id", *_findings(F.col("text"), vocabulary)))
     found = found.withColumn("hits", F.filter("terms", lambda term: term.isin(listed)))
     voters = _voters(mined)
     pattern = sum(F.when(vote, 1 << bit).otherwise(0) for bit, vote in enumerate(voters.values()))
-    voted = found.select("doc_id", "hits", pattern.alias("votes"), _features().alias("features"))
+    voted = found.select("doc_id", "hits", pattern.alias("votes"), _features(voters))
 
     cases = voted.join(known, "doc_id", "left").groupBy("features", "votes", "label").count()
     cases = stage(cases)
-    label_model, posteriors = _fit_label_model(cases, len(voters))
+    label_model, posteriors = _fit_label_model(cases, list(voters))
     soft = cases.join(F.broadcast(posteriors), "votes")
     soft = soft.select("features", "count", F.coalesce("label", "posterior").alias("target"))
     model = ToxicityModel(list(voters), label_model, *_fit_classifier(soft))
@@ -104,7 +106,7 @@ def score_toxicity(
 
 def _findings(text: Column, vocabulary: Sequence[str]) -> list[Column]:
     def matches(lowered: Column) -> Column:
-        names = [F.when(lowered.rlike(regex), f"<{name}>") for name, regex in PATTERNS.items()]
+        names = [F.when(lowered.rlike(regex), name) for name, regex in PATTERNS.items()]
         return F.array_compact(F.array(*names))
 
     return [
@@ -120,30 +122,27 @@ def _voters(mined: Sequence[str]) -> dict[str, Column]:
     return {
         "any_term": hits >= 1,
         "several_terms": hits >= 2,
+        "term_and_suspect": (hits >= 1) & (F.size("terms") > hits),
         "dense_terms": hits * DENSE_CHARS_PER_HIT > F.col("chars"),
         **{name: F.arrays_overlap("hits", F.lit(terms)) for name, terms in lists.items() if terms},
-        **{name: F.array_contains("patterns", f"<{name}>") for name in PATTERNS},
+        **{name: F.array_contains("patterns", name) for name in PATTERNS},
     }
 
 
-def _features() -> Column:
-    """The terms and patterns found, how many terms are listed, and the length that they sit in."""
-    shortest, longest = F.lit(LENGTH_CLASSES[0]), F.lit(LENGTH_CLASSES[-1])
-    length_class = F.least(F.greatest(F.floor(F.log2(F.col("chars") + 1)), shortest), longest)
-    hits = F.least(F.size("hits"), F.lit(3))
-    summary = F.array(
-        F.format_string("<%d hits>", hits), F.format_string("<%d hits in 2^%d>", hits, length_class)
-    )
-    return F.concat("terms", "patterns", summary)
+def _features(voters: dict[str, Column]) -> Column:
+    """The terms found, and the voters that fired."""
+    fired = [F.when(vote, f"<{name}>") for name, vote in voters.items()]
+    return F.concat("terms", F.array_compact(F.array(*fired))).alias("features")
 
 
-def _fit_label_model(cases: DataFrame, voters: int) -> tuple[CorrelatedVoters, DataFrame]:
-    """The model and ``(votes, posterior)``. There are at most 2 ** voters patterns of votes."""
+def _fit_label_model(cases: DataFrame, voters: list[str]) -> tuple[CorrelatedVoters, DataFrame]:
+    """The model and ``(votes, posterior)``. There are at most 2 ** n patterns of n votes."""
     label = F.coalesce(F.col("label").cast("long"), F.lit(-1))
     histogram = sorted(cases.groupBy("votes", label).agg(F.sum("count")).collect())
     patterns, labels, counts = np.array(histogram, dtype=np.int64).reshape(-1, 3).T
-    fired = patterns[:, None] >> np.arange(voters) & 1
-    model = CorrelatedVoters.fit(fired, counts, np.where(labels < 0, np.nan, labels))
+    fired = patterns[:, None] >> np.arange(len(voters)) & 1
+    abstaining = ~np.isin(voters, TWO_SIDED_VOTERS)
+    model = CorrelatedVoters.fit(fired, counts, np.where(labels < 0, np.nan, labels), abstaining)
     posteriors = dict(zip(patterns.tolist(), model.posterior(fired).tolist(), strict=True))
     schema = StructType.fromDDL("votes int, posterior double")
     return model, local_frame(cases.sparkSession, posteriors.items(), schema)
@@ -152,10 +151,10 @@ def _fit_label_model(cases: DataFrame, voters: int) -> tuple[CorrelatedVoters, D
 def _fit_classifier(soft: DataFrame) -> tuple[float, dict[str, float]]:
     """Logistic regression, with each case once as toxic and once as clean, weighed by its target."""
     names = sorted(row[0] for row in soft.select(F.explode("features")).distinct().collect())
-    if not names:
-        return 0.0, {}
-    (documents,) = soft.agg(F.sum("count")).first()
     doubtful = "0.001 + 0.998 * target"
+    documents, toxic = soft.selectExpr("sum(count)", f"sum(count * ({doubtful}))").first()
+    if not names:
+        return float(log_odds(toxic / documents)) if documents else 0.0, {}
     both_ways = F.expr(
         f"stack(2, 1D, count * ({doubtful}), 0D, count * (1 - ({doubtful}))) AS (toxic, weight)"
     )
