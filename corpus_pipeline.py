@@ -35,7 +35,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, null among them, keeping the total of tokens."""
+    """Thin out large sources and repeat small ones, null among them, to the same token total."""
     mixture, _ = queries.training_mixture(docs)
     return mixture.apply(docs)
 

@@ -1,8 +1,8 @@
 """Greedy search on a neighbour graph, for all queries at once.
 
-Each query keeps a beam of the best points it has seen. In every hop it follows the links of the best
-ones it has not yet followed, until none is left. A hop is a join with the graph, so the graph may
-have any size, and a point that all queries pass is only the key of plain joins.
+Each query keeps a beam of the best points it has seen. In every hop it follows the links of the
+best ones it has not yet followed, until none is left. A hop is a join with the graph, so the graph
+may have any size, and a point that all queries pass is only the key of plain joins.
 """
 
 from functools import reduce
@@ -48,14 +48,14 @@ def search_graph(graph: NeighbourGraph, starts: DataFrame, count: int, width: in
         "CAST(array() AS array<boolean>) AS fresh",
     )
     unfollowed = "array_compact(zip_with(nodes, fresh, (node, new) -> if(new, node, NULL)))"
-    hops = []
+    next_to_follow, hops = F.slice(F.expr(unfollowed), 1, FOLLOWED_PER_HOP), []
     while not hops or not open_beams.isEmpty():
         reached = stage(_with_links(open_beams, graph))
         points = fetch_linked(reached, block, graph.points.select("owner", "vector"))
         hops.append(stage(by_block(reached, block).cogroup(points).applyInArrow(advance, LISTS)))
         release(reached)
         open_beams = hops[-1].where(F.array_contains("fresh", True))
-        open_beams = open_beams.selectExpr("*", f"slice({unfollowed}, 1, {FOLLOWED_PER_HOP}) follow")
+        open_beams = open_beams.withColumn("follow", next_to_follow)
     finished = stage(reduce(DataFrame.union, hops).where(~F.array_contains("fresh", True)))
     release(*hops)
     return finished

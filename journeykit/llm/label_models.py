@@ -15,7 +15,7 @@ EM_STEPS = 100
 
 @dataclass(frozen=True)
 class IndependentVoters:
-    """Voters that say -1, 0 (no opinion) or 1, depending on the truth alone (Dawid and Skene, 1979).
+    """Voters whose -1, 0 (no opinion) or 1 depends on the truth alone (Dawid and Skene, 1979).
 
     ``chances[y, j, v + 1]`` is the chance that voter j says v if the truth is y.
     """
@@ -26,7 +26,7 @@ class IndependentVoters:
     def refit(
         self, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, strength: float
     ) -> "IndependentVoters":
-        """Learn from how the voters agree. This model is the start, and weighs as ``strength`` rows.
+        """Learn from how voters agree. This model is the start, and weighs as ``strength`` rows.
 
         ``labels`` is 0 or 1 for the rows whose truth is known, and NaN for the others.
         """

@@ -164,7 +164,7 @@ def _place_in_epoch(epoch: Column, seed: int) -> dict[str, Column]:
 
 
 def _stops(docs: DataFrame, budgets: Lookup, seed: int) -> DataFrame:
-    """For each source, the place of the first document of its last epoch that exceeds the budget."""
+    """For each source, the place in its last epoch of the first document over the budget."""
     last_epoch = budgets.attach(
         docs, "blocks", "full_epochs", "budget % tokens AS allowance", how="inner"
     ).withColumns(_place_in_epoch(F.col("full_epochs"), seed))

@@ -1,13 +1,15 @@
 """Approximate search for the largest inner products, with its recall measured as it runs.
 
-Equal vectors become one point, :mod:`nn_descent` links all points, and :mod:`graph_search` walks the
-graph in single precision. What it finds is scored again exactly. How wide a beam must be depends on
-the data, so a fixed number of queries is also answered by brute force, and the beam is doubled
-until the search finds enough of their true neighbours. Those answers never enter the result.
+Equal vectors become one point, :mod:`nn_descent` links all points, and :mod:`graph_search` walks
+the graph in single precision. What it finds is scored again exactly. How wide a beam must be
+depends on the data, so a fixed number of queries is also answered by brute force, and the beam is
+doubled until the search finds enough of their true neighbours. Those answers enter no result.
 """
 
+import logging
 import warnings
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from journeykit.llm.graph_search import FOLLOWED_PER_HOP, search_graph
 from journeykit.llm.neighbour_lists import random_nodes, vector_matrix
-from journeykit.llm.nn_descent import build_graph
+from journeykit.llm.nn_descent import NeighbourGraph, build_graph
 from journeykit.llm.spans import let
 from journeykit.llm.staging import stage
 from journeykit.operators.ordering import number_rows
@@ -27,59 +29,88 @@ MAX_BEAM_WIDTH = 8192
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
+log = logging.getLogger(__name__)
+
 
 def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 20,
-    degree: int = 48,
-    beam_width: int = 128,
-    min_recall: float = 0.93,
-    recall_queries: int = 200,
+    vectors: DataFrame, queries: DataFrame, k: int = 20, degree: int = 48, beam_width: int = 128
 ) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` nearest found.
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
     Both frames have ``vec_id`` and ``embedding``, and no other column is read. A query never finds
     the row with its own id. ``score`` is the inner product in double precision, and ties go to the
-    smaller id. With fewer than ``k`` candidates a query gets them all.
+    smaller id. With fewer than ``k`` candidates a query gets them all, and with none, no row.
 
     Rows without id take no part, nor do vectors that are null, zero, or hold a null or non-finite
     number. Of rows that share an id, the least vector counts. Shorter vectors are padded with
-    zeros. ``recall_queries`` queries, chosen by a hash, measure the recall.
+    zeros.
     """
-    rows, asked = _usable(vectors), _usable(queries)
-    extent = [F.count("*"), F.max(F.size("exact")), F.max(_magnitude())]
-    (size, dimensions, largest), (count, _, _) = rows.agg(*extent).first(), asked.agg(*extent).first()
-    if not size or not count:
+    rows, asked = usable_vectors(vectors), usable_vectors(queries)
+    if rows.isEmpty() or asked.isEmpty():
         return vectors.sparkSession.createDataFrame([], _RESULT)
-    rows, asked = _resized(rows, dimensions), _resized(asked, dimensions)
-
-    # Of many equal vectors, only the k + 1 with the smallest ids can be in any answer.
-    nth = F.row_number().over(Window.partitionBy("exact").orderBy("vec_id"))
-    first_ids = rows.withColumn("nth", nth).where(F.col("nth") <= k + 1).groupBy("exact")
-    points, size = _numbered(first_ids.agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "ids")
-    graph = build_graph(points.withColumn("vector", _scaled(F.lit(largest))), size, dimensions, degree)
-
-    asked, _ = _numbered(asked.join(points.selectExpr("exact", "owner AS twin"), "exact", "left"), "vec_id")
-    entries = F.array_compact(F.array_append(random_nodes(RANDOM_ENTRIES, size, 2), F.col("twin")))
-    starts = asked.select("owner", _scaled(_magnitude()).alias("vector"), entries.alias("follow"))
-    probes = asked.where(F.col("owner") < recall_queries)
-    truth = stage(exact_neighbours(rows, probes, k))
-
-    width = max(beam_width, 2 * k + 2)
-    while True:
-        beams = search_graph(graph, starts, count, width)
-        found = stage(_exact_ranking(beams, asked, points, k))
-        recall = measure_recall(found, truth)
-        if recall >= min_recall or width >= min(size, MAX_BEAM_WIDTH):
-            break
-        starts = beams.select("owner", "vector", F.slice("nodes", 1, FOLLOWED_PER_HOP).alias("follow"))
-        width *= 2
-        release(found)
-    if recall < min_recall:
-        warnings.warn(f"Recall is only {recall:.3f}. Raise the graph's degree.", stacklevel=2)
-    release(graph.points, beams, truth)
-    return found
+    return VectorIndex.build(rows, k, degree).search(asked, beam_width)
+
+
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """One stored row per ``vec_id`` that takes part, with its vector in doubles as ``exact``."""
+    exact = vectors.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) exact")
+    usable = exact.where(
+        """vec_id IS NOT NULL AND exists(exact, x -> x <> 0)
+        AND forall(exact, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+    )
+    return stage(usable.groupBy("vec_id").agg(F.min("exact").alias("exact")))
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """A graph over all ``rows``, to search again and again. ``points`` has each node's ``ids``."""
+
+    rows: DataFrame
+    points: DataFrame
+    graph: NeighbourGraph
+    k: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, k: int, degree: int) -> "VectorIndex":
+        """Index one or more :func:`usable_vectors` for searches of their ``k`` nearest."""
+        dimensions, largest = rows.agg(F.max(F.size("exact")), F.max(_magnitude())).first()
+        rows = _resized(rows, dimensions)
+        # Of many equal vectors, only the k + 1 with the smallest ids can be in any answer.
+        nth = F.row_number().over(Window.partitionBy("exact").orderBy("vec_id"))
+        firsts = rows.withColumn("nth", nth).where(F.col("nth") <= k + 1)
+        distinct = firsts.groupBy("exact").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+        points, size = _numbered(distinct, "ids")
+        scaled = points.withColumn("vector", _scaled(F.lit(largest)))
+        return cls(rows, points, build_graph(scaled, size, dimensions, degree), k)
+
+    def search(
+        self, asked: DataFrame, beam_width: int, min_recall: float = 0.93, probes: int = 200
+    ) -> DataFrame:
+        """Answer one or more usable queries, of which ``probes``, by a hash, measure the recall."""
+        twins = self.points.selectExpr("exact", "owner AS twin")
+        asked = _resized(asked, self.graph.dimensions).join(twins, "exact", "left")
+        asked, count = _numbered(asked, "vec_id")
+        entries = F.array_append(random_nodes(RANDOM_ENTRIES, self.graph.size, 2), F.col("twin"))
+        starts = asked.withColumns(
+            {"vector": _scaled(_magnitude()), "follow": F.array_compact(entries)}
+        )
+        truth = stage(exact_neighbours(self.rows, asked.where(F.col("owner") < probes), self.k))
+
+        width = max(beam_width, 2 * self.k + 2)
+        while True:
+            beams = search_graph(self.graph, starts, count, width)
+            found = stage(_exact_ranking(beams, asked, self.points, self.k))
+            recall = measure_recall(found, truth)
+            log.info("A beam of %d has a recall of %.3f", width, recall)
+            if recall >= min_recall or width >= min(self.graph.size, MAX_BEAM_WIDTH):
+                break
+            starts = beams.withColumn("follow", F.slice("nodes", 1, FOLLOWED_PER_HOP))
+            width *= 2
+            release(found)
+        if recall < min_recall:
+            warnings.warn(f"Recall is only {recall:.3f}. Raise the graph's degree.", stacklevel=2)
+        release(beams, truth)
+        return found
 
 
 def exact_neighbours(rows: DataFrame, few_queries: DataFrame, k: int) -> DataFrame:
@@ -111,15 +142,6 @@ def measure_recall(found: DataFrame, truth: DataFrame) -> float:
     return near_enough.count() / wanted if wanted else 1.0
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    exact = vectors.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) exact")
-    usable = exact.where(
-        """vec_id IS NOT NULL AND exists(exact, x -> x <> 0)
-        AND forall(exact, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-    )
-    return stage(usable.groupBy("vec_id").agg(F.min("exact").alias("exact")))
-
-
 def _resized(rows: DataFrame, dimensions: int) -> DataFrame:
     filled = F.concat("exact", F.array_repeat(F.lit(0.0), dimensions - F.size("exact")))
     return rows.withColumn("exact", F.slice(filled, 1, dimensions))

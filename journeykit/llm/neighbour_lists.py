@@ -1,8 +1,8 @@
 """Lists of the best points found so far, which both graph building and search keep improving.
 
-In Spark a list is a row: its ``owner``, the owner's ``vector``, and the ``nodes`` found, best first,
-with their ``scores`` and whether each is still ``fresh``, that is, not yet followed up. Tasks take
-the lists of a block of owners as matrices.
+In Spark a list is a row: its ``owner``, the owner's ``vector``, and the ``nodes`` found, best
+first, with their ``scores`` and whether each is still ``fresh``, that is, not yet followed up.
+Tasks take the lists of a block of owners at a time.
 """
 
 from dataclasses import dataclass
@@ -63,7 +63,7 @@ class Entries:
         return cls(owners[order], nodes[order], scores[order], fresh[order])
 
     def lists(self, holders: pa.Table | None = None) -> pa.Table:
-        """Entries in order of owner, as rows: one for each of ``holders``, or else without vector."""
+        """Entries in order of owner, as rows. Only ``holders`` give the rows a vector."""
         if holders is None:
             owners = np.unique(self.owners)
             vectors = pa.nulls(len(owners), pa.list_(pa.float32()))
@@ -71,7 +71,8 @@ class Entries:
             holders = holders.select(["owner", "vector"]).sort_by("owner")
             owners, vectors = holders["owner"].to_numpy(), holders["vector"]
         sizes = np.diff(np.searchsorted(self.owners, owners), append=len(self.owners))
-        columns = {name: as_lists(getattr(self, name), sizes) for name in ("nodes", "scores", "fresh")}
+        names = ("nodes", "scores", "fresh")
+        columns = {name: as_lists(getattr(self, name), sizes) for name in names}
         return pa.table({"owner": owners, "vector": vectors, **columns})
 
 

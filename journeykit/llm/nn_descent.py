@@ -69,8 +69,8 @@ def build_graph(
         return Entries.best([tried, Entries.of(proposals)], degree).lists(rows)
 
     lists = stage(by_block(points.select("owner", "vector"), block).applyInArrow(seed, LISTS))
-    for number in range(max_passes):
-        others = _reverse_links(lists, degree, number) if number else _strangers(lists, degree, size)
+    for turn in range(max_passes):
+        others = _reverse_links(lists, degree, turn) if turn else _strangers(lists, degree, size)
         hoods = stage(_neighbourhoods(lists, others, degree))
         members = fetch_linked(hoods, block, hoods.select("owner", "vector", "bar"))
         gathered = by_block(hoods.select("owner", "links", "fresh"), block).cogroup(members)
@@ -79,7 +79,7 @@ def build_graph(
         release(lists, hoods)
         lists = improved
         (changes,) = lists.selectExpr("sum(size(array_remove(fresh, false)))").first()
-        if number and changes <= (1 - settled_share) * size * degree:
+        if turn and changes <= (1 - settled_share) * size * degree:
             break
 
     hoods = _neighbourhoods(lists, _reverse_links(lists, degree, max_passes), degree)
@@ -100,7 +100,7 @@ def _strangers(lists: DataFrame, degree: int, size: int) -> DataFrame:
 
 
 def _reverse_links(lists: DataFrame, degree: int, salt: int) -> DataFrame:
-    """Up to ``degree`` of the points that list each point. Spark cuts a hub's before the shuffle."""
+    """A sample of the points that list each point. Spark cuts a hub's before the shuffle."""
     edges = lists.select(F.col("owner").alias("source"), F.inline(F.arrays_zip("nodes", "fresh")))
     turn = F.row_number().over(Window.partitionBy("nodes").orderBy("draw"))
     drawn = edges.withColumn("draw", F.xxhash64("source", "nodes", F.lit(salt)))

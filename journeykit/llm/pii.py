@@ -42,14 +42,14 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 class PiiModel:
     """For each of the ``PROPOSERS``, its labelers' reliabilities and the classifier's weights.
 
-    The features of a span are a constant, the three votes, and whether it hangs on a word before it.
+    A span's features are a constant, the three votes, and whether it hangs on a word before it.
     """
 
     reliabilities: list[IndependentVoters]
     weights: list[list[float]]
 
     def spans(self, text: Column) -> Column:
-        """An array of ``(kind, start, end, base)``, ordered by kind as in ``KINDS``, then by place."""
+        """An array of ``(kind, start, end, base)``, by kind as in ``KINDS``, then by place."""
 
         def accepted(span: Column) -> Column:
             weights = F.lit(self.weights)[span.proposer]
@@ -57,13 +57,12 @@ class PiiModel:
             margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
             well_formed = span.features[1] > 0
             checksummed = F.lit([proposer.checksum for proposer in PROPOSERS])[span.proposer]
-            return F.when(span.base, well_formed).otherwise((margin > 0) & (well_formed | ~checksummed))
+            refuted = checksummed & ~well_formed
+            return F.when(span.base, well_formed).otherwise((margin > 0) & ~refuted)
 
         def sort_key(span: Column) -> Column:
-            return F.struct(
-                F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")]).alias("at"),
-                (~span.base).alias("added"),
-            )
+            at = F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")])
+            return F.struct(at.alias("at"), (~span.base).alias("added"))
 
         def once_each(keys: Column) -> Column:
             return F.filter(keys, lambda key, i: ~key["at"].eqNullSafe(F.get(keys, i - 1)["at"]))

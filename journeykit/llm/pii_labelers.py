@@ -207,7 +207,8 @@ PROPOSERS = (
     ),
     Proposer(
         kind="address",
-        pattern=rf"(?=[0-9]){_OWN_START}[0-9]{{1,5}}(?: {_CAPITALISED}){{1,3}} (?:{STREET_TYPES})\b",
+        pattern=rf"(?=[0-9]){_OWN_START}[0-9]{{1,5}}"
+        rf"(?: {_CAPITALISED}){{1,3}} (?:{STREET_TYPES})\b",
         hint="[0-9]",
         form=_looks_like("^[1-9]"),
         known=rf"(?:{STREET_TYPES})\z",

@@ -83,7 +83,8 @@ def drop_low_quality(
     """The rows, with all their columns, that :func:`score_quality` gives ``threshold`` or more."""
     model = fit_quality_model(_counted(docs), trusted, max_trusted)
     # Counting a second time costs less than shuffling the texts to their scores.
-    rows = spread(docs).select(F.struct("*").alias("row"), text_counts(F.col("text")).alias("counts"))
+    counts = text_counts(F.col("text")).alias("counts")
+    rows = spread(docs).select(F.struct("*").alias("row"), counts)
     return rows.where(model.score(F.col("counts")) >= threshold).select("row.*")
 
 
@@ -166,8 +167,8 @@ def _fit_shards(unlabelled: DataFrame, positives: np.ndarray, prior: float | Non
         order = np.lexsort(features.T)
         rows = shard["count"].to_numpy()[order]
         weights = minimise_risk(positives, features[order], rows / rows.sum(), prior)
-        places = np.arange(len(weights))
-        return pa.table({"place": places, "weight": weights, "rows": np.full_like(places, rows.sum())})
+        places, size = np.arange(len(weights)), np.full(len(weights), rows.sum())
+        return pa.table({"place": places, "weight": weights, "rows": size})
 
     fitted = unlabelled.groupBy("shard").applyInArrow(fit, "place long, weight double, rows long")
     averaged = fitted.groupBy("place").agg(F.expr("sum(weight * rows) / sum(rows)"))

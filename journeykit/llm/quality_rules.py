@@ -8,7 +8,12 @@ rejected when its style as a whole lies too far from it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.llm.robust_covariance import Trimming, chi_square_quantile, fit_groups, with_distance
+from journeykit.llm.robust_covariance import (
+    Trimming,
+    chi_square_quantile,
+    fit_groups,
+    with_distance,
+)
 from journeykit.llm.staging import spread, stage
 from journeykit.llm.text_statistics import reliability, style_measures, text_counts
 from journeykit.runtime import release

@@ -16,7 +16,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.llm.batches import flattened
@@ -111,7 +111,8 @@ def fit_groups(points: DataFrame, trimming: Trimming, priors: DataFrame | None =
     for _ in range(MAX_STEPS):
         measured = with_distance(points, estimates, trimming.measures)
         banded = measured.groupBy("group", band).agg(moments).groupBy("group")
-        better = stage(banded.cogroup(estimates.groupBy("group")).applyInArrow(concentrate, _ESTIMATE))
+        with_earlier = banded.cogroup(estimates.groupBy("group"))
+        better = stage(with_earlier.applyInArrow(concentrate, _ESTIMATE))
         release(estimates)
         estimates = better
         if estimates.where(F.col("progress") > TOLERANCE).isEmpty():

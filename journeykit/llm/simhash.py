@@ -155,7 +155,7 @@ def link_fingerprints(distinct: DataFrame, ring: Pigeonring, tile_size: int) ->
 
 
 def _spanning_links(tiles: pa.Array, ring: Pigeonring, start: int) -> pa.RecordBatch:
-    """Compare the members of all tiles at once: first with the next member, then the next but one."""
+    """Compare the members of all tiles at once: each with the next, then with the next but one."""
     members, sizes = flattened(tiles)
     bits, tile_ends = members.view(np.uint64), np.repeat(np.cumsum(sizes), sizes)
     forest, left = Forest(members), np.arange(len(members))

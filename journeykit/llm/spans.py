@@ -84,5 +84,5 @@ def gaps_between(data: Column, merged: Column, unit: int = 1) -> Column:
 
 
 def join_bytes(parts: Column) -> Column:
-    """An array of binary values end to end. Casts to and from string leave all bytes as they are."""
+    """Binary values end to end. Casts to and from string leave all bytes as they are."""
     return F.array_join(parts.cast("array<string>"), "").cast("binary")

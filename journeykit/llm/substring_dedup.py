@@ -93,7 +93,7 @@ def _repeats(texts: DataFrame, window: int, choices: int, bucket_bytes: int) ->
 
 
 def _cut_out(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Store the bytes at ``places`` in their stead. Each text is shuffled once, not once a place."""
+    """Store the bytes at ``places``. Each text is shuffled once, not once a place."""
 
     def passages_of(data: Column) -> Column:
         return F.transform(

@@ -26,10 +26,10 @@ from journeykit.runtime import local_frame, release
 
 # Common English terms of abuse, by kind. A star stands for any ending.
 LEXICONS = {
-    "insults": ["clown", "cretin", "idiot", "idiot*", "imbecile", "jerk", "loser", "moron", "moron*"],
-    "contempt": ["brainless", "disgusting", "dumb", "pathetic", "stupid", "worthless"],
-    "degradation": ["filth", "scum", "scumbag", "subhuman", "trash", "vermin"],
-    "profanity": ["asshole", "bastard", "bitch", "bullshit", "fuck", "fuck*", "shit"],
+    "insults": "clown cretin idiot idiot* imbecile jerk loser moron moron*".split(),
+    "contempt": "brainless disgusting dumb pathetic stupid worthless".split(),
+    "degradation": "filth scum scumbag subhuman trash vermin".split(),
+    "profanity": "asshole bastard bitch bullshit fuck fuck* shit".split(),
 }
 # Hostile turns of phrase, and profanity with masked letters. They are matched in lower case.
 PATTERNS = {
@@ -46,7 +46,7 @@ TWO_SIDED_VOTERS = ("any_term", "several_terms", "dense_terms")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The voters' names, the label model over them, and the classifier's weight for each feature."""
+    """The voters' names, the label model over them, and the classifier's feature weights."""
 
     voters: list[str]
     label_model: CorrelatedVoters
@@ -149,7 +149,7 @@ def _fit_label_model(cases: DataFrame, voters: list[str]) -> tuple[CorrelatedVot
 
 
 def _fit_classifier(soft: DataFrame) -> tuple[float, dict[str, float]]:
-    """Logistic regression, with each case once as toxic and once as clean, weighed by its target."""
+    """Logistic regression, with each case both as toxic and as clean, weighed by its target."""
     names = sorted(row[0] for row in soft.select(F.explode("features")).distinct().collect())
     doubtful = "0.001 + 0.998 * target"
     documents, toxic = soft.selectExpr("sum(count)", f"sum(count * ({doubtful}))").first()

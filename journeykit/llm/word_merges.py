@@ -94,7 +94,7 @@ class WordMerges:
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies write visible Latin-1 bytes as themselves, the rest from U+0100 on."""
+    """Such vocabularies write visible Latin-1 bytes as themselves, the rest from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(0x100) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(0x100 + n): b for n, b in enumerate(hidden)}

@@ -1,5 +1,7 @@
 """The neighbour graph and the search against brute force."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -25,12 +27,13 @@ def test_search_reaches_its_recall_with_uneven_norms_and_a_flood_of_copies(spark
     matrix = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 1.5, (3000, 1))
     matrix[::3] = matrix[0]
     vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=5, degree=12, beam_width=16)
+    queries = vectors.where("vec_id % 20 = 0")
+    found = nearest_neighbours(vectors, queries, k=5, degree=12, beam_width=16)
 
     scores = matrix @ matrix.T
     np.fill_diagonal(scores, -np.inf)
     fifth, rows = np.sort(scores, axis=1)[:, -5], found.collect()
-    assert sorted(row[:2] for row in rows) == [(q, r) for q in range(0, 3000, 20) for r in range(1, 6)]
+    assert sorted(row[:2] for row in rows) == list(product(range(0, 3000, 20), range(1, 6)))
     assert [row.score for row in rows] == pytest.approx([scores[row[0], row[2]] for row in rows])
     assert np.mean([row.score >= fifth[row.query_id] - 1e-9 for row in rows]) >= 0.9
 

@@ -21,7 +21,8 @@ def test_each_sequence_is_the_fullest_that_holds_the_longest_piece_left(lengths)
     for filling, times in minimum_slack_fillings(Counter(lengths), 30):
         for _ in range(times):
             *others, longest = sorted(left.elements())
-            sums = {longest + sum(c) for n in range(len(others) + 1) for c in combinations(others, n)}
+            subsets = [c for n in range(len(others) + 1) for c in combinations(others, n)]
+            sums = {longest + sum(subset) for subset in subsets}
             assert filling <= left and sum(filling.elements()) == max(s for s in sums if s <= 30)
             left -= filling
     assert not left

@@ -32,8 +32,8 @@ def plain_counts(text: str | None) -> tuple:
 
 
 def test_base_counts_match_their_definition(spark):
-    texts = [prose(1), "a b c d e " * 2, "x\n\n \nx\nx \n \nx", "la " * 6, prose(2, 40) + " v w x y z" * 2]
-    rows = with_odd_rows(texts)
+    texts = [prose(1), "a b c d e " * 2, "x\n\n \nx\nx \n \nx", "la " * 6]
+    rows = with_odd_rows([*texts, prose(2, 40) + " v w x y z" * 2])
     verdicts = apply_quality_rules(documents(spark, rows)).collect()
     same_rows([row[:7] for row in verdicts], [(i, *plain_counts(text)) for i, text in rows])
     assert not any(row.kept or row.distance for row in verdicts if row.base_failed)
@@ -62,7 +62,8 @@ def test_each_language_has_its_own_normal_and_copies_do_not_shift_it(spark):
 
 def test_a_cluster_of_outliers_does_not_pull_the_estimate(spark):
     rng, covariance = np.random.default_rng(3), np.array([[1.0, 0.8], [0.8, 1.0]])
-    points = [*rng.multivariate_normal([0, 0], covariance, 3000), *rng.normal([6, -6], 0.1, (600, 2))]
+    points = [*rng.multivariate_normal([0, 0], covariance, 3000)]
+    points += [*rng.normal([6, -6], 0.1, (600, 2))]
     rows = frame(spark, [("g", *point) for point in points], "group string, x double, y double")
     (estimate,) = fit_groups(rows, Trimming(["x", "y"])).collect()
     assert estimate.centre == pytest.approx([0, 0], abs=0.15)
@@ -86,7 +87,8 @@ def test_untrusted_prose_is_told_from_junk(spark):
     scored = score_quality(documents(spark, rows), trusted, max_trusted=50).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
-    assert min(scores[i] for i in range(150)) > 0.7 and max(scores[i] for i in range(150, 200)) < 0.2
+    assert min(scores[i] for i in range(150)) > 0.7
+    assert max(scores[i] for i in range(150, 200)) < 0.2
     assert scores[200] == scores[201] == 0
     assert scored[0].prior == pytest.approx(0.75, abs=0.04)
 
@@ -95,7 +97,8 @@ def test_untrusted_prose_is_told_from_junk(spark):
 
 
 def test_without_trusted_documents_nothing_is_learnt(spark):
-    scored = score_quality(documents(spark, [(1, prose(1)), (2, None)]), frame(spark, [], "doc_id long"))
+    docs = documents(spark, [(1, prose(1)), (2, None)])
+    scored = score_quality(docs, frame(spark, [], "doc_id long"))
     same_rows(scored.select("doc_id", "score").collect(), [(1, 0.5), (2, 0.0)])
 
 

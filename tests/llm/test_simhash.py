@@ -63,8 +63,9 @@ def test_groups_match_all_pairs_comparison(spark, many_partitions):
     rows = with_odd_rows([*map(" ".join, versions), prose(2), prose(2).upper(), prose(3)])
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = plain_components({value for _, value in prints})
+    named = [row for row in prints if row[0] is not None]
     expected = [
-        (i, value, min((j for j, v in prints if v in groups[value] and j is not None), default=None))
+        (i, value, min((j for j, other in named if other in groups[value]), default=None))
         for i, value in prints
     ]
     found = near_duplicate_groups(documents(spark, rows)).collect()
@@ -76,7 +77,8 @@ def test_groups_match_all_pairs_comparison(spark, many_partitions):
 def test_crowded_keys_lose_no_link(spark, tile_size):
     rng = random.Random(5)
     prints = {rng.getrandbits(20) << 20 for _ in range(400)}
-    roots = link_fingerprints(frame(spark, zip(prints), "fingerprint long"), Pigeonring(3), tile_size)
+    distinct = frame(spark, zip(prints), "fingerprint long")
+    roots = link_fingerprints(distinct, Pigeonring(3), tile_size)
     groups = plain_components(prints).items()
     same_rows(roots.collect(), [(value, min(group)) for value, group in groups if len(group) > 1])
 

@@ -14,7 +14,8 @@ from journeykit.llm.bwt import interleaved, merge_transforms, sort_rotations
 from journeykit.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import documents, prose, same_rows, with_odd_rows
 
-TEXTS = st.lists(st.lists(st.sampled_from(b"\x00a\xff"), min_size=1).map(bytes), min_size=1, max_size=8)
+TEXT = st.lists(st.sampled_from(b"\x00a\xff"), min_size=1).map(bytes)
+TEXTS = st.lists(TEXT, min_size=1, max_size=8)
 
 
 def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
