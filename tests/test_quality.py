@@ -123,7 +123,7 @@ def test_reconciling_reads_what_is_stored_and_any_announcement(spark, star_of, t
     differing = reconcile_load(star.extracts, warehouse).where("NOT agrees")
     assert differing.collect() == [("touches", 2, 1, -1, False)]
 
-    announced = {"seed": 1, "checked": True, "crm_exact_duplicate_rows": 1, UNTIDY_TOUCHES: 3, "x": 5}
+    announced = {"seed": 1, "new": True, "crm_exact_duplicate_rows": 1, UNTIDY_TOUCHES: 3, "x": 5}
     (path := tmp_path / "announced.json").write_text(json.dumps(announced, indent=2))
     assert set(reconcile_announcement(str(path), star.extracts, warehouse).collect()) == {
         ("crm_exact_duplicate_rows", 1, 1, 0, True),

@@ -211,7 +211,8 @@ def test_publishing_twice_doubles_nothing_and_keeps_the_order(
         assert [row.id for row in report.read().collect()] == [-4, -3, -2, -1, 0]
         assert sorted(plain_ids(tmp_path / folder / "leads.csv")) == [-4, -3, -2, -1, 0]
     published = {path.name for path in (tmp_path / PUBLISHED).glob("[!._]*")}
-    assert published == set(publisher.manifest()["extracts"].values()) == {"report.csv", "leads.csv"}
+    assert published == {"report.csv", "leads.csv"}
+    assert published == set(publisher.manifest()["extracts"].values())
     assert not list(tmp_path.rglob("*_draft*"))
     with pytest.raises(FileNotFoundError):
         publisher.read("unwritten", schema(id=LONG))

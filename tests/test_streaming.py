@@ -183,8 +183,8 @@ def test_touches_wait_for_their_lead_and_credit_is_taken_back(star_of, tmp_path)
 
 
 def test_a_batch_is_read_once_and_opens_only_its_own_buckets(star_of, tmp_path, monkeypatch):
-    job, prospects = ChannelAttribution(star_of(), str(tmp_path)), list(map(str, range(60)))
-    deliver(job, crm_leads=[*map(enrolled, prospects)], touchpoints=[touch(p, 1) for p in prospects])
+    job, names = ChannelAttribution(star_of(), str(tmp_path)), list(map(str, range(60)))
+    deliver(job, crm_leads=[*map(enrolled, names)], touchpoints=[touch(name, 1) for name in names])
     opened, scan = defaultdict(set), KeyedTable._scan
 
     def watched(table: KeyedTable, folders):
