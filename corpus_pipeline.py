@@ -8,7 +8,7 @@ stages but the last return the columns that they were given. No documents give n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeykit.llm import queries
+from journeykit.llm import cli, queries
 from journeykit.llm.packing import cut_pieces, pack_pieces
 from journeykit.llm.pii import redact_pii
 from journeykit.llm.quality_classifier import drop_low_quality
@@ -64,3 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, stage(apply_stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main({"corpus_pipeline": run})

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from journeykit.llm import queries
+from journeykit.llm import cli, queries
 from journeykit.runtime import snapshot
 from tests.llm.corpus import documents, frame, junk, prose, same_rows, with_odd_rows
 from tests.llm.test_pii import plain_spans
@@ -69,6 +69,15 @@ def test_classifiers_are_accurate_on_labels_that_they_never_saw(spark, medium_di
         assert np.mean([row.predicted == value for row in tested if row[label] == value]) >= 0.8
 
 
+def test_a_job_runs_by_name(spark, small_dir, sample, tmp_path):
+    output = str(tmp_path / "counts")
+    cli.main(arguments=["document_token_counts", "--input", small_dir, "--output", output])
+    encode, counted = library_encoder(queries.COUNTING_TOKENIZER), spark.read.parquet(output)
+    assert counted.columns[:4] == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
+    expected = [(i, len(encode(text))) for i, text in sample]
+    same_rows(counted.select("doc_id", "n_tokens").collect(), expected)
+
+
 def test_fingerprints_are_reported_in_hex(spark, small_dir, sample):
     found = queries.simhash_groups(spark, small_dir).select("doc_id", "fingerprint").collect()
     same_rows(found, [(i, f"{plain_fingerprint(text):016x}") for i, text in sample])
