@@ -44,6 +44,9 @@ class KeyedTable:
         self._bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast(INT).alias(self._bucket_name)
         partitions = {self._bucket_name: INT, "extent": TEXT}
         self._writes = Table(spark, path, extended(schema, **partitions), list(partitions))
+        latest = next(glob_descending(spark, f"{path}/v*/{{bucket_of_,part-}}*"), None)
+        if latest and f"/{self._bucket_name}=" not in latest:
+            raise ValueError(f"{latest} is not one of {buckets} buckets.")
 
     @property
     def version(self) -> int:
@@ -52,9 +55,7 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows after version ``as_of``, or only those ``matching`` a frame of key columns."""
-        folders = self._folders(as_of)
-        if matching is not None and folders:
-            folders = {bucket: folders[bucket] for bucket in self._reached(matching)}
+        folders = self._folders(self._writes.folders(as_of), matching)
         rows = self._scan(folders.values())
         if matching is not None:
             rows = keep_matching(rows, matching)
@@ -64,33 +65,30 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge ``rows`` into the table. See :meth:`Table.append` for ``version``."""
-        rows, folders = rows.select(*self.schema.names), self._folders()
-        crowded = {bucket for bucket in folders if len(folders[bucket]) >= self.max_folders}
-        rewritten = sorted(crowded and crowded & self._reached(rows))
+        rows, writes = rows.select(*self.schema.names), self._writes.folders()
+        folders = self._folders(writes, rows) if len(writes) >= self.max_folders else {}
+        rewritten = [bucket for bucket in folders if len(folders[bucket]) >= self.max_folders]
         if rewritten:
             rows = self._scan(folders[bucket] for bucket in rewritten).union(rows)
         extent = F.when(F.col(self._bucket_name).isin(rewritten), "whole").otherwise("added")
         merged = self._merge(rows).select("*", self._bucket).withColumn("extent", extent)
         self._writes.append(merged.hint("rebalance", self._bucket_name), version)
 
-    def _reached(self, keys: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in keys.select(self._bucket).distinct().collect()}
-
-    def _folders(self, as_of: int | None = None) -> defaultdict[int, list[str]]:
-        """Per bucket, its folders from the latest back to the last that holds it whole."""
-        finished, folders, closed = set(self._writes.folders(as_of)), defaultdict(list), set()
-        for folder in glob_descending(self.spark, f"{self._writes.path}/v*/bucket_of_*/extent=*"):
+    def _folders(self, writes: list[str], keys: DataFrame | None) -> dict[int, list[str]]:
+        """Per bucket that ``keys`` reach, its folders back to the last that holds it whole."""
+        if not writes:
+            return {}
+        reached = ["*"]
+        if keys is not None:
+            reached = [str(bucket) for (bucket,) in keys.select(self._bucket).distinct().collect()]
+        pattern = f"{self._writes.path}/v*/{self._bucket_name}={{{','.join(reached)}}}/extent=*"
+        finished, folders, closed = set(writes), defaultdict(list), set()
+        for folder in glob_descending(self.spark, pattern):
             write, partition, extent = folder.rsplit("/", 2)
-            name, bucket = partition.split("=")
-            if write not in finished or bucket in closed:
-                continue
-            if name != self._bucket_name:
-                raise ValueError(f"{write} is split by {name}, not by {self._bucket_name}.")
-            folders[int(bucket)].append(folder)
-            if extent == "extent=whole":
-                closed.add(bucket)
-        if finished and any(glob_descending(self.spark, f"{min(finished)}/*.parquet")):
-            raise ValueError(f"{self._writes.path} has no buckets. Replay its input to a new path.")
+            if write in finished and partition not in closed:
+                folders[int(partition.partition("=")[2])].append(folder)
+                if extent == "extent=whole":
+                    closed.add(partition)
         return folders
 
     def _scan(self, folders: Iterable[list[str]]) -> DataFrame:
