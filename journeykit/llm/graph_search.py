@@ -1,8 +1,9 @@
 """Greedy search on a neighbour graph, for all queries at once.
 
 Each query keeps a beam of the best points it has seen. In every hop it follows the links of the
-best ones it has not yet followed, until none is left. A hop is a join with the graph, so the graph
-may have any size, and a point that all queries pass is only the key of plain joins.
+best ones it has not yet followed, until the better half of the beam has none left. A hop is a join
+with the graph, so the graph may have any size, and a point that all queries pass is only the key of
+plain joins.
 """
 
 from functools import reduce
@@ -19,6 +20,7 @@ from journeykit.llm.neighbour_lists import (
     block_of_owner,
     by_block,
     fetch_linked,
+    gathered_by_block,
     vector_matrix,
 )
 from journeykit.llm.nn_descent import NeighbourGraph
@@ -49,14 +51,15 @@ def search_graph(graph: NeighbourGraph, starts: DataFrame, count: int, width: in
     )
     unfollowed = "array_compact(zip_with(nodes, fresh, (node, new) -> if(new, node, NULL)))"
     next_to_follow, hops = F.slice(F.expr(unfollowed), 1, FOLLOWED_PER_HOP), []
+    is_open = F.array_contains(F.slice("fresh", 1, width // 2), True)
     while not hops or not open_beams.isEmpty():
-        reached = stage(_with_links(open_beams, graph))
+        reached = stage(gathered_by_block(_with_links(open_beams, graph), block))
         points = fetch_linked(reached, block, graph.points.select("owner", "vector"))
         hops.append(stage(by_block(reached, block).cogroup(points).applyInArrow(advance, LISTS)))
         release(reached)
-        open_beams = hops[-1].where(F.array_contains("fresh", True))
+        open_beams = hops[-1].where(is_open)
         open_beams = open_beams.withColumn("follow", next_to_follow)
-    finished = stage(reduce(DataFrame.union, hops).where(~F.array_contains("fresh", True)))
+    finished = stage(reduce(DataFrame.union, hops).where(~is_open))
     release(*hops)
     return finished
 

@@ -90,6 +90,11 @@ def by_block(rows: DataFrame, block: Column) -> GroupedData:
     return rows.select("*", block).groupBy("block")
 
 
+def gathered_by_block(rows: DataFrame, block: Column) -> DataFrame:
+    """The rows with each block in one partition, so that its links collapse before a shuffle."""
+    return rows.select("*", block).repartition("block").drop("block")
+
+
 def fetch_linked(rows: DataFrame, block: Column, points: DataFrame) -> GroupedData:
     """For each block of ``rows``, once each, the ``points`` that any of its ``links`` name."""
     wanted = rows.select(block, F.explode("links")).distinct().toDF("block", "owner")

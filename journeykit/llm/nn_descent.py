@@ -20,6 +20,7 @@ from journeykit.llm.neighbour_lists import (
     block_of_owner,
     by_block,
     fetch_linked,
+    gathered_by_block,
     padded,
     random_nodes,
     vector_matrix,
@@ -71,7 +72,7 @@ def build_graph(
     lists = stage(by_block(points.select("owner", "vector"), block).applyInArrow(seed, LISTS))
     for turn in range(max_passes):
         others = _reverse_links(lists, degree, turn) if turn else _strangers(lists, degree, size)
-        hoods = stage(_neighbourhoods(lists, others, degree))
+        hoods = stage(gathered_by_block(_neighbourhoods(lists, others, degree), block))
         members = fetch_linked(hoods, block, hoods.select("owner", "vector", "bar"))
         gathered = by_block(hoods.select("owner", "links", "fresh"), block).cogroup(members)
         proposals = by_block(gathered.applyInArrow(propose, LISTS), block)
