@@ -148,7 +148,9 @@ def _shared_runs(texts: DataFrame, window: int, choices: int) -> DataFrame:
                 data, ids = chunk["data"].to_pylist(), chunk["id"].to_numpy()
                 yield _deal_runs(anchor_runs(data, ids, window, choices), buckets)
 
-    dealt = texts.select("id", "data").mapInArrow(deal, "bucket long, runs binary")
+    # Which run leads depends on the chunks. A task that is repeated must form the same ones.
+    in_order = texts.select("id", "data").sortWithinPartitions("id", "data")
+    dealt = in_order.mapInArrow(deal, "bucket long, runs binary")
     return stage(dealt.groupBy("bucket").applyInArrow(_route_runs, _ROUTED_RUN))
 
 

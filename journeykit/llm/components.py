@@ -43,9 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     node into its smallest neighbour. With ids in no particular order, such as hashes, that takes a
     logarithmic number of passes. A hub is only ever the key of an aggregate or of a plain join.
     """
-    first = links = stage(links.distinct().mapInArrow(_as_stars, LINKS))
+    # A repeated task may choose other spanning links, and parts of two choices need not span. So
+    # links are always stored before they are shuffled.
+    given = stage(links)
+    first = links = stage(given.distinct().mapInArrow(_as_stars, LINKS))
     roots = first.select(F.explode(F.array("node", "parent")).alias("node")).distinct()
-    roots, steps = roots.withColumn("root", F.col("node")), [first]
+    roots, steps = roots.withColumn("root", F.col("node")), [given, first]
     while not links.isEmpty():
         parents = stage(links.groupBy("node").agg(F.min("parent").alias("parent")))
         roots = _contract(roots, "root", parents)

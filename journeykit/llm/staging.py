@@ -13,7 +13,7 @@ SPREAD_SHARE_BYTES = 512 << 10
 def stage(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that led to them.
 
-    Spark would keep those until the driver collects its garbage, so that a job of many steps needed
+    Spark would keep those until its next garbage collection, so that a job of many steps needed
     the disk space of all its steps at once.
     """
     settings = rows.sparkSession.conf

@@ -1,4 +1,4 @@
-"""Counts of a text's words and characters, and the style measures that quality filters judge.
+"""Counts of a text's words and characters, and the style measures that quality filters use.
 
 A word is a run of anything but ASCII white space. Nothing here depends on a language.
 """
