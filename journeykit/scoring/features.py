@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from journeykit.functions.numbers import finite
 from journeykit.functions.text import UNKNOWN_SOURCE
 from journeykit.operators.dedupe import drop_copies
+from journeykit.runtime import snapshot
 from journeykit.sources.schemas import TEXT, require_columns
 from journeykit.warehouse.channels import ChannelRules
 from journeykit.warehouse.facts import clean_behaviour
@@ -81,9 +82,8 @@ def fallback_dataset(profiles: DataFrame) -> DataFrame:
 
 def dataset_or_fallback(star: Star, read_profiles: Callable[[], DataFrame]) -> DataFrame:
     """The scoring dataset or, only if no lead is loaded, the features of the lead file."""
-    if star.leads().isEmpty():
-        return fallback_dataset(read_profiles())
-    return scoring_dataset(star)
+    dataset = snapshot(scoring_dataset(star))
+    return fallback_dataset(read_profiles()) if dataset.isEmpty() else dataset
 
 
 def engagement_zscores(lead_profiles: DataFrame, limit: float = Z_LIMIT) -> DataFrame:
