@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from journeykit.llm.batches import flattened, map_texts
 from journeykit.llm.components import LINKS, Forest, connected_components
+from journeykit.llm.hot_keys import join_counted
 from journeykit.llm.staging import spread, stage
 from journeykit.runtime import release
 
@@ -95,14 +96,16 @@ def near_duplicate_groups(
         "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     )
     prints = stage(prints)
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    count = F.count("*").alias("count")
+    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), count))
     roots = link_fingerprints(distinct, Pigeonring(max_distance), tile_size)
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    names = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    groups = stage(rooted.join(names, "root").select("fingerprint", "component_id"))
+    names = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), count))
+    named = join_counted(rooted.withColumnRenamed("count", "copies"), names, "root")
+    groups = stage(named.selectExpr("fingerprint", "component_id", "copies AS count"))
     release(distinct, roots, rooted, names)
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_counted(prints, groups, "fingerprint").select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(
@@ -122,6 +125,23 @@ def drop_near_duplicates(
 
 def link_fingerprints(distinct: DataFrame, ring: Pigeonring, tile_size: int) -> DataFrame:
     """``(node, root)``: the components of those distinct fingerprints that are near any other."""
+    keyed = with_chain_keys(distinct, ring)
+    shared = stage(keyed.groupBy("key").count().where("count > 1"))
+    tiles = cut_tiles(keyed, shared, tile_size).select("start", "members")
+
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch["start"].to_numpy()
+            for start in np.unique(starts).tolist():
+                yield _spanning_links(batch["members"].filter(starts == start), ring, start)
+
+    roots = connected_components(tiles.mapInArrow(link_tiles, LINKS))
+    release(shared)
+    return roots
+
+
+def with_chain_keys(distinct: DataFrame, ring: Pigeonring) -> DataFrame:
+    """Every ``fingerprint`` under each ``key`` of the ring, with the ``start`` of its chain."""
     keys = [
         F.struct(
             F.lit(start).alias("start"),
@@ -129,30 +149,24 @@ def link_fingerprints(distinct: DataFrame, ring: Pigeonring, tile_size: int) ->
         )
         for number, (start, mask) in enumerate(ring.keys())
     ]
-    keyed = distinct.select("fingerprint", F.inline(F.array(*keys)))
-    shared = keyed.groupBy("key").count().where("count > 1")
-    shared = stage(shared.select("key", F.ceil(F.col("count") / tile_size).alias("parts")))
+    return distinct.select("fingerprint", F.inline(F.array(*keys)))
+
 
-    # A crowded key is cut into parts, and each two parts meet in a tile of their own.
+def cut_tiles(keyed: DataFrame, shared: DataFrame, tile_size: int) -> DataFrame:
+    """The ``members`` to compare under each ``shared`` key, which comes with its ``count``.
+
+    A crowded key is cut into parts, and each two parts meet in a tile of their own. After a plain
+    join Spark would group within the partitions by key, and so give one task all tiles of a key.
+    """
+    cut = shared.withColumn("parts", F.ceil(F.col("count") / tile_size))
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("parts")), F.col("other")
-    tiles = (
-        keyed.join(shared, "key")
+    return (
+        join_counted(keyed, cut, "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .groupBy("start", "key", F.least(own, other), F.greatest(own, other))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .select("start", "members")
     )
 
-    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = batch["start"].to_numpy()
-            for start in np.unique(starts).tolist():
-                yield _spanning_links(batch["members"].filter(starts == start), ring, start)
-
-    roots = connected_components(tiles.mapInArrow(link_tiles, LINKS))
-    release(shared)
-    return roots
-
 
 def _spanning_links(tiles: pa.Array, ring: Pigeonring, start: int) -> pa.RecordBatch:
     """Compare the members of all tiles at once: each with the next, then with the next but one."""

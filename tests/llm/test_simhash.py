@@ -8,13 +8,16 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from journeykit.llm.components import connected_components
 from journeykit.llm.simhash import (
     Pigeonring,
+    cut_tiles,
     drop_near_duplicates,
     link_fingerprints,
     near_duplicate_groups,
+    with_chain_keys,
 )
 from tests.llm.corpus import documents, frame, prose, same_rows, with_odd_rows
 
@@ -83,6 +86,14 @@ def test_crowded_keys_lose_no_link(spark, tile_size):
     same_rows(roots.collect(), [(value, min(group)) for value, group in groups if len(group) > 1])
 
 
+def test_the_tiles_of_a_crowded_key_are_shared_out_among_tasks(spark, many_partitions):
+    keyed = with_chain_keys(spark.range(3000).toDF("fingerprint"), Pigeonring(3))
+    tiles = cut_tiles(keyed, keyed.groupBy("key").count().where("count = 3000"), tile_size=512)
+    placed = tiles.select("key", F.spark_partition_id(), F.size("members")).collect()
+    tasks = {task for key, task, _ in placed if key == placed[0].key}
+    assert len(tasks) >= 4 and max(size for _, _, size in placed) < 1200
+
+
 def test_components_follow_long_paths_and_hubs(spark, many_partitions):
     path = random.Random(1).sample(range(1000, 9000), 200)
     links = [*zip(path, path[1:], strict=False), *[(999, leaf) for leaf in range(100)]]
