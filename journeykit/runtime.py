@@ -87,6 +87,15 @@ def releasing_snapshots() -> Iterator[None]:
         release(*made)
 
 
+def only_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """The snapshot that ``build`` returns. All others that it made on the way are released."""
+    with releasing_snapshots():
+        result = build()
+        _scoped_snapshots.get().remove(result)
+    _scoped_snapshots.get([]).append(result)
+    return result
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few literal rows, handed over as Arrow so that reading them starts no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

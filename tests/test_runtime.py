@@ -8,6 +8,7 @@ import pytest
 from journeykit.runtime import (
     CHECKPOINT_SETTING,
     concurrently,
+    only_result,
     release,
     releasing_snapshots,
     shared_folder,
@@ -35,6 +36,20 @@ def test_only_own_snapshots_are_ever_removed(spark):
     assert outer.count() == 3
 
 
+def test_a_result_outlives_the_snapshots_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(snapshot(spark.range(3)))
+        return snapshot(steps[0])
+
+    with releasing_snapshots():
+        result = only_result(build)
+        assert not any(exists(spark, file) for file in steps[0].inputFiles())
+        assert result.count() == 3
+    assert not any(exists(spark, file) for file in result.inputFiles())
+
+
 def test_only_a_single_machine_may_leave_the_shared_folder_unnamed():
     assert shared_folder(session_without_setting("local[2]"))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
