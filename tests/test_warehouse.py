@@ -18,6 +18,7 @@ from journeykit.warehouse.schema import DIMENSIONS, FACTS, TABLES
 from journeykit.warehouse.star import ExtractStar, open_star
 from journeykit.warehouse.store import Warehouse
 from tests.builders import by_key, campaign, enrolled, lead, rule, spend, touch
+from tests.lost_executors import losing_shuffle_output
 from tests.sql_comparison import assert_same_rows
 
 MAY = date(2026, 5, 1)
@@ -37,6 +38,13 @@ def loaded(spark, odd_dir) -> Warehouse:
     return loaded_warehouse(spark, odd_dir)
 
 
+def test_a_load_that_loses_shuffle_output_stores_the_same_tables(spark, odd_dir, loaded):
+    with losing_shuffle_output(spark):
+        disturbed = loaded_warehouse(spark, odd_dir)
+    for name in TABLES:
+        assert_same_rows(disturbed.read(name).collect(), loaded.read(name).collect())
+
+
 def test_each_rejected_record_gets_the_first_reason_that_applies(star_of):
     star = star_of(
         crm_leads=[
