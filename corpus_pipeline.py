@@ -5,6 +5,8 @@ result is written as Parquet to the shared folder and read again as the next sta
 stages but the last return the columns that they were given. No documents give no rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from journeykit.llm.quality_classifier import drop_low_quality
 from journeykit.llm.simhash import drop_near_duplicates
 from journeykit.llm.staging import stage
 from journeykit.llm.vocabularies import load_vocabulary
-from journeykit.runtime import release
+from journeykit.runtime import only_result, release
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +62,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
+    """Apply all stages to the folder's documents, and return the packed pieces.
+
+    They are all that a run leaves in the shared folder.
+    """
+
+    def stored_result(apply_stage: Stage, given: DataFrame) -> DataFrame:
+        return only_result(lambda: stage(apply_stage(spark, given, sf_dir)))
+
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        given, docs = docs, stage(apply_stage(spark, docs, sf_dir))
+        given, docs = docs, stored_result(apply_stage, docs)
         release(given)
     return docs
 
