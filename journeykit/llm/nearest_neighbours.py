@@ -22,7 +22,7 @@ from journeykit.llm.nn_descent import NeighbourGraph, build_graph
 from journeykit.llm.spans import let
 from journeykit.llm.staging import stage
 from journeykit.operators.ordering import number_rows
-from journeykit.runtime import release
+from journeykit.runtime import only_result, release
 
 RANDOM_ENTRIES = 8
 MAX_BEAM_WIDTH = 8192
@@ -43,12 +43,16 @@ def nearest_neighbours(
 
     Rows without id take no part, nor do vectors that are null, zero, or hold a null or non-finite
     number. Of rows that share an id, the least vector counts. Shorter vectors are padded with
-    zeros.
+    zeros. The index is released afterwards; :class:`VectorIndex` keeps one for further searches.
     """
-    rows, asked = usable_vectors(vectors), usable_vectors(queries)
-    if rows.isEmpty() or asked.isEmpty():
-        return vectors.sparkSession.createDataFrame([], _RESULT)
-    return VectorIndex.build(rows, k, degree).search(asked, beam_width)
+
+    def index_and_search() -> DataFrame:
+        rows, asked = usable_vectors(vectors), usable_vectors(queries)
+        if rows.isEmpty() or asked.isEmpty():
+            return stage(vectors.sparkSession.createDataFrame([], _RESULT))
+        return VectorIndex.build(rows, k, degree).search(asked, beam_width)
+
+    return only_result(index_and_search)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
