@@ -23,29 +23,48 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts."""
+    """Drop what the quality classifier rejects, which includes null and empty texts.
+
+    The text alone decides, so repeated rows stay or go together, and so do rows without an id. A
+    score at the threshold stays. Without trusted documents, every text with a word stays.
+    """
     trusted = queries.trusted_documents(spark, sf_dir)
     return drop_low_quality(docs, trusted, queries.QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group, once even if its row is repeated."""
+    """Keep the first document of each SimHash group, once even if its row is repeated.
+
+    Null and empty texts form one group. Of rows that share an id, the first by text stays. Rows
+    without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and recount ``n_chars``. All rows stay, null texts as null."""
+    """Replace personal data by tags and recount ``n_chars``. All rows stay, null texts as null.
+
+    Empty texts stay empty, repeated rows are redacted alike, and spans that overlap get one tag.
+    """
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, null among them, to the same token total."""
+    """Thin out large sources and repeat small ones, null among them, to the same token total.
+
+    A null or empty text counts as one token. Rows of a source that share an id, or all lack one,
+    are drawn together. Sources of equal size get equal weights.
+    """
     mixture, _ = queries.training_mixture(docs)
     return mixture.apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece with its place in a sequence. Repeated rows are each packed."""
+    """The token ids of every piece with its place in a sequence. Repeated rows are each packed.
+
+    A null or empty text is one piece of just the end mark, and only texts longer than a sequence
+    are cut. Pieces of equal length take their places in the order of a hash of their ids.
+    """
     pieces = cut_pieces(docs, load_vocabulary(queries.TRAINING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
