@@ -1,26 +1,37 @@
 """Greedy search on a neighbour graph, for all queries at once.
 
 Each query keeps a beam of the best points it has seen. In every hop it follows the links of the
-best ones it has not yet followed, until the better half of the beam has none left. A hop is a join
-with the graph, so the graph may have any size, and a point that all queries pass is only the key of
-plain joins.
+best ones it has not yet followed, until it has followed most of the beam and all of the better
+half.
+
+A hop reaches thousands of points for each query, so the queries go to the points. The graph is cut
+into *tiles*, each with the vectors of a block of points and the links that lead into that block. A
+tile gets the queries with the nodes that they follow, scores the points that those link to, and
+sends back the ones that can enter a beam. No vector or link is shuffled once for each query.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeykit.llm.batches import flattened, offsets_of
+from journeykit.llm.batches import as_lists, flattened, offsets_of, starts_run
 from journeykit.llm.neighbour_lists import (
     LISTS,
+    PLACE,
+    PLACE_BITS,
+    TASK_LINKS,
+    TASK_VECTOR_BYTES,
+    Blocks,
     Entries,
-    block_of_owner,
     by_block,
-    fetch_linked,
-    gathered_by_block,
+    packed,
+    unpacked,
     vector_matrix,
 )
 from journeykit.llm.nn_descent import NeighbourGraph
@@ -28,68 +39,158 @@ from journeykit.llm.staging import stage
 from journeykit.runtime import release
 
 FOLLOWED_PER_HOP = 64
+SPARE_OFFERS = 48
+
+_TILES = "block int, first long, vectors binary, sources binary, sizes binary, places binary"
+_BEAMS = f"{LISTS}, vector array<float>"
+
+
+@dataclass(frozen=True)
+class TiledGraph:
+    """A graph laid out for search: one row of ``tiles`` for each of the ``blocks`` of points."""
+
+    tiles: DataFrame
+    blocks: Blocks
+    dimensions: int
+
+    @property
+    def size(self) -> int:
+        return self.blocks.size
 
+    @classmethod
+    def of(cls, graph: NeighbourGraph) -> "TiledGraph":
+        """Store every link of ``graph`` with the point that it leads to."""
+        point_bytes = 4 * graph.dimensions + 8 * graph.max_links
+        blocks = Blocks.of(graph.size, TASK_VECTOR_BYTES // point_bytes)
 
-def search_graph(graph: NeighbourGraph, starts: DataFrame, count: int, width: int) -> DataFrame:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                links, sizes = flattened(batch["links"])
+                homes, places = np.divmod(links, blocks.rows)
+                links = np.repeat(batch["owner"].to_numpy(), sizes) << PLACE_BITS | places
+                order = np.argsort(homes)
+                yield from packed(homes[order], links=links[order]).to_batches()
+
+        links = graph.points.select("owner", "links").mapInArrow(deal, "block int, links binary")
+        points = blocks.addressed(graph.points.select("owner", "vector"))
+        met = by_block(points, blocks.count).cogroup(by_block(links, blocks.count))
+        return cls(stage(met.applyInArrow(_tile, _TILES)), blocks, graph.dimensions)
+
+
+def search_graph(graph: TiledGraph, starts: DataFrame, count: int, width: int) -> DataFrame:
     """The final beams of ``count`` queries, each of up to ``width`` nodes.
 
     ``starts`` has a query's ``owner`` number from 0, its ``vector``, and in ``follow`` the nodes
-    that it enters the graph by.
+    that it enters the graph by. If it also has the beams of a narrower search, that one goes on.
     """
-    block = block_of_owner(count, FOLLOWED_PER_HOP * graph.max_links, graph.size, graph.dimensions)
-
-    def advance(beams: pa.Table, points: pa.Table) -> pa.Table:
-        return _advance(beams, points, width)
-
-    open_beams = starts.selectExpr(
-        "owner",
-        "vector",
-        "follow",
-        "CAST(array() AS array<long>) AS nodes",
-        "CAST(array() AS array<float>) AS scores",
-        "CAST(array() AS array<boolean>) AS fresh",
+    queries = Blocks.of(count, TASK_LINKS // (2 * width))
+
+    def advance(beams: pa.Table, offers: pa.Table) -> pa.Table:
+        return _advance(beams, offers, width)
+
+    kinds = {"nodes": "long", "scores": "float", "fresh": "boolean"}
+    empty = {name: F.array().cast(f"array<{kind}>") for name, kind in kinds.items()}
+    open_beams = starts if "nodes" in starts.columns else starts.withColumns(empty)
+    open_beams = open_beams.select("owner", "vector", "follow", *kinds)
+
+    unfollowed = F.expr("filter(nodes, (node, nth) -> fresh[nth])")
+    next_to_follow, hops = F.slice(unfollowed, 1, max(FOLLOWED_PER_HOP, width // 4)), []
+    is_open = F.expr(
+        f"""array_contains(slice(fresh, 1, {width // 2}), true)
+        OR array_contains(fresh, true) AND size(array_remove(fresh, true)) < {3 * width // 4}"""
     )
-    unfollowed = "array_compact(zip_with(nodes, fresh, (node, new) -> if(new, node, NULL)))"
-    next_to_follow, hops = F.slice(F.expr(unfollowed), 1, FOLLOWED_PER_HOP), []
-    is_open = F.array_contains(F.slice("fresh", 1, width // 2), True)
-    while not hops or not open_beams.isEmpty():
-        reached = stage(gathered_by_block(_with_links(open_beams, graph), block))
-        points = fetch_linked(reached, block, graph.points.select("owner", "vector"))
-        hops.append(stage(by_block(reached, block).cogroup(points).applyInArrow(advance, LISTS)))
-        release(reached)
-        open_beams = hops[-1].where(is_open)
-        open_beams = open_beams.withColumn("follow", next_to_follow)
+    while count:
+        beams, offers = (
+            by_block(queries.addressed(rows), min(queries.count, count))
+            for rows in (open_beams, _offers(open_beams, count, graph, width))
+        )
+        hops.append(stage(beams.cogroup(offers).applyInArrow(advance, _BEAMS)))
+        count = hops[-1].where(is_open).count()
+        open_beams = hops[-1].where(is_open).withColumn("follow", next_to_follow)
     finished = stage(reduce(DataFrame.union, hops).where(~is_open))
     release(*hops)
     return finished
 
 
-def _with_links(beams: DataFrame, graph: NeighbourGraph) -> DataFrame:
-    """Add ``links``: the followed nodes and those they lead to, unless the beam has them."""
-    followed = beams.select(F.col("owner").alias("query"), F.explode("follow").alias("owner"))
-    reached = (
-        followed.join(graph.points.select("owner", "links"), "owner")
-        .groupBy(F.col("query").alias("owner"))
-        .agg(F.flatten(F.collect_list(F.array_append("links", F.col("owner")))).alias("links"))
+def _tile(points: pa.Table, inbound: pa.Table) -> pa.Table:
+    points, links = points.sort_by("owner"), np.sort(unpacked(inbound, "links", np.int64))
+    firsts = np.flatnonzero(starts_run(links >> PLACE_BITS))
+    arrays = {
+        "vectors": vector_matrix(points),
+        # As steps from one to the next, which compress to almost nothing.
+        "sources": np.diff(links[firsts] >> PLACE_BITS, prepend=0),
+        "sizes": np.diff(firsts, append=len(links)).astype(np.int32),
+        "places": links.astype(PLACE),
+    }
+    packs = {name: pa.array([items.tobytes()], pa.binary()) for name, items in arrays.items()}
+    return pa.table({"block": points["block"][:1], "first": points["owner"][:1], **packs})
+
+
+def _offers(beams: DataFrame, count: int, graph: TiledGraph, width: int) -> DataFrame:
+    """Per query and tile, a list of the best points that the followed nodes link to.
+
+    Points are numbered by a hash, so a beam is spread evenly over the tiles, and each offers a good
+    twice its share. Queries that are too many for a task go in lanes, each with its own tiles.
+    """
+    tiles = graph.blocks.count
+    most = min(width, 2 * width // tiles + SPARE_OFFERS)
+    query_bytes = 4 * graph.dimensions + max(8 * FOLLOWED_PER_HOP, 2 * width, 12 * most)
+    lanes = 1 + count * query_bytes // TASK_VECTOR_BYTES
+
+    def offer(tile: pa.Table, asks: pa.Table) -> pa.Table:
+        return _offer(tile, asks, graph.dimensions, most)
+
+    asks = beams.selectExpr(
+        "owner", "vector", "follow", f"coalesce(get(scores, {width - 1}), float('-inf')) AS bar"
     )
-    return beams.join(reached, "owner").withColumn("links", F.array_except("links", "nodes"))
+    asks = asks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    asks = asks.withColumn("lane", F.pmod(F.hash("owner"), F.lit(lanes)))
+    copies = graph.tiles.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    copies, asks = (
+        by_block(rows.withColumn("block", F.expr(f"lane * {tiles} + block")), lanes * tiles)
+        for rows in (copies, asks)
+    )
+    return copies.cogroup(asks).applyInArrow(offer, LISTS)
+
+
+def _offer(tile: pa.Table, asks: pa.Table, dimensions: int, most: int) -> pa.Table:
+    vectors = unpacked(tile, "vectors", np.float32).reshape(-1, dimensions)
+    sources = pd.Index(np.cumsum(unpacked(tile, "sources", np.int64)))
+    places = unpacked(tile, "places", PLACE)
+    # A node without a link into the tile is found at -1, where this puts a size of 0.
+    sizes = np.append(unpacked(tile, "sizes", np.int32), 0)
+    ends = np.cumsum(sizes)
+
+    followed, counts = flattened(asks["follow"])
+    per_query = np.split(sources.get_indexer(followed), offsets_of(counts)[:-1])[1:]
+    queries = flattened(asks["vector"])[0].reshape(-1, dimensions)
+    found, scored = [np.empty(0, PLACE)], [np.empty(0, np.float32)]
+    for query, bar, rows in zip(queries, asks["bar"].to_numpy(), per_query, strict=True):
+        lengths = sizes[rows]
+        shifts = (ends[rows] - lengths.cumsum()).repeat(lengths)
+        linked = np.sort(places[shifts + np.arange(len(shifts))], kind="stable")
+        linked = linked[starts_run(linked)]
+        scores = vectors.take(linked, axis=0) @ query
+        (best,) = (scores >= bar).nonzero()
+        if len(best) > most:
+            best = best[np.argpartition(-scores[best], most)[:most]]
+        found.append(linked[best])
+        scored.append(scores[best])
+
+    nodes = np.concatenate(found).astype(np.int64) + tile["first"][0].as_py()
+    columns = {"nodes": nodes, "scores": np.concatenate(scored), "fresh": np.ones(len(nodes), bool)}
+    offered = np.array([len(part) for part in found[1:]], np.int64)
+    lists = {name: as_lists(items, offered) for name, items in columns.items()}
+    return pa.table({"owner": asks["owner"], **lists})
 
 
-def _advance(beams: pa.Table, points: pa.Table, width: int) -> pa.Table:
+def _advance(beams: pa.Table, offers: pa.Table, width: int) -> pa.Table:
     beams = beams.sort_by("owner")
-    owners, parts = beams["owner"].to_numpy(), [Entries.of(beams)]
-    if points.num_rows:
-        points = points.sort_by("owner")
-        nodes, vectors = points["owner"].to_numpy(), vector_matrix(points)
-        links, sizes = flattened(beams["links"])
-        per_query = np.split(links, offsets_of(sizes)[1:-1])
-        for owner, query, linked in zip(owners, vector_matrix(beams), per_query, strict=True):
-            linked = np.sort(linked)
-            scores = vectors.take(np.searchsorted(nodes, linked), axis=0) @ query
-            best = np.argsort(-scores, kind="stable")[:width]
-            parts.append(Entries.found(np.full(len(best), owner), linked[best], scores[best]))
-    entries = Entries.best(parts, width)
+    owners = beams["owner"].to_numpy()
+    entries = Entries.best([Entries.of(beams), Entries.of(offers)], width)
     bounds = np.searchsorted(entries.owners, [owners, owners + 1]).T
-    for (first, end), followed in zip(bounds, beams["follow"].to_pylist(), strict=True):
-        entries.fresh[first:end] &= ~np.isin(entries.nodes[first:end], followed)
-    return entries.lists(beams)
+    followed, counts = flattened(beams["follow"])
+    per_query = np.split(followed, offsets_of(counts)[1:-1])
+    for (first, end), nodes in zip(bounds, per_query, strict=True):
+        entries.fresh[first:end] &= ~np.isin(entries.nodes[first:end], nodes)
+    return entries.lists(owners).append_column("vector", beams["vector"])

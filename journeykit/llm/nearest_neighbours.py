@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeykit.llm.graph_search import FOLLOWED_PER_HOP, search_graph
+from journeykit.llm.graph_search import FOLLOWED_PER_HOP, TiledGraph, search_graph
 from journeykit.llm.neighbour_lists import random_nodes, vector_matrix
-from journeykit.llm.nn_descent import NeighbourGraph, build_graph
+from journeykit.llm.nn_descent import build_graph
 from journeykit.llm.spans import let
 from journeykit.llm.staging import stage
 from journeykit.operators.ordering import number_rows
@@ -71,7 +71,7 @@ class VectorIndex:
 
     rows: DataFrame
     points: DataFrame
-    graph: NeighbourGraph
+    graph: TiledGraph
     k: int
 
     @classmethod
@@ -85,7 +85,11 @@ class VectorIndex:
         distinct = firsts.groupBy("exact").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
         points, size = _numbered(distinct, "ids")
         scaled = points.withColumn("vector", _scaled(F.lit(largest)))
-        return cls(rows, points, build_graph(scaled, size, dimensions, degree), k)
+        graph = build_graph(scaled, size, dimensions, degree)
+        tiled = TiledGraph.of(graph)
+        release(graph.points)
+        log.info("Linked %d points", size)
+        return cls(rows, points, tiled, k)
 
     def search(
         self, asked: DataFrame, beam_width: int, min_recall: float = 0.93, probes: int = 200
@@ -98,21 +102,26 @@ class VectorIndex:
         starts = asked.withColumns(
             {"vector": _scaled(_magnitude()), "follow": F.array_compact(entries)}
         )
-        truth = stage(exact_neighbours(self.rows, asked.where(F.col("owner") < probes), self.k))
+        probed = asked.where(F.col("owner") < probes)
+        truth = stage(exact_neighbours(self.rows, probed, self.k))
 
         width = max(beam_width, 2 * self.k + 2)
         while True:
             beams = search_graph(self.graph, starts, count, width)
-            found = stage(_exact_ranking(beams, asked, self.points, self.k))
+            found = stage(_exact_ranking(beams, probed, self.points, self.k))
             recall = measure_recall(found, truth)
             log.info("A beam of %d has a recall of %.3f", width, recall)
             if recall >= min_recall or width >= min(self.graph.size, MAX_BEAM_WIDTH):
                 break
-            starts = beams.withColumn("follow", F.slice("nodes", 1, FOLLOWED_PER_HOP))
+            # The far end of a beam links to the points that it had no room for.
+            starts = beams.withColumn("follow", F.slice(F.reverse("nodes"), 1, FOLLOWED_PER_HOP))
             width *= 2
             release(found)
         if recall < min_recall:
             warnings.warn(f"Recall is only {recall:.3f}. Raise the graph's degree.", stacklevel=2)
+        if count > probes:
+            release(found)
+            found = stage(_exact_ranking(beams, asked, self.points, self.k))
         release(beams, truth)
         return found
 
@@ -167,8 +176,9 @@ def _numbered(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
 
 def _exact_ranking(beams: DataFrame, asked: DataFrame, points: DataFrame, k: int) -> DataFrame:
     queries = asked.selectExpr("owner", "vec_id AS query_id", "exact AS query")
-    shortlist = beams.join(queries, "owner").select(
-        "query_id", "query", F.explode(F.slice("nodes", 1, 2 * k + 2)).alias("owner")
+    best = beams.select("owner", F.slice("nodes", 1, 2 * k + 2).alias("nodes"))
+    shortlist = best.join(queries, "owner").select(
+        "query_id", "query", F.explode("nodes").alias("owner")
     )
     score = "aggregate(zip_with(query, exact, (a, b) -> a * b), 0D, (sum, x) -> sum + x) AS score"
     scored = shortlist.join(points, "owner").selectExpr("query_id", "explode(ids) vec_id", score)

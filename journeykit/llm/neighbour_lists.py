@@ -1,10 +1,12 @@
 """Lists of the best points found so far, which both graph building and search keep improving.
 
-In Spark a list is a row: its ``owner``, the owner's ``vector``, and the ``nodes`` found, best
-first, with their ``scores`` and whether each is still ``fresh``, that is, not yet followed up.
-Tasks take the lists of a block of owners at a time.
+A list has an ``owner`` and the ``nodes`` found, best first, with their ``scores`` and whether each
+is still ``fresh``, that is, not yet followed up. Tasks take the lists of a block of owners at a
+time. What one block has for another travels as one *pack*: a row with the receiving ``block`` and
+arrays in binary columns. A Spark row for every link would cost far more than the work on it.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +17,45 @@ from pyspark.sql import functions as F
 
 from journeykit.llm.batches import as_lists, flattened, starts_run
 
-LISTS = (
-    "owner long, vector array<float>, nodes array<long>, scores array<float>, fresh array<boolean>"
-)
+LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<boolean>"
+ENTRY_PACKS = "block int, owners binary, nodes binary, scores binary, fresh binary"
 NO_NODE = -1
 TASK_VECTOR_BYTES = 64 << 20
 TASK_LINKS = 1 << 21
 MIN_BLOCKS = 12
-MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 32, 8192
+MIN_BLOCK_ROWS = 256
+
+# A node's place within its block.
+PLACE_BITS, PLACE = 16, np.uint16
+
+_ENTRY_TYPES = {"owners": np.int64, "nodes": np.int64, "scores": np.float32, "fresh": np.bool_}
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The owners from 0 to ``size`` - 1, cut into consecutive blocks of ``rows``."""
+
+    size: int
+    rows: int
+
+    @classmethod
+    def of(cls, size: int, max_rows: int) -> "Blocks":
+        """Blocks of about equal size, small enough for a task and enough to keep several busy."""
+        wanted = max(-(-size // MIN_BLOCKS), MIN_BLOCK_ROWS)
+        count = -(-size // max(min(wanted, max_rows, 1 << PLACE_BITS), 1))
+        return cls(size, -(-size // count))
+
+    @property
+    def count(self) -> int:
+        return -(-self.size // self.rows)
+
+    def owners(self, block: int) -> np.ndarray:
+        """The numbers of one block."""
+        return np.arange(block * self.rows, min((block + 1) * self.rows, self.size))
+
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``block`` of each row's ``owner``."""
+        return rows.withColumn("block", F.expr(f"int(owner DIV {self.rows})"))
 
 
 @dataclass(frozen=True)
@@ -62,43 +95,55 @@ class Entries:
         order = order[np.arange(len(order)) - np.flatnonzero(opens)[np.cumsum(opens) - 1] < width]
         return cls(owners[order], nodes[order], scores[order], fresh[order])
 
-    def lists(self, holders: pa.Table | None = None) -> pa.Table:
-        """Entries in order of owner, as rows. Only ``holders`` give the rows a vector."""
-        if holders is None:
-            owners = np.unique(self.owners)
-            vectors = pa.nulls(len(owners), pa.list_(pa.float32()))
-        else:
-            holders = holders.select(["owner", "vector"]).sort_by("owner")
-            owners, vectors = holders["owner"].to_numpy(), holders["vector"]
-        sizes = np.diff(np.searchsorted(self.owners, owners), append=len(self.owners))
-        names = ("nodes", "scores", "fresh")
+    @classmethod
+    def of_packs(cls, packs: pa.Table) -> "Entries":
+        """The reverse of :meth:`packs`."""
+        return cls(*(unpacked(packs, name, kind) for name, kind in _ENTRY_TYPES.items()))
+
+    def packs(self, blocks: Blocks) -> pa.Table:
+        """Entries in order of owner, as a pack for each block that has any."""
+        return packed(self.owners // blocks.rows, **vars(self))
+
+    def sizes(self, owners: np.ndarray) -> np.ndarray:
+        """For entries in order of owner, how many each of all ``owners``, ascending, has."""
+        return np.diff(np.searchsorted(self.owners, owners), append=len(self.owners))
+
+    def lists(self, owners: np.ndarray) -> pa.Table:
+        """Entries in order of owner, as a row for each of all ``owners``, ascending."""
+        names, sizes = ("nodes", "scores", "fresh"), self.sizes(owners)
         columns = {name: as_lists(getattr(self, name), sizes) for name in names}
-        return pa.table({"owner": owners, "vector": vectors, **columns})
+        return pa.table({"owner": owners, **columns})
 
 
-def block_of_owner(owners: int, links_per_owner: int, points: int, dimensions: int) -> Column:
-    """The block of owners numbered from 0. Its links, and the vectors they name, fit a task."""
-    fitting_vectors = TASK_VECTOR_BYTES // (4 * dimensions)
-    fitting_links = TASK_LINKS if points <= fitting_vectors else min(fitting_vectors, TASK_LINKS)
-    wanted = max(-(-owners // MIN_BLOCKS), MIN_BLOCK_ROWS)
-    rows = max(min(wanted, fitting_links // links_per_owner, MAX_BLOCK_ROWS), 1)
-    return F.expr(f"owner DIV {rows} AS block")
+def by_block(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group by ``block``. Blocks are dealt in turn, as so few would hash unevenly to the tasks."""
+    return rows.repartitionById(tasks, "block").groupBy("block")
 
 
-def by_block(rows: DataFrame, block: Column) -> GroupedData:
-    """The rows, grouped by the block of their owner."""
-    return rows.select("*", block).groupBy("block")
+def map_packs(packs: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``function`` of each pack on its own."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from function(pa.table(batch.slice(row, 1))).to_batches()
 
-def gathered_by_block(rows: DataFrame, block: Column) -> DataFrame:
-    """The rows with each block in one partition, so that its links collapse before a shuffle."""
-    return rows.select("*", block).repartition("block").drop("block")
+    return packs.mapInArrow(run, schema)
 
 
-def fetch_linked(rows: DataFrame, block: Column, points: DataFrame) -> GroupedData:
-    """For each block of ``rows``, once each, the ``points`` that any of its ``links`` name."""
-    wanted = rows.select(block, F.explode("links")).distinct().toDF("block", "owner")
-    return wanted.join(points, "owner").groupBy("block")
+def packed(blocks: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Items in order of their ``blocks``, as a pack for each."""
+    firsts = np.flatnonzero(starts_run(blocks))
+    packs = {
+        name: pa.array([part.tobytes() for part in np.split(items, firsts)[1:]], pa.binary())
+        for name, items in columns.items()
+    }
+    return pa.table({"block": blocks[firsts].astype(np.int32), **packs})
+
+
+def unpacked(packs: pa.Table, column: str, kind: type | np.dtype) -> np.ndarray:
+    """The items of all ``packs``, end to end."""
+    return np.frombuffer(b"".join(packs[column].to_pylist()), kind)
 
 
 def random_nodes(count: int, nodes: int, salt: int) -> Column:
@@ -112,14 +157,6 @@ def vector_matrix(rows: pa.Table | pa.RecordBatch, column: str = "vector") -> np
     return flattened(rows[column])[0].reshape(rows.num_rows, -1)
 
 
-def padded(lists: pa.ChunkedArray, filler: object) -> np.ndarray:
-    """A column of lists as a matrix as wide as the longest."""
-    items, sizes = flattened(lists)
-    matrix = np.full((len(sizes), sizes.max()), filler, dtype=items.dtype)
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = items
-    return matrix
-
-
 def _as_integers(scores: np.ndarray) -> np.ndarray:
     """32-bit integers in the order of single-precision scores, to sort by as part of one key."""
     bits = scores.view(np.int32)

@@ -4,25 +4,34 @@ A neighbour's neighbour is likely a neighbour. Each pass joins the graph with it
 give every point a neighbourhood, joins the members' vectors to those, and lets the members of a
 neighbourhood propose one another. Only pairs with a new member are tried, and only those that would
 improve a list are shuffled. Neighbourhoods have a fixed size, so a hub costs what any point costs.
+
+The joins are between blocks of points. A vector goes to every block that names it, so it travels
+with a byte for each component. That only decides which points get linked: the graph keeps the
+vectors as they came.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from journeykit.llm.batches import as_lists, starts_run
 from journeykit.llm.neighbour_lists import (
-    LISTS,
+    ENTRY_PACKS,
     NO_NODE,
+    PLACE,
+    TASK_LINKS,
+    TASK_VECTOR_BYTES,
+    Blocks,
     Entries,
-    block_of_owner,
     by_block,
-    fetch_linked,
-    gathered_by_block,
-    padded,
+    map_packs,
+    packed,
     random_nodes,
+    unpacked,
     vector_matrix,
 )
 from journeykit.llm.staging import stage
@@ -30,6 +39,11 @@ from journeykit.runtime import release
 
 PAIRS_PER_STEP = 1 << 20
 LONG_LINKS = 2
+MAX_BLOCK_ROWS = 1 << 14
+
+# A block's lists, its points as members of neighbourhoods, and how many entries are fresh.
+_STATE = f"{ENTRY_PACKS}, members binary, changes long"
+_HOODS = "block int, links binary, fresh binary"
 
 
 @dataclass(frozen=True)
@@ -56,76 +70,145 @@ def build_graph(
     neighbours, as many of the points that have it as theirs, a few at random, and the next point by
     number. The last make a ring, so every point can be reached even if all clusters are closed.
     """
-    block = block_of_owner(size, 2 * degree, size, dimensions)
+    member = _member_type(dimensions)
+    fitting = TASK_VECTOR_BYTES // member.itemsize
+    task_links = TASK_LINKS if size <= fitting else min(fitting, TASK_LINKS)
+    blocks = Blocks.of(size, min(task_links // (2 * degree), MAX_BLOCK_ROWS))
+    points, tasks = points.select("owner", "vector"), blocks.count
 
     def seed(rows: pa.Table) -> pa.Table:
-        return _best_within_block(rows, degree)
+        rows = rows.sort_by("owner")
+        members = _as_members(vector_matrix(rows))
+        return _state(rows, _best_within_block(rows, degree), members, blocks, degree)
 
-    def propose(hoods: pa.Table, members: pa.Table) -> pa.Table:
-        return _propose(hoods, members, degree)
+    def propose(hoods: pa.Table, fetched: pa.Table) -> pa.Table:
+        members = unpacked(fetched.sort_by("sender"), "members", member)
+        return _propose(*_hood_matrices(hoods, degree), members, degree).packs(blocks)
 
-    def accept(rows: pa.Table, proposals: pa.Table) -> pa.Table:
-        tried = Entries.of(rows)
+    def accept(state: pa.Table, proposals: pa.Table) -> pa.Table:
+        tried = Entries.of_packs(state)
         tried = replace(tried, fresh=np.zeros_like(tried.fresh))
-        return Entries.best([tried, Entries.of(proposals)], degree).lists(rows)
+        best = Entries.best([tried, Entries.of_packs(proposals)], degree)
+        return _state(state, best, unpacked(state, "members", member), blocks, degree)
+
+    def link_rows(hoods: pa.Table) -> pa.Table:
+        links, _ = _hood_matrices(hoods, degree)
+        listed = as_lists(links[links != NO_NODE], (links != NO_NODE).sum(axis=1))
+        return pa.table({"owner": blocks.owners(_block_of(hoods)), "links": listed})
 
-    lists = stage(by_block(points.select("owner", "vector"), block).applyInArrow(seed, LISTS))
+    lists = stage(by_block(blocks.addressed(points), tasks).applyInArrow(seed, _STATE))
     for turn in range(max_passes):
-        others = _reverse_links(lists, degree, turn) if turn else _strangers(lists, degree, size)
-        hoods = stage(gathered_by_block(_neighbourhoods(lists, others, degree), block))
-        members = fetch_linked(hoods, block, hoods.select("owner", "vector", "bar"))
-        gathered = by_block(hoods.select("owner", "links", "fresh"), block).cogroup(members)
-        proposals = by_block(gathered.applyInArrow(propose, LISTS), block)
-        improved = stage(by_block(lists, block).cogroup(proposals).applyInArrow(accept, LISTS))
+        hoods = stage(_neighbourhoods(lists, blocks, degree, turn))
+        members = _fetch_members(hoods, lists, blocks, member)
+        gathered = by_block(hoods, tasks).cogroup(by_block(members, tasks))
+        proposals = by_block(gathered.applyInArrow(propose, ENTRY_PACKS), tasks)
+        improved = stage(by_block(lists, tasks).cogroup(proposals).applyInArrow(accept, _STATE))
         release(lists, hoods)
         lists = improved
-        (changes,) = lists.selectExpr("sum(size(array_remove(fresh, false)))").first()
+        (changes,) = lists.selectExpr("sum(changes)").first()
         if turn and changes <= (1 - settled_share) * size * degree:
             break
 
-    hoods = _neighbourhoods(lists, _reverse_links(lists, degree, max_passes), degree)
+    hoods = _neighbourhoods(lists, blocks, degree, max_passes)
+    linked = map_packs(hoods, link_rows, "owner long, links array<long>").join(points, "owner")
     ring = F.array((F.col("owner") + 1) % size)
     links = F.array_distinct(F.concat("links", random_nodes(LONG_LINKS, size, salt=1), ring))
-    linked = stage(hoods.select("owner", "vector", links.alias("links")))
+    linked = stage(linked.select("owner", "vector", links.alias("links")))
     release(lists)
     return NeighbourGraph(linked, size, dimensions, 2 * degree + LONG_LINKS + 1)
 
 
-def _strangers(lists: DataFrame, degree: int, size: int) -> DataFrame:
-    """The first lists stay within their blocks. Random members open them to the rest."""
-    return lists.select(
-        "owner",
-        random_nodes(degree, size, salt=0).alias("other_nodes"),
-        F.array_repeat(F.lit(True), degree).alias("other_fresh"),
-    )
+def _member_type(dimensions: int) -> np.dtype:
+    """``bar`` is the score that a proposal must beat to enter the point's own list."""
+    return np.dtype([("bar", "f4"), ("scale", "f4"), ("code", "i1", (dimensions,))])
 
 
-def _reverse_links(lists: DataFrame, degree: int, salt: int) -> DataFrame:
-    """A sample of the points that list each point. Spark cuts a hub's before the shuffle."""
-    edges = lists.select(F.col("owner").alias("source"), F.inline(F.arrays_zip("nodes", "fresh")))
-    turn = F.row_number().over(Window.partitionBy("nodes").orderBy("draw"))
-    drawn = edges.withColumn("draw", F.xxhash64("source", "nodes", F.lit(salt)))
-    return (
-        drawn.withColumn("turn", turn)
-        .where(F.col("turn") <= degree)
-        .groupBy(F.col("nodes").alias("owner"))
-        .agg(F.collect_list(F.struct("source", "fresh")).alias("others"))
-        .selectExpr("owner", "others.source AS other_nodes", "others.fresh AS other_fresh")
-    )
+def _as_members(vectors: np.ndarray) -> np.ndarray:
+    """``scale`` times ``code`` has the vector's own length, so that rounding makes no hubs."""
+    vectors, members = vectors.astype(float), np.zeros(len(vectors), _member_type(vectors.shape[1]))
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    codes = np.rint(127 * vectors / np.where(largest, largest, 1))
+    members["code"] = codes
+    members["scale"] = np.linalg.norm(vectors, axis=1) / np.linalg.norm(codes, axis=1).clip(1)
+    return members
 
 
-def _neighbourhoods(lists: DataFrame, others: DataFrame, degree: int) -> DataFrame:
-    """``bar`` is the score that a proposal must beat to enter the point's own list."""
-    return lists.join(others, "owner", "left").selectExpr(
-        "owner",
-        "vector",
-        f"coalesce(get(scores, {degree - 1}), float('-inf')) AS bar",
-        "concat(nodes, coalesce(other_nodes, array())) AS links",
-        "concat(fresh, coalesce(other_fresh, array())) AS fresh",
-    )
+def _block_of(rows: pa.Table) -> int:
+    return rows["block"][0].as_py()
 
 
-def _best_within_block(points: pa.Table, degree: int) -> pa.Table:
+def _state(
+    rows: pa.Table, entries: Entries, members: np.ndarray, blocks: Blocks, degree: int
+) -> pa.Table:
+    sizes, members = entries.sizes(blocks.owners(_block_of(rows))), members.copy()
+    members["bar"] = -np.inf
+    members["bar"][sizes == degree] = entries.scores[np.cumsum(sizes)[sizes == degree] - 1]
+    arrays = {**vars(entries), "members": members}
+    packs = {name: pa.array([items.tobytes()], pa.binary()) for name, items in arrays.items()}
+    return pa.table({"block": rows["block"][:1], **packs, "changes": [int(entries.fresh.sum())]})
+
+
+def _neighbourhoods(lists: DataFrame, blocks: Blocks, degree: int, turn: int) -> DataFrame:
+    """Each point's list, and a sample of the points that list it.
+
+    The first lists stay within their blocks, so in turn 0 random members open them to the rest.
+    """
+
+    def others_of(state: pa.Table) -> pa.Table:
+        draw = np.random.default_rng([turn, _block_of(state)])
+        if turn:
+            own = Entries.of_packs(state)
+            owners, nodes, fresh = own.nodes, own.owners, own.fresh
+        else:
+            owners = np.repeat(blocks.owners(_block_of(state)), degree)
+            nodes, fresh = draw.integers(blocks.size, size=len(owners)), np.ones(len(owners), bool)
+        # The best by a random score are a sample, so a hub's can be cut before the shuffle.
+        drawn = Entries(owners, nodes, draw.random(len(owners), np.float32), fresh)
+        return Entries.best([drawn], degree).packs(blocks)
+
+    def gather(state: pa.Table, others: pa.Table) -> pa.Table:
+        owners = blocks.owners(_block_of(state))
+        links = np.full((len(owners), 2, degree), NO_NODE, np.int64)
+        fresh = np.zeros(links.shape, bool)
+        sides = Entries.of_packs(state), Entries.best([Entries.of_packs(others)], degree)
+        for side, entries in enumerate(sides):
+            filled = np.arange(degree) < entries.sizes(owners)[:, None]
+            links[:, side][filled], fresh[:, side][filled] = entries.nodes, entries.fresh
+        return packed(owners // blocks.rows, links=links, fresh=fresh)
+
+    entries = lists.drop("members", "changes")
+    others = by_block(map_packs(entries, others_of, ENTRY_PACKS), blocks.count)
+    return by_block(entries, blocks.count).cogroup(others).applyInArrow(gather, _HOODS)
+
+
+def _hood_matrices(hoods: pa.Table, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    links, fresh = unpacked(hoods, "links", np.int64), unpacked(hoods, "fresh", np.bool_)
+    return links.reshape(-1, 2 * degree), fresh.reshape(-1, 2 * degree)
+
+
+def _fetch_members(
+    hoods: DataFrame, lists: DataFrame, blocks: Blocks, member: np.dtype
+) -> DataFrame:
+    """For each block, once each and in order, the members that it needs from every ``sender``."""
+
+    def ask(of_block: pa.Table) -> pa.Table:
+        nodes = np.sort(unpacked(of_block, "links", np.int64))
+        homes, places = np.divmod(nodes[starts_run(nodes) & (nodes != NO_NODE)], blocks.rows)
+        asks = packed(homes, places=places.astype(PLACE))
+        return asks.append_column("sender", pa.repeat(of_block["block"][0], asks.num_rows))
+
+    def answer(home: pa.Table, asks: pa.Table) -> pa.Table:
+        members = unpacked(home, "members", member)
+        wanted = (np.frombuffer(places, PLACE) for places in asks["places"].to_pylist())
+        packs = pa.array([members.take(places).tobytes() for places in wanted], pa.binary())
+        return pa.table({"block": asks["sender"], "sender": asks["block"], "members": packs})
+
+    asks = by_block(map_packs(hoods, ask, "block int, places binary, sender int"), blocks.count)
+    homes = by_block(lists.select("block", "members"), blocks.count)
+    return homes.cogroup(asks).applyInArrow(answer, "block int, sender int, members binary")
+
+
+def _best_within_block(points: pa.Table, degree: int) -> Entries:
     """A block is a random sample, so its best points are a better start than any random ones."""
     owners, vectors = points["owner"].to_numpy(), vector_matrix(points)
     count, step = min(degree, len(owners) - 1), max(PAIRS_PER_STEP // len(owners), 1)
@@ -137,28 +220,26 @@ def _best_within_block(points: pa.Table, degree: int) -> pa.Table:
         kept = np.take_along_axis(scores, best, axis=1).ravel()
         seekers = np.repeat(owners[first : first + step], count)
         parts.append(Entries.found(seekers, owners[best].ravel(), kept))
-    return Entries.best(parts, degree).lists(points)
+    return Entries.best(parts, degree)
 
 
-def _propose(hoods: pa.Table, members: pa.Table, degree: int) -> pa.Table:
-    if not members.num_rows:
-        return Entries.found(*np.empty((2, 0), np.int64), np.empty(0, np.float32)).lists()
-    members = members.sort_by("owner")
-    nodes, bars = members["owner"].to_numpy(), members["bar"].to_numpy()
-    vectors = vector_matrix(members)
-    links, fresh = padded(hoods["links"], NO_NODE), padded(hoods["fresh"], False)
-    parts, step = [], max(PAIRS_PER_STEP // links.shape[1] ** 2, 1)
+def _propose(links: np.ndarray, fresh: np.ndarray, members: np.ndarray, degree: int) -> Entries:
+    """``members`` are the distinct nodes of ``links``, in order."""
+    places, width = np.zeros_like(links), links.shape[1]
+    places[links != NO_NODE] = pd.factorize(links[links != NO_NODE], sort=True)[0]
+    parts, waiting, step = [], 0, max(PAIRS_PER_STEP // width**2, 1)
     for first in range(0, len(links), step):
         near, new = links[first : first + step], fresh[first : first + step]
-        places = np.searchsorted(nodes, near)
-        gathered = vectors[places]
-        scores = gathered @ np.ascontiguousarray(gathered.transpose(0, 2, 1))
-        beats = scores > np.where(near == NO_NODE, np.inf, bars[places])[:, :, None]
-        pairs = np.flatnonzero(beats)
-        hood, seeker, offer = np.unravel_index(pairs, beats.shape)
-        seekers, offers = near[hood, seeker], near[hood, offer]
-        useful = (new[hood, seeker] | new[hood, offer]) & (offers != seekers) & (offers != NO_NODE)
+        gathered = members.take(places[first : first + step])
+        vectors = gathered["code"] * gathered["scale"][:, :, None]
+        scores = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
+        bars = np.where(near == NO_NODE, np.inf, gathered["bar"])
+        pairs = np.flatnonzero(scores > bars[:, :, None])
+        seeker, offer = pairs // width, pairs // width**2 * width + pairs % width
+        seekers, offers = near.take(seeker), near.take(offer)
+        useful = (new.take(seeker) | new.take(offer)) & (offers != seekers) & (offers != NO_NODE)
         parts.append(Entries.found(seekers[useful], offers[useful], scores.take(pairs[useful])))
-        if sum(len(part.nodes) for part in parts[1:]) > PAIRS_PER_STEP:
-            parts = [Entries.best(parts, degree)]
-    return Entries.best(parts, degree).lists()
+        waiting += len(parts[-1].nodes)
+        if waiting > TASK_LINKS:
+            parts, waiting = [Entries.best(parts, degree)], 0
+    return Entries.best(parts, degree)
