@@ -13,6 +13,7 @@ sends back the ones that can enter a beam. No vector or link is shuffled once fo
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,9 @@ from journeykit.llm.neighbour_lists import (
     TASK_VECTOR_BYTES,
     Blocks,
     Entries,
+    as_binary,
     by_block,
+    item_counts,
     packed,
     unpacked,
     vector_matrix,
@@ -40,9 +43,11 @@ from journeykit.runtime import release
 
 FOLLOWED_PER_HOP = 64
 SPARE_OFFERS = 48
+QUERIES_PER_STEP = 64
 
 _TILES = "block int, first long, vectors binary, sources binary, sizes binary, places binary"
-_BEAMS = f"{LISTS}, vector array<float>"
+# ``bar`` is the score that a point needs to enter the beam. ``follow`` has the nodes to do next.
+_BEAMS = f"{LISTS}, vector binary, follow binary, bar float, is_open boolean"
 
 
 @dataclass(frozen=True)
@@ -77,41 +82,56 @@ class TiledGraph:
         return cls(stage(met.applyInArrow(_tile, _TILES)), blocks, graph.dimensions)
 
 
+def empty_beams(queries: DataFrame) -> DataFrame:
+    """Beams for ``queries``: an ``owner`` number from 0, a ``vector`` and nodes to ``follow``."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: as_binary(*flattened(batch[name])) for name in ("vector", "follow")}
+            yield pa.record_batch({"owner": batch["owner"], **columns})
+
+    queries = queries.select("owner", "vector", "follow")
+    converted = queries.mapInArrow(convert, "owner long, vector binary, follow binary")
+    return converted.withColumns(dict.fromkeys(("nodes", "scores", "fresh"), F.lit(b"")))
+
+
 def search_graph(graph: TiledGraph, starts: DataFrame, count: int, width: int) -> DataFrame:
     """The final beams of ``count`` queries, each of up to ``width`` nodes.
 
-    ``starts`` has a query's ``owner`` number from 0, its ``vector``, and in ``follow`` the nodes
-    that it enters the graph by. If it also has the beams of a narrower search, that one goes on.
+    ``starts`` are :func:`empty_beams`, or the final beams of a narrower search, which then goes on.
     """
     queries = Blocks.of(count, TASK_LINKS // (2 * width))
 
     def advance(beams: pa.Table, offers: pa.Table) -> pa.Table:
         return _advance(beams, offers, width)
 
-    kinds = {"nodes": "long", "scores": "float", "fresh": "boolean"}
-    empty = {name: F.array().cast(f"array<{kind}>") for name, kind in kinds.items()}
-    open_beams = starts if "nodes" in starts.columns else starts.withColumns(empty)
-    open_beams = open_beams.select("owner", "vector", "follow", *kinds)
-
-    unfollowed = F.expr("filter(nodes, (node, nth) -> fresh[nth])")
-    next_to_follow, hops = F.slice(unfollowed, 1, max(FOLLOWED_PER_HOP, width // 4)), []
-    is_open = F.expr(
-        f"""array_contains(slice(fresh, 1, {width // 2}), true)
-        OR array_contains(fresh, true) AND size(array_remove(fresh, true)) < {3 * width // 4}"""
-    )
+    open_beams, hops = starts.withColumn("bar", F.expr("float('-inf')")), []
     while count:
         beams, offers = (
             by_block(queries.addressed(rows), min(queries.count, count))
             for rows in (open_beams, _offers(open_beams, count, graph, width))
         )
         hops.append(stage(beams.cogroup(offers).applyInArrow(advance, _BEAMS)))
-        count = hops[-1].where(is_open).count()
-        open_beams = hops[-1].where(is_open).withColumn("follow", next_to_follow)
-    finished = stage(reduce(DataFrame.union, hops).where(~is_open))
+        open_beams = hops[-1].where("is_open")
+        count = open_beams.count()
+    finished = stage(reduce(DataFrame.union, hops).where("NOT is_open"))
     release(*hops)
     return finished
 
 
+def best_nodes(beams: DataFrame, count: int) -> DataFrame:
+    """Each beam's ``owner``, and its ``count`` best ``nodes`` as an array."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = item_counts(batch, "nodes", np.int64)
+            nodes = unpacked(batch, "nodes", np.int64)[_places_in_lists(sizes) < count]
+            listed = as_lists(nodes, np.minimum(sizes, count))
+            yield pa.record_batch({"owner": batch["owner"], "nodes": listed})
+
+    return beams.select("owner", "nodes").mapInArrow(convert, "owner long, nodes array<long>")
+
+
 def _tile(points: pa.Table, inbound: pa.Table) -> pa.Table:
     points, links = points.sort_by("owner"), np.sort(unpacked(inbound, "links", np.int64))
     firsts = np.flatnonzero(starts_run(links >> PLACE_BITS))
@@ -132,17 +152,15 @@ def _offers(beams: DataFrame, count: int, graph: TiledGraph, width: int) -> Data
     Points are numbered by a hash, so a beam is spread evenly over the tiles, and each offers a good
     twice its share. Queries that are too many for a task go in lanes, each with its own tiles.
     """
-    tiles = graph.blocks.count
+    tiles, dimensions = graph.blocks.count, graph.dimensions
     most = min(width, 2 * width // tiles + SPARE_OFFERS)
-    query_bytes = 4 * graph.dimensions + max(8 * FOLLOWED_PER_HOP, 2 * width, 12 * most)
+    query_bytes = 4 * dimensions + max(8 * FOLLOWED_PER_HOP, 2 * width, 12 * most)
     lanes = 1 + count * query_bytes // TASK_VECTOR_BYTES
 
     def offer(tile: pa.Table, asks: pa.Table) -> pa.Table:
-        return _offer(tile, asks, graph.dimensions, most)
+        return _offer(tile, asks, dimensions, most)
 
-    asks = beams.selectExpr(
-        "owner", "vector", "follow", f"coalesce(get(scores, {width - 1}), float('-inf')) AS bar"
-    )
+    asks = beams.select("owner", "vector", "follow", "bar")
     asks = asks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     asks = asks.withColumn("lane", F.pmod(F.hash("owner"), F.lit(lanes)))
     copies = graph.tiles.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
@@ -155,21 +173,10 @@ def _offers(beams: DataFrame, count: int, graph: TiledGraph, width: int) -> Data
 
 def _offer(tile: pa.Table, asks: pa.Table, dimensions: int, most: int) -> pa.Table:
     vectors = unpacked(tile, "vectors", np.float32).reshape(-1, dimensions)
-    sources = pd.Index(np.cumsum(unpacked(tile, "sources", np.int64)))
-    places = unpacked(tile, "places", PLACE)
-    # A node without a link into the tile is found at -1, where this puts a size of 0.
-    sizes = np.append(unpacked(tile, "sizes", np.int32), 0)
-    ends = np.cumsum(sizes)
-
-    followed, counts = flattened(asks["follow"])
-    per_query = np.split(sources.get_indexer(followed), offsets_of(counts)[:-1])[1:]
-    queries = flattened(asks["vector"])[0].reshape(-1, dimensions)
+    queries = unpacked(asks, "vector", np.float32).reshape(-1, dimensions)
     found, scored = [np.empty(0, PLACE)], [np.empty(0, np.float32)]
-    for query, bar, rows in zip(queries, asks["bar"].to_numpy(), per_query, strict=True):
-        lengths = sizes[rows]
-        shifts = (ends[rows] - lengths.cumsum()).repeat(lengths)
-        linked = np.sort(places[shifts + np.arange(len(shifts))], kind="stable")
-        linked = linked[starts_run(linked)]
+    bars = asks["bar"].to_numpy()
+    for query, bar, linked in zip(queries, bars, _linked_places(tile, asks), strict=True):
         scores = vectors.take(linked, axis=0) @ query
         (best,) = (scores >= bar).nonzero()
         if len(best) > most:
@@ -180,17 +187,66 @@ def _offer(tile: pa.Table, asks: pa.Table, dimensions: int, most: int) -> pa.Tab
     nodes = np.concatenate(found).astype(np.int64) + tile["first"][0].as_py()
     columns = {"nodes": nodes, "scores": np.concatenate(scored), "fresh": np.ones(len(nodes), bool)}
     offered = np.array([len(part) for part in found[1:]], np.int64)
-    lists = {name: as_lists(items, offered) for name, items in columns.items()}
+    lists = {name: as_binary(items, offered) for name, items in columns.items()}
     return pa.table({"owner": asks["owner"], **lists})
 
 
+def _linked_places(tile: pa.Table, asks: pa.Table) -> Iterator[np.ndarray]:
+    """For each query, the distinct points of the tile that the nodes which it follows link to."""
+    sources = pd.Index(np.cumsum(unpacked(tile, "sources", np.int64)))
+    places = unpacked(tile, "places", PLACE)
+    # A node without a link into the tile is found at -1, where this puts a size of 0.
+    sizes = np.append(unpacked(tile, "sizes", np.int32), 0)
+    ends = np.cumsum(sizes)
+
+    followed = sources.get_indexer(unpacked(asks, "follow", np.int64))
+    all_bounds = offsets_of(item_counts(asks, "follow", np.int64))
+    for first in range(0, asks.num_rows, QUERIES_PER_STEP):
+        bounds = all_bounds[first : first + QUERIES_PER_STEP + 1]
+        rows = followed[bounds[0] : bounds[-1]]
+        lengths, queries = sizes[rows], np.arange(len(bounds), dtype=np.int32) << PLACE_BITS
+        shifts = (ends[rows] - lengths.cumsum()).repeat(lengths)
+        pairs = queries[:-1].repeat(np.diff(bounds)).repeat(lengths)
+        pairs |= places.take(shifts + np.arange(len(shifts)))
+        pairs.sort()
+        pairs = pairs[starts_run(pairs)]
+        linked = pairs.astype(PLACE)
+        yield from (linked[a:b] for a, b in pairwise(np.searchsorted(pairs, queries).tolist()))
+
+
 def _advance(beams: pa.Table, offers: pa.Table, width: int) -> pa.Table:
     beams = beams.sort_by("owner")
     owners = beams["owner"].to_numpy()
     entries = Entries.best([Entries.of(beams), Entries.of(offers)], width)
-    bounds = np.searchsorted(entries.owners, [owners, owners + 1]).T
-    followed, counts = flattened(beams["follow"])
-    per_query = np.split(followed, offsets_of(counts)[1:-1])
-    for (first, end), nodes in zip(bounds, per_query, strict=True):
-        entries.fresh[first:end] &= ~np.isin(entries.nodes[first:end], nodes)
-    return entries.lists(owners).append_column("vector", beams["vector"])
+    sizes, numbers = entries.sizes(owners), np.arange(len(owners))
+    beam, place = numbers.repeat(sizes), _places_in_lists(sizes)
+
+    def per_beam(flags: np.ndarray) -> np.ndarray:
+        return np.bincount(beam[flags], minlength=len(owners))
+
+    followers = numbers.repeat(item_counts(beams, "follow", np.int64))
+    followed = unpacked(beams, "follow", np.int64) * len(owners) + followers
+    fresh = entries.fresh
+    fresh &= ~pd.Index(entries.nodes * len(owners) + beam).isin(followed)
+
+    waiting = per_beam(fresh)
+    is_open = per_beam(fresh & (place < width // 2)) > 0
+    is_open |= (waiting > 0) & (sizes - waiting < 3 * width // 4)
+    best_waiting = fresh.copy()
+    best_waiting[fresh] = _places_in_lists(waiting) < max(FOLLOWED_PER_HOP, width // 4)
+    # A wider search goes on from the far end, which links to the points that found no room.
+    follow = np.where(is_open[beam], best_waiting, place >= sizes[beam] - FOLLOWED_PER_HOP)
+    bars = np.full(len(owners), -np.inf, np.float32)
+    bars[sizes == width] = entries.scores[place == width - 1]
+    return (
+        entries.lists(owners)
+        .append_column("vector", beams["vector"])
+        .append_column("follow", as_binary(entries.nodes[follow], per_beam(follow)))
+        .append_column("bar", pa.array(bars))
+        .append_column("is_open", pa.array(is_open))
+    )
+
+
+def _places_in_lists(sizes: np.ndarray) -> np.ndarray:
+    """For lists of these sizes laid end to end, each item's place in its own."""
+    return np.arange(sizes.sum()) - offsets_of(sizes)[:-1].repeat(sizes)

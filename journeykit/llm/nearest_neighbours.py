@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from journeykit.llm.graph_search import FOLLOWED_PER_HOP, TiledGraph, search_graph
+from journeykit.llm.graph_search import TiledGraph, best_nodes, empty_beams, search_graph
 from journeykit.llm.neighbour_lists import random_nodes, vector_matrix
 from journeykit.llm.nn_descent import build_graph
 from journeykit.llm.spans import let
@@ -99,8 +99,8 @@ class VectorIndex:
         asked = _resized(asked, self.graph.dimensions).join(twins, "exact", "left")
         asked, count = _numbered(asked, "vec_id")
         entries = F.array_append(random_nodes(RANDOM_ENTRIES, self.graph.size, 2), F.col("twin"))
-        starts = asked.withColumns(
-            {"vector": _scaled(_magnitude()), "follow": F.array_compact(entries)}
+        starts = empty_beams(
+            asked.withColumns({"vector": _scaled(_magnitude()), "follow": F.array_compact(entries)})
         )
         probed = asked.where(F.col("owner") < probes)
         truth = stage(exact_neighbours(self.rows, probed, self.k))
@@ -108,14 +108,14 @@ class VectorIndex:
         width = max(beam_width, 2 * self.k + 2)
         while True:
             beams = search_graph(self.graph, starts, count, width)
-            found = stage(_exact_ranking(beams, probed, self.points, self.k))
+            release(starts)
+            of_probes = beams.where(F.col("owner") < probes)
+            found = stage(_exact_ranking(of_probes, probed, self.points, self.k))
             recall = measure_recall(found, truth)
             log.info("A beam of %d has a recall of %.3f", width, recall)
             if recall >= min_recall or width >= min(self.graph.size, MAX_BEAM_WIDTH):
                 break
-            # The far end of a beam links to the points that it had no room for.
-            starts = beams.withColumn("follow", F.slice(F.reverse("nodes"), 1, FOLLOWED_PER_HOP))
-            width *= 2
+            starts, width = beams, 2 * width
             release(found)
         if recall < min_recall:
             warnings.warn(f"Recall is only {recall:.3f}. Raise the graph's degree.", stacklevel=2)
@@ -176,7 +176,7 @@ def _numbered(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
 
 def _exact_ranking(beams: DataFrame, asked: DataFrame, points: DataFrame, k: int) -> DataFrame:
     queries = asked.selectExpr("owner", "vec_id AS query_id", "exact AS query")
-    best = beams.select("owner", F.slice("nodes", 1, 2 * k + 2).alias("nodes"))
+    best = best_nodes(beams, 2 * k + 2)
     shortlist = best.join(queries, "owner").select(
         "query_id", "query", F.explode("nodes").alias("owner")
     )

@@ -3,21 +3,22 @@
 A list has an ``owner`` and the ``nodes`` found, best first, with their ``scores`` and whether each
 is still ``fresh``, that is, not yet followed up. Tasks take the lists of a block of owners at a
 time. What one block has for another travels as one *pack*: a row with the receiving ``block`` and
-arrays in binary columns. A Spark row for every link would cost far more than the work on it.
+arrays in binary columns. A Spark row for every link would cost far more than the work on it, and so
+would a Spark array, which is converted item by item at every step.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from journeykit.llm.batches import as_lists, flattened, starts_run
+from journeykit.llm.batches import flattened, offsets_of, starts_run
 
-LISTS = "owner long, nodes array<long>, scores array<float>, fresh array<boolean>"
+LISTS = "owner long, nodes binary, scores binary, fresh binary"
 ENTRY_PACKS = "block int, owners binary, nodes binary, scores binary, fresh binary"
 NO_NODE = -1
 TASK_VECTOR_BYTES = 64 << 20
@@ -28,7 +29,8 @@ MIN_BLOCK_ROWS = 256
 # A node's place within its block.
 PLACE_BITS, PLACE = 16, np.uint16
 
-_ENTRY_TYPES = {"owners": np.int64, "nodes": np.int64, "scores": np.float32, "fresh": np.bool_}
+_LIST_TYPES = {"nodes": np.int64, "scores": np.float32, "fresh": np.bool_}
+_ENTRY_TYPES = {"owners": np.int64, **_LIST_TYPES}
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,8 @@ class Entries:
     @classmethod
     def of(cls, lists: pa.Table) -> "Entries":
         """The entries of rows of lists."""
-        nodes, sizes = flattened(lists["nodes"])
-        owners = np.repeat(lists["owner"].to_numpy(), sizes)
-        return cls(owners, nodes, flattened(lists["scores"])[0], flattened(lists["fresh"])[0])
+        owners = np.repeat(lists["owner"].to_numpy(), item_counts(lists, "fresh", np.bool_))
+        return cls(owners, *(unpacked(lists, name, kind) for name, kind in _LIST_TYPES.items()))
 
     @classmethod
     def found(cls, owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> "Entries":
@@ -81,19 +82,44 @@ class Entries:
 
     @classmethod
     def best(cls, parts: list["Entries"], width: int) -> "Entries":
-        """Each owner's ``width`` best nodes, ties to the smaller. An old entry beats a fresh."""
-        owners, nodes, scores, fresh = (
-            np.concatenate([getattr(part, name) for part in parts])
-            for name in ("owners", "nodes", "scores", "fresh")
+        """Each owner's ``width`` best nodes, ties to the smaller. An old entry beats a fresh.
+
+        An entry is sorted as one integer, which is many times faster than sorting by several keys.
+        If owners and nodes span more than 30 bits together, scores give up their last bits for it.
+        """
+        keys, nodes, scores, fresh = (
+            np.concatenate([getattr(part, name) for part in parts], dtype=kind)
+            for name, kind in _ENTRY_TYPES.items()
+        )
+        if not len(keys):
+            return cls(keys, nodes, scores, fresh)
+        first_owner, first_node = keys.min(), nodes.min()
+        keys -= first_owner
+        nodes -= first_node
+        node_bits = int(nodes.max()).bit_length()
+        score_bits = min(32, 62 - node_bits - int(keys.max()).bit_length())
+        link_bits, owner_shift = node_bits + 1, node_bits + 1 + score_bits
+        link_mask, score_mask = (1 << link_bits) - 1, (1 << score_bits) - 1
+
+        # Adding zero turns a negative zero into the positive one that it ties with.
+        ranks = _best_first((scores + 0).view(np.uint32)) >> 32 - score_bits
+        _sort_with(keys, (nodes, node_bits), (fresh, 1), (ranks, score_bits))
+        keys = keys[starts_run(keys >> score_bits + 1)]
+        ranks, links = keys & score_mask, keys >> score_bits & link_mask
+        keys >>= owner_shift
+        among_best = np.ones(len(keys), dtype=bool)
+        among_best[width:] = keys[width:] != keys[:-width]
+        _sort_with(keys, (ranks, score_bits), (links, link_bits))
+        keys = keys[among_best]
+
+        ranks = (keys >> link_bits & score_mask).astype(np.uint32) << 32 - score_bits
+        kept_bits = _best_first(ranks) >> 32 - score_bits << 32 - score_bits
+        return cls(
+            (keys >> owner_shift) + first_owner,
+            ((keys & link_mask) >> 1) + first_node,
+            kept_bits.view(np.float32),
+            (keys & 1).astype(bool),
         )
-        by_owner = pd.factorize(owners, sort=True)[0] << 32
-        pairs = by_owner | pd.factorize(nodes, sort=True)[0] << 1
-        order = np.argsort(pairs | fresh)
-        order = order[starts_run(pairs[order])]
-        order = order[np.argsort(by_owner[order] - _as_integers(scores[order]), kind="stable")]
-        opens = starts_run(owners[order])
-        order = order[np.arange(len(order)) - np.flatnonzero(opens)[np.cumsum(opens) - 1] < width]
-        return cls(owners[order], nodes[order], scores[order], fresh[order])
 
     @classmethod
     def of_packs(cls, packs: pa.Table) -> "Entries":
@@ -110,8 +136,8 @@ class Entries:
 
     def lists(self, owners: np.ndarray) -> pa.Table:
         """Entries in order of owner, as a row for each of all ``owners``, ascending."""
-        names, sizes = ("nodes", "scores", "fresh"), self.sizes(owners)
-        columns = {name: as_lists(getattr(self, name), sizes) for name in names}
+        sizes = self.sizes(owners)
+        columns = {name: as_binary(getattr(self, name), sizes) for name in _LIST_TYPES}
         return pa.table({"owner": owners, **columns})
 
 
@@ -146,6 +172,18 @@ def unpacked(packs: pa.Table, column: str, kind: type | np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(packs[column].to_pylist()), kind)
 
 
+def item_counts(packs: pa.Table, column: str, kind: type) -> np.ndarray:
+    """How many items each of ``packs`` holds."""
+    return pc.binary_length(packs[column]).to_numpy() // np.dtype(kind).itemsize
+
+
+def as_binary(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``items``, each as one binary value."""
+    offsets = pa.array(offsets_of(sizes) * items.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(items.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def random_nodes(count: int, nodes: int, salt: int) -> Column:
     """``count`` nodes drawn by a hash of the row's ``owner``."""
     draw = f"pmod(xxhash64(owner, nth, {salt}), {nodes}L)"
@@ -157,7 +195,14 @@ def vector_matrix(rows: pa.Table | pa.RecordBatch, column: str = "vector") -> np
     return flattened(rows[column])[0].reshape(rows.num_rows, -1)
 
 
-def _as_integers(scores: np.ndarray) -> np.ndarray:
-    """32-bit integers in the order of single-precision scores, to sort by as part of one key."""
-    bits = scores.view(np.int32)
-    return np.where(bits < 0, -(bits & 0x7FFFFFFF), bits)
+def _best_first(bits: np.ndarray) -> np.ndarray:
+    """The bits of single-precision scores as integers that rise as the scores fall, and back."""
+    return bits ^ ((bits >> 31) - 1 >> 1)
+
+
+def _sort_with(keys: np.ndarray, *fields: tuple[np.ndarray, int]) -> None:
+    """Append ``fields``, each of so many bits, to ``keys`` and sort those in place."""
+    for values, bits in fields:
+        keys <<= bits
+        keys |= values
+    keys.sort()

@@ -10,6 +10,7 @@ with a byte for each component. That only decides which points get linked: the g
 vectors as they came.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -83,7 +84,8 @@ def build_graph(
 
     def propose(hoods: pa.Table, fetched: pa.Table) -> pa.Table:
         members = unpacked(fetched.sort_by("sender"), "members", member)
-        return _propose(*_hood_matrices(hoods, degree), members, degree).packs(blocks)
+        portions = _propose(*_hood_matrices(hoods, degree), members, degree)
+        return pa.concat_tables(portion.packs(blocks) for portion in portions)
 
     def accept(state: pa.Table, proposals: pa.Table) -> pa.Table:
         tried = Entries.of_packs(state)
@@ -223,23 +225,28 @@ def _best_within_block(points: pa.Table, degree: int) -> Entries:
     return Entries.best(parts, degree)
 
 
-def _propose(links: np.ndarray, fresh: np.ndarray, members: np.ndarray, degree: int) -> Entries:
-    """``members`` are the distinct nodes of ``links``, in order."""
-    places, width = np.zeros_like(links), links.shape[1]
-    places[links != NO_NODE] = pd.factorize(links[links != NO_NODE], sort=True)[0]
+def _propose(
+    links: np.ndarray, fresh: np.ndarray, members: np.ndarray, degree: int
+) -> Iterator[Entries]:
+    """Proposals in portions, each sorted once. ``members`` are the distinct ``links``, in order."""
+    places, width = np.full(links.shape, NO_NODE, np.int32), links.shape[1]
+    places[links != NO_NODE], nodes = pd.factorize(links[links != NO_NODE], sort=True)
     parts, waiting, step = [], 0, max(PAIRS_PER_STEP // width**2, 1)
     for first in range(0, len(links), step):
-        near, new = links[first : first + step], fresh[first : first + step]
-        gathered = members.take(places[first : first + step])
-        vectors = gathered["code"] * gathered["scale"][:, :, None]
+        near, new = places[first : first + step], fresh[first : first + step]
+        gathered = members.take(near)
+        vectors = gathered["code"].astype(np.float32)
+        vectors *= gathered["scale"][:, :, None]
         scores = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
         bars = np.where(near == NO_NODE, np.inf, gathered["bar"])
         pairs = np.flatnonzero(scores > bars[:, :, None])
-        seeker, offer = pairs // width, pairs // width**2 * width + pairs % width
+        seeker = pairs // width
+        offer = pairs - (seeker - seeker // width) * width
         seekers, offers = near.take(seeker), near.take(offer)
         useful = (new.take(seeker) | new.take(offer)) & (offers != seekers) & (offers != NO_NODE)
         parts.append(Entries.found(seekers[useful], offers[useful], scores.take(pairs[useful])))
         waiting += len(parts[-1].nodes)
-        if waiting > TASK_LINKS:
-            parts, waiting = [Entries.best(parts, degree)], 0
-    return Entries.best(parts, degree)
+        if waiting > TASK_LINKS or first + step >= len(links):
+            best = Entries.best(parts, degree)
+            parts, waiting = [], 0
+            yield replace(best, owners=nodes.take(best.owners), nodes=nodes.take(best.nodes))

@@ -5,7 +5,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from journeykit.llm import graph_search, nn_descent
 from journeykit.llm.nearest_neighbours import nearest_neighbours
+from journeykit.llm.neighbour_lists import Entries
 from journeykit.llm.nn_descent import build_graph
 from tests.llm.corpus import frame, same_rows
 
@@ -52,3 +54,37 @@ def test_without_candidates_there_are_no_neighbours(spark, rows):
     vectors = frame(spark, rows, VECTORS)
     found = nearest_neighbours(vectors, vectors)
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.isEmpty()
+
+
+@pytest.mark.parametrize("spacing", [1, 1 << 27])
+def test_the_best_entries_are_those_of_a_plain_sort(spacing):
+    rng = np.random.default_rng(2)
+    owners, nodes = rng.integers(5, 25, 500), rng.integers(3, 40, 500)
+    scores = ((owners * nodes % 9 - 6) / 4).astype(np.float32)
+    entries = Entries(owners, nodes * spacing, scores, rng.random(500) < 0.5)
+
+    lists = {}
+    for row in sorted(zip(*vars(entries).values(), strict=True), key=lambda r: (r[0], -r[2], r)):
+        lists.setdefault(row[0], {}).setdefault(row[1], row)
+    expected = [row for rows in lists.values() for row in list(rows.values())[:16]]
+    assert list(zip(*vars(Entries.best([entries], 16)).values(), strict=True)) == expected
+
+
+def test_proposals_in_portions_give_the_same_lists(monkeypatch):
+    rng = np.random.default_rng(3)
+    links = rng.permutation(np.arange(800) % 100).reshape(100, 8)
+    members = nn_descent._as_members(rng.normal(size=(100, 4)))
+    monkeypatch.setattr(nn_descent, "PAIRS_PER_STEP", 640)
+    (whole,) = nn_descent._propose(links, links > 0, members, degree=4)
+    monkeypatch.setattr(nn_descent, "TASK_LINKS", 300)
+    portions = list(nn_descent._propose(links, links > 0, members, degree=4))
+    assert len(portions) > 1
+    assert Entries.best(portions, 4).nodes.tolist() == whole.nodes.tolist()
+
+
+def test_beams_are_stored_without_spark_arrays(spark, monkeypatch):
+    stored, stage = [], graph_search.stage
+    monkeypatch.setattr(graph_search, "stage", lambda rows: stored.append(rows) or stage(rows))
+    vectors = frame(spark, [(0, [1.0, 0.0]), (1, [2.0, 1.0])], VECTORS)
+    same_rows(nearest_neighbours(vectors, vectors).collect(), [(0, 1, 1, 2.0), (1, 1, 0, 2.0)])
+    assert stored and not any("array" in rows.schema.simpleString() for rows in stored)
