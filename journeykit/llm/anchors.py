@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from journeykit.llm.batches import chunk_bounds, offsets_of, starts_run
@@ -28,12 +29,14 @@ STRETCH_BYTES = 1 << 12
 ANCHORS_PER_PASSAGE = 16
 
 # Consecutive windows of one text with one anchor. Within a chunk of texts the first run of an
-# anchor leads, and says whether other texts follow it. Only leaders go to the anchor's bucket.
+# anchor leads, and says whether other texts follow it. Only leaders go to the anchor's bucket, and
+# they bring its route back to their chunk. So the runs of a frequent anchor never all meet.
 _RUN = np.dtype(
     [("anchor", "i8"), ("id", "i8"), ("start", "i4"), ("windows", "u2"), ("role", "u1")]
 )
 _LEADS_ALONE, _LEADS_OTHERS, _FOLLOWS = range(3)
-_ROUTED_RUN = "anchor long, id long, start int, windows int, route long, is_first boolean"
+_ROUTED_RUN = "anchor long, id long, start int, windows int, route long, chunk long"
+_JOINED_RUN = "id long, start int, end int, route long"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,30 +52,8 @@ def candidate_passages(texts: DataFrame, window: int, choices: int) -> DataFrame
     anchor. Passages end at content-defined places, so near copies mostly give equal passages.
     """
     runs = _shared_runs(texts, window, choices)
-    routes = runs.where("is_first").select("anchor", "route")
-    followers = runs.where("route IS NULL").drop("route").join(routes, "anchor")
-    routed = runs.where("route IS NOT NULL").unionByName(followers)
-    marked = routed.selectExpr(
-        "id", "start", "windows", "route", f"anchor % {ANCHORS_PER_PASSAGE} = 0 AS is_cut"
-    )
-
-    in_order = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.lag(F.struct("start", "windows", "route", "is_cut"))
-    goes_on = F.expr(
-        f"""start <= before.start + before.windows AND route = before.route
-        AND (before.is_cut OR NOT is_cut)
-        AND start DIV {4 * STRETCH_BYTES} = before.start DIV {4 * STRETCH_BYTES}"""
-    )
-    passages = (
-        marked.withColumn("before", before.over(Window.partitionBy("id").orderBy("start")))
-        .withColumn("passage", F.sum(F.when(goes_on, 0).otherwise(1)).over(in_order))
-        .groupBy("id", "passage", "route")
-        .agg(
-            F.min("start").alias("start"),
-            (F.max(F.col("start") + F.col("windows")) + (window - 1)).alias("end"),
-        )
-    )
-    passages = stage(passages.select("id", "start", "end", "route"))
+    joined = runs.groupBy("chunk").applyInArrow(_join_runs, _JOINED_RUN)
+    passages = stage(joined.withColumn("end", F.col("end") + (window - 1)))
     release(runs)
     return passages
 
@@ -133,7 +114,7 @@ def _hash(*columns: np.ndarray) -> np.ndarray:
 
 
 def _shared_runs(texts: DataFrame, window: int, choices: int) -> DataFrame:
-    """All following runs, and the leading runs of shared anchors with their route.
+    """All following runs, and the leading runs of shared anchors with their route, by ``chunk``.
 
     Runs are shuffled in packed arrays, as a Spark row for each would take three times the space.
     """
@@ -150,13 +131,13 @@ def _shared_runs(texts: DataFrame, window: int, choices: int) -> DataFrame:
 
     # Which run leads depends on the chunks. A task that is repeated must form the same ones.
     in_order = texts.select("id", "data").sortWithinPartitions("id", "data")
-    dealt = in_order.mapInArrow(deal, "bucket long, runs binary")
+    dealt = in_order.mapInArrow(deal, "bucket long, chunk long, runs binary")
     return stage(dealt.groupBy("bucket").applyInArrow(_route_runs, _ROUTED_RUN))
 
 
 def _deal_runs(runs: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Followers are dealt by their own place, so a passage found everywhere crowds no bucket."""
-    runs = _by_anchor(runs)
+    runs = runs.take(_anchor_order(runs))
     runs = runs.compress(starts_run(runs["anchor"], runs["id"], runs["start"], runs["windows"]))
     leads = starts_run(runs["anchor"])
     shared = _any_per_anchor(starts_run(runs["id"]) & ~leads, leads)
@@ -166,37 +147,61 @@ def _deal_runs(runs: np.ndarray, buckets: int) -> pa.RecordBatch:
     order = np.argsort(bucket)
     firsts = np.flatnonzero(starts_run(bucket[order]))
     packs = [pack.tobytes() for pack in np.split(runs.take(order), firsts)[1:]]
-    return pa.record_batch({"bucket": bucket[order[firsts]], "runs": pa.array(packs, pa.binary())})
+    # Chunks that happen to get the same name do no harm, as an anchor has one route in all.
+    chunk = _hash(runs["anchor"][:1], runs["id"][:1]).repeat(len(packs))
+    return pa.record_batch(
+        {"bucket": bucket[order[firsts]], "chunk": chunk, "runs": pa.array(packs, pa.binary())}
+    )
 
 
 def _route_runs(packs: pa.Table) -> pa.Table:
     runs = np.frombuffer(b"".join(packs["runs"].to_pylist()), _RUN)
-    followers = runs.compress(runs["role"] == _FOLLOWS)
-    leaders = _by_anchor(runs.compress(runs["role"] != _FOLLOWS))
+    sizes = pc.binary_length(packs["runs"]).to_numpy() // _RUN.itemsize
+    chunks = packs["chunk"].to_numpy().repeat(sizes)
+    following = np.flatnonzero(runs["role"] == _FOLLOWS)
+    leading = np.flatnonzero(runs["role"] != _FOLLOWS)
+    leading = leading[_anchor_order(runs.take(leading))]
+    leaders = runs.take(leading)
     is_first = starts_run(leaders["anchor"])
     other_text = (starts_run(leaders["id"]) & ~is_first) | (leaders["role"] == _LEADS_OTHERS)
     shared = _any_per_anchor(other_text, is_first)
     leaders, is_first = leaders.compress(shared), is_first[shared]
     stretches = _hash(leaders["id"], leaders["start"] // STRETCH_BYTES)[is_first]
 
-    def table(rows: np.ndarray, route: pa.Array, first: np.ndarray) -> pa.Table:
+    def table(places: np.ndarray, route: pa.Array) -> pa.Table:
+        rows = runs.take(places)
         columns = {name: np.ascontiguousarray(rows[name]) for name in ("anchor", "id", "start")}
         windows = rows["windows"].astype(np.int32)
-        return pa.table({**columns, "windows": windows, "route": route, "is_first": first})
+        return pa.table({**columns, "windows": windows, "route": route, "chunk": chunks[places]})
+
+    routed = table(leading[shared], pa.array(stretches[np.cumsum(is_first) - 1]))
+    return pa.concat_tables([routed, table(following, pa.nulls(len(following), pa.int64()))])
 
-    routed = table(leaders, pa.array(stretches[np.cumsum(is_first) - 1]), is_first)
-    waiting = table(followers, pa.nulls(len(followers), pa.int64()), np.zeros(len(followers), bool))
-    return pa.concat_tables([routed, waiting])
+
+def _join_runs(runs: pa.Table) -> pa.Table:
+    """Followers take the route of their leader, and runs that go on one another are joined."""
+    leaders = runs.filter(runs["route"].is_valid())
+    routes = leaders["route"].take(pc.index_in(runs["anchor"], leaders["anchor"]))
+    routed = runs.drop_columns("route").append_column("route", routes).filter(routes.is_valid())
+    order = np.lexsort((routed["start"].to_numpy(), routed["id"].to_numpy()))
+    anchors, ids, starts, windows, routes = (
+        routed[name].to_numpy()[order] for name in ("anchor", "id", "start", "windows", "route")
+    )
+    ends, is_cut = starts + windows, anchors % ANCHORS_PER_PASSAGE == 0
+    opens = starts_run(ids, routes, starts // (4 * STRETCH_BYTES))
+    opens[1:] |= (starts[1:] > ends[:-1]) | (is_cut[1:] & ~is_cut[:-1])
+    ends = np.maximum.reduceat(ends, np.flatnonzero(opens))
+    return pa.table({"id": ids[opens], "start": starts[opens], "end": ends, "route": routes[opens]})
 
 
-def _by_anchor(runs: np.ndarray) -> np.ndarray:
-    """In order of anchor, id and start. Most anchors are alone, and need only the first key."""
-    runs = runs.take(np.argsort(runs["anchor"]))
-    opens = starts_run(runs["anchor"])
+def _anchor_order(runs: np.ndarray) -> np.ndarray:
+    """The order by anchor, id and start. Most anchors are alone, and need only the first key."""
+    order = np.argsort(runs["anchor"])
+    opens = starts_run(runs["anchor"][order])
     tied = np.flatnonzero(_any_per_anchor(~opens, opens))
-    ties = runs.take(tied)
-    runs.put(tied, ties.take(np.lexsort((ties["start"], ties["id"], ties["anchor"]))))
-    return runs
+    ties = runs.take(order[tied])
+    order[tied] = order[tied][np.lexsort((ties["start"], ties["id"], ties["anchor"]))]
+    return order
 
 
 def _any_per_anchor(flags: np.ndarray, opens: np.ndarray) -> np.ndarray:

@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from journeykit.llm import substring_dedup
-from journeykit.llm.anchors import anchor_runs, sparse_choices
+from journeykit.llm.anchors import anchor_runs, candidate_passages, sparse_choices
 from journeykit.llm.bwt import interleaved, merge_transforms, sort_rotations
+from journeykit.llm.staging import stage
 from journeykit.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import documents, prose, same_rows, with_odd_rows
 
@@ -104,3 +105,15 @@ def test_a_crowded_route_is_split_and_stays_exact(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_without_windows_nothing_is_removed(spark, rows):
     assert_exact(spark, rows)
+
+
+def test_a_passage_found_everywhere_is_routed_without_a_join(spark, monkeypatch, capsys):
+    monkeypatch.setattr("journeykit.llm.anchors.TEXT_BYTES_PER_CHUNK", 4000)
+    monkeypatch.setattr("journeykit.llm.anchors.stage", lambda rows: rows.explain() or stage(rows))
+    rows = [(i, f"{prose(i % 40 + 1, 12)} {prose(0, 60)}") for i in range(120)]
+    passages = candidate_passages(
+        documents(spark, rows).selectExpr("doc_id AS id", "binary(text) AS data"), 50, 22
+    )
+    assert "Join" not in capsys.readouterr().out
+    assert passages.select("id").distinct().count() == len(rows)
+    assert_exact(spark, rows)
