@@ -19,6 +19,7 @@ from journeykit.warehouse.star import ExtractStar, open_star
 from journeykit.warehouse.store import Warehouse
 from tests.builders import by_key, campaign, enrolled, lead, rule, spend, touch
 from tests.lost_executors import losing_shuffle_output
+from tests.plans import shuffles_of
 from tests.sql_comparison import assert_same_rows
 
 MAY = date(2026, 5, 1)
@@ -241,3 +242,11 @@ def test_the_latest_valid_record_wins_whatever_the_order_of_batches(spark, star_
     assert (row.prospect_id, row.max_stage_key, row.merge_action) == ("a", 3, "unchanged")
     reasons = by_key(current.quarantine.read(), "record_no", "reason")
     assert reasons == {3: "enrollment_rule", 4: "missing_key"}
+
+
+def test_views_tell_journeys_apart_without_shuffling_prospect_ids(loaded, many_partitions):
+    views = WarehouseSql(loaded)
+    weights = views.sql("SELECT sum(weight_linear) FROM v_touchpoint_weights")
+    credit = views.sql("SELECT * FROM v_channel_attribution_comparison")
+    for rows in (weights, credit):
+        assert shuffles_of("prospect_id", rows) == 0 < shuffles_of("lead_key", rows)
