@@ -250,3 +250,8 @@ def test_views_tell_journeys_apart_without_shuffling_prospect_ids(loaded, many_p
     credit = views.sql("SELECT * FROM v_channel_attribution_comparison")
     for rows in (weights, credit):
         assert shuffles_of("prospect_id", rows) == 0 < shuffles_of("lead_key", rows)
+
+
+def test_stored_journeys_are_credited_without_shuffling_prospect_ids(loaded, many_partitions):
+    credit = channel_attribution(loaded)
+    assert shuffles_of("prospect_id", credit) == 0 < shuffles_of("lead_key", credit)
