@@ -14,6 +14,9 @@ from journeykit.sources.tables import Table
 
 DEFAULT_BUCKETS = 8
 
+# A task writes a file for each bucket. Only more buckets than this are worth a second shuffle.
+FILES_PER_TASK = 16
+
 
 class KeyedTable:
     """A Parquet table in which a batch reads and writes only the buckets that its keys reach.
@@ -39,6 +42,7 @@ class KeyedTable:
         self.schema = schema.toNullable()
         self.max_folders = max_folders
         self._merge = merge
+        self._buckets = buckets
         self._bucket_name = f"bucket_of_{buckets}"
         key = [F.col(name).cast(schema[name].dataType) for name in bucket_by]
         self._bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast(INT).alias(self._bucket_name)
@@ -72,7 +76,9 @@ class KeyedTable:
             rows = self._scan(folders[bucket] for bucket in rewritten).union(rows)
         extent = F.when(F.col(self._bucket_name).isin(rewritten), "whole").otherwise("added")
         merged = self._merge(rows).select("*", self._bucket).withColumn("extent", extent)
-        self._writes.append(merged.hint("rebalance", self._bucket_name), version)
+        if self._buckets > FILES_PER_TASK:
+            merged = merged.hint("rebalance", self._bucket_name)
+        self._writes.append(merged, version)
 
     def _folders(self, writes: list[str], keys: DataFrame | None) -> dict[int, list[str]]:
         """Per bucket that ``keys`` reach, its folders back to the last that holds it whole."""

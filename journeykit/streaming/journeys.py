@@ -75,8 +75,7 @@ class JourneyLegs:
         # Undated records stay until the last step, so that a segment which loses its only touch is
         # restated as empty.
         return (
-            facts.first_records(stored.union(arrived), facts.TOUCH_KEY)
-            .repartition(*SEGMENT_KEY)
+            facts.first_touches(stored.union(arrived))
             .groupBy(*SEGMENT_KEY, "channel_name", F.expr("touch_day IS NOT NULL AS is_dated"))
             .agg(
                 *leg_aggregates(),
