@@ -99,7 +99,7 @@ def build_graph(
         return pa.table({"owner": blocks.owners(_block_of(hoods)), "links": listed})
 
     lists = stage(by_block(blocks.addressed(points), tasks).applyInArrow(seed, _STATE))
-    for turn in range(max_passes):
+    for turn in range(max_passes if size > 1 else 0):
         hoods = stage(_neighbourhoods(lists, blocks, degree, turn))
         members = _fetch_members(hoods, lists, blocks, member)
         gathered = by_block(hoods, tasks).cogroup(by_block(members, tasks))
